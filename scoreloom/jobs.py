@@ -67,6 +67,7 @@ JOBS = {
         distributions.school_score_quartiles,
         distributions.student_percentile_ranks,
         distributions.top_students_per_school,
+        distributions.approx_score_norms,
         trends.school_rank_trend,
         trends.school_performance_as_of,
         retakes.superscores,
@@ -74,7 +75,6 @@ JOBS = {
         retakes.student_growth_percentiles,
         correlations.score_correlations,
         sketches.approx_distinct_students,
-        sketches.approx_score_norms,
         publishing.publish_reporting_views,
         publishing.report_refresh_after_import,
         files.feed_file_audit,

@@ -12,56 +12,57 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark import cloudpickle
 
-# Tasks get this module's code with their closure, so executors need not have the package installed.
+# Tasks get this module's code with their closure, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TOLERANCE = 1e-7
 
 
-@dataclass(frozen=True)
 class Subtotals:
     """All sums over some finest cells: a key (summed_over, *values) and a 0/1 row for each."""
 
-    keys: list[tuple]
-    members: np.ndarray
-
-    @classmethod
-    def of(cls, finest: list[tuple]) -> "Subtotals":
+    def __init__(self, finest: list[tuple], finest_sizes: np.ndarray, minimum: int):
         cells = defaultdict(list)
         for position, values in enumerate(finest):
             for summed_over in range(2 ** len(values)):
                 cells[_summed((0, *values), summed_over)].append(position)
-        members = np.zeros((len(cells), len(finest)))
-        for row, positions in zip(members, cells.values(), strict=True):
+        self.keys = list(cells)
+        self.members = np.zeros((len(cells), len(finest)))
+        for row, positions in zip(self.members, cells.values(), strict=True):
             row[positions] = 1
-        return cls(list(cells), members)
+        self._sizes = self.members @ finest_sizes
+        self._minimum = minimum
+
+    def secrets(self, also: set[tuple]) -> np.ndarray:
+        """The sums that must stay unknown.
 
-    def small_groups(self, sizes: np.ndarray, minimum: int) -> np.ndarray:
-        """Sums that must stay unknown: small cells, and a total's small parts if small together."""
-        small = np.flatnonzero(sizes < minimum)
-        remainders = defaultdict(list)
-        for cell in small:
+        These are the small cells, the cells named by `also`, and the small parts of a total
+        wherever they are still a small group when taken together.
+        """
+        small = self._sizes < self._minimum
+        small_parts = defaultdict(list)
+        for cell in np.flatnonzero(small):
             key = self.keys[cell]
             for dimension in _dimension_bits(key):
                 if not key[0] & dimension:
-                    remainders[_summed(key, dimension), dimension].append(cell)
+                    small_parts[_summed(key, dimension), dimension].append(cell)
         pooled = [
             self.members[parts].sum(axis=0)
-            for parts in remainders.values()
-            if len(parts) > 1 and sizes[parts].sum() < minimum
+            for parts in small_parts.values()
+            if len(parts) > 1 and self._sizes[parts].sum() < self._minimum
         ]
-        return np.vstack([self.members[small], *pooled])
+        named = np.array([key in also for key in self.keys], bool)
+        return np.vstack([self.members[small | named], *pooled])
 
-    def choose_hidden(
-        self, sizes: np.ndarray, minimum: int, secrets: np.ndarray, free: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def choose_hidden(self, secrets: np.ndarray, free: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Show cells, coarse and large ones first, unless one would settle a secret sum.
 
         `free` projects onto the free space. Returns the hidden flags and the projector after.
         """
-        hidden = sizes < minimum
-        unknown = secrets @ free
-        for cell in sorted(np.flatnonzero(~hidden), key=lambda c: (-self.keys[c][0].bit_count(), -sizes[c])):
+        hidden, unknown = self._sizes < self._minimum, secrets @ free
+        coarseness = np.array([key[0].bit_count() for key in self.keys])
+        by_priority = np.lexsort((-self._sizes, -coarseness))
+        for cell in by_priority[~hidden[by_priority]]:
             news = self.members[cell] @ free
             if news @ news < TOLERANCE:
                 continue
@@ -84,25 +85,33 @@ def _summed(key: tuple, dimensions: int) -> tuple:
 
 
 @dataclass(frozen=True)
+class Rules:
+    """What every school is protected under.
+
+    `combinations` lists the finest cells that a school can have, and `covers` has, by school, the
+    keys of large cells that it must hide for the sake of another school.
+    """
+
+    minimum: int
+    combinations: list[tuple]
+    covers: dict[str | None, set[tuple]]
+
+
 class SchoolRelease:
-    """One school's subtotals, protected against a reader who sees only that school."""
-
-    combinations: np.ndarray
-    keys: list[tuple]
-    sums: np.ndarray
-    hidden: np.ndarray
-    free: np.ndarray
-    secrets: np.ndarray
-
-    @classmethod
-    def of(cls, tallies: list[list[int]], combinations: list[tuple], minimum: int) -> "SchoolRelease":
-        """`tallies` has, per finest cell, its place in `combinations`, its size and further sums."""
+    """One school's subtotals, protected against a reader who sees only that school.
+
+    `tallies` has, per finest cell, its place among the combinations, its size and further sums.
+    """
+
+    def __init__(self, rules: Rules, school_name: str | None, tallies: list[list[int]]):
         table = np.array(sorted(tallies))
-        subtotals = Subtotals.of([combinations[place] for place in table[:, 0]])
-        sums = subtotals.members.astype(np.int64) @ table[:, 1:]
-        secrets = subtotals.small_groups(sums[:, 0], minimum)
-        hidden, free = subtotals.choose_hidden(sums[:, 0], minimum, secrets, np.eye(len(table)))
-        return cls(table[:, 0], subtotals.keys, sums, hidden, free, secrets)
+        self.places = table[:, 0]
+        finest = [rules.combinations[place] for place in self.places]
+        subtotals = Subtotals(finest, table[:, 1], rules.minimum)
+        self.keys = subtotals.keys
+        self.sums = subtotals.members.astype(np.int64) @ table[:, 1:]
+        self._secrets = subtotals.secrets(rules.covers.get(school_name, set()))
+        self.hidden, self.free = subtotals.choose_hidden(self._secrets, np.eye(len(table)))
 
     def exposed(self, inverse: np.ndarray) -> np.ndarray:
         """The all-school sums that would settle one of this school's secrets.
@@ -111,16 +120,16 @@ class SchoolRelease:
         is a generalised inverse of the sum of all schools' projectors, under which exactly such a
         part keeps its length.
         """
-        unknown = self.secrets @ self.free
-        through = unknown @ inverse[self.combinations]
-        kept = (through[:, self.combinations] * unknown).sum(axis=1) / np.square(unknown).sum(axis=1)
-        return through[kept > 1 - TOLERANCE]
+        unknown = self._secrets @ self.free
+        length_after = (unknown @ inverse[np.ix_(self.places, self.places)] * unknown).sum(axis=1)
+        uncovered = length_after > (1 - TOLERANCE) * np.square(unknown).sum(axis=1)
+        return unknown[uncovered] @ inverse[self.places]
 
 
 def joint_free_space(projector_sum: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The projector onto the span of all schools' free spaces, and a generalised inverse of the sum.
+    """The projector onto all schools' free spaces together, and a generalised inverse of the sum.
 
-    Scaling by the diagonal keeps rare combinations from drowning in the rounding of common ones.
+    Scaling by the diagonal keeps rare combinations from drowning in the error of common ones.
     """
     scale = np.sqrt(np.maximum(np.diag(projector_sum), 1))
     values, vectors = np.linalg.eigh(projector_sum / np.outer(scale, scale))

@@ -6,6 +6,7 @@ together, and are shown as far as the schools' hidden cells cover for each other
 linear combination of the shown cells gives any hidden one.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,74 +16,97 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from scoreloom.privacy.disclosure import SchoolRelease, Subtotals, joint_free_space
-from scoreloom.privacy.public_report import MIN_GROUP_SIZE
 from scoreloom.operators.joins import lookup_join
+from scoreloom.privacy.disclosure import Rules, SchoolRelease, Subtotals, joint_free_space
+from scoreloom.privacy.public_report import MIN_GROUP_SIZE
 from scoreloom.reports.performance import CUBE_DIMENSIONS
 from scoreloom.reports.students import assessed_students
 from scoreloom.reports.tallies import Scorecard, tally
 from scoreloom.sources.tables import Model, read_model, small_table, table_path, union_all
-from scoreloom.sources.workspace import Workspace, output_folder, save_table
+from scoreloom.sources.workspace import Workspace, output_folder, save_table, side_by_side
 
-# Bounds a school's cells and the one matrix that is collected and broadcast: 32 MB at most.
+# The most combinations of cohort, gender and race/ethnicity. It bounds the cells of one school,
+# the all-school cells, and the one matrix that is collected and broadcast, at 32 MB.
 MAX_COMBINATIONS = 2048
 
 _CARD = Scorecard(thresholds=(1200, 1400), decimals=2)
 _SUMS = ("students", "total_score_sum", "total_score_count", "reached_1200", "reached_1400")
 _WITHIN_SCHOOL = CUBE_DIMENSIONS[1:]
-_SCHOOL_BIT = 2 ** len(_WITHIN_SCHOOL)
+_SCHOOL_BIT = _SUBTOTALS_PER_CELL = 2 ** len(_WITHIN_SCHOOL)
 _COMBINATION = "cohort_year int, gender string, race_ethnicity string"
-_CELL = f"summed_over int, {_COMBINATION}, hidden boolean, sums array<bigint>"
+_CELL = f"summed_over int, {_COMBINATION}, suppressed boolean, sums array<bigint>"
 
 
 def protected_cube(model: Model, workspace: Workspace, minimum: int = MIN_GROUP_SIZE) -> DataFrame:
     """Every cell of the cube; `suppression` is 'primary', 'complementary' or, if shown, null."""
     finest = workspace.save(tally(model, assessed_students(model), CUBE_DIMENSIONS, **_CARD.sums()))
-    combinations = _combinations(finest)
-    numbered = [(place, *values) for place, values in enumerate(combinations)]
+    rules = _rules(finest, minimum)
+    numbered = [(place, *values) for place, values in enumerate(rules.combinations)]
     places = small_table(finest.sparkSession, numbered, f"place bigint, {_COMBINATION}")
     schools = (
         lookup_join(finest, places, _WITHIN_SCHOOL, nulls_match=True)
         .groupBy("school_name")
         .agg(F.collect_list(F.array("place", *_SUMS)).alias("tallies"))
     )
-    free, inverse = joint_free_space(_sum_of_projectors(schools, combinations, minimum))
-    released = workspace.save(_release_schools(schools, combinations, minimum, inverse))
+    free, inverse = joint_free_space(_sum_of_projectors(schools, rules))
+    released = workspace.save(_release_schools(schools, rules, inverse))
     cells = union_all(
         [
             released.select("school_name", F.inline("cells")),
-            _release_all_school_cells(released, combinations, minimum, free),
+            _release_all_school_cells(released, rules, free),
         ]
     ).withColumns({name: F.col("sums")[at] for at, name in enumerate(_SUMS)})
 
-    suppression = F.when(F.col("students") < minimum, "primary").when(F.col("hidden"), "complementary")
-    described = ["summed_over", *CUBE_DIMENSIONS, "suppressed", "suppression"]
-    cube = cells.withColumns({"suppressed": F.col("hidden"), "suppression": suppression}).select(
-        *described, *_CARD.figures()
-    )
+    hidden = F.col("suppressed")
+    kind = F.when(F.col("students") < minimum, "primary").when(hidden, "complementary")
+    described = ["summed_over", *CUBE_DIMENSIONS, hidden, kind.alias("suppression")]
+    cube = cells.select(*described, *_CARD.figures())
     figures = cube.columns[len(described) :]
-    return cube.withColumns({name: F.when(~F.col("suppressed"), F.col(name)) for name in figures})
-
-
-def _combinations(finest: DataFrame) -> list[tuple]:
-    found = finest.select(*_WITHIN_SCHOOL).distinct().take(MAX_COMBINATIONS + 1)
-    if len(found) > MAX_COMBINATIONS:
+    return cube.withColumns({name: F.when(~hidden, F.col(name)) for name in figures})
+
+
+def _rules(finest: DataFrame, minimum: int) -> Rules:
+    """Where the schools' small cells add up to a small group, the next smallest covers for them."""
+    students = F.col("students")
+    all_school_cells = (
+        finest.groupingSets(
+            [
+                ["school_name", *(d for at, d in enumerate(_WITHIN_SCHOOL) if bits >> at & 1)]
+                for bits in range(_SUBTOTALS_PER_CELL)
+            ],
+            *CUBE_DIMENSIONS,
+        )
+        .agg(F.grouping_id().alias("summed_over"), F.sum(students).alias("students"))
+        .groupBy("summed_over", *_WITHIN_SCHOOL)
+        .agg(
+            F.sum(F.when(students < minimum, students).otherwise(0)),
+            F.min(F.when(students >= minimum, F.struct("students", "school_name"))),
+        )
+        .take(_SUBTOTALS_PER_CELL * MAX_COMBINATIONS + 1)
+    )
+    combinations, covers = [], defaultdict(set)
+    for summed_over, *values, in_small_cells, next_smallest in all_school_cells:
+        if summed_over == 0:
+            combinations.append(tuple(values))
+        if 0 < in_small_cells < minimum and next_smallest:
+            covers[next_smallest.school_name].add((summed_over, *values))
+    if max(len(combinations), len(all_school_cells) / _SUBTOTALS_PER_CELL) > MAX_COMBINATIONS:
         raise ValueError(
             f"more than {MAX_COMBINATIONS} combinations of cohort, gender and race/ethnicity;"
             " clean those columns before publishing"
         )
-    return sorted(map(tuple, found), key=repr)
+    return Rules(minimum, sorted(combinations, key=repr), covers)
 
 
-def _sum_of_projectors(schools: DataFrame, combinations: list[tuple], minimum: int) -> np.ndarray:
-    size = len(combinations)
+def _sum_of_projectors(schools: DataFrame, rules: Rules) -> np.ndarray:
+    shape = (len(rules.combinations),) * 2
 
     def add_up_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, size))
+        total = np.zeros(shape)
         for batch in batches:
-            for tallies in batch["tallies"].to_pylist():
-                school = SchoolRelease.of(tallies, combinations, minimum)
-                total[np.ix_(school.combinations, school.combinations)] += school.free
+            for row in batch.to_pylist():
+                school = SchoolRelease(rules, **row)
+                total[np.ix_(school.places, school.places)] += school.free
         entries = np.flatnonzero(total)
         yield pa.record_batch({"entry": entries, "value": total.flat[entries]})
 
@@ -92,68 +116,61 @@ def _sum_of_projectors(schools: DataFrame, combinations: list[tuple], minimum: i
         .agg(F.sum("value").alias("value"))
         .toArrow()
     )
-    total = np.zeros((size, size))
+    total = np.zeros(shape)
     total.flat[summed["entry"].to_numpy()] = summed["value"].to_numpy()
     return total
 
 
-def _release_schools(
-    schools: DataFrame, combinations: list[tuple], minimum: int, inverse: np.ndarray
-) -> DataFrame:
+def _release_schools(schools: DataFrame, rules: Rules, inverse: np.ndarray) -> DataFrame:
     schema = StructType.fromDDL(
         f"school_name string, cells array<struct<{_CELL}>>, exposed array<array<double>>"
     )
     arrow_schema = to_arrow_schema(schema)
     shared_inverse = schools.sparkSession.sparkContext.broadcast(inverse)
 
-    def release(name: str | None, tallies: list) -> dict:
-        school = SchoolRelease.of(tallies, combinations, minimum)
+    def release(row: dict) -> dict:
+        school = SchoolRelease(rules, **row)
         cells = zip(school.keys, school.hidden.tolist(), school.sums.tolist(), strict=True)
         return {
-            "school_name": name,
+            "school_name": row["school_name"],
             "cells": [(*key, hidden, sums) for key, hidden, sums in cells],
             "exposed": school.exposed(shared_inverse.value).tolist(),
         }
 
     def release_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [release(row["school_name"], row["tallies"]) for row in batch.to_pylist()]
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+            yield pa.RecordBatch.from_pylist(list(map(release, batch.to_pylist())), arrow_schema)
 
     return schools.mapInArrow(release_partition, schema)
 
 
-def _release_all_school_cells(
-    released: DataFrame, combinations: list[tuple], minimum: int, free: np.ndarray
-) -> DataFrame:
-    """There are at most eight such cells per combination.
+def _release_all_school_cells(released: DataFrame, rules: Rules, free: np.ndarray) -> DataFrame:
+    """Decide the cells that sum over all schools, at most eight per combination.
 
-    Exposed schools are as few: each needs a dimension of the free space to itself.
+    Exposed schools are as few, since each needs a dimension of the free space to itself.
     """
-    cells = (
+    totals = (
         released.select(F.inline("cells"))
         .groupBy("summed_over", *_WITHIN_SCHOOL)
         .agg(
             F.array(*[F.sum(F.col("sums")[at]) for at in range(len(_SUMS))]).alias("sums"),
-            F.sum(F.col("hidden").cast("int") * F.col("sums")[0]).alias("hidden_students"),
+            F.sum(F.col("suppressed").cast("int") * F.col("sums")[0]).alias("hidden_students"),
         )
     )
-    by_key = {row[:-2]: row for row in cells.collect()}
-    exposed = [row[0] for row in released.select(F.explode("exposed")).collect()]
-
-    subtotals = Subtotals.of(combinations)
-    rows = [by_key[key] for key in subtotals.keys]
-    sizes = np.array([row.sums[0] for row in rows])
-    thinly_covered = [at for at, row in enumerate(rows) if 0 < row.hidden_students < minimum]
-    secrets = np.vstack(
-        [subtotals.small_groups(sizes, minimum), subtotals.members[thinly_covered], *exposed]
-    )
-    hidden, _ = subtotals.choose_hidden(sizes, minimum, secrets, free)
+    spark, exposed = released.sparkSession, released.select(F.explode("exposed"))
+    totals, exposed = side_by_side(spark, lambda few: few.collect(), [totals, exposed])
+    cells = {row[:-2]: row for row in totals}
+
+    sizes = np.array([cells[0, *values].sums[0] for values in rules.combinations])
+    subtotals = Subtotals(rules.combinations, sizes, rules.minimum)
+    thinly_covered = {key for key, row in cells.items() if 0 < row.hidden_students < rules.minimum}
+    secrets = np.vstack([subtotals.secrets(thinly_covered), *(row[0] for row in exposed)])
+    hidden, _ = subtotals.choose_hidden(secrets, free)
     decided = [
-        (key[0] + _SCHOOL_BIT, *key[1:], is_hidden, row.sums)
-        for key, is_hidden, row in zip(subtotals.keys, hidden.tolist(), rows, strict=True)
+        (key[0] + _SCHOOL_BIT, *key[1:], is_hidden, cells[key].sums)
+        for key, is_hidden in zip(subtotals.keys, hidden.tolist(), strict=True)
     ]
-    return small_table(released.sparkSession, decided, _CELL)
+    return small_table(spark, decided, _CELL).coalesce(1)
 
 
 def cube_complementary_suppression(

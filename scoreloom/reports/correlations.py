@@ -1,67 +1,67 @@
 """Pairwise correlations of the 18 measures, from one pass over the scores."""
 
+from collections.abc import Iterator
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.schema import MEASURES
-from scoreloom.sources.tables import read_model
+from scoreloom.schema import FIELDS, MEASURES, names
+from scoreloom.sources.tables import read_model, small_table, union_all
 
+_PAIR = "measure_a string, measure_b string"
+_SIDE = "sum_{0} double, squares_{0} double, least_{0} double, greatest_{0} double"
+_SUMS = f"{_PAIR}, rows double, products double, {_SIDE.format('a')}, {_SIDE.format('b')}"
 
-def measure_correlations(scores: DataFrame) -> DataFrame:
-    """Pearson's r for each pair of measures, over the rows where both lie on their scales.
 
-    Each pair has rows of its own, which would take six sums for each of 153 pairs. Rows with the
-    same set of usable measures serve the same pairs, though, so they are summed per such set, with
-    one sum per measure and one per product. Only those few sums are then spread over the pairs.
+def _pair_sums(scores: DataFrame, measures: list[str]) -> DataFrame:
+    """Per batch of scores and pair of measures, the sums over the rows where both are usable.
+
+    Every pair has rows of its own, which would take over a thousand SQL aggregates. They are four
+    matrix products of the values and their usable-or-not mask.
     """
-    measures = sorted(MEASURES, key=lambda measure: measure.name)
-    names = [measure.name for measure in measures]
-    pairs = list(combinations(range(len(names)), 2))
+    low, high = np.array([FIELDS[measure].scale for measure in measures]).T[:, :, None]
+    labels = np.array(measures)
+    a, b = np.triu_indices(len(measures), 1)
 
-    def each(template: str) -> str:
-        return ", ".join(template.format(name=name, bit=1 << at) for at, name in enumerate(names))
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = np.array([column.to_numpy(zero_copy_only=False) for column in batch], float)
+            usable = (low <= values) & (values <= high)
+            # Centring on the scale keeps the sums small, so that their differences stay precise.
+            x, mask = np.where(usable, values - (low + high) / 2, 0), usable.astype(float)
+            padded = np.where(usable, np.array([x, -x]), np.inf)
+            least, negated_greatest = np.stack(
+                [padded.min(axis=2, where=rows, initial=np.inf) for rows in usable], axis=2
+            )
+            given_other = [x @ mask.T, x * x @ mask.T, least, -negated_greatest]
+            columns = [labels[a], labels[b], (mask @ mask.T)[a, b], (x @ x.T)[a, b]]
+            columns += [each[a, b] for each in given_other] + [each[b, a] for each in given_other]
+            yield pa.record_batch(columns, [column.split()[0] for column in _SUMS.split(",")])
 
-    # Centring on the middle of the scale keeps the sums small, so their differences stay precise.
-    centred = scores.selectExpr(
-        *[
-            f"if({m.name} BETWEEN {m.scale[0]} AND {m.scale[1]},"
-            f" {m.name} - {sum(m.scale) // 2}D, NULL) AS {m.name}"
-            for m in measures
-        ]
-    )
-    usable_set = " + ".join(f"nvl2({name}, {1 << at}, 0)" for at, name in enumerate(names))
-    products = ", ".join(f"sum({names[a]} * {names[b]})" for a, b in pairs)
-    singles = each("struct(sum({name}) AS s, sum({name} * {name}) AS q, min({name}) AS lo, max({name}) AS hi)")
-    per_set = centred.groupBy(F.expr(usable_set)).agg(
-        F.count("*").alias("rows"),
-        F.expr(f"array({singles})").alias("singles"),
-        F.expr(f"array({products})").alias("products"),
-    )
-    listed = ", ".join(
-        f"struct({at}, {a}, {b}, '{names[a]}', '{names[b]}')" for at, (a, b) in enumerate(pairs)
-    )
-    per_pair = per_set.selectExpr(
-        "*", f"inline(array({listed})) AS (pair, a, b, measure_a, measure_b)"
-    ).selectExpr(
-        "measure_a",
-        "measure_b",
-        "products[pair] AS product",
-        "nvl2(products[pair], rows, 0) AS rows",
-        "nvl2(products[pair], singles[a], NULL) AS a",
-        "nvl2(products[pair], singles[b], NULL) AS b",
-    )
-    count = F.sum("rows")
+    return scores.select(*measures).mapInArrow(summarise, _SUMS)
+
+
+def measure_correlations(scores: DataFrame) -> DataFrame:
+    """Pearson's r for each pair of measures, over the rows where both lie on their scales."""
+    measures = sorted(names(MEASURES))
+    all_pairs = small_table(scores.sparkSession, combinations(measures, 2), _PAIR)
+    count = F.coalesce(F.sum("rows"), F.lit(0))
 
     def spread(side: str) -> Column:
-        varies = F.min(f"{side}.lo") < F.max(f"{side}.hi")
-        return F.when(varies, count * F.sum(f"{side}.q") - F.pow(F.sum(f"{side}.s"), 2))
+        varies = F.min(f"least_{side}") < F.max(f"greatest_{side}")
+        return F.when(varies, count * F.sum(f"squares_{side}") - F.pow(F.sum(f"sum_{side}"), 2))
 
-    covariation = count * F.sum("product") - F.sum("a.s") * F.sum("b.s")
-    return per_pair.groupBy("measure_a", "measure_b").agg(
-        count.alias("pair_count"),
-        F.try_divide(covariation, F.sqrt(spread("a") * spread("b"))).alias("correlation"),
+    covariation = count * F.sum("products") - F.sum("sum_a") * F.sum("sum_b")
+    return (
+        union_all([all_pairs, _pair_sums(scores, measures)])
+        .groupBy("measure_a", "measure_b")
+        .agg(
+            count.cast("bigint").alias("pair_count"),
+            F.try_divide(covariation, F.sqrt(spread("a") * spread("b"))).alias("correlation"),
+        )
     )
 
 

@@ -9,15 +9,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreloom.functions.dates import real_date
 from scoreloom.functions.numbers import exact, percentage
 from scoreloom.operators.histograms import cumulate, percentile_rank, quantile
 from scoreloom.operators.joins import lookup_join
 from scoreloom.reports.students import assessed_students
 from scoreloom.reports.tallies import SCHOOL_COHORT, Moments, add_up, tally, with_labels
-from scoreloom.schema import TOTAL_SCALE
+from scoreloom.schema import MEASURES, TOTAL_SCALE, names
 from scoreloom.sources.tables import Model, read_model
 
 TOP_PLACES = 10
+NORM_PERCENTS = (1, 10, 25, 50, 75, 90, 99)
 
 _SCHOOL_TOTAL = [*SCHOOL_COHORT, "total_score"]
 
@@ -98,3 +100,27 @@ def top_students_per_school(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_join(placed, top_totals, _SCHOOL_TOTAL, "inner").select(
         "student_key", "cb_id", *_SCHOOL_TOTAL, "school_rank"
     )
+
+
+def approx_score_norms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Norm tables: seven percentiles of every measure per test year, by nearest rank.
+
+    Norms may be a point of rank off, but a measure takes so few values that counting them is
+    several times faster than a quantile sketch, and has no error.
+    """
+    group = ["test_year", "measure"]
+    histogram = (
+        read_model(spark, data_dir)
+        .scores.withColumn("test_year", F.year(real_date("assessment_date")))
+        .unpivot("test_year", names(MEASURES), "measure", "value")
+        .groupBy(*group, "value")
+        .count()
+        .where(F.isnotnull("test_year") & F.isnotnull("value"))
+    )
+    rank = F.col("pct") * F.col("group_size")
+    return (
+        cumulate(histogram, group, "value", "count")
+        .withColumn("pct", F.explode(F.lit(list(NORM_PERCENTS))))
+        .where((F.col("below") * 100 < rank) & (rank <= F.col("at_or_below") * 100))
+        .selectExpr(*group, "pct", "group_size AS value_count", "value AS approx_value")
+    )

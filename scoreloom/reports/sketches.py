@@ -1,21 +1,15 @@
-"""Approximate reports built on summaries of fixed size."""
+"""Counting distinct students with summaries of fixed size that can be stored and merged."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.functions.dates import real_date
 from scoreloom.functions.text import is_blank, trimmed
-from scoreloom.schema import MEASURES, names
-from scoreloom.sources.tables import read_model, read_table, table_path, union_all
+from scoreloom.sources.tables import read_table, table_path, union_all
 from scoreloom.sources.workspace import output_folder, save_table
 
 # 2 ** 14 HyperLogLog registers: at most 16 KB per sketch and a standard error of 0.8%.
 SKETCH_BITS = 14
 
-NORM_PERCENTS = (1, 10, 25, 50, 75, 90, 99)
-# A percentile is off by at most one part in this many of the ranks.
-NORM_ACCURACY = 2000
-
 
 def student_sketches(raw: DataFrame) -> DataFrame:
     """Per district and night, the number of rows with a student id and a sketch of those ids."""
@@ -55,24 +49,3 @@ def approx_distinct_students(
     path = table_path(output_folder(spark, "approx_distinct_students", output), "student_sketches")
     sketches = student_sketches(read_table(spark, data_dir, "feed_raw"))
     return distinct_students(save_table(sketches, path))
-
-
-def approx_score_norms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Norm tables: seven percentiles of every measure per test year."""
-    shares = [percent / 100 for percent in NORM_PERCENTS]
-    summaries = (
-        read_model(spark, data_dir)
-        .scores.withColumn("test_year", F.year(real_date("assessment_date")))
-        .dropna(subset="test_year")
-        .unpivot("test_year", names(MEASURES), "measure", "value")
-        .where(F.col("value").isNotNull())
-        .groupBy("test_year", "measure")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.percentile_approx("value", shares, NORM_ACCURACY).alias("approx_value"),
-        )
-        .withColumn("pct", F.lit(list(NORM_PERCENTS)))
-    )
-    return summaries.select(
-        "test_year", "measure", "value_count", F.inline(F.arrays_zip("pct", "approx_value"))
-    ).select("test_year", "measure", "pct", "value_count", "approx_value")

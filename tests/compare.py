@@ -1,6 +1,6 @@
 """Running SQL in DuckDB and comparing results row by row."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 from math import isclose
 
 import duckdb
@@ -14,15 +14,16 @@ def run_sql(data_dir: str, sql: str) -> list[dict]:
         for name in TABLE_SCHEMAS:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         result = connection.sql(sql)
-        return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
+        return [_in_utc(dict(zip(result.columns, row, strict=True))) for row in result.fetchall()]
 
 
 def rows_of(table: DataFrame) -> list[dict]:
-    """Rows as dictionaries, with timestamps as UTC wall-clock times."""
-    return [
-        {k: v.replace(tzinfo=None) if isinstance(v, datetime) else v for k, v in row.items()}
-        for row in table.toArrow().to_pylist()
-    ]
+    return [_in_utc(row) for row in table.toArrow().to_pylist()]
+
+
+def _in_utc(row: dict) -> dict:
+    times = {column: value for column, value in row.items() if isinstance(value, datetime)}
+    return row | {c: t.replace(tzinfo=t.tzinfo or UTC).astimezone(UTC) for c, t in times.items()}
 
 
 def assert_same_rows(actual, expected, *, ordered: bool = False) -> None:

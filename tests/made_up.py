@@ -49,8 +49,14 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def feed_text(*rows: dict) -> str:
+    """A comma-separated file with the full header."""
+    lines = [HEADER, *[[row.get(column, "") for column in FEED_COLUMNS] for row in rows]]
+    return "".join(",".join(cells) + "\n" for cells in lines)
+
+
 _BLANKS = [None, "", "  "]
-_SCHOOLS = ["Ash High", "ash high", 'Elm, "Old" Hall', "Éze", "Éze", "￮", "\U0001f3eb"]
+_SCHOOLS = ["Ash High", "ash high", 'Elm, "Old" Hall', "Éze", "E\u0301ze", "\uffee", "\U0001f3eb"]
 _CODES = ["007", "7", "0", "12", "340", "x9"]
 _FIRST_NAMES = ["Ana", "ana", "Anna", "Ann", "Nan", "Äna", "An\U0001f600", "A", "", "Bo "]
 _LAST_NAMES = ["Lee", "LEE", "Le", "Lée", "Ele", "Loo"]
@@ -60,7 +66,7 @@ _ODD_DATES = [
     *(" 2021-05-08", "2021-05-08T10:00", "2021-05-08\n", "--", "\t--\xa0", "2022-99-99", "2021-13"),
     *("5/8/2021", "05/08/21", "1/5/69", "1/5/68", "12-5-21", "12-05-2021", "2/29/2021", "2/29/00"),
     *("1/ 5/2021", "1/ 15/2021", "2021-1- 5", "2021-5", "2021-0", "2021-5-8", "1-5/2021", "1/1/0000"),
-    *(" 5/8/2021\x1f", "8.5.2021", "٢٠٢١-05-08", "\t", "12/31/0099"),
+    *("\u20035/8/2021\x1f", "8.5.2021", "\u0662\u0660\u0662\u0661-05-08", "\t", "12/31/0099"),
 ]
 _ODD_NUMBERS = [
     *("1240.0", "1,240", "--", "NaN", "99999999999", "12abc", "1e3", "+5", "5.", ".5", "-29.9"),
@@ -180,7 +186,7 @@ class _OddMaker(random.Random):
         whole = separator.join(cells)
         damaged = [
             *("", " ", separator, '""', whole[: len(whole) // 2], whole + separator, whole + whole),
-            *(f'"open{separator}x', '"a"b', f'a"b{separator}"c""d"', "﻿x", "a\rb"),
+            *(f'"open{separator}x', '"a"b', f'a"b{separator}"c""d"', "\ufeffx", "a\rb"),
             separator.join(header),
         ]
         return self.mostly([whole], damaged, 0.3)
