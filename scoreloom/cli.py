@@ -10,13 +10,21 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.jobs import JOBS
+from scoreloom.plans.backlog import feed_nights, load_backlog
 from scoreloom.plans.cleanup import clean_landing
 from scoreloom.plans.load import Identity
 from scoreloom.plans.nightly import run_nightly
 from scoreloom.reports.publishing import register_views, write_reports
 from scoreloom.session import build_session
 from scoreloom.sources.store import Snapshot
-from scoreloom.sources.tables import create_model_store, read_model, row_counts
+from scoreloom.sources.tables import (
+    Model,
+    create_model_store,
+    open_model_store,
+    read_as_written,
+    read_model,
+    row_counts,
+)
 from scoreloom.sources.workspace import save_table
 
 FAILED = 1
@@ -31,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     if arguments.command is _list_jobs:
         return _list_jobs()
     try:
-        return arguments.command(build_session(), arguments)
+        return arguments.command(build_session(settings=dict(arguments.conf)), arguments)
     except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as error:
         print(f"scoreloom: {error}", file=sys.stderr)
         return FAILED
@@ -44,9 +52,24 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, function) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         added.add_argument("--rows", type=int, default=50, help="how many result rows to print")
+        added.add_argument(
+            "--conf", action="append", default=[], type=_setting, help="a Spark setting, KEY=VALUE"
+        )
         added.set_defaults(command=function)
         return added
 
+    def loading_command(name: str, function, source: str) -> argparse.ArgumentParser:
+        added = command(name, function)
+        added.add_argument(source)
+        added.add_argument("model")
+        added.add_argument(
+            "--match",
+            choices=_IDENTITIES,
+            required=True,
+            help="either-key replaces every student of a delivered school, student-id those named",
+        )
+        return added
+
     init = command("init", _init)
     init.add_argument("model")
     init.add_argument("--tables", help="a folder of NAME.parquet tables to start from")
@@ -55,17 +78,11 @@ def _parser() -> argparse.ArgumentParser:
     clean.add_argument("landing")
     clean.add_argument("output")
 
-    nightly = command("nightly", _nightly)
-    nightly.add_argument("landing")
-    nightly.add_argument("model")
-    nightly.add_argument(
-        "--match",
-        choices=_IDENTITIES,
-        required=True,
-        help="either-key replaces every student of a delivered school; student-id only those named",
-    )
+    nightly = loading_command("nightly", _nightly, "landing")
     nightly.add_argument("--cleaned", action="store_true", help="the files are cleaned already")
 
+    loading_command("backlog", _backlog, "data")
+
     publish = command("publish", _publish)
     publish.add_argument("model")
     publish.add_argument("output")
@@ -85,6 +102,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _show(result: DataFrame, arguments: argparse.Namespace) -> int:
     result.show(arguments.rows, truncate=False)
     return 0
@@ -116,6 +138,14 @@ def _nightly(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return _report_outcomes(outcomes.drop("stamp", "header_line"), "loaded", arguments)
 
 
+def _backlog(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Clean and load the nights of a folder's feed_raw table that the model lacks."""
+    raw = read_as_written(spark, arguments.data, "feed_raw")
+    before = open_model_store(spark, arguments.model)
+    after = load_backlog(before, raw, feed_nights(raw), _IDENTITIES[arguments.match])
+    return _show(row_counts(Model(after.table).tables()), arguments)
+
+
 def _publish(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Store the six standard reports as tables."""
     reports = write_reports(spark, read_model(spark, arguments.model), arguments.output)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from scoreloom.functions.literals import constant
 from scoreloom.functions.text import ColumnOrName, stripped
 
 # The spellings, in lower case, that the load reads as a set or an unset flag.
@@ -25,7 +26,7 @@ class CodeList:
         value = F.lower(stripped(text))
         if self.padding:
             value = F.btrim(value, F.lit(self.padding))
-        return _decode(value, self.spellings)
+        return _decode(value, self.spellings, "string")
 
     def clean(self, text: ColumnOrName) -> Column:
         return F.coalesce(self.recognise(text), F.lit(self.default))
@@ -39,8 +40,9 @@ GRADE = CodeList({"11": ("6",), "12": ("7",), "13": ("8",)}, default="", padding
 
 def flag(text: ColumnOrName) -> Column:
     """1 or 0 for a recognised yes or no, else null."""
-    return _decode(F.lower(F.trim(text)), FLAG_SPELLINGS)
+    return _decode(F.lower(F.trim(text)), FLAG_SPELLINGS, "int")
 
 
-def _decode(value: Column, spellings: Mapping) -> Column:
-    return F.coalesce(*[F.when(value.isin(*raw), code) for code, raw in spellings.items()])
+def _decode(value: Column, spellings: Mapping, code_type: str) -> Column:
+    codes = {spelling: code for code, listed in spellings.items() for spelling in listed}
+    return F.try_element_at(constant(codes, f"map<string, {code_type}>"), value)

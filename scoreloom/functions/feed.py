@@ -42,7 +42,8 @@ def clean_feed(raw: DataFrame) -> DataFrame:
     Clean rows exactly once: the clean boxes and grades are not valid raw codes, so a second
     pass would wipe them.
     """
-    return raw.withColumns({name: _cleaned(name) for name in raw.columns if name in CLEANERS})
+    columns = [column for column in raw.columns if column.lower() in CLEANERS]
+    return raw.withColumns({column: _cleaned(column.lower()) for column in columns})
 
 
 @cache

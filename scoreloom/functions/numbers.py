@@ -1,7 +1,5 @@
 """Reading numbers from feed text, leniently or strictly, and arithmetic for reports."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,8 +57,8 @@ def exact(integer: ColumnOrName) -> Column:
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """One floating-point division, null for a zero denominator.
 
-    Dividing exact sums once, as the last step, leaves a result that rounds the same way as
-    the true quotient, whatever the order in which the rows were added up.
+    Dividing exact sums once, as the last step, gives the double nearest to the true quotient.
+    Rounding that is safe at exact halves, whatever the order in which the rows were added up.
     """
     return F.try_divide(as_column(numerator).cast("double"), as_column(denominator).cast("double"))
 
@@ -72,8 +70,3 @@ def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
 def snap_to_zero(value: Column, tolerance: float) -> Column:
     """Report the floating-point residue of a difference as the zero that it stands for."""
     return F.when(F.abs(value) <= tolerance, 0.0).otherwise(value)
-
-
-def vector_literal(values: Iterable[float]) -> Column:
-    """An array constant handed to Spark in one piece; `F.lit` makes a call per element."""
-    return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})").cast("array<double>")

@@ -22,7 +22,9 @@ def student_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     linked = components_by_shared_link(
         rows.select(node, F.explode(links).alias("link")), Workspace(spark)
     )
-    groups = linked.groupBy("component").agg(F.min("node").alias("least"), F.count("*").alias("size"))
+    groups = linked.groupBy("component").agg(
+        F.min("node").alias("least"), F.count("*").alias("size")
+    )
     return (
         rows.select(node)
         .distinct()
@@ -49,14 +51,19 @@ def school_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         "component", F.coalesce("component", "node")
     )
     spellings = placed.groupBy("component", "node").agg(F.sum("count").alias("row_count"))
+    codes = placed.groupBy("component").agg(F.count_distinct("link").alias("group_codes"))
     groups = (
         spellings.groupBy("component")
         .agg(
             commonest(F.col("node"), F.col("row_count")).alias("canonical_name"),
             F.count("*").alias("group_names"),
         )
-        .join(placed.groupBy("component").agg(F.count_distinct("link").alias("group_codes")), "component")
+        .join(codes, "component")
     )
     return lookup_join(spellings, groups, ["component"]).select(
-        F.col("node").alias("school_name"), "canonical_name", "row_count", "group_names", "group_codes"
+        F.col("node").alias("school_name"),
+        "canonical_name",
+        "row_count",
+        "group_names",
+        "group_codes",
     )

@@ -1,9 +1,4 @@
-"""Linking staged rows without a usable id to stored students (Fellegi and Sunter, 1969).
-
-Each detail of a person is compared at one of four levels. A level's weight is the log of how much
-likelier it is for one person than for two strangers. The first likelihood is learned from staged
-rows whose id is stored, the second exactly from how common each value is. Relatives share a
-household, so they are modelled as a third kind of pair; otherwise every sibling would be a match.
+"""Linking staged rows without a usable id to stored students.
 
 Rows are never paired with all students of a block. Students are grouped by every combination of
 details that could carry a link, and a row looks up its own combinations. A student can only be
@@ -15,191 +10,72 @@ from itertools import combinations
 from math import log2
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.functions.dates import real_date
 from scoreloom.functions.feed import stored
+from scoreloom.functions.literals import constant
+from scoreloom.identity.match_weights import DETAILS, HOUSEHOLD, PERSONAL, MatchWeights, with_traits
 from scoreloom.operators.joins import lookup_join
 from scoreloom.operators.latest import latest_per_key
 from scoreloom.sources.tables import Model, read_model, read_table, save_parameters, table_path
-from scoreloom.sources.workspace import Workspace, output_folder, save_table, side_by_side
-
-PERSONAL = ("first_name", "birth_date")
-HOUSEHOLD = ("last_name", "school_code", "email", "phone")
-DETAILS = (*PERSONAL, *HOUSEHOLD)
-LEVELS = ("same", "similar", "different")
-
-# Names are similar when they sound alike.
-_SOUNDS = {"first_name": "first_name_sound", "last_name": "last_name_sound"}
-_TRAITS = (*DETAILS, *_SOUNDS.values())
+from scoreloom.sources.workspace import Workspace, output_folder, save_table
 
 LINK_PROBABILITY = 0.9
-PLACEHOLDER_BIRTH_DATE = "1900-01-01"
+REVIEW_PROBABILITY = 0.1
 # Assumed: the chance that a person has a stored sibling, and that such a sibling is a twin.
 SIBLING_RATE = 0.2
 TWIN_RATE = 0.03
 
-Weights = dict[str, dict[str, float]]
-
 
-def link_rows(model: Model, staged: DataFrame, workspace: Workspace) -> tuple[DataFrame, Weights]:
-    """One row per staged row with a missing or unknown id, and the weights that were learned."""
+def link_rows(
+    model: Model, staged: DataFrame, workspace: Workspace
+) -> tuple[DataFrame, MatchWeights]:
+    """A verdict per staged row with a missing or unknown id, and the weights that were learned."""
+    # Stored rows with one id are one person, and so no rivals for a link.
+    person = F.xxhash64("cb_id", F.when(F.isnull("cb_id"), F.col("student_key"))).alias("person")
     people = model.students.join(model.demographics, "student_key", "left")
-    people = workspace.save(people.select("student_key", "cb_id", _traits().alias("theirs")))
-    rows = staged.select("row_id", *stored("cb_id", *DETAILS))
-    rows = workspace.save(
-        lookup_join(
-            rows.select("row_id", "cb_id", _traits().alias("ours")),
-            latest_per_key(people, ["cb_id"], ["student_key"], ["theirs"]),
-            ["cb_id"],
-        )
+    people = workspace.save(
+        with_traits(people.select("student_key", "cb_id", person, *DETAILS), "theirs")
     )
-    weights, population = _learn_weights(rows, people)
+    rows = with_traits(staged.select("row_id", *stored("cb_id", *DETAILS)), "ours")
+    by_id = latest_per_key(people, ["cb_id"], ["student_key"], ["theirs"])
+    rows = workspace.save(lookup_join(rows, by_id, ["cb_id"]))
+    weights = MatchWeights.learn(rows, people)
 
     reason = F.when(F.isnull("cb_id"), "missing_id").otherwise("unknown_id")
     unknown = rows.where(F.isnull("student_key")).select("row_id", reason.alias("reason"), "ours")
-    candidates = _candidates(unknown, people, _telling_combinations(weights, population))
-    scored = lookup_join(unknown.join(candidates, "row_id", "left"), people, ["student_key"])
-    scored = scored.withColumns(_evidence(weights, population))
-    best = workspace.save(
-        latest_per_key(
-            scored.groupBy("row_id", "reason", _person().alias("person"))
-            .agg(F.max(F.struct("evidence", "unrivalled", "student_key", "cb_id", "match_weight")).alias("best"))
-            .select("row_id", "reason", "best.*"),
-            ["row_id", "reason"],
-            ["evidence", "unrivalled", "student_key"],
-            ["cb_id", "match_weight"],
-            all_evidence=F.sum("evidence"),
-        )
-    )
+    candidates = unknown.join(_candidates(unknown, people, weights), "row_id", "left")
+    pairs = lookup_join(candidates, people, ["student_key"])
+    best = workspace.save(_best_candidates(pairs, weights))
+    return _verdicts(best, _estimate_priors(best)), weights
 
-    prior = F.lit(0.0)
-    for each, share in _estimate_priors(best).items():
-        prior = F.when(F.col("reason") == each, share).otherwise(prior)
-    total = prior * F.col("all_evidence") + (1 - prior)
-    probability = prior * F.col("evidence") / total
-    linked = (probability >= LINK_PROBABILITY) & F.col("unrivalled")
-    status = (
-        F.when(linked, "linked").when((1 - prior) / total < 0.5, "review").otherwise("no_match")
-    )
-    links = best.select(
-        "row_id",
-        "reason",
-        status.alias("status"),
-        *[F.when(status != "no_match", F.col(key)).alias(key) for key in ("student_key", "cb_id")],
-        F.round("match_weight", 6).alias("match_weight"),
-        F.round(probability, 6).alias("match_probability"),
-    )
-    return links, weights
-
-
-def _traits() -> Column:
-    """A person's details, normalised and hashed; null where a detail is unusable."""
-
-    def letters(name: str) -> Column:
-        plain = F.translate(F.lower(name), "àáâãäåçèéêëìíîïñòóôõöøùúûüý", "aaaaaaceeeeiiiinoooooouuuuy")
-        return F.regexp_replace(plain, r"\P{L}", "")
-
-    born = F.trim("birth_date")
-    values = {
-        "first_name": letters("first_name"),
-        "birth_date": F.when(real_date(born).isNotNull() & (born != PLACEHOLDER_BIRTH_DATE), born),
-        "last_name": letters("last_name"),
-        "school_code": F.ltrim(F.trim("school_code"), F.lit("0")),
-        "email": F.lower(F.trim("email")),
-        "phone": F.regexp_replace("phone", "[^0-9]", ""),
-    }
-    values |= {sound: F.soundex(values[name]) for name, sound in _SOUNDS.items()}
-    return F.struct(*[F.when(values[t] != "", F.xxhash64(values[t])).alias(t) for t in _TRAITS])
-
-
-def _person() -> Column:
-    """Stored rows with one id are one person, and so no rivals for a link."""
-    return F.xxhash64("cb_id", F.when(F.isnull("cb_id"), F.col("student_key")))
-
-
-def _by_level(detail: str, values: dict) -> Column:
-    """The value for the level at which `ours` and `theirs` agree; null if either lacks the detail."""
-    same, similar = (
-        F.col(f"ours.{trait}") == F.col(f"theirs.{trait}")
-        for trait in (detail, _SOUNDS.get(detail, detail))
-    )
-    return (
-        F.when(same, values["same"]).when(similar, values["similar"]).when(~same, values["different"])
-    )
 
+def _telling_combinations(weights: MatchWeights) -> list[tuple[str, ...]]:
+    """The sets of details, not all of the household, whose agreement can single out a person."""
 
-def _learn_weights(rows: DataFrame, people: DataFrame) -> tuple[Weights, int]:
-    level_names = {level: level for level in LEVELS}
-    of_one_person = (
-        rows.dropna(subset="student_key")
-        .select([_by_level(detail, level_names).alias(detail) for detail in DETAILS])
-        .unpivot([], list(DETAILS), "detail", "level")
-        .groupBy("detail", "level")
-        .count()
-    )
-    of_strangers = (
-        rows.select("ours.*", F.lit(True).alias("staged"))
-        .union(people.select("theirs.*", F.lit(False)))
-        .unpivot("staged", list(_TRAITS), "trait", "value")
-        .dropna()
-        .groupBy("trait", "value")
-        .agg(
-            F.count_if("staged").cast("double").alias("ours"),
-            F.count_if(~F.col("staged")).alias("theirs"),
-        )
-        .groupBy("trait")
-        .agg(F.sum(F.col("ours") * F.col("theirs")), F.sum("ours") * F.sum("theirs"))
-    )
-    seen, chance, ((population,),) = side_by_side(
-        rows.sparkSession, lambda df: df.collect(), [of_one_person, of_strangers, people.groupBy().count()]
-    )
-    seen = {(detail, level): count for detail, level, count in seen}
-    chance = {trait: (agreeing, pairs) for trait, agreeing, pairs in chance}
-
-    weights = {}
-    for detail in DETAILS:
-        same, pairs = chance.get(detail, (0, 0))
-        alike, _ = chance.get(_SOUNDS.get(detail, detail), (0, 0))
-        strangers = _smoothed_shares([same, alike - same, pairs - alike])
-        one_person = _smoothed_shares([seen.get((detail, level), 0) for level in LEVELS])
-        weights[detail] = dict(zip(LEVELS, np.log2(one_person / strangers).tolist(), strict=True))
-    return weights, max(population, 1)
-
-
-def _smoothed_shares(counts: list[float]) -> np.ndarray:
-    smoothed = np.array(counts) + 0.5
-    return smoothed / smoothed.sum()
-
+    def is_telling(details: tuple[str, ...]) -> bool:
+        bits = sum(weights.bits[detail, "same"] for detail in details)
+        return bits >= log2(weights.population) and not set(details).isdisjoint(PERSONAL)
 
-def _telling_combinations(weights: Weights, population: int) -> list[tuple[str, ...]]:
-    """The sets of details, not all of the household, whose agreement can single out a person."""
-    return [
-        details
-        for size in range(1, len(DETAILS) + 1)
-        for details in combinations(DETAILS, size)
-        if set(details) & set(PERSONAL)
-        and (details == DETAILS or sum(weights[d]["same"] for d in details) >= log2(population))
-    ]
+    partial = [each for size in range(1, len(DETAILS)) for each in combinations(DETAILS, size)]
+    return [*filter(is_telling, partial), DETAILS]
 
 
-def _candidates(rows: DataFrame, people: DataFrame, telling: list[tuple[str, ...]]) -> DataFrame:
+def _candidates(rows: DataFrame, people: DataFrame, weights: MatchWeights) -> DataFrame:
     """Per row, the students it agrees with, and if one is `unrivalled` on some combination."""
 
     def keyed(table: DataFrame, side: str) -> DataFrame:
-        keys = [
-            "if({}, xxhash64({}, {}), NULL)".format(
-                " AND ".join(f"{side}.{detail} IS NOT NULL" for detail in details),
-                number,
-                ", ".join(f"{side}.{detail}" for detail in details),
-            )
-            for number, details in enumerate(telling)
-        ]
-        return table.withColumn("key", F.expr(f"explode(array({', '.join(keys)}))")).dropna(subset="key")
+        keys = []
+        for number, details in enumerate(_telling_combinations(weights)):
+            traits = [f"{side}.{detail}" for detail in details]
+            present = " AND ".join(f"{trait} IS NOT NULL" for trait in traits)
+            keys.append(f"if({present}, xxhash64({number}, {', '.join(traits)}), NULL)")
+        exploded = table.withColumn("key", F.expr(f"explode(array({', '.join(keys)}))"))
+        return exploded.dropna(subset="key")
 
     holders = (
-        keyed(people.withColumn("person", _person()), "theirs")
+        keyed(people, "theirs")
         .groupBy("key")
         .agg(
             F.max("student_key").alias("student_key"),
@@ -214,14 +90,22 @@ def _candidates(rows: DataFrame, people: DataFrame, telling: list[tuple[str, ...
     )
 
 
-def _evidence(weights: Weights, population: int) -> dict[str, Column]:
-    """The `match_weight` in bits, and the `evidence` for the candidate against a new person."""
-    bits = {detail: F.coalesce(_by_level(detail, weights[detail]), F.lit(0.0)) for detail in DETAILS}
-    weight = F.when(F.isnotnull("student_key"), sum(bits.values()))
-    twin_or_not = TWIN_RATE * F.pow(2, bits["birth_date"]) + (1 - TWIN_RATE)
-    sibling = SIBLING_RATE * twin_or_not * F.pow(2, sum(bits[detail] for detail in HOUSEHOLD))
-    evidence = F.pow(2, weight) / (population + sibling)
-    return {"match_weight": weight, "evidence": F.coalesce(evidence, F.lit(0.0))}
+def _best_candidates(pairs: DataFrame, weights: MatchWeights) -> DataFrame:
+    """Per row, the candidate with the most `evidence`, and `all_evidence` over its candidates.
+
+    Evidence weighs a match against the row being a new person, who resembles the candidate by
+    chance or as a sibling. Without the latter, a shared household would link every sibling.
+    """
+    weight = F.when(F.isnotnull("student_key"), weights.of(*DETAILS))
+    twin_or_not = TWIN_RATE * F.pow(2, weights.of("birth_date")) + (1 - TWIN_RATE)
+    sibling = SIBLING_RATE * twin_or_not * F.pow(2, weights.of(*HOUSEHOLD))
+    evidence = F.coalesce(F.pow(2, weight) / (weights.population + sibling), F.lit(0.0))
+    scored = pairs.withColumns({"match_weight": weight, "evidence": evidence})
+
+    row, details = ["row_id", "reason"], ["cb_id", "match_weight"]
+    strength = ["evidence", "unrivalled", "student_key"]
+    per_person = latest_per_key(scored, [*row, "person"], strength, details)
+    return latest_per_key(per_person, row, strength, details, all_evidence=F.sum("evidence"))
 
 
 def _estimate_priors(best: DataFrame) -> dict[str, float]:
@@ -242,25 +126,42 @@ def _estimate_priors(best: DataFrame) -> dict[str, float]:
     return priors
 
 
+def _verdicts(best: DataFrame, priors: dict[str, float]) -> DataFrame:
+    prior = constant(priors, "map<string, double>")[F.col("reason")]
+    total = F.col("all_evidence") + (1 - prior) / prior
+    probability = F.col("evidence") / total
+    status = (
+        F.when((probability >= LINK_PROBABILITY) & F.col("unrivalled"), "linked")
+        .when(F.col("all_evidence") / total >= REVIEW_PROBABILITY, "review")
+        .otherwise("no_match")
+    )
+    return best.select(
+        "row_id",
+        "reason",
+        status.alias("status"),
+        *[F.when(status != "no_match", F.col(key)).alias(key) for key in ("student_key", "cb_id")],
+        F.round("match_weight", 6).alias("match_weight"),
+        F.round(probability, 6).alias("match_probability"),
+    )
+
+
 def probabilistic_student_linkage(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Find the stored student behind each staged row whose id is missing or unknown.
 
-    A row is 'linked' at a probability of 0.9, marked for 'review' if it is probably about some
-    stored student but the best candidate falls short, and else has 'no_match'. The links and the
-    learned weights are written as tables.
+    A row is 'linked' to a student at a probability of 0.9. It is marked for 'review', with its
+    best candidate, if it is about some stored student with a probability of 0.1, and else has
+    'no_match'. The verdicts and the learned weights are written as tables.
     """
     output = output_folder(spark, "student_linkage", output)
     model, staged = read_model(spark, data_dir), read_table(spark, data_dir, "feed_staged")
     with Workspace(spark) as workspace:
         links, weights = link_rows(model, staged, workspace)
-        listed = [
-            (detail, level, bits)
-            for detail, levels in weights.items()
-            for level, bits in levels.items()
-            if level != "similar" or detail in _SOUNDS
-        ]
-        schema = "detail string, level string, bits double"
-        save_parameters(spark, listed, schema, table_path(output, "match_weights"))
+        save_parameters(
+            spark,
+            [(*outcome, bits) for outcome, bits in weights.bits.items()],
+            "detail string, level string, bits double",
+            table_path(output, "match_weights"),
+        )
         return save_table(links, table_path(output, "links"))

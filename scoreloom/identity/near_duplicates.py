@@ -39,7 +39,8 @@ def near_duplicate_pairs(students: DataFrame) -> DataFrame:
 
     distance = F.levenshtein("left_first", "right_first") + F.levenshtein("left_last", "right_last")
     # The joins ran on hashes; checking the actual values rules out a collision.
-    return pairs.where(F.equal_null("left_birth_date", "right_birth_date") & (distance <= 1)).select(
+    close = F.equal_null("left_birth_date", "right_birth_date") & (distance <= 1)
+    return pairs.where(close).select(
         F.least("left_key", "right_key").alias("left_key"),
         F.greatest("left_key", "right_key").alias("right_key"),
         F.col("left_birth_date").alias("birth_date"),
@@ -52,26 +53,26 @@ def _as_side(rows: DataFrame, side: str) -> DataFrame:
 
 
 def _close_spellings(people: DataFrame) -> DataFrame:
-    """Unordered pairs of spellings one edit apart, and a spelling with itself if several hold it."""
+    """Unordered pairs of spellings one edit apart, and a shared spelling with itself."""
     spellings = people.groupBy("spelling", "birth_date", "first", "last").agg(
         (F.min("holder") != F.max("holder")).alias("shared")
     )
     name, dropped = F.col("name"), F.col("dropped")
     shortened = F.when(dropped == 0, name).otherwise(F.overlay(name, F.lit(""), dropped, 1))
+    either_name = "stack(2, 1, first, last, 2, last, first) AS (edited, name, other)"
+    form = F.xxhash64("birth_date", "edited", "other", shortened)
     forms = (
-        spellings.selectExpr("*", "stack(2, 1, first, last, 2, last, first) AS (edited, name, other)")
+        spellings.selectExpr("*", either_name)
         .withColumn("dropped", F.explode(F.sequence(F.lit(0), F.length(name))))
-        .select("spelling", "dropped", F.xxhash64("birth_date", "edited", "other", shortened).alias("form"))
+        .select("spelling", "dropped", form.alias("form"))
     )
     one_edit = F.equal_null("left_dropped", "right_dropped") | (
         F.least("left_dropped", "right_dropped") == 0
     )
     # The planner sizes exploded rows like their input and would broadcast them too readily.
-    neighbours = _as_side(forms, "left").hint("merge").join(
-        _as_side(forms, "right"),
-        (F.col("left_form") == F.col("right_form"))
-        & (F.col("left_spelling") < F.col("right_spelling"))
-        & one_edit,
+    left, right = _as_side(forms, "left").hint("merge"), _as_side(forms, "right")
+    neighbours = left.join(right, left["left_form"] == right["right_form"]).where(
+        one_edit & (F.col("left_spelling") < F.col("right_spelling"))
     )
     same = spellings.where("shared").select("spelling", "spelling")
     return neighbours.select("left_spelling", "right_spelling").union(same).distinct()
@@ -87,9 +88,10 @@ def _holder_pairs(spelling_pairs: DataFrame, people: DataFrame) -> DataFrame:
         ["right_spelling", "salt"],
         "inner",
     )
-    left_holder, right_holder = F.col("left_holder"), F.col("right_holder")
+    # A spelling that is paired with itself meets every two holders in both orders.
+    first, second = F.col("left_holder"), F.col("right_holder")
     same_spelling = F.equal_null("left_spelling", "right_spelling")
-    return pairs.where((left_holder < right_holder) | (~same_spelling & (left_holder > right_holder)))
+    return pairs.where(F.when(same_spelling, first < second).otherwise(first != second))
 
 
 def near_duplicate_students(spark: SparkSession, data_dir: str) -> DataFrame:

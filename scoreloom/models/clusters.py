@@ -10,7 +10,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.functions.numbers import vector_literal
 from scoreloom.models.total_estimate import has_all_skills
 from scoreloom.operators.joins import lookup_join
 from scoreloom.operators.ranking import id_block, with_weight_before
@@ -31,12 +30,12 @@ Centres = dict[int, np.ndarray]
 
 
 def _profiles(model: Model) -> DataFrame:
-    total = " + ".join(_SKILLS)
+    profile = [f"{_SCALE} * {skill} - ({' + '.join(_SKILLS)}) AS {skill}" for skill in _SKILLS]
     return (
         latest_scores(model.scores, _SKILLS)
         .where(has_all_skills())
         .join(model.students.select("student_key"), "student_key")
-        .selectExpr("student_key", "score_key", *[f"{_SCALE} * {s} - ({total}) AS {s}" for s in _SKILLS])
+        .selectExpr("student_key", "score_key", *profile)
     )
 
 
@@ -75,17 +74,20 @@ def _summarise(assigned: DataFrame) -> tuple[Centres, float]:
     return centres, spread
 
 
+def _squared_distances(centres: Centres) -> Column:
+    """From a profile to each cluster's centre; infinite for a cluster without students."""
+
+    def squared_distance(cluster: int) -> str:
+        if cluster not in centres:
+            return "double('inf')"
+        means = zip(_SKILLS, centres[cluster].tolist(), strict=True)
+        return " + ".join("({0} - {1!r}D) * ({0} - {1!r}D)".format(*mean) for mean in means)
+
+    return F.expr(f"array({', '.join(map(squared_distance, range(CLUSTERS)))})")
+
+
 def _nearest(centres: Centres) -> Column:
-    def squared_distance(centre: np.ndarray) -> str:
-        gaps = [f"({skill} - {mean!r}D)" for skill, mean in zip(_SKILLS, centre.tolist(), strict=True)]
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
-
-    distances = F.array(
-        *[
-            F.expr(squared_distance(centres[k]) if k in centres else "double('inf')")
-            for k in range(CLUSTERS)
-        ]
-    )
+    distances = _squared_distances(centres)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
@@ -117,11 +119,7 @@ def skill_profile_clusters(
         ", ".join(["cluster_id int", *[f"{skill} double" for skill in _SKILLS]]),
         table_path(output_folder(spark, "skill_profile_clusters", output), "mean_profiles"),
     )
-    means = np.array([centres.get(k, np.zeros(len(_SKILLS))) for k in range(CLUSTERS)])
-    gaps = [
-        (F.col(skill) - vector_literal(of_skill)[F.col("cluster_id")]) / _SCALE
-        for skill, of_skill in zip(_SKILLS, means.T, strict=True)
-    ]
+    distance = _squared_distances(centres)[F.col("cluster_id")] / _SCALE**2
     return students.withColumn("cluster_id", assignment).select(
-        "student_key", "score_key", "cluster_id", sum(gap * gap for gap in gaps).alias("squared_distance")
+        "student_key", "score_key", "cluster_id", distance.alias("squared_distance")
     )

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.functions.numbers import vector_literal
+from scoreloom.functions.literals import constant
 from scoreloom.operators.joins import lookup_join
 from scoreloom.reports.retakes import sittings
 from scoreloom.sources.tables import Model, read_model, small_table
@@ -66,7 +66,7 @@ def adjusted_means(model: Model, workspace: Workspace) -> DataFrame:
 
 def _over_own_dates(by_date: np.ndarray) -> Column:
     """For a school: the sum, over its sittings, of a value given per date."""
-    values = vector_literal(by_date)
+    values = constant(by_date.tolist(), "array<double>")
     return F.aggregate("days", F.lit(0.0), lambda total, each: total + each.n * values[each.day])
 
 
@@ -100,5 +100,5 @@ def _conjugate_gradients(
 
 
 def school_and_date_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The adjusted mean total of every school and test date; small ones lean on the overall mean."""
+    """Each school's and test date's adjusted mean total; small ones lean on the overall mean."""
     return adjusted_means(read_model(spark, data_dir), Workspace(spark))

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.functions.numbers import vector_literal
+from scoreloom.functions.literals import constant
 from scoreloom.models.linear import held_out
 from scoreloom.reports.retakes import numbered_sittings
 from scoreloom.schema import TOTAL_SCALE
@@ -46,7 +46,7 @@ class RetakeForecast:
         return cls(_sigmoid(design @ _fit_logistic(design, tried, reached, penalty)).tolist())
 
     def chance(self, first_total: Column) -> Column:
-        return F.get(vector_literal(self.chances), first_total - TOTAL_SCALE[0])
+        return F.get(constant(self.chances, "array<double>"), first_total - TOTAL_SCALE[0])
 
     def save(self, spark: SparkSession, path: str) -> None:
         rows = enumerate(self.chances, TOTAL_SCALE[0])

@@ -31,7 +31,8 @@ def school_value_added(spark: SparkSession, data_dir: str, output: str | None =
     """Fit the last total to the first and the days between; report each school's mean residual."""
     retakers = Workspace(spark).save(_retakers(read_model(spark, data_dir)))
     fitted = LinearModel.fit(retakers, _FEATURES, "last_total")
-    fitted.save(spark, table_path(output_folder(spark, "school_value_added", output), "coefficients"))
+    output = output_folder(spark, "school_value_added", output)
+    fitted.save(spark, table_path(output, "coefficients"))
     # The model is linear, so the mean prediction is the prediction at the means.
     means = retakers.groupBy("school_id").agg(
         F.count("*").alias("retakers"),

@@ -68,9 +68,10 @@ def _merge_into_least_hash(edges: DataFrame, seed: int) -> DataFrame:
         for end in ("node", "neighbour")
     ]
     return (
-        edges.select(F.explode(F.array("node", "neighbour")).alias("end"), F.least(*ends).alias("to"))
-        .groupBy(F.col("end").alias("node"))
-        .agg(F.min("to")["node"].alias("component"))
+        edges.withColumn("lesser", F.least(*ends))
+        .withColumn("node", F.explode(F.array("node", "neighbour")))
+        .groupBy("node")
+        .agg(F.min("lesser")["node"].alias("component"))
     )
 
 

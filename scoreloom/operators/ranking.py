@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scoreloom.operators.joins import lookup_join
 
 # No window in this module sorts more than about 2 ** BLOCK_BITS rows at a time.
-BLOCK_BITS = 20
+BLOCK_BITS = 16
 
 
 def id_block(unique_id: str) -> Column:

@@ -5,18 +5,21 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.feed import CLEANERS, clean_feed
 from scoreloom.sources.archive import Archive
-from scoreloom.sources.delimited import join_cells, split_cells
+from scoreloom.sources.delimited import join_cells
 from scoreloom.sources.landing import (
     Landed,
+    by_delivery,
     list_deliveries,
     read_deliveries,
-    rejected_lines,
-    with_line_counts,
     write_deliveries,
 )
-from scoreloom.sources.tables import read_table
+from scoreloom.sources.tables import read_table, small_table
 from scoreloom.sources.workspace import Workspace, output_folder, save_table, side_by_side
 
+_OUTCOME_SCHEMA = (
+    "delivery string, file_date date, status string, cleaned_lines bigint, rejected_lines bigint"
+)
+
 
 def clean_landing(spark: SparkSession, landing: str, output: str) -> DataFrame:
     """Clean every delivery of a landing folder and return one outcome row for each.
@@ -26,56 +29,60 @@ def clean_landing(spark: SparkSession, landing: str, output: str) -> DataFrame:
     landed files are only read, because cleaning a file twice would destroy its codes.
     """
     with Workspace(spark) as workspace:
-        landed = read_deliveries(spark, list_deliveries(spark, landing), workspace)
-        return _write_cleaned(landed, output)
+        return _write_cleaned(_read_cleaned(workspace, landing), output)
+
+
+def _read_cleaned(workspace: Workspace, landing: str) -> Landed:
+    """Lines with `cells`: one cleaned value per name of the line's own header.
+
+    A cell is cleaned if its header name is a cleaned column's in upper case, and else left alone.
+    """
+    deliveries = list_deliveries(workspace.spark, landing)
+    cleaners = list(dict.fromkeys(CLEANERS.values()))
+    rule_of = {column.upper(): cleaners.index(cleaner) for column, cleaner in CLEANERS.items()}
+    rules = by_delivery([list(map(rule_of.get, each.header)) for each in deliveries], "array<int>")
+
+    def clean_cell(rule: Column, cell: Column) -> Column:
+        cleaned = F.when(rule.isNull(), F.coalesce(cell, F.lit("")))
+        for number, cleaner in enumerate(cleaners):
+            cleaned = cleaned.when(rule == number, cleaner(cell))
+        return cleaned
+
+    cells = F.zip_with(rules, "cells", clean_cell)
+    return read_deliveries(workspace, deliveries, lambda lines: lines.withColumn("cells", cells))
 
 
 def _write_cleaned(landed: Landed, output: str) -> DataFrame:
-    has_data = F.col("usable_lines") + F.col("rejected_lines") > 0
-    counted = with_line_counts(landed)
-    outcomes = counted.select(
-        "delivery",
-        "file_date",
-        F.when(has_data, "cleaned").otherwise("failed").alias("status"),
-        F.col("usable_lines").alias("cleaned_lines"),
-        "rejected_lines",
-    )
-    text = join_cells(F.col("cells"), F.col("separator"))
-    lines = with_cleaned_cells(landed.lines).withColumn("text", text)
-    usable = F.col("fault").isNull()
-    writes = (
-        lambda: save_table(outcomes, f"{output}/outcomes"),
-        lambda: save_table(rejected_lines(landed.lines), f"{output}/rejected_lines"),
-        lambda: write_deliveries(counted.where(has_data), lines, usable, f"{output}/cleaned"),
-    )
-    return side_by_side(lines.sparkSession, lambda write: write(), writes)[0]
-
-
-def with_cleaned_cells(lines: DataFrame) -> DataFrame:
-    """Add `cells` to usable lines: one cleaned value per name of the line's own header."""
-    cells = F.zip_with("header", split_cells(F.col("text"), F.col("separator")), _clean_cell)
-    return lines.withColumn("cells", F.when(F.col("fault").isNull(), cells))
-
-
-def _clean_cell(name: Column, cell: Column) -> Column:
-    """Clean a cell by its header name, which must be in upper case; others stay as they are."""
-    names_by_cleaner = {}
-    for column, cleaner in CLEANERS.items():
-        names_by_cleaner.setdefault(cleaner, []).append(column.upper())
-    cleaned = [F.when(name.isin(names), clean(cell)) for clean, names in names_by_cleaner.items()]
-    return F.coalesce(*cleaned, cell, F.lit(""))
+    header_lines, outcomes = {}, []
+    for each in landed.deliveries:
+        counts = (each.usable_lines, each.rejected_lines)
+        if any(counts) and each.header:
+            header_lines[each.name] = each.header_line
+        status = "cleaned" if each.name in header_lines else "failed"
+        outcomes.append((each.name, each.file_date, status, *counts))
+
+    spark = landed.lines.sparkSession
+    separator = by_delivery([each.separator for each in landed.deliveries], "string")
+    lines = landed.lines.withColumn("text", join_cells(F.col("cells"), separator))
+    report = small_table(spark, outcomes, _OUTCOME_SCHEMA).coalesce(1)
+    return side_by_side(
+        spark,
+        lambda: save_table(report, f"{output}/outcomes"),
+        lambda: save_table(landed.rejected, f"{output}/rejected_lines"),
+        lambda: write_deliveries(header_lines, lines, F.isnull("fault"), f"{output}/cleaned"),
+    )[0]
 
 
 def feed_file_cleanup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land the archived files, clean them, and list what became of each line."""
     output = output_folder(spark, "feed_file_cleanup", output)
-    archive = Archive.read(spark, data_dir)
+    archive = Archive(spark, data_dir)
     archive.restore(f"{output}/landing")
-    landed = read_deliveries(spark, list_deliveries(spark, f"{output}/landing"), Workspace(spark))
+    landed = _read_cleaned(Workspace(spark), f"{output}/landing")
     _write_cleaned(landed, output)
-    status = F.when(F.col("fault").isNull(), "cleaned").otherwise("rejected")
-    lines = with_cleaned_cells(landed.lines.where(F.col("text") != ""))
-    return archive.with_line_ids(lines).select("line_id", "file_id", status.alias("status"), "cells")
+    lines = archive.with_line_ids(landed.lines.where(~F.col("fault").eqNullSafe("empty")))
+    status = F.when(F.isnull("fault"), "cleaned").otherwise("rejected")
+    return lines.select("line_id", "file_id", status.alias("status"), "cells")
 
 
 def feed_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:

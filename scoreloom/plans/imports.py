@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.functions.text import is_blank
-from scoreloom.plans.load import Identity, plan_load
+from scoreloom.plans.load import Identity, plan_load, set_aside
 from scoreloom.plans.roster import roster
 from scoreloom.sources.store import Snapshot
 from scoreloom.sources.tables import (
@@ -21,33 +20,30 @@ from scoreloom.sources.workspace import Workspace, output_folder
 def import_staged(snapshot: Snapshot, staged: DataFrame, identity: Identity) -> Snapshot:
     """Load a cleaned file and publish the result as the model's next version.
 
-    The version also holds `movements`, the numbers of rows that this load added and removed.
+    The version also holds `last_import`, which counts the rows that stayed, left and arrived.
     When students are identified by id alone, rows without one go to `unkeyed_rows`.
     """
     with Workspace(snapshot.spark) as workspace:
         load = plan_load(Model(snapshot.table), staged, identity, workspace)
-        tables = {**load.after.tables(), "movements": load.movements()}
+        tables = {**load.after.tables(), "last_import": load.lifetimes()}
         return snapshot.write(tables, append=set_aside(staged, identity)).publish()
 
 
-def set_aside(rows: DataFrame, identity: Identity) -> dict[str, DataFrame]:
-    """The quarantine table for the rows that cannot be loaded under an identity, if any can't."""
-    if identity is Identity.STUDENT_ID:
-        return {"unkeyed_rows": rows.where(is_blank("cb_id"))}
-    return {}
-
-
-def import_summary(before: Snapshot, after: Snapshot) -> DataFrame:
-    """Per table, what an import planned to remove and add, between two independent counts."""
-    figures = union_all(
-        [
-            row_counts(Model(before.table).tables(), "rows_before"),
-            after.table("movements").select("table_name", "rows_removed", "rows_added"),
-            row_counts(Model(after.table).tables(), "rows_after"),
-        ]
-    )
-    return figures.groupBy("table_name").agg(
-        *[F.coalesce(F.sum(count), F.lit(0)).alias(count) for count in figures.columns[1:]]
+def import_summary(imported: Snapshot) -> DataFrame:
+    """Per table, what the last import planned, next to a count of the published table."""
+    conditions = {
+        "rows_before": F.isnull("added_on"),
+        "rows_removed": F.isnotnull("replaced_on"),
+        "rows_added": F.isnotnull("added_on"),
+    }
+    planned = [
+        F.coalesce(F.sum(F.when(condition, F.col("rows"))), F.lit(0)).alias(name)
+        for name, condition in conditions.items()
+    ]
+    return (
+        union_all([imported.table("last_import"), row_counts(Model(imported.table).tables())])
+        .groupBy("table_name")
+        .agg(*planned, F.sum("row_count").alias("rows_after"))
     )
 
 
@@ -56,7 +52,7 @@ def nightly_import(spark: SparkSession, data_dir: str, output: str | None = None
     staged = read_as_written(spark, data_dir, "feed_staged")
     location = output_folder(spark, "nightly_import", output)
     before = open_or_create_model_store(spark, location, data_dir)
-    return import_summary(before, import_staged(before, staged, Identity.EITHER_KEY))
+    return import_summary(import_staged(before, staged, Identity.EITHER_KEY))
 
 
 def import_by_student_id(

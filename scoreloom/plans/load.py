@@ -6,7 +6,6 @@ one of their keys. That can be worked out for any number of nights at once, so a
 rewrite of the model instead of one per night.
 """
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import Enum
 
@@ -14,20 +13,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.functions.feed import LOADED_COLUMNS, has_result, stored
-from scoreloom.functions.text import trimmed
+from scoreloom.functions.text import is_blank, trimmed
 from scoreloom.operators.either_key import match_on_each_key, over_any_key
 from scoreloom.operators.joins import lookup_join
 from scoreloom.operators.latest import latest_per_key
 from scoreloom.operators.ranking import slot_in_group
 from scoreloom.operators.upsert import upsert, without_keys
 from scoreloom.plans.keys import KeySpace
-from scoreloom.schema import DEMOGRAPHIC_FIELDS, MODEL_TABLES, SCORE_FIELDS, STUDENT_FIELDS, names
+from scoreloom.schema import DEMOGRAPHIC_FIELDS, SCORE_FIELDS, STUDENT_FIELDS, names
 from scoreloom.sources.tables import Model, union_all
-from scoreloom.sources.workspace import Workspace
+from scoreloom.sources.workspace import Workspace, side_by_side
 
 # Of a night's rows, the most recent has the greatest test date as text, then stands last.
 RECENCY = ("assessment_date", "row_id")
 
+_STUDENT_TABLES = ("students", "demographics", "scores")
+
 
 class Identity(Enum):
     """The keys on which a feed row is taken to be about a stored student."""
@@ -46,6 +47,13 @@ def require_loaded_columns(rows: DataFrame) -> None:
         raise ValueError(f"the feed lacks the columns {', '.join(missing)}")
 
 
+def set_aside(rows: DataFrame, identity: Identity) -> dict[str, DataFrame]:
+    """The quarantine table, by name, for rows that cannot be loaded under an identity."""
+    if identity is Identity.STUDENT_ID:
+        return {"unkeyed_rows": rows.where(is_blank("cb_id"))}
+    return {}
+
+
 def new_schools(schools: DataFrame, rows: DataFrame, night: Column) -> DataFrame:
     """The school names in `rows` that are not stored, each with the first `night` that has it."""
     named = (
@@ -87,7 +95,8 @@ class Load:
         return upsert(kept, self.departures, added(), "student_key") if added else kept
 
     def _staying(self) -> DataFrame:
-        return self.arrivals.where(F.col("replaced_on").isNull())
+        staying = self.arrivals.where(F.isnull("replaced_on"))
+        return staying.withColumn("student_key", self.keys.student_key())
 
     def _added_schools(self) -> DataFrame:
         return new_schools(self.before.schools, self.rows, F.col("night"))
@@ -105,40 +114,43 @@ class Load:
 
     def _added_scores(self) -> DataFrame:
         columns = names(SCORE_FIELDS)
-        results = self.rows.where(has_result()).select("night", "row_id", *stored("cb_id", *columns))
+        results = self.rows.where(has_result()).select(
+            "night", "row_id", *stored("cb_id", *columns)
+        )
         owners = self._staying().select("night", "cb_id", "student_key", "slot")
         return lookup_join(results, owners, ["night", "cb_id"], "inner").select(
             self.keys.score_key(F.col("slot")).alias("score_key"), "student_key", *columns, "row_id"
         )
 
-    def movements(self) -> DataFrame:
-        """Per `night` and `table_name`, its `rows_added` and `rows_removed`, where there are any."""
-
-        def counted(table_name: str, rows: DataFrame, weight: Column | None = None) -> DataFrame:
-            nights = [column for column in ("night", "replaced_on") if column in rows.columns]
-            count = F.count("*") if weight is None else F.sum(weight)
-            return rows.groupBy(*nights).agg(F.lit(table_name).alias("table_name"), count.alias("n"))
-
-        def departing(table: DataFrame) -> DataFrame:
-            return lookup_join(table.select("student_key"), self.departures, ["student_key"], "inner")
-
-        lifetimes = union_all(
-            [
-                counted("schools", self._added_schools()),
-                counted("students", self.arrivals),
-                counted("demographics", self.arrivals.dropna(subset="demographics_row")),
-                counted("scores", self.arrivals, F.col("score_count")),
-                counted("students", self.departures),
-                counted("demographics", departing(self.before.demographics)),
-                counted("scores", departing(self.before.scores)),
-            ]
+    def lifetimes(self) -> DataFrame:
+        """How many `rows` of each `table_name` are `added_on` and `replaced_on` which nights.
+
+        The first is null for rows that were stored before, the second for rows that stay.
+        """
+        before, one = self.before, F.lit(1).alias("rows")
+        per_student = {
+            "students": before.students.select("student_key", one),
+            "demographics": before.demographics.select("student_key", one),
+            "scores": before.scores.groupBy("student_key").agg(F.count("*").alias("rows")),
+        }
+        stored_rows = lookup_join(
+            union_all(rows.withColumn("table_name", F.lit(n)) for n, rows in per_student.items()),
+            self.departures,
+            ["student_key"],
+        )
+        schools = union_all([before.schools, self._added_schools()]).selectExpr(
+            "'schools' AS table_name", "night", "1 AS rows"
+        )
+        arriving = self.arrivals.selectExpr(
+            "night",
+            "replaced_on",
+            "stack(3, 'students', 1L, 'demographics', nvl2(demographics_row, 1L, 0L),"
+            " 'scores', score_count) AS (table_name, rows)",
         )
-        events = "stack(2, night, n, 0L, replaced_on, 0L, n) AS (night, added, removed)"
         return (
-            lifetimes.selectExpr("table_name", events)
-            .where(F.col("night").isNotNull())
-            .groupBy("night", "table_name")
-            .agg(F.sum("added").alias("rows_added"), F.sum("removed").alias("rows_removed"))
+            union_all([stored_rows, schools, arriving])
+            .groupBy("table_name", F.col("night").alias("added_on"), "replaced_on")
+            .agg(F.sum("rows").alias("rows"))
         )
 
 
@@ -149,9 +161,8 @@ def plan_load(
     workspace: Workspace,
     *,
     night: str | None = None,
-    tables: Iterable[str] = MODEL_TABLES,
 ) -> Load:
-    """Plan the load of cleaned feed `rows`, which have a unique `row_id`, into some `tables`.
+    """Plan the load of cleaned feed `rows`, which have a unique `row_id`.
 
     `night` names the column that separates and orders several nights; without it the rows are
     one night. Only the narrow lists of who leaves and who arrives are saved, and every table
@@ -164,7 +175,6 @@ def plan_load(
     if identity is Identity.STUDENT_ID:
         rows = rows.where(trimmed("cb_id").isNotNull())
 
-    keys = KeySpace.measure(rows, *(model.table(name) for name in tables if name != "schools"))
     keyed = rows.select(
         "night",
         "row_id",
@@ -175,10 +185,13 @@ def plan_load(
     if identity is Identity.STUDENT_ID:
         arrivals = _arrivals_by_student_id(keyed, several_nights=bool(night))
     else:
-        arrivals = _arrivals_by_either_key(keyed, keys, several_nights=bool(night))
-    departures, arrivals = workspace.save_all(
-        _departures(model.students, keyed, identity),
-        arrivals.withColumn("student_key", keys.student_key()),
+        arrivals = _arrivals_by_either_key(keyed, several_nights=bool(night))
+    with_keys = [model.table(name) for name in _STUDENT_TABLES if model.has(name)]
+    keys, departures, arrivals = side_by_side(
+        workspace.spark,
+        lambda: KeySpace.measure(rows, *with_keys),
+        lambda: workspace.save(_departures(model.students, keyed, identity)),
+        lambda: workspace.save(arrivals),
     )
     return Load(model, rows, keys, departures, arrivals)
 
@@ -222,7 +235,7 @@ def _arrivals_by_student_id(keyed: DataFrame, several_nights: bool) -> DataFrame
     )
 
 
-def _arrivals_by_either_key(keyed: DataFrame, keys: KeySpace, several_nights: bool) -> DataFrame:
+def _arrivals_by_either_key(keyed: DataFrame, several_nights: bool) -> DataFrame:
     either = Identity.EITHER_KEY.value
 
     def summary(key: str) -> dict[str, Column]:
@@ -234,8 +247,9 @@ def _arrivals_by_either_key(keyed: DataFrame, keys: KeySpace, several_nights: bo
         }
 
     students = _one_student_per(keyed, Identity.EITHER_KEY)
-    # An id that is listed under several schools is several students, and each gets all its results.
-    namesakes_at_most = F.coalesce("by_cb_id.rows", F.lit(keys.row_span))
+    # An id under several schools is several students, each with a slot to get all its results.
+    # Students without an id get no results; calling their group huge only spreads them evenly.
+    namesakes_at_most = F.coalesce("by_cb_id.rows", F.lit(2**40))
     return match_on_each_key(students, keyed, either, summary, within=["night"]).select(
         *students.columns,
         F.coalesce("by_cb_id.results", F.lit(0)).alias("score_count"),

@@ -1,33 +1,29 @@
 """The nightly run: validate, clean and load whatever has landed since the last one."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections import Counter
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.functions.feed import LOADED_COLUMNS, clean_feed
-from scoreloom.operators.joins import lookup_join
-from scoreloom.plans.imports import set_aside
-from scoreloom.plans.load import Identity, Load, plan_load
+from scoreloom.plans.load import Identity, Load, plan_load, set_aside
 from scoreloom.schema import FEED_COLUMNS
 from scoreloom.sources.archive import Archive
-from scoreloom.sources.delimited import split_cells
 from scoreloom.sources.landing import (
     Delivery,
     Landed,
+    by_delivery,
     list_deliveries,
     read_deliveries,
-    rejected_lines,
-    with_line_counts,
 )
 from scoreloom.sources.store import Snapshot
 from scoreloom.sources.tables import (
     Model,
     open_model_store,
     open_or_create_model_store,
-    row_counts,
     small_table,
-    union_all,
 )
-from scoreloom.sources.workspace import Workspace, output_folder, save_table
+from scoreloom.sources.workspace import Workspace, output_folder, save_table, side_by_side
 
 _COUNT_COLUMNS = {
     "schools": "school_rows",
@@ -35,10 +31,9 @@ _COUNT_COLUMNS = {
     "demographics": "demographics_rows",
     "scores": "score_rows",
 }
-_LOG_SCHEMA = (
+_OUTCOME_SCHEMA = (
     "version int, delivery string, file_date date, stamp string, header_line string, "
-    "status string, rows_loaded bigint, rejected_lines bigint, "
-    + ", ".join(f"{column} bigint" for column in _COUNT_COLUMNS.values())
+    "status string, rows_loaded bigint, rejected_lines bigint"
 )
 
 
@@ -56,20 +51,20 @@ def run_nightly(
     snapshot = open_model_store(spark, location)
     deliveries = _not_yet_logged(list_deliveries(spark, landing), snapshot)
     if not deliveries:
-        return small_table(spark, [], _LOG_SCHEMA)
+        counts = [f"{column} bigint" for column in _COUNT_COLUMNS.values()]
+        return small_table(spark, [], ", ".join([_OUTCOME_SCHEMA, *counts]))
 
     with Workspace(spark) as workspace:
-        landed = refuse_bad_headers(read_deliveries(spark, deliveries, workspace))
-        delivered = workspace.save(feed_rows(landed).drop("delivery", "line_number"))
-        staged = clean_feed(delivered) if clean else delivered
-        load = plan_load(Model(snapshot.table), staged, identity, workspace, night="night")
+        landed = read_feed_rows(workspace, deliveries, clean=clean)
+        rows = landed.usable.select("night", "row_id", "file_date", *FEED_COLUMNS)
+        load = plan_load(Model(snapshot.table), rows, identity, workspace, night="night")
         records = {
-            "delivery_log": _log_entries(landed, load, snapshot.version + 1),
-            "rejected_lines": rejected_lines(landed.lines),
-            **set_aside(delivered.drop("night"), identity),
+            "delivery_log": _log_entries(landed.deliveries, load, snapshot),
+            "rejected_lines": landed.rejected,
+            **set_aside(rows.drop("night"), identity),
         }
         snapshot = snapshot.write(load.after.tables(), append=records).publish()
-    return snapshot.table("delivery_log").where(F.col("version") == snapshot.version)
+    return snapshot.last_appended("delivery_log")
 
 
 def _not_yet_logged(deliveries: list[Delivery], snapshot: Snapshot) -> list[Delivery]:
@@ -81,70 +76,63 @@ def _not_yet_logged(deliveries: list[Delivery], snapshot: Snapshot) -> list[Deli
     return [each for each in deliveries if (each.name, each.stamp) not in logged]
 
 
-def _lower_case_header() -> Column:
-    return F.transform("header", lambda name: F.lower(name))
+def can_be_loaded(header: list[str]) -> bool:
+    """Every loaded column must be named exactly once, in any order and case; others may vary."""
+    mentions = Counter(name.lower() for name in header)
+    return all(mentions[column] == 1 for column in LOADED_COLUMNS)
 
 
-def refuse_bad_headers(landed: Landed) -> Landed:
-    """Mark deliveries as `accepted` or not, and the lines of the latter as faulty.
+def read_feed_rows(workspace: Workspace, deliveries: list[Delivery], *, clean: bool) -> Landed:
+    """Lines as the 61 feed columns: cells are picked by header name, and absent ones are null."""
 
-    A header must name every loaded column exactly once, in any order and case. Other columns may
-    come and go.
-    """
-    needed = F.filter(_lower_case_header(), lambda name: name.isin(*LOADED_COLUMNS))
-    complete = F.array_join(F.sort_array(needed), ",").eqNullSafe(",".join(sorted(LOADED_COLUMNS)))
-    deliveries = landed.deliveries.withColumn("accepted", complete)
-    refused = ~F.col("accepted") & (F.col("text") != "")
-    lines = lookup_join(landed.lines, deliveries.select("night", "accepted"), ["night"], "inner")
-    fault = F.when(refused, "bad_header").otherwise(F.col("fault"))
-    return Landed(deliveries, lines.withColumn("fault", fault))
-
-
-def feed_rows(landed: Landed) -> DataFrame:
-    """Usable lines as feed rows: cells are picked by header name, and absent ones are null."""
-    feed_order = F.split(F.lit(",".join(FEED_COLUMNS)), ",")
-    positions = F.transform(feed_order, lambda name: F.array_position(_lower_case_header(), name) - 1)
-    layouts = landed.deliveries.select("night", positions.cast("array<int>").alias("positions"))
-    cells = [f"get(cells, positions[{index}]) AS {name}" for index, name in enumerate(FEED_COLUMNS)]
-    return (
-        lookup_join(landed.lines.where(F.col("fault").isNull()), layouts, ["night"], "inner")
-        .withColumn("cells", split_cells(F.col("text"), F.col("separator")))
-        .selectExpr("night", "delivery", "line_number", "row_id", "file_date", *cells)
-    )
+    def positions(header: list[str]) -> list[int | None]:
+        named = {name.lower(): position for position, name in enumerate(header)}
+        return [named.get(column) for column in FEED_COLUMNS]
 
+    def parse(lines: DataFrame) -> DataFrame:
+        layout = by_delivery([positions(each.header) for each in deliveries], "array<int>")
+        picked = [f"get(cells, layout[{at}]) AS {name}" for at, name in enumerate(FEED_COLUMNS)]
+        rows = lines.withColumn("layout", layout).selectExpr("* EXCEPT (cells, layout)", *picked)
+        return clean_feed(rows) if clean else rows
 
-def _log_entries(landed: Landed, load: Load, version: int) -> DataFrame:
-    """The running totals are over a handful of rows per delivery."""
-    net_change = (F.col("rows_added") - F.col("rows_removed")).alias("change")
-    changes = union_all(
-        [
-            row_counts(load.before.tables(), "change").withColumn("night", F.lit(0)),
-            load.movements().select("night", "table_name", net_change),
-            with_line_counts(landed),
-        ]
-    )
-    counts_so_far = [
-        F.sum(F.when(F.col("table_name") == table, F.col("change")))
-        .over(Window.orderBy("night"))
-        .alias(column)
-        for table, column in _COUNT_COLUMNS.items()
+    return read_deliveries(workspace, deliveries, parse, can_be_loaded)
+
+
+def _status(delivery: Delivery) -> str:
+    if not can_be_loaded(delivery.header):
+        return "bad_header"
+    return "loaded" if delivery.usable_lines else "no_rows"
+
+
+def _log_entries(deliveries: list[Delivery], load: Load, snapshot: Snapshot) -> DataFrame:
+    outcomes = [
+        (
+            *(night, snapshot.version + 1, each.name, each.file_date, each.stamp, each.header_line),
+            *(_status(each), each.usable_lines, each.rejected_lines),
+        )
+        for night, each in enumerate(deliveries)
     ]
-    status = (
-        F.when(~F.col("accepted"), "bad_header")
-        .when(F.col("usable_lines") == 0, "no_rows")
-        .otherwise("loaded")
+    first = F.coalesce("added_on", F.lit(0))
+    last = F.coalesce("replaced_on", F.lit(len(deliveries))) - 1
+    counts = (
+        load.lifetimes()
+        .where(first <= last)
+        .withColumn("night", F.explode(F.sequence(first, last)))
+        .groupBy("night")
+        .agg(
+            *[
+                F.sum(F.when(F.col("table_name") == table, F.col("rows"))).alias(column)
+                for table, column in _COUNT_COLUMNS.items()
+            ]
+        )
+    )
+    return (
+        small_table(snapshot.spark, outcomes, f"night int, {_OUTCOME_SCHEMA}")
+        .coalesce(1)
+        .join(counts, "night", "left")
+        .fillna(0, list(_COUNT_COLUMNS.values()))
+        .drop("night")
     )
-    return changes.select(
-        F.lit(version).alias("version"),
-        "delivery",
-        "file_date",
-        "stamp",
-        "header_line",
-        status.alias("status"),
-        F.col("usable_lines").alias("rows_loaded"),
-        "rejected_lines",
-        *counts_so_far,
-    ).where(F.col("delivery").isNotNull())
 
 
 def nightly_run_from_files(
@@ -153,23 +141,23 @@ def nightly_run_from_files(
     """Land the archived files, do a nightly run over them, and report each file's outcome."""
     output = output_folder(spark, "nightly_run_from_files", output)
     landing, location = f"{output}/landing", f"{output}/model"
-    archive = Archive.read(spark, data_dir)
-    archive.restore(landing)
     open_or_create_model_store(spark, location, data_dir)
-    outcomes = run_nightly(spark, landing, location, Identity.EITHER_KEY)
-    return archive.with_file_ids(outcomes).select(
-        "file_id", "status", "rows_loaded", *_COUNT_COLUMNS.values()
-    )
+    archive = Archive(spark, data_dir)
+    archive.restore(landing)
+    outcomes = archive.with_file_ids(run_nightly(spark, landing, location, Identity.EITHER_KEY))
+    return outcomes.select("file_id", "status", "rows_loaded", *_COUNT_COLUMNS.values())
 
 
 def feed_file_import(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Land the archived files and stage their usable lines as one table of the 61 feed columns."""
+    """Land the archived files and stage their usable lines as one table of the feed columns."""
     output = output_folder(spark, "feed_file_import", output)
-    archive = Archive.read(spark, data_dir)
+    archive = Archive(spark, data_dir)
     archive.restore(f"{output}/landing")
     with Workspace(spark) as workspace:
-        landed = read_deliveries(spark, list_deliveries(spark, f"{output}/landing"), workspace)
-        landed = refuse_bad_headers(landed)
-        save_table(rejected_lines(landed.lines), f"{output}/rejected_lines")
-        rows = archive.with_line_ids(feed_rows(landed)).select("line_id", "file_id", *FEED_COLUMNS)
-        return save_table(rows, f"{output}/feed_rows")
+        landed = read_feed_rows(workspace, list_deliveries(spark, f"{output}/landing"), clean=False)
+        rows = archive.with_line_ids(landed.usable).select("line_id", "file_id", *FEED_COLUMNS)
+        return side_by_side(
+            spark,
+            lambda: save_table(rows, f"{output}/feed_rows"),
+            lambda: save_table(landed.rejected, f"{output}/rejected_lines"),
+        )[0]

@@ -150,13 +150,13 @@ def _strict(text: str, kind: Kind) -> str:
 
 
 _STRICT_CELLS = {"assessment_date": "latest_sat_date", **{m.name: m.source for m in MEASURES}}
+_LOST = [f"({n} IS NULL AND {trimmed(cell)} IS NOT NULL)::INT" for n, cell in _STRICT_CELLS.items()]
 
 SCORES_STRICT_TYPED_SQL = f"""
 SELECT row_id, {trimmed("cb_id")} AS cb_id,
     {real_date(trimmed("latest_sat_date"))} AS assessment_date,
     {listed(f"{_strict(m.source, m.kind)} AS {m.name}" for m in MEASURES)},
-    {" + ".join(f"({n} IS NULL AND {trimmed(s)} IS NOT NULL)::INT" for n, s in _STRICT_CELLS.items())}
-        AS malformed_cells
+    {" + ".join(_LOST)} AS malformed_cells
 FROM feed_staged
 """
 

@@ -4,6 +4,8 @@ Every job writes the updated tables as `NAME.parquet` to its output folder and l
 model as it is. `kept_key` marks the rows that were there before.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,10 +70,12 @@ def _load(
     output = output_folder(spark, f"{tables[-1]}_load", output)
     model, staged = read_model(spark, data_dir), read_as_written(spark, data_dir, "feed_staged")
     with Workspace(spark) as workspace:
-        load = plan_load(model, staged, Identity.EITHER_KEY, workspace, tables=tables)
-        written = side_by_side(
-            spark, lambda name: save_table(load.after.table(name), table_path(output, name)), tables
-        )
+        load = plan_load(model, staged, Identity.EITHER_KEY, workspace)
+        writes = [
+            partial(save_table, rows, table_path(output, name))
+            for name, rows in load.after.tables(tables).items()
+        ]
+        written = side_by_side(spark, *writes)
     return Model(dict(zip(tables, written, strict=True)).get), load.keys
 
 

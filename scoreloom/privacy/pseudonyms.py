@@ -34,7 +34,7 @@ def pseudonym(student_id: Column, secret: str) -> Column:
     is, which makes plans and event logs of an export as sensitive as the secret.
     """
     if not secret:
-        raise ValueError("pseudonyms need a secret; without one, ids can be found by trying them all")
+        raise ValueError("pseudonyms need a secret, or else ids can be found by trying them all")
     key = hashlib.sha256(secret.encode()).digest().ljust(64, b"\0")
     inner_pad, outer_pad = (F.lit(bytes(byte ^ pad for byte in key)) for pad in (0x36, 0x5C))
     inner = F.unhex(F.sha2(F.concat(inner_pad, student_id.cast("binary")), 256))
@@ -49,7 +49,7 @@ def pseudonymise(staged: DataFrame, secret: str) -> DataFrame:
 def pseudonymised_feed_export(
     spark: SparkSession, data_dir: str, output: str | None = None, *, secret: str
 ) -> DataFrame:
-    """Write the staged file as CSV with pseudonyms, which stay the same as long as the secret does."""
+    """Write the staged file as CSV with pseudonyms, which are stable for a given secret."""
     extract = pseudonymise(read_table(spark, data_dir, "feed_staged"), secret)
     folder = output_folder(spark, "pseudonymised_feed_export", output)
     extract.write.options(**CSV_OPTIONS).csv(f"{folder}/extract")

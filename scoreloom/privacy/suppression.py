@@ -158,7 +158,7 @@ def _release_all_school_cells(released: DataFrame, rules: Rules, free: np.ndarra
         )
     )
     spark, exposed = released.sparkSession, released.select(F.explode("exposed"))
-    totals, exposed = side_by_side(spark, lambda few: few.collect(), [totals, exposed])
+    totals, exposed = side_by_side(spark, totals.collect, exposed.collect)
     cells = {row[:-2]: row for row in totals}
 
     sizes = np.array([cells[0, *values].sums[0] for values in rules.combinations])

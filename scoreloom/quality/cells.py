@@ -12,21 +12,23 @@ from pyspark.sql import functions as F
 from scoreloom.functions.codes import flag
 from scoreloom.functions.dates import ISO_DATE, ISO_MONTH, parse_date, real_date, real_month
 from scoreloom.functions.feed import CODE_LISTS, DATE_CLEANERS
+from scoreloom.functions.literals import constant
 from scoreloom.functions.text import MISSING_MARKER, is_blank, is_missing, stripped
 from scoreloom.operators.latest import commonest
 from scoreloom.schema import FEED_COLUMNS, FIELDS, Kind
 from scoreloom.sources.tables import read_table
 
 
-def _cells(feed: DataFrame, columns: Iterable[str], *keep: str) -> DataFrame:
-    """One row per cell: the `keep` columns, `column_name` and `value`."""
-    pairs = [f"'{column}', {column}" for column in columns]
-    return feed.selectExpr(*keep, f"stack({len(pairs)}, {', '.join(pairs)}) AS (column_name, value)")
-
-
 def _value_counts(feed: DataFrame, columns: Iterable[str], *by: str) -> DataFrame:
-    cells = _cells(feed, columns, *by)
-    return cells.groupBy(*cells.columns).agg(F.count("*").alias("cells"))
+    """The number of `cells` per `by` columns, `column_name` and `value`."""
+    columns = list(columns)
+    column_name = constant(columns, "array<string>")[F.col("position")]
+    return (
+        feed.select(*by, F.posexplode(F.array(*columns)).alias("position", "value"))
+        .groupBy(*by, "position", "value")
+        .agg(F.count("*").alias("cells"))
+        .select(*by, column_name.alias("column_name"), "value", "cells")
+    )
 
 
 def _cells_where(condition: Column) -> Column:
@@ -37,10 +39,10 @@ def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per night and feed column: missing cells, distinct values, the commonest and the longest."""
     value = F.col("value")
     counted = (
-        _cells(read_table(spark, data_dir, "feed_raw"), FEED_COLUMNS, "file_date")
+        _value_counts(read_table(spark, data_dir, "feed_raw"), FEED_COLUMNS, "file_date")
         .fillna("", "value")
         .groupBy("file_date", "column_name", F.trim(value).alias("value"))
-        .agg(F.count("*").alias("cells"), F.max(F.length(value)).alias("length"))
+        .agg(F.sum("cells").alias("cells"), F.max(F.length(value)).alias("length"))
     )
     filled = ~value.isin("", MISSING_MARKER)
     return counted.groupBy("file_date", "column_name").agg(
@@ -115,15 +117,13 @@ def conversion_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     dates = ["birth_date", "latest_sat_date"]
     kind = F.when(column.isin(flags), "flag").when(column.isin(dates), "date").otherwise("number")
-    state = F.when(is_blank(value), "blank").otherwise(
-        F.when(
-            F.when(column.isin(integers), F.trim(value).rlike(r"\A[+-]?[0-9]{1,9}(\.0+)?\z"))
-            .when(column.isin(reals), F.trim(value).rlike(r"\A[+-]?[0-9]{1,9}(\.[0-9]+)?\z"))
-            .when(column.isin(flags), flag(value).isNotNull())
-            .otherwise(real_date(value).isNotNull()),
-            "clean",
-        ).otherwise("suspect")
+    is_clean = (
+        F.when(column.isin(integers), F.trim(value).rlike(r"\A[+-]?[0-9]{1,9}(\.0+)?\z"))
+        .when(column.isin(reals), F.trim(value).rlike(r"\A[+-]?[0-9]{1,9}(\.[0-9]+)?\z"))
+        .when(column.isin(flags), flag(value).isNotNull())
+        .otherwise(real_date(value).isNotNull())
     )
+    state = F.when(is_blank(value), "blank").when(is_clean, "clean").otherwise("suspect")
     staged = read_table(spark, data_dir, "feed_staged")
     suspect = F.when(F.col("state") == "suspect", value)
     return (

@@ -45,7 +45,7 @@ def already_cleaned_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each night's rows into repeats, re-sent rows and rows of unkeyed, known or new students."""
+    """Split each night into repeats, re-sent rows, and rows of unkeyed, known or new students."""
     distinct_rows = (
         read_table(spark, data_dir, "feed_raw")
         .groupBy(

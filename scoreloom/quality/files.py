@@ -1,6 +1,6 @@
 """Checking archived files before anything is loaded from them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.operators.joins import lookup_join
@@ -17,10 +17,13 @@ def audit_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     expected = F.split(F.lit(",".join(FEED_COLUMNS)), ",")
     # array_intersect keeps the order of its first argument.
     reordered = F.array_intersect("names", expected) != F.array_intersect(expected, "names")
-    overtaken = F.coalesce(F.col("later_night_received") < F.col("received_at"), F.lit(False))
+    overtaken = F.exists(
+        "nights",
+        lambda other: (other.file_date > F.col("file_date")) & (other.first < F.col("received_at")),
+    )
     return (
         files.join(counts, "file_id", "left")
-        .join(_earliest_later_arrival(files), "file_date")
+        .withColumn("nights", _first_arrival_per_night(files))
         .select(
             "file_id",
             F.sort_array(F.array_except(expected, "names")).alias("missing_columns"),
@@ -59,14 +62,10 @@ def _line_counts(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def _earliest_later_arrival(files: DataFrame) -> DataFrame:
-    """The window runs over one row per night."""
-    later_nights = Window.orderBy(F.desc("file_date")).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        files.groupBy("file_date")
-        .agg(F.min("received_at").alias("received"))
-        .select("file_date", F.min("received").over(later_nights).alias("later_night_received"))
-    )
+def _first_arrival_per_night(files: DataFrame) -> Column:
+    """One array for all files; the calendar bounds its length."""
+    nights = files.groupBy("file_date").agg(F.min("received_at").alias("first"))
+    return nights.agg(F.collect_list(F.struct("file_date", "first"))).scalar()
 
 
 def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,7 +107,8 @@ SELECT column_name, raw_value, cleaned_value,
     cleaned_value IN ('', '0') AND raw_value NOT IN ('', '--') AS defaulted,
     count(*) AS cell_count, min(file_date) AS first_file_date, max(file_date) AS last_file_date
 FROM (SELECT row_id, column_name, {stripped("cell")} AS raw_value FROM {_cells("feed_raw", _CODED)})
-JOIN (SELECT *, cell AS cleaned_value FROM {_cells(CLEANED_FEED, _CODED)}) USING (row_id, column_name)
+JOIN (SELECT *, cell AS cleaned_value FROM {_cells(CLEANED_FEED, _CODED)})
+    USING (row_id, column_name)
 GROUP BY ALL
 """
 
@@ -167,7 +168,8 @@ compared AS (
 shares AS (
     SELECT *, count(tonight) OVER upward / count(tonight) OVER whole
         - count(earlier) OVER upward / nullif(count(earlier) OVER whole, 0) AS apart
-    FROM compared WINDOW whole AS (PARTITION BY night), upward AS (PARTITION BY night ORDER BY total))
+    FROM compared
+    WINDOW whole AS (PARTITION BY night), upward AS (PARTITION BY night ORDER BY total))
 SELECT night AS file_date, count(tonight) AS total_count, avg(tonight) AS avg_total,
     count(earlier) AS earlier_count, avg(earlier) AS earlier_avg_total, max(abs(apart)) AS distance
 FROM shares GROUP BY ALL
@@ -215,7 +217,8 @@ _WATCHED = ("gender", "school_id", "phone", "email", "aggregate_race_ethnicity")
 
 DEMOGRAPHICS_CHANGES_SQL = f"""
 WITH latest AS (
-    SELECT DISTINCT ON (cb_id) * FROM {_STAGED} ORDER BY assessment_date DESC NULLS LAST, row_id DESC)
+    SELECT DISTINCT ON (cb_id) * FROM {_STAGED}
+    ORDER BY assessment_date DESC NULLS LAST, row_id DESC)
 """ + " UNION ALL ".join(
     f"""SELECT student_key, '{column}' AS column_name, demographics.{column} AS old_value,
         latest.{column} AS new_value, CASE WHEN old_value IS NULL THEN 'filled'
@@ -233,7 +236,8 @@ STAGED_ROW_QUARANTINE_SQL = f"WITH staged AS {_STAGED}" + " UNION ALL ".join(
         "no_school_name": "staged WHERE school_name IS NULL",
         "no_result": "staged WHERE NOT has_result",
         "several_schools": """staged own WHERE EXISTS (
-            FROM staged WHERE cb_id = own.cb_id AND school_code IS DISTINCT FROM own.school_code)""",
+            FROM staged WHERE cb_id = own.cb_id
+            AND school_code IS DISTINCT FROM own.school_code)""",
         "repeated_row": f"feed_staged QUALIFY row_id > min(row_id) OVER (PARTITION BY {_CONTENT})",
     }.items()
 )
@@ -260,6 +264,7 @@ FROM scores WHERE excess <> 0
 DATE_RULE_VIOLATIONS_SQL = f"""
 WITH dated AS (
     SELECT *, {real_date("assessment_date")} AS tested,
+        {real_date("(graduation_date || '-01')")} AS graduated,
         score_key IN (SELECT score_key FROM {LATEST_SCORES}) AS is_latest
     FROM scores JOIN students USING (student_key) LEFT JOIN demographics USING (student_key))
 """ + " UNION ALL ".join(
@@ -268,18 +273,20 @@ WITH dated AS (
     for rule, broken in {
         "unreadable_date": "assessment_date IS NOT NULL AND tested IS NULL",
         "before_birth": f"tested < {real_date('birth_date')}",
-        "after_graduation": f"date_trunc('month', tested) > {real_date("(graduation_date || '-01')")}",
+        "after_graduation": "date_trunc('month', tested) > graduated",
     }.items()
 )
 
 RACE_CODE_CONSISTENCY_SQL = f"""
 WITH implied AS (
     SELECT *, [code FOR code IN [
-            if(american_indian_alaskan = 1, 1, 0), if(asian = 1, 2, 0), if(african_american = 1, 3, 0),
-            if(hawaiian_pacific_islander = 1, 8, 0), if(white = 1, 9, 0), if(other = 1, 10, 0)
+            if(american_indian_alaskan = 1, 1, 0), if(asian = 1, 2, 0),
+            if(african_american = 1, 3, 0), if(hawaiian_pacific_islander = 1, 8, 0),
+            if(white = 1, 9, 0), if(other = 1, 10, 0)
         ] IF code > 0] AS ticked,
         CASE WHEN 1 IN (cuban, mexican, puerto_rican, hispanic_latino) THEN 4
-            WHEN len(ticked) = 0 THEN 0 WHEN len(ticked) = 1 THEN ticked[1] ELSE 12 END AS implied_code
+            WHEN len(ticked) = 0 THEN 0 WHEN len(ticked) = 1 THEN ticked[1]
+            ELSE 12 END AS implied_code
     FROM demographics)
 SELECT race_ethnicity, implied_label, count(*) AS student_count,
     race_ethnicity = implied_label AS agrees

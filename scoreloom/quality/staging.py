@@ -11,7 +11,7 @@ from scoreloom.operators.latest import latest_per_key
 from scoreloom.plans.load import RECENCY, Identity
 from scoreloom.schema import ADDRESS_FIELDS, FEED_COLUMNS, names
 from scoreloom.sources.tables import read_model, read_table, table_path
-from scoreloom.sources.workspace import output_folder, save_table
+from scoreloom.sources.workspace import Workspace, output_folder, save_table
 
 _KEYS = Identity.EITHER_KEY.value
 WATCHED_COLUMNS = (
@@ -66,7 +66,9 @@ def delete_preview(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(by_id | by_school)
         .select("student_key", "cb_id", matched_by.alias("matched_by"))
     )
-    per_day = model.scores.groupBy("student_key", "assessment_date").agg(F.count("*").alias("scores"))
+    per_day = model.scores.groupBy("student_key", "assessment_date").agg(
+        F.count("*").alias("scores")
+    )
     sitting = ["cb_id", "assessment_date"]
     returning = rows.select(*sitting, F.lit(True).alias("returns")).distinct()
     return (
@@ -152,10 +154,11 @@ def staged_row_quarantine(
     """
     staged = read_table(spark, data_dir, "feed_staged")
     outcome = F.when(F.isnull("reasons"), "sound").otherwise("quarantined")
-    judged = staged.join(quarantine_reasons(staged), "row_id", "left").withColumn("outcome", outcome)
     path = table_path(output_folder(spark, "staged_row_quarantine", output), "staged_rows")
-    return (
-        save_table(judged, path, ["outcome"])
-        .where(F.col("outcome") == "quarantined")
-        .select("row_id", F.explode("reasons").alias("reason"))
-    )
+    with Workspace(spark) as workspace:
+        # Once saved, few enough flagged rows are broadcast and the wide rows are never shuffled.
+        reasons = workspace.save(quarantine_reasons(staged))
+        judged = staged.join(reasons, "row_id", "left").withColumn("outcome", outcome)
+        written = save_table(judged, path, ["outcome"])
+    quarantined = written.where(F.col("outcome") == "quarantined")
+    return quarantined.select("row_id", F.explode("reasons").alias("reason"))

@@ -122,9 +122,10 @@ def subscore_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         value = on_scale(F.col(skill), SKILL_SCALE)
         sums |= {f"{skill}_count": F.count(value), f"{skill}_sum": F.sum(value)}
     cells = ", ".join(f"'{skill}', {skill}_count, {skill}_sum" for skill in skills)
+    by_skill = f"stack({len(skills)}, {cells}) AS (skill, student_count, points)"
     per_school = (
         tally(model, assessed_students(model, skills), SCHOOL_COHORT, **sums)
-        .selectExpr(*SCHOOL_COHORT, f"stack({len(skills)}, {cells}) AS (skill, student_count, points)")
+        .selectExpr(*SCHOOL_COHORT, by_skill)
         .where(F.col("student_count") > 0)
     )
     per_cohort = per_school.groupBy("cohort_year", "skill").agg(

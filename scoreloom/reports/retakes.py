@@ -25,7 +25,9 @@ def sittings(scores: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         .withColumn("test_date", real_date("assessment_date"))
         .dropna(subset="test_date")
     )
-    return latest_per_key(usable, ["student_key", "test_date"], ["score_key"], ["total_score", *keep])
+    return latest_per_key(
+        usable, ["student_key", "test_date"], ["score_key"], ["total_score", *keep]
+    )
 
 
 def numbered_sittings(scores: DataFrame) -> DataFrame:
@@ -93,6 +95,8 @@ def student_growth_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     peers = cumulate(retakers.groupBy(*totals).count(), ["previous_total"], "latest_total", "count")
     percentiles = peers.select(
-        *totals, F.col("group_size").alias("peer_count"), percentile_rank().alias("growth_percentile")
+        *totals,
+        F.col("group_size").alias("peer_count"),
+        percentile_rank().alias("growth_percentile"),
     )
     return lookup_join(retakers, percentiles, totals)

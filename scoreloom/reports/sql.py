@@ -117,7 +117,8 @@ PUBLISH_REPORTING_VIEWS_SQL = " UNION ALL ".join(
 REPORT_REFRESH_AFTER_IMPORT_SQL = f"""
 WITH {LOAD_STEPS},
 students_afterwards AS (
-    SELECT school_id, cohort_year, total_score FROM {_ASSESSED} ANTI JOIN removed USING (student_key)
+    SELECT school_id, cohort_year, total_score
+    FROM {_ASSESSED} ANTI JOIN removed USING (student_key)
     UNION ALL (
         SELECT DISTINCT ON (new_key) school_id, cohort_year, total_score
         FROM added_scores LEFT JOIN added_demographics USING (new_key)
@@ -173,7 +174,8 @@ FROM judged GROUP BY school_name, cohort_year
 PERFORMANCE_CUBE_SQL = f"""
 SELECT grouping(school_name, cohort_year, gender, race_ethnicity)::INT AS summed_over,
     school_name, cohort_year, gender, race_ethnicity, {_figures(1200, 1400)}
-FROM {_ASSESSED} GROUP BY CUBE (school_name, cohort_year, gender, race_ethnicity) HAVING count(*) > 0
+FROM {_ASSESSED} GROUP BY CUBE (school_name, cohort_year, gender, race_ethnicity)
+HAVING count(*) > 0
 """
 
 SCORE_DISTRIBUTION_SQL = f"""
@@ -254,7 +256,8 @@ SCALES = f"""(
 # One row per stored measure that is not null, with the ends of its scale.
 MEASURED = f"""(
     FROM (
-        FROM (SELECT score_key, student_key, {listed(f"{m}::DOUBLE AS {m}" for m in names(MEASURES))}
+        FROM (SELECT score_key, student_key,
+            {listed(f"{m}::DOUBLE AS {m}" for m in names(MEASURES))}
             FROM scores)
         UNPIVOT (points FOR measure IN ({listed(names(MEASURES))})))
     JOIN {SCALES} USING (measure))"""
@@ -285,7 +288,8 @@ SCHOOL_GENDER_GAP_SQL = f"""
 SELECT school_name, cohort_year, count(f) AS female_students, count(m) AS male_students,
     avg(f) AS female_avg_total, avg(m) AS male_avg_total, avg(f) - avg(m) AS score_gap,
     score_gap / nullif(sqrt(
-        (var_pop(f) * count(f) + var_pop(m) * count(m)) / nullif(count(*) - 2, 0)), 0) AS effect_size
+        (var_pop(f) * count(f) + var_pop(m) * count(m)) / nullif(count(*) - 2, 0)), 0)
+        AS effect_size
 FROM (
     SELECT *, if(gender = 'F', total_score, NULL) AS f, if(gender = 'M', total_score, NULL) AS m
     FROM {_ASSESSED} WHERE gender IN ('F', 'M'))
@@ -315,7 +319,8 @@ HAVING count(own) >= 2 AND count(rest) >= 2
 
 GAP_WITHIN_BETWEEN_SCHOOLS_SQL = f"""
 SELECT cohort_year, race_ethnicity, count(*) AS students_in_group,
-    avg(total_score - cohort_mean) AS total_gap, avg(total_score - school_mean) AS within_school_gap,
+    avg(total_score - cohort_mean) AS total_gap,
+    avg(total_score - school_mean) AS within_school_gap,
     total_gap - within_school_gap AS between_school_gap
 FROM (
     SELECT *, avg(total_score) OVER (PARTITION BY cohort_year) AS cohort_mean,

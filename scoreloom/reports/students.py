@@ -40,7 +40,9 @@ def profile_report(model: Model) -> DataFrame:
     schools = model.schools.select("school_id", "school_name")
     described = lookup_join(_demographics(model), schools, ["school_id"]).drop("school_id")
     return (
-        _identities(model).join(described, "student_key", "left").join(latest, "student_key", "left")
+        _identities(model)
+        .join(described, "student_key", "left")
+        .join(latest, "student_key", "left")
     )
 
 

@@ -122,10 +122,14 @@ class Moments:
 
     def over(self, window) -> "Moments":
         """The moments of all groups in a window together."""
-        return Moments(*(F.sum(each).over(window) for each in (self.count, self.total, self.squares)))
+        return Moments(
+            *(F.sum(each).over(window) for each in (self.count, self.total, self.squares))
+        )
 
     def __sub__(self, part: "Moments") -> "Moments":
-        return Moments(self.count - part.count, self.total - part.total, self.squares - part.squares)
+        return Moments(
+            self.count - part.count, self.total - part.total, self.squares - part.squares
+        )
 
     def mean(self) -> Column:
         return ratio(self.total, self.count)

@@ -56,8 +56,9 @@ def school_performance_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
         .dropna(subset="test_date")
         .withColumn("from_year", F.year("test_date"))
     )
+    student_year, recency = ["student_key", "from_year"], ["test_date", "score_key"]
     yearly = (
-        latest_per_key(dated, ["student_key", "from_year"], ["test_date", "score_key"], ["total_score"])
+        latest_per_key(dated, student_year, recency, ["total_score"])
         .withColumn(
             "until_year",
             F.lead("from_year").over(Window.partitionBy("student_key").orderBy("from_year")),

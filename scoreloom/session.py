@@ -10,6 +10,15 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, and converting a whole feed row generates one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One load generates more classes than the default cache of 100 holds, so a stream would
+    # compile them all again for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Streams keep a row of state per student, which must not have to fit on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site per expression slows down building 61-column selects.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

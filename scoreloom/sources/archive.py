@@ -1,28 +1,34 @@
 """Restoring archived deliveries, the `feed_files` and `feed_lines` tables, to a landing folder."""
 
-from dataclasses import dataclass
+import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.operators.joins import lookup_join
 from scoreloom.operators.ranking import id_block, with_weight_before
-from scoreloom.sources.delimited import COMMA
+from scoreloom.sources.delimited import COMMA, TAB
 from scoreloom.sources.filesystem import Folder
 from scoreloom.sources.landing import write_deliveries
-from scoreloom.sources.tables import read_table
+from scoreloom.sources.tables import read_table, small_table
+
+_EXTENSIONS = {COMMA: "csv", TAB: "txt"}
 
 
-@dataclass(frozen=True)
 class Archive:
     """Archived files under their delivery names, and their lines under their line numbers."""
 
-    files: DataFrame
-    lines: DataFrame
-
-    @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "Archive":
-        files = _with_delivery_name(read_table(spark, data_dir, "feed_files"))
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._spark = spark
+        # The listing of the landing folder to be: one row per file.
+        listing = read_table(spark, data_dir, "feed_files").collect()
+        listing.sort(key=lambda file: (file.file_date, file.file_id))
+        self._files = {_delivery_name(file, place): file for place, file in enumerate(listing, 1)}
+        self._file_ids = small_table(
+            spark,
+            [(name, file.file_id) for name, file in self._files.items()],
+            "delivery string, file_id bigint",
+        )
         numbered = with_weight_before(
             read_table(spark, data_dir, "feed_lines"),
             group=["file_id"],
@@ -30,32 +36,26 @@ class Archive:
             order=F.col("line_id"),
             weight=F.lit(1),
         ).withColumn("line_number", F.col("weight_before") + 1)
-        names = files.select("file_id", "delivery")
-        return cls(files, lookup_join(numbered, names, ["file_id"], "inner"))
+        self._lines = lookup_join(numbered, self._file_ids, ["file_id"], "inner")
 
     def restore(self, landing: str) -> None:
-        """Write the files to a new landing folder; one without a header becomes a file of no bytes."""
-        has_header = F.col("header_line").isNotNull()
-        lines = self.lines.withColumnRenamed("line_text", "text")
-        write_deliveries(self.files.where(has_header), lines, F.lit(True), landing)
-        folder = Folder(self.files.sparkSession, landing)
-        for file in self.files.where(~has_header).select("delivery").collect():
-            folder.create_text(file.delivery, "")
-
-    def with_file_ids(self, by_delivery: DataFrame) -> DataFrame:
-        return by_delivery.join(self.files.select("delivery", "file_id"), "delivery")
-
-    def with_line_ids(self, by_line: DataFrame) -> DataFrame:
+        """Write the files to a new landing folder; one without a header has no bytes."""
+        header_lines = {name: file.header_line for name, file in self._files.items()}
+        headed = {name: line for name, line in header_lines.items() if line is not None}
+        lines = self._lines.withColumnRenamed("line_text", "text")
+        write_deliveries(headed, lines, F.lit(True), landing)
+        for name in header_lines.keys() - headed.keys():
+            Folder(self._spark, landing).create_text(name, "")
+
+    def with_file_ids(self, per_delivery: DataFrame) -> DataFrame:
+        return per_delivery.join(self._file_ids, "delivery")
+
+    def with_line_ids(self, per_line: DataFrame) -> DataFrame:
         place = ["delivery", "line_number"]
-        return by_line.join(self.lines.select(*place, "line_id", "file_id"), place)
-
-
-def _with_delivery_name(files: DataFrame) -> DataFrame:
-    """Names that are unique and carry the night, the order within it and the separator."""
-    position = F.row_number().over(Window.partitionBy("file_date").orderBy("file_id"))
-    stem = F.regexp_replace(F.substring_index("file_name", ".", 1), r"[^\w-]", "_")
-    extension = F.when(F.col("cell_separator") == COMMA, "csv").otherwise("txt")
-    night = F.col("file_date").cast("string")
-    return files.withColumn(
-        "delivery", F.format_string("%s_%06d_%s.%s", night, position, stem, extension)
-    )
+        return per_line.join(self._lines.select(*place, "line_id", "file_id"), place)
+
+
+def _delivery_name(file: Row, place: int) -> str:
+    """A unique name that carries the night, the order within it and the separator."""
+    stem = re.sub(r"[^A-Za-z0-9-]", "_", file.file_name.partition(".")[0])
+    return f"{file.file_date}_{place:06d}_{stem}.{_EXTENSIONS[file.cell_separator]}"

@@ -8,6 +8,7 @@ A cell that starts with a double quote runs to the next undoubled one, which mus
 the separator or the end of the line. Quotes anywhere else are plain text.
 """
 
+import csv
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -25,6 +26,13 @@ CSV_OPTIONS = {
 }
 
 
+def split_header(line: str, separator: str) -> list[str]:
+    try:
+        return next(csv.reader([line], delimiter=separator, strict=True)) or [""]
+    except csv.Error:
+        return line.split(separator)
+
+
 def count_cells(line: Column, separator: Column) -> Column:
     """The number of cells in a line; null if its quoting is broken."""
     return F.array_size(_per_separator(separator, lambda mark: _quoted_cells(line, mark)))

@@ -1,10 +1,14 @@
 """Listings and small metadata files on whichever file system Spark is configured for."""
 
 import re
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+# Keeps a huge file without line ends from being read whole in search of its header.
+_LINE_LIMIT = 2**20
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -50,20 +54,30 @@ class Folder:
         """The bytes of a file, or of everything in a folder."""
         return self._fs.getContentSummary(self._new_path(self.child(name))).getLength()
 
+    def first_line(self, name: str) -> str | None:
+        """The first line of a text file, or of any one in a folder; None if there is no line."""
+        hadoop, top = self._jvm.org.apache.hadoop, self.child(name)
+        codecs = hadoop.io.compress.CompressionCodecFactory(self._fs.getConf())
+        files = self._fs.listFiles(self._new_path(top), True)
+        while files.hasNext():
+            path = files.next().getPath()
+            if re.search("/[_.]", path.toString().removeprefix(top)):
+                continue
+            stream, codec, line = self._fs.open(path), codecs.getCodec(path), hadoop.io.Text()
+            with closing(stream):
+                text = codec.createInputStream(stream) if codec else stream
+                if hadoop.util.LineReader(text, b"\n").readLine(line, _LINE_LIMIT, _LINE_LIMIT):
+                    return line.toString().removeprefix("\ufeff").rstrip("\r")
+        return None
+
     def read_text(self, name: str) -> str:
-        stream = self._fs.open(self._new_path(self.child(name)))
-        try:
-            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
+        with closing(self._fs.open(self._new_path(self.child(name)))) as stream:
+            return stream.readAllBytes().decode()
 
     def create_text(self, name: str, text: str) -> None:
         """Write a new file; an existing one is never replaced."""
-        stream = self._fs.create(self._new_path(self.child(name)), False)
-        try:
+        with closing(self._fs.create(self._new_path(self.child(name)), False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
 
     def rename(self, name: str, new_name: str) -> None:
         """Give a file a name that is still free, in one atomic step on HDFS."""

@@ -6,64 +6,80 @@ commas, any other means tabs. The night is the date in the name, or else the day
 """
 
 import re
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime
 from pathlib import PurePosixPath
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from scoreloom.functions.literals import constant
 from scoreloom.operators.joins import lookup_join
-from scoreloom.sources.delimited import COMMA, TAB, count_cells, split_cells
+from scoreloom.sources.delimited import COMMA, TAB, split_cells, split_header
 from scoreloom.sources.filesystem import Entry, Folder, literal_path
 from scoreloom.sources.tables import small_table, union_all
 from scoreloom.sources.workspace import Workspace
 
-LINES_PER_PART = 1_000_000
+LINES_PER_PART = 250_000
 
-_DELIVERY_SCHEMA = "night int, delivery string, file_date date, stamp string, separator string"
-_SCAN_SCHEMA = "night int, separator string, part string, split_start bigint, text string"
 _SPLIT = ["night", "part", "split_start"]
+_SPLIT_SCHEMA = "night int, part string, split_start bigint"
 
 
 @dataclass(frozen=True, order=True)
 class Delivery:
-    """`stamp` tells apart deliveries that arrive under the same name on different nights."""
-
     file_date: date
     name: str
     path: str
+    # Tells apart deliveries that arrive under the same name on different nights.
     stamp: str
+    # None for a file of no bytes, and for a folder whose files disagree on their header.
+    header_line: str | None
+    # Known once the delivery has been read.
+    usable_lines: int = 0
+    rejected_lines: int = 0
 
     @property
     def separator(self) -> str:
         return COMMA if ".csv" in PurePosixPath(self.name.lower()).suffixes else TAB
 
+    @property
+    def header(self) -> list[str]:
+        return [] if self.header_line is None else split_header(self.header_line, self.separator)
+
 
 @dataclass(frozen=True)
 class Landed:
-    """Deliveries that have been read; `night` numbers them from 1 in the order given.
-
-    `deliveries` has one row each: night, delivery, file_date, stamp, separator, header_line and
-    header, the array of names. The header is null for a file of no bytes and for a folder whose
-    files disagree on it.
+    """Deliveries that have been read, and their lines after the header.
 
-    `lines` has these columns for every line after a header, and: line_number, counted from 1
-    within its delivery; row_id, unique and rising over all deliveries; text; and fault, which is
-    null for a line that can be used.
+    Besides its parsed columns, a line has: `night`, its delivery's position in the list;
+    `delivery` and `file_date`; `line_number`, from 1 within the delivery; `row_id`, unique and
+    rising over all deliveries; and, if it cannot be used, a `fault` and its `text`.
     """
 
-    deliveries: DataFrame
+    deliveries: list[Delivery]
     lines: DataFrame
 
+    @property
+    def usable(self) -> DataFrame:
+        return self.lines.where(F.isnull("fault"))
+
+    @property
+    def rejected(self) -> DataFrame:
+        """The quarantine: each faulty line that is not empty, with where it came from and why."""
+        return self.lines.where(F.col("fault") != "empty").select(
+            "delivery", "file_date", "line_number", F.col("fault").alias("reason"), "text"
+        )
+
 
 def list_deliveries(spark: SparkSession, landing: str) -> list[Delivery]:
     """The deliveries in a folder, by night and then by name, whenever they arrived."""
     folder = Folder(spark, landing)
-    if not folder.exists():
+    if not folder.exists() or folder.is_plain_file():
         raise FileNotFoundError(f"no landing folder at {landing}")
     return sorted(_describe(folder, entry) for entry in folder.entries())
 
@@ -74,8 +90,8 @@ def _describe(folder: Folder, entry: Entry) -> Delivery:
         name = unquote(name.removeprefix("delivery="))
     # Object stores keep no modification time for folders.
     stamp = f"{folder.size(entry.name)}@{0 if entry.is_folder else entry.modified_ms}"
-    written = datetime.fromtimestamp(entry.modified_ms / 1000, UTC).date()
-    return Delivery(_date_in(name) or written, name, folder.child(entry.name), stamp)
+    night = _date_in(name) or datetime.fromtimestamp(entry.modified_ms / 1000, UTC).date()
+    return Delivery(night, name, folder.child(entry.name), stamp, folder.first_line(entry.name))
 
 
 def _date_in(name: str) -> date | None:
@@ -85,132 +101,145 @@ def _date_in(name: str) -> date | None:
     return None
 
 
+def by_delivery(values: list, data_type: str) -> Column:
+    """For a line that is being read: its delivery's entry in a list with one per delivery."""
+    return constant(values, f"array<{data_type}>")[F.col("night")]
+
+
 def read_deliveries(
-    spark: SparkSession, deliveries: Sequence[Delivery], workspace: Workspace
+    workspace: Workspace,
+    deliveries: Sequence[Delivery],
+    parse: Callable[[DataFrame], DataFrame],
+    accepts: Callable[[list[str]], bool] = bool,
 ) -> Landed:
-    """Read deliveries in parallel splits, each by its own header.
+    """Read deliveries in parallel splits, each by its own header, if that is one it `accepts`.
 
-    A task knows only the order of the lines within its split. The scan is saved once with that
-    order, which fixes it against retries; one summary row per split then gives the line numbers
-    and the headers without sorting or shuffling the lines.
+    `parse` turns the `cells` of a line, null for a faulty one, into the columns to keep. A task
+    knows only the order of lines within its split, so the parsed lines are saved once with that
+    order, which also fixes it against retries. One summary row per split then numbers the lines
+    without sorting or shuffling them.
     """
-    scanned = workspace.save(_scan(spark, deliveries))
-    splits = workspace.save(_summarise_splits(scanned))
-    placed = lookup_join(scanned, splits, _SPLIT, "inner")
-    is_header = F.col("sequence") < F.col("first_data")
-
-    listed = [
-        (night, each.name, each.file_date, each.stamp, each.separator)
-        for night, each in enumerate(deliveries, 1)
+    staged = workspace.save(parse(_split_lines(workspace.spark, deliveries, accepts)))
+    splits = _summarise_splits(staged)
+
+    mixed = {split.night for split in splits if split.opens_with_other_header}
+    if mixed:
+        headless = [
+            replace(delivery, header_line=None) if night in mixed else delivery
+            for night, delivery in enumerate(deliveries)
+        ]
+        return read_deliveries(workspace, headless, parse, accepts)
+
+    places, lines, usable, rejected = [], Counter(), Counter(), Counter()
+    for split in splits:
+        delivery, before = deliveries[split.night], (lines[split.night], lines.total())
+        places.append((*split[:3], delivery.name, delivery.file_date, split.first_data, *before))
+        lines[split.night] += split.lines
+        usable[split.night] += split.usable
+        rejected[split.night] += split.rejected
+    counted = [
+        replace(delivery, usable_lines=usable[night], rejected_lines=rejected[night])
+        for night, delivery in enumerate(deliveries)
     ]
-    headers = (
-        placed.where((F.col("split_start") == 0) & is_header)
-        .groupBy("night")
-        .agg(F.when(F.min("text") == F.max("text"), F.min("text")).alias("header_line"))
-    )
-    described = workspace.save(
-        small_table(spark, listed, _DELIVERY_SCHEMA)
-        .coalesce(1)
-        .join(headers, "night", "left")
-        .withColumn("header", split_cells(F.col("header_line"), F.col("separator")))
-    )
+    return Landed(counted, _number_lines(staged, places))
 
-    in_split = F.col("sequence") - F.col("first_data") + 1
-    lines = lookup_join(placed.where(~is_header), described, ["night"], "inner").select(
-        *described.columns,
-        (F.col("lines_before") + in_split).alias("line_number"),
-        (F.col("rows_before") + in_split).alias("row_id"),
-        "text",
-        _fault().alias("fault"),
-    )
-    return Landed(described, lines)
 
-
-def _scan(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFrame:
+def _split_lines(
+    spark: SparkSession, deliveries: Sequence[Delivery], accepts: Callable[[list[str]], bool]
+) -> DataFrame:
     scans = [
-        spark.read.text(literal_path(each.path), lineSep="\n", recursiveFileLookup=True).select(
-            F.lit(night).alias("night"),
-            F.lit(each.separator).alias("separator"),
-            F.col("_metadata.file_path").alias("part"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.col("value").alias("text"),
+        spark.read.text(literal_path(each.path), lineSep="\n", recursiveFileLookup=True).selectExpr(
+            f"{night} AS night",
+            "_metadata.file_path AS part",
+            "_metadata.file_block_start AS split_start",
+            "value",
         )
-        for night, each in enumerate(deliveries, 1)
+        for night, each in enumerate(deliveries)
     ]
-    text = F.rtrim("text", F.lit("\r"))
-    return union_all(scans or [small_table(spark, [], _SCAN_SCHEMA)]).select(
+    text = F.rtrim("value", F.lit("\r"))
+    separator = by_delivery([each.separator for each in deliveries], "string")
+    lines = union_all(scans or [small_table(spark, [], f"{_SPLIT_SCHEMA}, value string")]).select(
         *_SPLIT,
         F.monotonically_increasing_id().alias("sequence"),
         text.alias("text"),
-        count_cells(text, F.col("separator")).alias("cell_count"),
+        split_cells(text, separator).alias("cells"),
     )
 
-
-def _summarise_splits(scanned: DataFrame) -> DataFrame:
-    """One row per input split, so the windows here see as many rows as the scan had tasks."""
-    header_lines = (F.col("split_start") == 0).cast("int")
-    in_order = Window.orderBy(*_SPLIT)
-    return (
-        scanned.groupBy(*_SPLIT)
-        .agg(
-            (F.min("sequence") + header_lines).alias("first_data"),
-            (F.count("*") - header_lines).alias("lines"),
-        )
-        .select(
-            *_SPLIT,
-            "first_data",
-            (F.sum("lines").over(in_order) - F.col("lines")).alias("rows_before"),
-        )
-        .withColumn(
-            "lines_before",
-            F.col("rows_before") - F.min("rows_before").over(Window.partitionBy("night")),
-        )
+    text = F.col("text")
+    header_line = by_delivery([each.header_line for each in deliveries], "string")
+    widths = [len(each.header) if accepts(each.header) else None for each in deliveries]
+    width = by_delivery(widths, "int")
+    # Missing cells are no fault: they count as empty.
+    fault = (
+        F.when(text == "", "empty")
+        .when(width.isNull(), "bad_header")
+        .when(~F.is_valid_utf8(text), "bad_encoding")
+        .when(F.isnull("cells"), "broken_quoting")
+        .when(F.size("cells") > width, "surplus_cells")
+    )
+    return lines.withColumn("fault", fault).withColumns(
+        {
+            "reads_as_header": text == header_line,
+            "text": F.when(F.isnotnull("fault"), text),
+            "cells": F.when(F.isnull("fault"), F.col("cells")),
+        }
     )
 
 
-def _fault() -> Column:
-    """Missing cells are no fault: they count as empty."""
-    return (
-        F.when(F.col("text") == "", "empty")
-        .when(F.col("header").isNull(), "bad_header")
-        .when(~F.is_valid_utf8("text"), "bad_encoding")
-        .when(F.col("cell_count").isNull(), "broken_quoting")
-        .when(F.col("cell_count") > F.size("header"), "surplus_cells")
-    )
+def _summarise_splits(staged: DataFrame) -> list[Row]:
+    """One row per input split, in file order: as many as Spark itself plans the scan with."""
+    opens_file = F.col("split_start") == 0
 
+    def after_header(condition: Column) -> Column:
+        counts = F.when(condition, 1).otherwise(0)
+        return F.sum(counts) - F.when(opens_file, F.min_by(counts, "sequence")).otherwise(0)
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The quarantine: every faulty line that has any text, with where it came from and why."""
-    return lines.where(F.col("fault") != "empty").select(
-        "delivery", "file_date", "line_number", F.col("fault").alias("reason"), "text"
+    splits = staged.groupBy(*_SPLIT).agg(
+        (opens_file & ~F.min_by("reads_as_header", "sequence")).alias("opens_with_other_header"),
+        (F.min("sequence") + opens_file.cast("int")).alias("first_data"),
+        after_header(F.lit(True)).alias("lines"),
+        after_header(F.isnull("fault")).alias("usable"),
+        after_header(F.col("fault") != "empty").alias("rejected"),
     )
+    return sorted(splits.collect())
 
 
-def with_line_counts(landed: Landed) -> DataFrame:
-    """The deliveries with their numbers of `usable_lines` and `rejected_lines`."""
-    counts = landed.lines.groupBy("night").agg(
-        F.count_if(F.col("fault").isNull()).alias("usable_lines"),
-        F.count_if(F.col("fault") != "empty").alias("rejected_lines"),
+def _number_lines(staged: DataFrame, places: list[tuple]) -> DataFrame:
+    helpers = ["first_data", "lines_before", "rows_before"]
+    schema = f"{_SPLIT_SCHEMA}, delivery string, file_date date"
+    splits = small_table(
+        staged.sparkSession, places, ", ".join([schema, *[f"{name} bigint" for name in helpers]])
+    )
+    in_split = F.col("sequence") - F.col("first_data") + 1
+    return (
+        lookup_join(staged, splits, _SPLIT, "inner", nulls_match=True)
+        .where(in_split > 0)
+        .withColumn("line_number", F.col("lines_before") + in_split)
+        .withColumn("row_id", F.col("rows_before") + in_split)
+        .drop("part", "split_start", "sequence", "reads_as_header", *helpers)
     )
-    return landed.deliveries.join(counts, "night", "left").fillna(0, counts.columns[1:])
 
 
-def write_deliveries(headers: DataFrame, lines: DataFrame, keep: Column, landing: str) -> None:
-    """Write a new landing folder, in parts, so that no task writes a whole delivery.
+def write_deliveries(
+    header_lines: Mapping[str, str], lines: DataFrame, keep: Column, landing: str
+) -> None:
+    """Write the named deliveries to a new landing folder, in parts, so no task has a whole one.
 
-    `headers` has delivery and header_line. `lines` has delivery, text and a gapless line_number
-    from 1; a line that fails `keep` holds its place in the numbering but is not written.
+    `lines` has delivery, text and a gapless line_number from 1. A line that fails `keep` holds
+    its place in the numbering but is not written.
     """
-    openings = headers.select("delivery", F.lit(0).alias("line_number"), F.lit(False).alias("keep"))
-    rows = union_all([lines.select("delivery", "line_number", "text", keep.alias("keep")), openings])
+    openings = small_table(
+        lines.sparkSession,
+        [(name, 0, False) for name in header_lines],
+        "delivery string, line_number bigint, keep boolean",
+    )
+    header_line = F.try_element_at(constant(header_lines, "map<string, string>"), "delivery")
     starts_part = F.col("line_number") % LINES_PER_PART == 0
     part = F.lpad(F.floor(F.col("line_number") / LINES_PER_PART).cast("string"), 9, "0")
-    text = F.concat_ws(
-        "\n", F.when(starts_part, F.col("header_line")), F.when(F.col("keep"), F.col("text"))
-    )
+    text = F.concat_ws("\n", F.when(starts_part, header_line), F.when(F.col("keep"), F.col("text")))
     (
-        lookup_join(rows, headers.select("delivery", "header_line"), ["delivery"], "inner")
-        .where(F.col("keep") | starts_part)
+        union_all([lines.select("delivery", "line_number", "text", keep.alias("keep")), openings])
+        .where(F.col("delivery").isin(*header_lines) & (F.col("keep") | starts_part))
         .select("delivery", part.alias("part"), "line_number", text.alias("text"))
         .repartition("delivery", "part")
         .sortWithinPartitions("delivery", "part", "line_number")

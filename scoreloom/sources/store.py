@@ -9,6 +9,7 @@ import json
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -49,7 +50,14 @@ class Snapshot:
     def table(self, name: str) -> DataFrame:
         if name not in self:
             raise FileNotFoundError(f"no table {name} at {self.location}")
-        paths = [literal_path(self._absolute(folder)) for folder in self.folders[name]]
+        return self._read(name, self.folders[name])
+
+    def last_appended(self, name: str) -> DataFrame:
+        """Only the rows that the latest write added to a table."""
+        return self._read(name, self.folders[name][-1:])
+
+    def _read(self, name: str, folders: list[str]) -> DataFrame:
+        paths = [literal_path(self._absolute(folder)) for folder in folders]
         return self.spark.read.schema(StructType.fromJson(self.schemas[name])).parquet(*paths)
 
     def adopt(self, name: str, path: str, schema: StructType) -> "Snapshot":
@@ -65,14 +73,14 @@ class Snapshot:
         append = append or {}
         tables = {**(replace or {}), **append}
         folders = {name: f"{name}/{self.version + 1}-{uuid.uuid4().hex}" for name in tables}
-        side_by_side(
-            self.spark, lambda name: tables[name].write.parquet(self._absolute(folders[name])), tables
-        )
+        writes = [partial(tables[n].write.parquet, self._absolute(folders[n])) for n in tables]
+        side_by_side(self.spark, *writes)
         earlier = {name: self.folders.get(name, []) for name in append}
-        return self._draft(
-            {name: [*earlier.get(name, []), folder] for name, folder in folders.items()},
-            {name: table.schema.jsonValue() for name, table in tables.items()},
-        )
+        schemas = {name: table.schema.jsonValue() for name, table in tables.items()}
+        for name in append.keys() & self.schemas.keys():
+            columns = (*self.schemas[name]["fields"], *schemas[name]["fields"])
+            schemas[name]["fields"] = list({column["name"]: column for column in columns}.values())
+        return self._draft({n: [*earlier.get(n, []), folders[n]] for n in tables}, schemas)
 
     def publish(self, **progress: object) -> "Snapshot":
         """Make a draft the next version; FileExistsError if another job published first."""

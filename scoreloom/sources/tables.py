@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Mapping
 from functools import cache, partial, reduce
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -24,7 +25,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_as_written(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table with the columns that its files have; a declared schema would hide missing ones."""
+    """The table with the columns its files have; a declared schema would hide missing ones."""
     return spark.read.parquet(literal_path(table_path(data_dir, name)))
 
 
@@ -49,12 +50,14 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
-def row_counts(tables: Mapping[str, DataFrame], count_name: str = "row_count") -> DataFrame:
-    """One row per table: its `table_name` and its number of rows."""
-    return union_all(
-        table.agg(F.lit(name).alias("table_name"), F.count("*").alias(count_name))
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table, an empty one too: its `table_name` and its `row_count`."""
+    rows = union_all(
+        table.select(F.lit(name).alias("table_name"), F.lit(1).alias("rows"))
         for name, table in tables.items()
     )
+    zeros = small_table(rows.sparkSession, [(n, 0) for n in tables], "table_name string, rows int")
+    return rows.union(zeros).groupBy("table_name").agg(F.sum("rows").alias("row_count"))
 
 
 class Model:
@@ -83,6 +86,13 @@ class Model:
     def race_codes(self) -> DataFrame:
         return self.table("race_codes")
 
+    def has(self, name: str) -> bool:
+        try:
+            self.table(name)
+        except (AnalysisException, FileNotFoundError):
+            return False
+        return True
+
     def tables(self, names: Iterable[str] = MODEL_TABLES) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in names}
 

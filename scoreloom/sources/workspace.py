@@ -36,12 +36,11 @@ def save_table(rows: DataFrame, path: str, partition_by: Iterable[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
-def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:
-    """Run an independent Spark action per item concurrently, so that none waits on a tail."""
-    items = list(items)
-    with ThreadPoolExecutor(max(len(items), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [job.result() for job in running]
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions concurrently, so that none waits for another's last task."""
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]
 
 
 class Workspace:
@@ -52,7 +51,7 @@ class Workspace:
     """
 
     def __init__(self, spark: SparkSession):
-        self._spark = spark
+        self.spark = spark
         self._parent = shared_folder(spark)
         self._name = f"staging-{uuid.uuid4().hex}"
 
@@ -60,13 +59,10 @@ class Workspace:
         """Compute `rows` once, cut their lineage and let the planner see their real size."""
         path = f"{self._parent}/{self._name}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(literal_path(path))
-
-    def save_all(self, *tables: DataFrame) -> list[DataFrame]:
-        return side_by_side(self._spark, self.save, tables)
+        return self.spark.read.schema(rows.schema).parquet(literal_path(path))
 
     def __enter__(self) -> "Workspace":
         return self
 
     def __exit__(self, *_) -> None:
-        Folder(self._spark, self._parent).remove(self._name)
+        Folder(self.spark, self._parent).remove(self._name)

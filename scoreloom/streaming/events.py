@@ -59,7 +59,7 @@ def stream_threshold_alerts(
         bests = workspace.save(stored_bests(read_model(spark, data_dir)))
 
         def append(snapshot: Snapshot, new: DataFrame) -> Snapshot:
-            # Saved first: a join may skip part of its input, and the stream's state needs it all read.
+            # A join may skip part of its input, but the stream's state needs the batch read whole.
             lifted = workspace.save(new).join(bests, "cb_id").where("stored_best < threshold")
             return snapshot.write(append={"alerts": lifted})
 

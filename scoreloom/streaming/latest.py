@@ -10,7 +10,7 @@ from scoreloom.reports.tallies import SCHOOL_COHORT, Scorecard, add_up, named
 from scoreloom.schema import THRESHOLDS
 from scoreloom.sources.store import Snapshot
 from scoreloom.sources.tables import union_all
-from scoreloom.sources.workspace import Workspace, output_folder
+from scoreloom.sources.workspace import output_folder
 from scoreloom.streaming.runner import catch_up, read_feed_stream
 from scoreloom.streaming.state import KeyedTable
 
@@ -54,18 +54,18 @@ def move_students(snapshot: Snapshot, changed: DataFrame) -> Snapshot:
         groups = students.dropna(subset="total_score").groupBy(*SCHOOL_COHORT)
         return groups.agg(*named({name: value * sign for name, value in sums.items()}))
 
-    with Workspace(snapshot.spark) as workspace:
-        changed = workspace.save(changed)
-        parts = [tallies(changed, +1)]
-        if SCHOOL_REPORT in snapshot:
-            parts.append(snapshot.table(SCHOOL_REPORT))
-            parts.append(tallies(COUNTED_STUDENTS.read(snapshot, only=changed), -1))
-        report = (
-            add_up(union_all(parts).groupBy(*SCHOOL_COHORT), list(sums))
-            .where(F.col("students") > 0)
-            .select(*SCHOOL_COHORT, *_CARD.figures(), *sums)
-        )
-        return COUNTED_STUDENTS.upsert(snapshot, changed).write({SCHOOL_REPORT: report})
+    draft = COUNTED_STUDENTS.upsert(snapshot, changed)
+    changed = draft.last_appended(COUNTED_STUDENTS.name)
+    parts = [tallies(changed, +1)]
+    if SCHOOL_REPORT in snapshot:
+        parts.append(snapshot.table(SCHOOL_REPORT))
+        parts.append(tallies(COUNTED_STUDENTS.read(snapshot, only=changed), -1))
+    report = (
+        add_up(union_all(parts).groupBy(*SCHOOL_COHORT), list(sums))
+        .where(F.col("students") > 0)
+        .select(*SCHOOL_COHORT, *_CARD.figures(), *sums)
+    )
+    return draft.write({SCHOOL_REPORT: report})
 
 
 def stream_school_performance(

@@ -3,58 +3,58 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.functions.feed import LOADED_COLUMNS, clean_feed
+from scoreloom.functions.feed import clean_feed
 from scoreloom.functions.text import is_blank
 from scoreloom.operators.joins import lookup_join
-from scoreloom.plans.imports import set_aside
-from scoreloom.plans.load import Identity, new_schools, plan_load
+from scoreloom.plans.backlog import feed_nights
+from scoreloom.plans.load import Identity, new_schools, plan_load, set_aside
 from scoreloom.plans.roster import roster
 from scoreloom.sources.store import Snapshot
 from scoreloom.sources.tables import Model, open_or_create_model_store, union_all
 from scoreloom.sources.workspace import Workspace, output_folder
 from scoreloom.streaming.runner import catch_up, read_feed_stream
 
-# The raw rows that have been loaded, kept because the rest of their night may come in a later batch.
-LOADED_ROWS = "loaded_rows"
+# Every row that has arrived, kept because the rest of its night may come in a later batch.
+RECEIVED_ROWS = "received_rows"
 
 
-def upsert_batch(snapshot: Snapshot, raw: DataFrame) -> Snapshot:
+def upsert_batch(snapshot: Snapshot, batch: DataFrame) -> Snapshot:
     """Load a micro-batch so that the model does not depend on how rows were batched or ordered.
 
     For each id, only its latest night counts. Rows of an earlier night than the stored one are
     passed over, and rows of the stored night are loaded together with that night's earlier rows.
     School names are taken from all rows with an id.
     """
-    model = Model(snapshot.table)
+    model, draft = Model(snapshot.table), snapshot.write(append={RECEIVED_ROWS: batch})
+    arrived = draft.last_appended(RECEIVED_ROWS)
+    rows = keyed = _keyed(arrived)
     with Workspace(snapshot.spark) as workspace:
-        raw = workspace.save(raw)
-        keyed = (
-            raw.where(~is_blank("cb_id"))
-            .select("row_id", "file_date", *LOADED_COLUMNS)
-            .withColumn("cb_id", F.trim("cb_id"))
-        )
-        rows = current = _not_outdated(keyed, model.students)
-        if LOADED_ROWS in snapshot:
-            night = ["cb_id", "file_date"]
-            continued = current.select(*night).distinct()
-            rows = union_all([current, lookup_join(snapshot.table(LOADED_ROWS), continued, night, "semi")])
+        if "file_date" in model.students.columns:
+            rows = workspace.save(_nights_to_reload(keyed, model, draft.table(RECEIVED_ROWS)))
         load = plan_load(model, clean_feed(rows), Identity.STUDENT_ID, workspace, night="file_date")
-        schools = union_all([model.schools, new_schools(model.schools, keyed, F.lit(1)).drop("night")])
-        return snapshot.write(
-            {**load.after.tables(), "schools": schools},
-            append={LOADED_ROWS: current, **set_aside(raw, Identity.STUDENT_ID)},
+        added_schools = new_schools(model.schools, keyed, F.lit(1)).drop("night")
+        return draft.write(
+            {**load.after.tables(), "schools": union_all([model.schools, added_schools])},
+            append=set_aside(arrived, Identity.STUDENT_ID),
         )
 
 
-def _not_outdated(rows: DataFrame, students: DataFrame) -> DataFrame:
-    if "file_date" not in students.columns:
-        return rows
-    nights = students.groupBy("cb_id").agg(F.max("file_date").alias("stored_night"))
-    return (
-        lookup_join(rows, nights, ["cb_id"])
+def _keyed(raw: DataFrame) -> DataFrame:
+    return raw.where(~is_blank("cb_id")).withColumn("cb_id", F.trim("cb_id"))
+
+
+def _nights_to_reload(keyed: DataFrame, model: Model, received: DataFrame) -> DataFrame:
+    """All received rows of the batch's students and nights, unless a later night is stored."""
+    stored = model.students.groupBy("cb_id").agg(F.max("file_date").alias("stored_night"))
+    due = (
+        keyed.groupBy("cb_id")
+        .agg(F.max("file_date").alias("file_date"))
+        .join(stored, "cb_id", "left")
         .where(F.isnull("stored_night") | (F.col("file_date") >= F.col("stored_night")))
-        .drop("stored_night")
     )
+    # The filter lets the scan skip the files of all other nights.
+    same_nights = _keyed(received.where(F.col("file_date").isin(feed_nights(keyed))))
+    return lookup_join(same_nights, due, ["cb_id", "file_date"], "semi")
 
 
 def stream_nightly_import(
@@ -63,6 +63,6 @@ def stream_nightly_import(
     """Upsert the arriving feed into the model, a student's later night replacing the earlier."""
     location = output_folder(spark, "stream_nightly_import", output)
     open_or_create_model_store(spark, location, data_dir)
-    students = roster(Model(catch_up(read_feed_stream(spark, data_dir), upsert_batch, location).table))
-    leading = ["kept_key", "cb_id", "file_date"]
+    current = catch_up(read_feed_stream(spark, data_dir), upsert_batch, location)
+    students, leading = roster(Model(current.table)), ["kept_key", "cb_id", "file_date"]
     return students.select(*leading, *students.drop(*leading, "latest_date").columns)

@@ -3,7 +3,6 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from scoreloom.schema import TABLE_SCHEMAS
 from scoreloom.sources.filesystem import Folder, literal_path
@@ -19,16 +18,16 @@ ApplyBatch = Callable[[Snapshot, DataFrame], Snapshot]
 def read_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw feed of a folder as a stream, in which every new Parquet file is new rows."""
     path = table_path(data_dir, "feed_raw")
-    # Spark streams from folders and patterns only, so a single file is named by a pattern.
-    source = f"{literal_path(path)[:-1]}[t]" if Folder(spark, path).is_plain_file() else literal_path(path)
+    source = literal_path(path)
+    if Folder(spark, path).is_plain_file():
+        # Spark streams from folders and patterns only, so a single file is named by a pattern.
+        source = f"{source[:-1]}[{source[-1]}]"
     reader = spark.readStream.schema(TABLE_SCHEMAS["feed_raw"])
     return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(source)
 
 
-def start(
-    updates: DataFrame, apply_batch: ApplyBatch, location: str, every: str | None = None
-) -> StreamingQuery:
-    """Apply a stream to the tables at `location`: what has arrived, or on and on `every` interval.
+def catch_up(updates: DataFrame, apply_batch: ApplyBatch, location: str) -> Snapshot:
+    """Apply whatever has arrived since the last run to the tables at `location`, and return them.
 
     `apply_batch` returns a draft, which is published together with the batch's number. Spark
     replays a batch that was cut short by a stop, and that number tells whether it got through.
@@ -44,16 +43,12 @@ def start(
             # The tables have this batch, but Spark's own state only advances if it is read.
             batch.write.format("noop").mode("append").save()
 
-    return (
+    (
         updates.writeStream.foreachBatch(commit)
         .outputMode("update")
         .option("checkpointLocation", f"{location}/_checkpoint")
-        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .trigger(availableNow=True)
         .start()
+        .awaitTermination()
     )
-
-
-def catch_up(updates: DataFrame, apply_batch: ApplyBatch, location: str) -> Snapshot:
-    """Process everything that arrived since the last run at `location`, and return the tables."""
-    start(updates, apply_batch, location).awaitTermination()
-    return Snapshot.open(updates.sparkSession, location)
+    return Snapshot.open(spark, location)

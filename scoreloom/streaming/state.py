@@ -25,11 +25,10 @@ class KeyedTable:
     max_batches: int = 16
 
     def upsert(self, snapshot: Snapshot, changed: DataFrame) -> Snapshot:
+        if len(snapshot.folders.get(self.name, [])) >= self.max_batches:
+            snapshot = snapshot.write({self.name: self._newest(snapshot.table(self.name))})
         stamped = changed.withColumn(_VERSION, F.lit(snapshot.version + 1))
-        draft = snapshot.write(append={self.name: stamped})
-        if len(draft.folders[self.name]) > self.max_batches:
-            draft = draft.write({self.name: self._newest(draft.table(self.name))})
-        return draft
+        return snapshot.write(append={self.name: stamped})
 
     def read(self, snapshot: Snapshot, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or `only` those with the keys of another table."""

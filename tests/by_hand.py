@@ -53,7 +53,9 @@ class File:
 def archived_files(data_dir: str) -> list[File]:
     lines = sorted(read_rows(data_dir, "feed_lines"), key=lambda line: line["line_id"])
     files = []
-    for row in sorted(read_rows(data_dir, "feed_files"), key=lambda f: (f["file_date"], f["file_id"])):
+    for row in sorted(
+        read_rows(data_dir, "feed_files"), key=lambda f: (f["file_date"], f["file_id"])
+    ):
         separator = row["cell_separator"]
         header = None if row["header_line"] is None else row["header_line"].split(separator)
         files.append(File(row["file_id"], separator, header, {}))

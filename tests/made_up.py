@@ -65,7 +65,8 @@ _ODD_DATES = [
     *("unknown", "2021-02-30", "2021-05", "0000-01-01", "0001-01-01", "9999-12-31", "1582-10-10"),
     *(" 2021-05-08", "2021-05-08T10:00", "2021-05-08\n", "--", "\t--\xa0", "2022-99-99", "2021-13"),
     *("5/8/2021", "05/08/21", "1/5/69", "1/5/68", "12-5-21", "12-05-2021", "2/29/2021", "2/29/00"),
-    *("1/ 5/2021", "1/ 15/2021", "2021-1- 5", "2021-5", "2021-0", "2021-5-8", "1-5/2021", "1/1/0000"),
+    *("1/ 5/2021", "1/ 15/2021", "2021-1- 5", "2021-5", "2021-0", "2021-5-8"),
+    *("1-5/2021", "1/1/0000"),
     *("\u20035/8/2021\x1f", "8.5.2021", "\u0662\u0660\u0662\u0661-05-08", "\t", "12/31/0099"),
 ]
 _ODD_NUMBERS = [
@@ -112,7 +113,9 @@ class _OddMaker(random.Random):
         field = next((field for field in FIELDS.values() if field.source == column), None)
         choices = {
             "cb_id": [self.student_id()],
-            "ai_code": [*_CODES, " 12 ", str(self.randrange(500, 560)), str(self.randrange(500, 560))],
+            "ai_code": [
+                *_CODES, " 12 ", str(self.randrange(500, 560)), str(self.randrange(500, 560))
+            ],
             "ai_name": [*_SCHOOLS, " Ash High ", "Ash High\t"],
             "cohort_year": [self.mostly(["2022", "2023"], _ODD_NUMBERS)],
             "name_first": _FIRST_NAMES,
@@ -136,9 +139,13 @@ class _OddMaker(random.Random):
         rows = [{column: self.cell(column) for column in FEED_COLUMNS} for _ in range(size)]
         rows = self.with_repeats("row_id", rows)
         for row in rows if raw else ():
-            night = datetime(2022, 1, 1, tzinfo=UTC) + timedelta(days=self.choice([0, 1, 30, 31, 400]))
+            night = datetime(2022, 1, 1, tzinfo=UTC) + timedelta(
+                days=self.choice([0, 1, 30, 31, 400])
+            )
             row["file_date"] = night.date()
-            row["received_at"] = night + timedelta(minutes=self.choice([0, 59, 60, 1439, 1440, 9000]))
+            row["received_at"] = night + timedelta(
+                minutes=self.choice([0, 59, 60, 1439, 1440, 9000])
+            )
         return rows
 
     def student(self, key: int) -> dict:

@@ -2,6 +2,7 @@
 
 from scoreloom.cli import DELIVERY_REFUSED, FAILED, main
 from scoreloom.jobs import JOBS
+from scoreloom.sources.store import Snapshot
 from tests.made_up import feed_text
 
 ROW = {
@@ -24,7 +25,8 @@ def test_clean_load_query_and_publish(spark, tmp_path, capsys):
     (landing / "results_20220401.csv").write_text(feed_text(ROW))
     assert run("init", model) == 0
     assert run("clean", landing, tmp_path / "out") == 0
-    assert run("nightly", tmp_path / "out/cleaned", model, "--match", "either-key", "--cleaned") == 0
+    cleaned = tmp_path / "out/cleaned"
+    assert run("nightly", cleaned, model, "--match", "either-key", "--cleaned") == 0
     assert run("publish", model, tmp_path / "reports") == 0
     capsys.readouterr()
 
@@ -35,6 +37,14 @@ def test_clean_load_query_and_publish(spark, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "saved")).first().pct_1400_or_above == 100
 
 
+def test_backlog_loads_every_night_once(spark, odd_dir, tmp_path):
+    assert run("init", tmp_path, "--tables", odd_dir) == 0
+    for _ in range(2):
+        assert run("backlog", odd_dir, tmp_path, "--match", "student-id") == 0
+    model = Snapshot.open(spark, tmp_path)
+    assert (model.version, len(model.progress["nights"])) == (2, 5)
+
+
 def test_exit_statuses(spark, tmp_path, capsys):
     landing, model = tmp_path / "landing", tmp_path / "model"
     nightly = ("nightly", landing, model, "--match", "student-id")

@@ -17,9 +17,11 @@ from tests.made_up import read_rows
 def test_distinct_students_are_close_and_follow_from_the_stored_sketches(spark, data_dir, tmp_path):
     exact = run_sql(
         data_dir,
-        f"""SELECT ['district_night', 'district', 'night', 'all'][grouping(district, file_date) + 1] AS grain,
+        f"""SELECT
+            ['district_night', 'district', 'night', 'all'][grouping(district, file_date) + 1],
             district, file_date, count(*) AS n, count(DISTINCT id) AS students
-        FROM (SELECT {trimmed("district_name")} AS district, {trimmed("cb_id")} AS id, file_date FROM feed_raw)
+        FROM (SELECT {trimmed("district_name")} AS district, {trimmed("cb_id")} AS id, file_date
+            FROM feed_raw)
         WHERE id IS NOT NULL GROUP BY CUBE (district, file_date)""",
     )
     result = approx_distinct_students(spark, data_dir, tmp_path)
@@ -27,17 +29,20 @@ def test_distinct_students_are_close_and_follow_from_the_stored_sketches(spark,
     assert len(estimates) == len(exact)
     for *group, students in map(dict.values, exact):
         assert abs(estimates[tuple(group)] - students) <= max(2, 0.05 * students)
-    assert_same_rows(distinct_students(spark.read.parquet(f"{tmp_path}/student_sketches.parquet")), result)
+    assert_same_rows(
+        distinct_students(spark.read.parquet(f"{tmp_path}/student_sketches.parquet")), result
+    )
 
 
 def test_an_empty_feed_has_no_students(spark, empty_dir):
-    assert [tuple(row) for row in approx_distinct_students(spark, empty_dir).collect()] == [("all", None, None, 0, 0)]
+    assert approx_distinct_students(spark, empty_dir).collect() == [("all", None, None, 0, 0)]
 
 
 def test_norms_are_the_values_at_their_ranks(spark, data_dir):
     groups = run_sql(
         data_dir,
-        f"""SELECT year({real_date("assessment_date")}) AS test_year, measure, list(points ORDER BY points) AS points
+        f"""SELECT year({real_date("assessment_date")}) AS test_year, measure,
+            list(points ORDER BY points) AS points
         FROM {MEASURED} JOIN scores USING (score_key) WHERE test_year IS NOT NULL GROUP BY ALL""",
     )
     expected = [
@@ -65,13 +70,19 @@ def test_audit_sample_draws_five_per_school_without_favouring_any(spark, data_di
         keys = sorted(strata[code])
         assert [row.draw_number for row in rows] == [1, 2, 3, 4, 5][: len(keys)]
         assert len({row.student_key for row in rows}) == len(rows)
-        assert {(row.stratum_size, row.sample_weight) for row in rows} == {(len(keys), len(keys) / len(rows))}
+        assert {(row.stratum_size, row.sample_weight) for row in rows} == {
+            (len(keys), len(keys) / len(rows))
+        }
         positions += [(keys.index(row.student_key) + 0.5) / len(keys) for row in rows]
     assert abs(np.mean(positions) - 0.5) < 1 / np.sqrt(len(positions))
 
 
 def test_audit_sample_depends_on_the_seed_and_not_on_row_order(spark, odd_dir):
     students = read_model(spark, odd_dir).students
-    assert_same_rows(sample_per_school(students.repartition(7), 5, 1), sample_per_school(students, 5, 1))
-    first, second = (rows_of(sample_per_school(students, 5, seed).orderBy("student_key")) for seed in (1, 2))
+    assert_same_rows(
+        sample_per_school(students.repartition(7), 5, 1), sample_per_school(students, 5, 1)
+    )
+    first, second = (
+        rows_of(sample_per_school(students, 5, seed).orderBy("student_key")) for seed in (1, 2)
+    )
     assert first != second

@@ -28,7 +28,7 @@ UNREPAIRABLE = (
 
 CASES = {
     trimmed: {None: None, "  ": None, " a b ": "a b", "\ta\xa0": "\ta\xa0"},
-    stripped: {None: "", "\x1c  a\tb\xa0\n": "a\tb", "​a": "​a"},
+    stripped: {None: "", "\x1c\u2003 a\tb\xa0\n": "a\tb", "\u200ba": "\u200ba"},
     clean_date: {
         **dict.fromkeys(MISSING, ""),
         **{text: text for text in (*UNREPAIRABLE, "2021-02-30", "2022-99-99", "2022-05")},

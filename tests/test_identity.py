@@ -9,9 +9,13 @@ from tests.made_up import read_rows, write_tables
 
 def linked_after(spark, sample_dir: str, folder, change) -> list[tuple]:
     """Hide the id of every fourth known student and `change` their rows; give (result, true id)."""
-    tables = {name: read_rows(sample_dir, name) for name in ("students", "demographics", "feed_staged")}
+    tables = {
+        name: read_rows(sample_dir, name) for name in ("students", "demographics", "feed_staged")
+    }
     hidden = set(sorted({student["cb_id"] for student in tables["students"]} - {None})[::4])
-    true_ids = {row["row_id"]: row["cb_id"] for row in tables["feed_staged"] if row["cb_id"] in hidden}
+    true_ids = {
+        row["row_id"]: row["cb_id"] for row in tables["feed_staged"] if row["cb_id"] in hidden
+    }
     for row in tables["feed_staged"]:
         if row["row_id"] in true_ids:
             row |= {"cb_id": None, **change(row)}
@@ -26,7 +30,9 @@ def precision_and_recall(results: list[tuple]) -> tuple[float, float]:
 
 
 def test_hidden_ids_are_found_again(spark, sample_dir, tmp_path):
-    precision, recall = precision_and_recall(linked_after(spark, sample_dir, tmp_path, lambda _: {}))
+    precision, recall = precision_and_recall(
+        linked_after(spark, sample_dir, tmp_path, lambda _: {})
+    )
     assert precision >= 0.99 and recall >= 0.93
 
 
@@ -61,11 +67,19 @@ def test_every_row_without_a_stored_id_gets_one_verdict(spark, odd_dir, empty_di
 
 def test_many_copies_of_one_student_and_long_names(spark, tmp_path):
     def student(key: int, cb_id: str, first: str) -> dict:
-        return {"student_key": key, "cb_id": cb_id, "first_name": first, "last_name": "Lee", "birth_date": "x"}
+        return {
+            "student_key": key,
+            "cb_id": cb_id,
+            "first_name": first,
+            "last_name": "Lee",
+            "birth_date": "x",
+        }
 
     # Comparing the copies with each other would take five billion steps.
     copies = [student(key, "same", "Ann") for key in range(100_000)]
     long_name = "ab" * 1500
-    others = [student(-1, "a", "Anne"), student(-2, "b", long_name), student(-3, "c", long_name + "z")]
+    others = [
+        student(-1, "a", "Anne"), student(-2, "b", long_name), student(-3, "c", long_name + "z")
+    ]
     pairs = near_duplicate_students(spark, write_tables(tmp_path, students=copies + others))
     assert dict(pairs.groupBy("left_key").count().collect()) == {-1: 100_000, -3: 1}

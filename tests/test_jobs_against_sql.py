@@ -17,7 +17,9 @@ STATEMENTS = {
     for constant, statement in vars(module).items()
     if constant.endswith("_SQL")
 }
-SORTED_REPORTS = {"school_performance", "race_performance", "gender_performance", "school_equity_gap"}
+SORTED_REPORTS = {
+    "school_performance", "race_performance", "gender_performance", "school_equity_gap"
+}
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])

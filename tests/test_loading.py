@@ -24,7 +24,9 @@ from tests.made_up import arrow_table, write_tables
 def staged(spark, *rows: tuple):
     """Rows of (student id, school code, test date, total, gender)."""
     columns = ("cb_id", "ai_code", "latest_sat_date", "latest_sat_total", "gender")
-    listed = [{"row_id": at, **dict(zip(columns, row, strict=False))} for at, row in enumerate(rows)]
+    listed = [
+        {"row_id": at, **dict(zip(columns, row, strict=False))} for at, row in enumerate(rows)
+    ]
     return spark.createDataFrame(arrow_table("feed_staged", listed))
 
 
@@ -40,7 +42,9 @@ def students_of(snapshot: Snapshot, *columns: str) -> list[tuple]:
     ],
 )
 def test_what_a_load_does_to_classmates(spark, tmp_path, identity, first_night, second_night):
-    both = staged(spark, ("a", "1", "2021-01-01", "1100", "F"), ("b", "1", "2021-02-01", "1200", "M"))
+    both = staged(
+        spark, ("a", "1", "2021-01-01", "1100", "F"), ("b", "1", "2021-02-01", "1200", "M")
+    )
     model = import_staged(create_model_store(spark, tmp_path), both, identity)
     assert students_of(model, "cb_id", "gender") == first_night
     model = import_staged(model, staged(spark, ("a", "1", "2020-01-01", "1300")), identity)
@@ -58,8 +62,8 @@ def test_new_keys_are_unused_and_new_rows_have_their_student(spark, odd_dir, tmp
     }
     new = {row.student_key for row in after.table("students").dropna(subset="row_id").collect()}
     assert new and not new & used
-    for name, key in {"students": "student_key", "demographics": "student_key", "scores": "score_key"}.items():
-        rows = rows_of(after.table(name))
+    for name in ("students", "demographics", "scores"):
+        rows, key = rows_of(after.table(name)), after.table(name).columns[0]
         assert len({row[key] for row in rows}) == len(rows)
         assert {row["student_key"] for row in rows if row["row_id"] is not None} <= new
     by_student = F.col("column_name") == "student_key"
@@ -110,12 +114,18 @@ def test_a_backlog_equals_importing_night_by_night(spark, odd_dir, tmp_path, ide
     nights = feed_nights(raw)
     one_by_one = create_model_store(spark, tmp_path / "slow", odd_dir)
     for night in nights:
-        one_by_one = import_staged(one_by_one, clean_feed(raw.where(raw.file_date == night)), identity)
-    at_once = load_backlog(create_model_store(spark, tmp_path / "fast", odd_dir), raw, nights, identity)
+        one_by_one = import_staged(
+            one_by_one, clean_feed(raw.where(raw.file_date == night)), identity
+        )
+    at_once = load_backlog(
+        create_model_store(spark, tmp_path / "fast", odd_dir), raw, nights, identity
+    )
 
     assert_same_rows(roster(Model(at_once.table)), roster(Model(one_by_one.table)))
     for name in ("schools", "students", "demographics", "scores"):
-        sides = (side.table(name).drop("student_key", "score_key") for side in (at_once, one_by_one))
+        sides = (
+            side.table(name).drop("student_key", "score_key") for side in (at_once, one_by_one)
+        )
         assert_same_rows(*sides)
 
 
@@ -138,14 +148,17 @@ def test_a_backlog_resumes_after_dying_just_before_publishing(spark, tmp_path, m
         patch.setattr(Snapshot, "publish", die_on_the_last_night)
         run()
     stopped = open_model_store(spark, tmp_path)
-    assert loaded_nights(stopped) == [night for (night,) in students_of(stopped, "file_date")] == nights[:2]
+    assert loaded_nights(stopped) == nights[:2]
+    assert students_of(stopped, "file_date") == [(night,) for night in nights[:2]]
 
     finished = run()
     assert students_of(finished, "file_date") == [(night,) for night in nights]
     assert run().version == finished.version
 
 
-def test_appending_scores_gives_unused_keys_and_adds_nothing_the_second_time(spark, odd_dir, tmp_path):
+def test_appending_scores_gives_unused_keys_and_adds_nothing_the_second_time(
+    spark, odd_dir, tmp_path
+):
     rows = read_table(spark, odd_dir, "feed_staged")
     before = create_model_store(spark, tmp_path, odd_dir)
     once, _ = append_new_scores(before, rows)

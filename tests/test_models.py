@@ -31,10 +31,14 @@ def test_effects_equal_the_dense_ridge_solution(spark, data_dir):
     counts = Counter(level for pair in levels for level in pair)
     design = np.array([[level in pair for level in counts] for pair in levels], float)
     totals = np.array([sitting["total_score"] for sitting in sittings])
-    effects = np.linalg.solve(design.T @ design + 10 * np.eye(len(counts)), design.T @ (totals - totals.mean()))
+    effects = np.linalg.solve(
+        design.T @ design + 10 * np.eye(len(counts)), design.T @ (totals - totals.mean())
+    )
     expected = [
         {"factor": factor, "factor_value": value, "sittings": count, "adjusted_mean": float(mean)}
-        for ((factor, value), count), mean in zip(counts.items(), totals.mean() + effects, strict=True)
+        for ((factor, value), count), mean in zip(
+            counts.items(), totals.mean() + effects, strict=True
+        )
     ]
     assert_same_rows(school_and_date_effects(spark, data_dir), expected)
 
@@ -42,12 +46,15 @@ def test_effects_equal_the_dense_ridge_solution(spark, data_dir):
 def test_value_added_equals_a_dense_fit(spark, data_dir, tmp_path):
     retakers = run_sql(
         data_dir,
-        f"""SELECT school_id, arg_min(total_score, attempt) AS first, max(test_date) - min(test_date) AS days,
+        f"""SELECT school_id, arg_min(total_score, attempt) AS first,
+            max(test_date) - min(test_date) AS days,
             arg_max(total_score, attempt) AS last
         FROM {SITTINGS} JOIN demographics USING (student_key)
         GROUP BY student_key, school_id HAVING count(*) > 1""",
     )
-    schools, last = (np.array([row[column] for row in retakers]) for column in ("school_id", "last"))
+    schools, last = (
+        np.array([row[column] for row in retakers]) for column in ("school_id", "last")
+    )
     fitted = least_squares(np.array([[row["first"], row["days"]] for row in retakers]), last)
     expected = [
         {
@@ -77,10 +84,16 @@ def test_total_estimate_is_accurate_on_held_out_rows_and_can_be_reused(spark, da
     rows = rows_of(result.orderBy("score_key"))
     scores = run_sql(data_dir, f"FROM scores WHERE {ALL_SKILLS} ORDER BY score_key")
     assert [(r["score_key"], r["held_out"], r["known_total"]) for r in rows] == [
-        (s["score_key"], s["student_key"] % 5 == 0, s["total_score"] if s["total_score"] in range(400, 1601) else None)
+        (
+            s["score_key"],
+            s["student_key"] % 5 == 0,
+            s["total_score"] if s["total_score"] in range(400, 1601) else None,
+        )
         for s in scores
     ]
-    known, estimates = (np.array([r[c] for r in rows], float) for c in ("known_total", "estimated_total"))
+    known, estimates = (
+        np.array([r[c] for r in rows], float) for c in ("known_total", "estimated_total")
+    )
     held_out = np.array([row["held_out"] for row in rows])
     skills = np.array([[score[skill] for skill in names(SKILLS)] for score in scores])
     linear = least_squares(skills, known, ~held_out & ~np.isnan(known))
@@ -88,14 +101,18 @@ def test_total_estimate_is_accurate_on_held_out_rows_and_can_be_reused(spark, da
     assert errors[0] <= errors[1] * (1 + 1e-9) and 400 <= estimates.min() <= estimates.max() <= 1600
 
     stored = LinearModel.load(spark, f"{tmp_path}/coefficients.parquet")
-    again = read_model(spark, data_dir).scores.where(ALL_SKILLS).withColumn("estimated_total", estimated_total(stored))
+    later = read_model(spark, data_dir).scores.where(ALL_SKILLS)
+    again = later.withColumn("estimated_total", estimated_total(stored))
     assert_same_rows(*(side.select("score_key", "estimated_total") for side in (again, result)))
 
 
-def test_forecast_does_as_well_as_shares_per_hundred_on_held_out_students(spark, data_dir, tmp_path):
+def test_forecast_does_as_well_as_shares_per_hundred_on_held_out_students(
+    spark, data_dir, tmp_path
+):
     result = retake_threshold_forecast(spark, data_dir, tmp_path)
     expected = f"""SELECT student_key, arg_min(total_score, attempt) AS first_total,
-        max(total_score >= 1200) FILTER (attempt = 2) AS reached_1200, student_key % 5 = 0 AS held_out
+        max(total_score >= 1200) FILTER (attempt = 2) AS reached_1200,
+        student_key % 5 = 0 AS held_out
         FROM {SITTINGS} GROUP BY ALL"""
     assert_same_rows(result.drop("chance"), run_sql(data_dir, expected))
 
@@ -106,7 +123,9 @@ def test_forecast_does_as_well_as_shares_per_hundred_on_held_out_students(spark,
             outcomes[band].append(row["reached_1200"])
     errors = np.array(
         [
-            np.array([row["chance"], np.mean(outcomes[row["first_total"] // 100] or outcomes["all"])])
+            np.array(
+                [row["chance"], np.mean(outcomes[row["first_total"] // 100] or outcomes["all"])]
+            )
             - row["reached_1200"]
             for row in labelled
             if row["held_out"]
@@ -120,7 +139,9 @@ def test_forecast_does_as_well_as_shares_per_hundred_on_held_out_students(spark,
 
 
 @pytest.mark.parametrize(
-    ("job", "table"), [(missing_total_estimate, "coefficients"), (retake_threshold_forecast, "chances")]
+    ("job", "table"), [
+        (missing_total_estimate, "coefficients"), (retake_threshold_forecast, "chances")
+    ]
 )
 def test_held_out_students_do_not_shape_a_model(spark, odd_dir, tmp_path, job, table):
     scores = [
@@ -132,17 +153,21 @@ def test_held_out_students_do_not_shape_a_model(spark, odd_dir, tmp_path, job, t
     assert read_rows(tmp_path / "a", table) == read_rows(tmp_path / "b", table)
 
 
-def test_clusters_are_consistent_and_tighter_than_quartiles_of_math_strength(spark, data_dir, tmp_path):
+def test_clusters_are_consistent_and_tighter_than_quartiles_of_math_strength(
+    spark, data_dir, tmp_path
+):
     rows = rows_of(skill_profile_clusters(spark, data_dir, tmp_path).orderBy("student_key"))
     scores = run_sql(
         data_dir,
-        f"FROM {LATEST_SCORES} JOIN students USING (student_key) WHERE {ALL_SKILLS} ORDER BY student_key",
+        f"""FROM {LATEST_SCORES} JOIN students USING (student_key)
+        WHERE {ALL_SKILLS} ORDER BY student_key""",
     )
     assert [row["score_key"] for row in rows] == [score["score_key"] for score in scores]
     skills = np.array([[score[skill] for skill in names(SKILLS)] for score in scores])
     sevenfold = 7 * skills - skills.sum(axis=1, keepdims=True)
     profiles, clusters = sevenfold / 7, np.array([row["cluster_id"] for row in rows])
-    assert len(np.unique(np.column_stack([sevenfold, clusters]), axis=0)) == len(np.unique(sevenfold, axis=0))
+    with_cluster = np.column_stack([sevenfold, clusters])
+    assert len(np.unique(with_cluster, axis=0)) == len(np.unique(sevenfold, axis=0))
 
     means = np.array([profiles[clusters == cluster].mean(axis=0) for cluster in range(4)])
     distances = ((profiles - means[clusters]) ** 2).sum(axis=1)
@@ -156,7 +181,13 @@ def test_clusters_are_consistent_and_tighter_than_quartiles_of_math_strength(spa
 
 @pytest.mark.parametrize(
     "job",
-    [school_and_date_effects, school_value_added, missing_total_estimate, retake_threshold_forecast, skill_profile_clusters],
+    [
+        school_and_date_effects,
+        school_value_added,
+        missing_total_estimate,
+        retake_threshold_forecast,
+        skill_profile_clusters,
+    ],
 )
 def test_no_scores_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
@@ -164,7 +195,9 @@ def test_no_scores_give_no_rows(spark, empty_dir, job):
 
 def test_without_training_rows_predictions_are_null(spark, tmp_path):
     score = {"score_key": 1, "student_key": 5, "total_score": 900, "assessment_date": "2020-01-01"}
-    data_dir = write_tables(tmp_path, students=[{"student_key": 5}], scores=[score | dict.fromkeys(names(SKILLS), 8)])
+    data_dir = write_tables(
+        tmp_path, students=[{"student_key": 5}], scores=[score | dict.fromkeys(names(SKILLS), 8)]
+    )
     assert missing_total_estimate(spark, data_dir).first().estimated_total is None
     assert retake_threshold_forecast(spark, data_dir).first().chance is None
     assert skill_profile_clusters(spark, data_dir).first().squared_distance == 0

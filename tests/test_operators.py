@@ -55,7 +55,9 @@ def test_insert_if_absent_and_upsert(spark):
 
 def test_weight_before_equals_a_running_sum(spark):
     chance = random.Random(1)
-    rows = [(chance.choice("aab") if n % 5 else None, n - 90, chance.randrange(4)) for n in range(300)]
+    rows = [
+        (chance.choice("aab") if n % 5 else None, n - 90, chance.randrange(4)) for n in range(300)
+    ]
     table = small_table(spark, rows, "team string, id bigint, weight int")
     got = ranking.with_weight_before(
         table, ["team"], F.shiftright("id", 4), F.col("id"), F.col("weight")
@@ -82,8 +84,12 @@ def test_quantile_of_counted_values(spark, share):
     values = {"one": [5], "even": [1, 1, 4, 9], "skewed": [-3] * 7 + [0, 2, 2, 80]}
     rows = [(group, value) for group, listed in values.items() for value in listed]
     counted = small_table(spark, rows, "team string, value int").groupBy("team", "value").count()
-    got = cumulate(counted, ["team"], "value", "count").groupBy("team").agg(quantile("value", share))
-    assert dict(got.collect()) == pytest.approx({g: np.quantile(v, share) for g, v in values.items()})
+    got = cumulate(counted, ["team"], "value", "count").groupBy("team").agg(
+        quantile("value", share)
+    )
+    assert dict(got.collect()) == pytest.approx(
+        {g: np.quantile(v, share) for g, v in values.items()}
+    )
 
 
 def test_components_of_a_long_chain_a_star_and_loops(spark):

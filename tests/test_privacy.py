@@ -4,6 +4,7 @@ import csv
 import hashlib
 import hmac
 import random
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -34,11 +35,16 @@ def test_export_replaces_ids_by_their_hmac_and_writes_the_rest_unchanged(spark,
     key, expected = hashlib.sha256(SECRET.encode()).digest(), []
     for row in read_rows(data_dir, "feed_staged"):
         student_id = (row["cb_id"] or "").strip(" ")
-        row["pseudonym"] = hmac.new(key, student_id.encode(), "sha256").hexdigest() if student_id else None
+        row["pseudonym"] = hmac.new(
+            key, student_id.encode(), "sha256"
+        ).hexdigest() if student_id else None
         expected.append({column: row[column] for column in result.columns})
     assert_same_rows(result, expected)
 
-    as_text = [{c: "" if v is None else str(v) for c, v in row.items()} | {"folder": "extract"} for row in expected]
+    as_text = [
+        {c: "" if v is None else str(v) for c, v in row.items()} | {"folder": "extract"}
+        for row in expected
+    ]
     assert_same_rows(csv_rows(tmp_path.rglob("part-*.csv")), as_text)
 
 
@@ -50,9 +56,9 @@ def test_export_refuses_an_empty_secret(spark, odd_dir):
 def test_public_files_are_per_cohort_and_hold_no_small_group(spark, sample_dir, tmp_path):
     report = rows_of(public_equity_report(spark, sample_dir, tmp_path))
     written = csv_rows(tmp_path.rglob("part-*.csv"))
-    assert sorted((row["folder"], row["school_name"], row["race_ethnicity"]) for row in written) == sorted(
-        (f"cohort_year={row['cohort_year']}", row["school_name"], row["race_ethnicity"]) for row in report
-    )
+    group = itemgetter("school_name", "race_ethnicity")
+    expected = [(f"cohort_year={row['cohort_year']}", group(row)) for row in report]
+    assert sorted((row["folder"], group(row)) for row in written) == sorted(expected)
     for row in written:
         figures = [row["students_in_group"], row["avg_total_score"], row["pct_1200_or_above"]]
         assert figures == ["", "", ""] if row["suppressed"] == "true" else int(figures[0]) >= 10
@@ -75,8 +81,12 @@ def assert_cube_is_protected(spark, data_dir: str) -> dict[tuple, dict]:
     for key, cell in cube.items():
         assert (cell["suppression"] == "primary") == (size[key] < 10)
         assert cell["suppressed"] == (cell["suppression"] is not None)
-        for figure in ("students_assessed", "avg_total_score", "pct_1200_or_above", "pct_1400_or_above"):
-            assert cell[figure] == (None if cell["suppressed"] else pytest.approx(truth[key][figure], abs=0.0051))
+        for figure in (
+            "students_assessed", "avg_total_score", "pct_1200_or_above", "pct_1400_or_above"
+        ):
+            assert cell[figure] == (
+                None if cell["suppressed"] else pytest.approx(truth[key][figure], abs=0.0051)
+            )
 
     # No hidden cell lies in the span of the shown ones.
     place = {key: at for at, key in enumerate(cube)}
@@ -104,7 +114,9 @@ def test_no_hidden_cell_of_the_cube_can_be_worked_out(spark, data_dir):
 
 
 def test_most_large_cells_of_the_cube_are_shown(spark, sample_dir):
-    kinds = dict(cube_complementary_suppression(spark, sample_dir).groupBy("suppression").count().collect())
+    kinds = dict(
+        cube_complementary_suppression(spark, sample_dir).groupBy("suppression").count().collect()
+    )
     assert kinds[None] > kinds["complementary"]
 
 
@@ -112,7 +124,12 @@ def test_most_large_cells_of_the_cube_are_shown(spark, sample_dir):
 def test_few_schools_cannot_be_told_apart_through_all_school_totals(spark, tmp_path, seed):
     chance = random.Random(seed)
     described = [
-        {"school_id": school, "cohort_year": cohort, "gender": gender, "aggregate_race_ethnicity": race}
+        {
+            "school_id": school,
+            "cohort_year": cohort,
+            "gender": gender,
+            "aggregate_race_ethnicity": race,
+        }
         for school in "abc"[: seed + 1]
         for cohort in (2021, 2022)
         for gender in "FM"

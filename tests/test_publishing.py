@@ -12,7 +12,9 @@ def test_views_are_queryable_by_name_and_replaced_by_the_next_publish(spark, odd
     publish_reporting_views(spark, empty_dir)
     assert spark.sql("SELECT * FROM student_profile").isEmpty()
     publish_reporting_views(spark, odd_dir)
-    assert_same_rows(spark.sql("SELECT * FROM school_performance"), school_performance(spark, odd_dir))
+    assert_same_rows(
+        spark.sql("SELECT * FROM school_performance"), school_performance(spark, odd_dir)
+    )
 
 
 def test_the_refreshed_report_equals_one_from_the_imported_model(spark, odd_dir, tmp_path):
@@ -22,7 +24,9 @@ def test_the_refreshed_report_equals_one_from_the_imported_model(spark, odd_dir,
     assert_same_rows(refreshed, school_performance(spark, tmp_path / "model"))
 
 
-def test_each_staged_row_is_written_in_full_as_either_sound_or_quarantined(spark, odd_dir, tmp_path):
+def test_each_staged_row_is_written_in_full_as_either_sound_or_quarantined(
+    spark, odd_dir, tmp_path
+):
     flagged = {row.row_id for row in staged_row_quarantine(spark, odd_dir, tmp_path).collect()}
     staged = read_rows(odd_dir, "feed_staged")
     for outcome, is_flagged in {"sound": False, "quarantined": True}.items():

@@ -14,7 +14,9 @@ def ids(snapshot: Snapshot, name: str) -> list[int]:
 
 
 def test_drafts_are_invisible_and_old_versions_stay_readable(spark, tmp_path):
-    first = Snapshot.open(spark, tmp_path).write({"a": spark.range(1), "b": spark.range(1)}).publish(step=1)
+    first = Snapshot.open(spark, tmp_path).write(
+        {"a": spark.range(1), "b": spark.range(1)}
+    ).publish(step=1)
     draft = first.write({"a": spark.range(5, 6)}, append={"b": spark.range(5, 6)})
     assert ids(Snapshot.open(spark, tmp_path), "a") == [0]
 

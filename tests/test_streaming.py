@@ -18,7 +18,9 @@ from tests.made_up import arrow_table, read_rows
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
-def test_shuffled_batches_with_stops_end_like_one_batch(spark, odd_dir, tmp_path, monkeypatch, name):
+def test_shuffled_batches_with_stops_end_like_one_batch(
+    spark, odd_dir, tmp_path, monkeypatch, name
+):
     data_dir, output = tmp_path / "data", tmp_path / "output"
     (data_dir / "feed_raw.parquet").mkdir(parents=True)
     for table in TABLE_SCHEMAS.keys() - {"feed_raw"}:
@@ -28,7 +30,9 @@ def test_shuffled_batches_with_stops_end_like_one_batch(spark, odd_dir, tmp_path
     publish = Snapshot.publish
 
     def deliver(part: int) -> None:
-        pq.write_table(arrow_table("feed_raw", rows[part::3]), data_dir / f"feed_raw.parquet/{part}.parquet")
+        pq.write_table(
+            arrow_table("feed_raw", rows[part::3]), data_dir / f"feed_raw.parquet/{part}.parquet"
+        )
 
     def run_until_batch(last: int, published: bool) -> None:
         def stop(draft: Snapshot, **progress):
@@ -38,9 +42,10 @@ def test_shuffled_batches_with_stops_end_like_one_batch(spark, odd_dir, tmp_path
                 publish(draft, **progress)
             raise ConnectionError("stopped")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch:
             patch.setattr(Snapshot, "publish", stop)
-            JOBS[name](spark, data_dir, output)
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                JOBS[name](spark, data_dir, output)
 
     deliver(0)
     run_until_batch(0, published=False)

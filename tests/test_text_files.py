@@ -86,7 +86,9 @@ def test_file_cleanup_returns_and_writes_the_cleaned_cells(spark, data_dir, tmp_
     for delivery, file in zip(written, [file for file in files if file.lines], strict=True):
         (text,) = text_of(delivery)
         kept = [row["cells"] for row in expected[file.file_id] if row["cells"]]
-        assert [split_line(line, file.separator) for line in text.split("\n")[:-1]] == [file.header, *kept]
+        assert [split_line(line, file.separator) for line in text.split("\n")[:-1]] == [
+            file.header, *kept
+        ]
     rejected = [text for file in files for text, line in file.lines.values() if not line]
     quarantined = spark.read.parquet(str(tmp_path / "out/rejected_lines")).collect()
     assert sorted(row.text for row in quarantined) == sorted(rejected)
@@ -132,9 +134,10 @@ def test_lines_keep_their_order_across_splits_and_parts(spark, tmp_path, monkeyp
     with session_settings(spark, SMALL_SPLITS), Workspace(spark) as workspace:
         clean_landing(spark, tmp_path / "in", tmp_path / "out")
         (delivery,) = landing.list_deliveries(spark, tmp_path / "out/cleaned")
-        reread = landing.read_deliveries(spark, [delivery], workspace).lines.orderBy("line_number")
+        landed = landing.read_deliveries(workspace, [delivery], parse=lambda lines: lines)
+        reread = [(row.line_number, ",".join(row.cells)) for row in landed.lines.collect()]
         kept = [line.replace("male", "M") for line in lines if "male" in line]
-        assert [(row.line_number, row.text) for row in reread.collect()] == list(enumerate(kept, 1))
+        assert sorted(reread) == list(enumerate(kept, 1))
 
     assert delivery.name == "one [1].csv"
     assert [text.split("\n")[0] for text in text_of(tmp_path / "out/cleaned")] == ["ID,GENDER"] * 8
@@ -148,13 +151,26 @@ def test_byte_order_marks_windows_line_ends_compression_and_bad_bytes(spark, tmp
     (tmp_path / "in/a.txt").write_bytes(b'\xef\xbb\xbf"GENDER"\tNOTE\r\nf\tx\r\nm\t\xff\r\n')
     (tmp_path / "in/b.csv.gz").write_bytes(gzip.compress(b"GRAD_DATE,NOTE\n6/1/23\n"))
     clean_landing(spark, tmp_path / "in", tmp_path / "out")
-    assert text_of(tmp_path / "out/cleaned") == ['"GENDER"\tNOTE\nF\tx\n', "GRAD_DATE,NOTE\n2023-06,\n"]
+    assert text_of(tmp_path / "out/cleaned") == [
+        '"GENDER"\tNOTE\nF\tx\n', "GRAD_DATE,NOTE\n2023-06,\n"
+    ]
     rejected = spark.read.parquet(str(tmp_path / "out/rejected_lines"))
     assert [tuple(row) for row in rejected.select("line_number", "reason").collect()] == [
         (2, "bad_encoding")
     ]
 
 
+def test_a_folder_whose_files_disagree_on_the_header_is_refused_whole(spark, tmp_path):
+    (tmp_path / "in/parts.csv").mkdir(parents=True)
+    (tmp_path / "in/parts.csv/1").write_text("A,B\n1,2\n")
+    (tmp_path / "in/parts.csv/2").write_text("B,A\n2,1\n")
+    assert clean_landing(spark, tmp_path / "in", tmp_path / "out").first()[2:] == ("failed", 0, 2)
+    rejected = spark.read.parquet(str(tmp_path / "out/rejected_lines")).collect()
+    assert sorted(row[2:] for row in rejected) == [
+        (1, "bad_header", "1,2"), (2, "bad_header", "2,1")
+    ]
+
+
 def test_each_delivery_is_taken_once_even_under_a_reused_name(spark, tmp_path):
     inbox, location = tmp_path / "landing", tmp_path / "model"
     inbox.mkdir()
@@ -164,10 +180,14 @@ def test_each_delivery_is_taken_once_even_under_a_reused_name(spark, tmp_path):
         outcomes = run_nightly(spark, inbox, location, Identity.STUDENT_ID)
         return [(row.status, row.rows_loaded, row.student_rows) for row in outcomes.collect()]
 
-    (inbox / "results.csv").write_text(feed_text({"cb_id": "a", "gender": "male"}, {"ai_code": "1"}))
+    (inbox / "results.csv").write_text(
+        feed_text({"cb_id": "a", "gender": "male"}, {"ai_code": "1"})
+    )
     assert run() == [("loaded", 2, 1)]
     assert run() == []
-    (inbox / "results.csv").write_text(feed_text({"cb_id": "b", "gender": "male"}, {"ai_code": "2"}))
+    (inbox / "results.csv").write_text(
+        feed_text({"cb_id": "b", "gender": "male"}, {"ai_code": "2"})
+    )
     os.utime(inbox / "results.csv", (2e9, 2e9))
     assert run() == [("loaded", 2, 2)]
 
