@@ -43,6 +43,12 @@ def flag(text: ColumnOrName) -> Column:
     return _decode(F.lower(F.trim(text)), FLAG_SPELLINGS, "int")
 
 
+def school_number(code: ColumnOrName) -> Column:
+    """A school code without the leading zeros that spreadsheets drop; null if nothing is left."""
+    digits = F.regexp_replace(F.trim(code), r"\A0+", "")
+    return F.when(digits != "", digits)
+
+
 def _decode(value: Column, spellings: Mapping, code_type: str) -> Column:
     codes = {spelling: code for code, listed in spellings.items() for spelling in listed}
     return F.try_element_at(constant(codes, f"map<string, {code_type}>"), value)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreloom.functions.codes import school_number
 from scoreloom.functions.text import is_blank, trimmed
 from scoreloom.operators.components import components_by_shared_link
 from scoreloom.operators.joins import lookup_join
@@ -40,11 +41,10 @@ def student_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def school_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unite the school names that share a code, and name each group by its commonest spelling."""
     workspace = Workspace(spark)
-    code = F.ltrim(F.trim("ai_code"), F.lit("0"))
     uses = workspace.save(
         read_table(spark, data_dir, "feed_raw")
         .where(~is_blank("ai_name"))
-        .groupBy(F.trim("ai_name").alias("node"), F.when(code != "", code).alias("link"))
+        .groupBy(F.trim("ai_name").alias("node"), school_number("ai_code").alias("link"))
         .count()
     )
     placed = lookup_join(uses, components_by_shared_link(uses, workspace), ["node"]).withColumn(

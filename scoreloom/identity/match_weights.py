@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoreloom.functions.codes import school_number
 from scoreloom.functions.dates import real_date
 from scoreloom.functions.literals import constant
 from scoreloom.sources.workspace import side_by_side
@@ -42,7 +43,7 @@ def with_traits(records: DataFrame, name: str) -> DataFrame:
         "first_name": letters("first_name"),
         "birth_date": F.when(born != PLACEHOLDER_BIRTH_DATE, real_date(born).cast("string")),
         "last_name": letters("last_name"),
-        "school_code": F.ltrim(F.trim("school_code"), F.lit("0")),
+        "school_code": school_number("school_code"),
         "email": F.lower(F.trim("email")),
         "phone": F.regexp_replace("phone", "[^0-9]", ""),
     }

@@ -156,7 +156,7 @@ def _split_lines(
         )
         for night, each in enumerate(deliveries)
     ]
-    text = F.rtrim("value", F.lit("\r"))
+    text = F.expr(r"trim(TRAILING '\r' FROM value)")
     separator = by_delivery([each.separator for each in deliveries], "string")
     lines = union_all(scans or [small_table(spark, [], f"{_SPLIT_SCHEMA}, value string")]).select(
         *_SPLIT,

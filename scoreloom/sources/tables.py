@@ -4,7 +4,6 @@ from collections.abc import Callable, Iterable, Mapping
 from functools import cache, partial, reduce
 
 import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -19,14 +18,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def _existing(spark: SparkSession, data_dir: str, name: str) -> str:
+    path = table_path(data_dir, name)
+    if not Folder(spark, path).exists():
+        raise FileNotFoundError(f"no table {name} at {data_dir}")
+    return literal_path(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """`NAME.parquet` of a folder, a file or a folder of files, with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(literal_path(table_path(data_dir, name)))
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(_existing(spark, data_dir, name))
 
 
 def read_as_written(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table with the columns its files have; a declared schema would hide missing ones."""
-    return spark.read.parquet(literal_path(table_path(data_dir, name)))
+    return spark.read.parquet(_existing(spark, data_dir, name))
 
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
@@ -89,7 +95,7 @@ class Model:
     def has(self, name: str) -> bool:
         try:
             self.table(name)
-        except (AnalysisException, FileNotFoundError):
+        except FileNotFoundError:
             return False
         return True
 
