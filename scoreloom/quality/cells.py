@@ -16,7 +16,7 @@ from scoreloom.functions.literals import constant
 from scoreloom.functions.text import MISSING_MARKER, is_blank, is_missing, stripped
 from scoreloom.operators.latest import commonest
 from scoreloom.schema import FEED_COLUMNS, FIELDS, Kind
-from scoreloom.sources.tables import read_table
+from scoreloom.sources.tables import read_table, small_table, union_all
 
 
 def _value_counts(feed: DataFrame, columns: Iterable[str], *by: str) -> DataFrame:
@@ -124,10 +124,12 @@ def conversion_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise(real_date(value).isNotNull())
     )
     state = F.when(is_blank(value), "blank").when(is_clean, "clean").otherwise("suspect")
-    staged = read_table(spark, data_dir, "feed_staged")
     suspect = F.when(F.col("state") == "suspect", value)
+    converted = [*integers, *reals, *flags, *dates]
+    counted = _value_counts(read_table(spark, data_dir, "feed_staged"), converted)
+    zeros = small_table(spark, [(name, 0) for name in converted], "column_name string, cells int")
     return (
-        _value_counts(staged, [*integers, *reals, *flags, *dates])
+        union_all([counted, zeros])
         .withColumn("state", state)
         .groupBy("column_name", kind.alias("kind"))
         .agg(

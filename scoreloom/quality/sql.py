@@ -120,16 +120,17 @@ _CLEAN_CELL = {
 }
 
 CONVERSION_LOSS_REPORT_SQL = " UNION ALL ".join(
-    f"""SELECT column_name, '{name}' AS kind, count(*) FILTER (blank) AS blank_cells,
-        count(*) FILTER (clean) AS clean_cells,
+    f"""SELECT '{field.source}' AS column_name, '{name}' AS kind,
+        count(*) FILTER (blank) AS blank_cells, count(*) FILTER (clean) AS clean_cells,
         count(*) FILTER (NOT blank AND NOT clean) AS suspect_cells,
         first(cell ORDER BY equals DESC, cell) FILTER (NOT blank AND NOT clean) AS top_suspect_value
     FROM (
         SELECT *, {trimmed("cell")} IS NULL AS blank, {clean} AS clean,
-            count(*) OVER (PARTITION BY column_name, cell) AS equals
-        FROM {_cells("feed_staged", [f.source for f in FIELDS.values() if f.kind is kind])})
-    WHERE column_name <> 'grad_date' GROUP BY ALL"""
+            count(*) OVER (PARTITION BY cell) AS equals
+        FROM (SELECT {field.source} AS cell FROM feed_staged))"""
     for kind, (name, clean) in _CLEAN_CELL.items()
+    for field in FIELDS.values()
+    if field.kind is kind and field.source != "grad_date"
 )
 
 DELIVERY_OVERLAP_SQL = f"""

@@ -6,7 +6,8 @@ from pyspark.sql import SparkSession
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Splitting a hot key's partition is worth an extra shuffle further on.
+    # Joins rely on adaptive execution to split a hot key, which is worth an extra shuffle.
+    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, and converting a whole feed row generates one.
     "spark.sql.codegen.hugeMethodLimit": "8000",

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state returns what that SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from scoreloom.identity import sql as identity_sql
@@ -9,7 +11,7 @@ from scoreloom.privacy import sql as privacy_sql
 from scoreloom.quality import sql as quality_sql
 from scoreloom.reports import sql as reports_sql
 from scoreloom.streaming import sql as streaming_sql
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, rows_of, run_sql
 
 STATEMENTS = {
     constant.removesuffix("_SQL").lower(): statement
@@ -22,10 +24,27 @@ SORTED_REPORTS = {
 }
 
 
+@pytest.fixture(scope="module", params=STATEMENTS)
+def job(request) -> str:
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def results(spark, job, sample_dir, odd_dir, empty_dir):
+    """A job's future rows by data folder; on tables this small, it mostly waits for Spark."""
+
+    def run(data_dir: str) -> list[dict]:
+        # Views of the same name need sessions of their own.
+        session = spark.newSession() if job == "publish_reporting_views" else spark
+        return rows_of(JOBS[job](session, data_dir))
+
+    with ThreadPoolExecutor() as pool:
+        yield {folder: pool.submit(run, folder) for folder in (sample_dir, odd_dir, empty_dir)}
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
-@pytest.mark.parametrize("job", STATEMENTS)
-def test_job_equals_its_sql(spark, request, job, tables):
+def test_job_equals_its_sql(request, job, results, tables):
     data_dir = request.getfixturevalue(tables)
     expected = run_sql(data_dir, STATEMENTS[job])
     assert expected or tables == "empty_dir"
-    assert_same_rows(JOBS[job](spark, data_dir), expected, ordered=job in SORTED_REPORTS)
+    assert_same_rows(results[data_dir].result(), expected, ordered=job in SORTED_REPORTS)
