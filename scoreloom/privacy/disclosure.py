@@ -6,7 +6,7 @@ additions and subtractions, exactly if no change in the free space alters it.
 """
 
 import sys
-from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,41 +18,51 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 TOLERANCE = 1e-7
 
 
+class Layout:
+    """The cells that sum up some finest cells, numbered; a key is (summed_over, *values)."""
+
+    def __init__(self, finest: list[tuple], dimensions: int):
+        bits = [1 << shift for shift in reversed(range(dimensions))]
+
+        def summed(key: tuple, over: int) -> tuple:
+            values = zip(key[1:], bits, strict=True)
+            return (key[0] | over, *(None if bit & over else value for value, bit in values))
+
+        def numbers(keys: list[tuple], sums: Sequence[int]) -> np.ndarray:
+            listed = [self.number[summed(key, over)] for key in keys for over in sums]
+            return np.array(listed, int).reshape(len(keys), len(sums))
+
+        finest, all_sums = [(0, *values) for values in finest], range(2**dimensions)
+        self.keys = list(dict.fromkeys(summed(key, over) for key in finest for over in all_sums))
+        self.number = {key: number for number, key in enumerate(self.keys)}
+        self.coarseness = np.array([key[0].bit_count() for key in self.keys], int)
+        # Per finest cell, all cells that include it; and per cell, its total along each dimension.
+        self.including = numbers(finest, all_sums)
+        self.totals = numbers(self.keys, bits)
+
+
 class Subtotals:
-    """All sums over some finest cells: a key (summed_over, *values) and a 0/1 row for each."""
-
-    def __init__(self, finest: list[tuple], finest_sizes: np.ndarray, minimum: int):
-        cells = defaultdict(list)
-        for position, values in enumerate(finest):
-            for summed_over in range(2 ** len(values)):
-                cells[_summed((0, *values), summed_over)].append(position)
-        self.keys = list(cells)
-        self.members = np.zeros((len(cells), len(finest)))
-        for row, positions in zip(self.members, cells.values(), strict=True):
-            row[positions] = 1
-        self._sizes = self.members @ finest_sizes
-        self._minimum = minimum
-
-    def secrets(self, also: set[tuple]) -> np.ndarray:
+    """The `cells` of a layout that some of its finest cells make up, each as a 0/1 row."""
+
+    def __init__(self, layout: Layout, places: np.ndarray, sizes: np.ndarray, minimum: int):
+        self.cells, rows = np.unique(layout.including[places], return_inverse=True)
+        self.members = np.zeros((len(self.cells), len(places)))
+        self.members[rows, np.arange(len(places))[:, None]] = 1
+        self._layout, self._sizes, self._minimum = layout, self.members @ sizes, minimum
+
+    def secrets(self, also: Sequence[int]) -> np.ndarray:
         """The sums that must stay unknown.
 
-        These are the small cells, the cells named by `also`, and the small parts of a total
+        These are the small cells, the cells numbered in `also`, and the small parts of a total
         wherever they are still a small group when taken together.
         """
         small = self._sizes < self._minimum
-        small_parts = defaultdict(list)
-        for cell in np.flatnonzero(small):
-            key = self.keys[cell]
-            for dimension in _dimension_bits(key):
-                if not key[0] & dimension:
-                    small_parts[_summed(key, dimension), dimension].append(cell)
-        pooled = [
-            self.members[parts].sum(axis=0)
-            for parts in small_parts.values()
-            if len(parts) > 1 and self._sizes[parts].sum() < self._minimum
-        ]
-        named = np.array([key in also for key in self.keys], bool)
-        return np.vstack([self.members[small | named], *pooled])
+        secrets = [self.members[small | np.isin(self.cells, also)]]
+        for totals in self._layout.totals[self.cells[small]].T:
+            parts = np.unique(totals)[:, None] == totals
+            pooled = (parts.sum(axis=1) > 1) & (parts @ self._sizes[small] < self._minimum)
+            secrets.append(parts[pooled] @ self.members[small])
+        return np.vstack(secrets)
 
     def choose_hidden(self, secrets: np.ndarray, free: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Show cells, coarse and large ones first, unless one would settle a secret sum.
@@ -60,8 +70,7 @@ class Subtotals:
         `free` projects onto the free space. Returns the hidden flags and the projector after.
         """
         hidden, unknown = self._sizes < self._minimum, secrets @ free
-        coarseness = np.array([key[0].bit_count() for key in self.keys])
-        by_priority = np.lexsort((-self._sizes, -coarseness))
+        by_priority = np.lexsort((-self._sizes, -self._layout.coarseness[self.cells]))
         for cell in by_priority[~hidden[by_priority]]:
             news = self.members[cell] @ free
             if news @ news < TOLERANCE:
@@ -75,42 +84,31 @@ class Subtotals:
         return hidden, free
 
 
-def _dimension_bits(key: tuple) -> list[int]:
-    return [1 << shift for shift in reversed(range(len(key) - 1))]
-
-
-def _summed(key: tuple, dimensions: int) -> tuple:
-    values = zip(key[1:], _dimension_bits(key), strict=True)
-    return (key[0] | dimensions, *(None if bit & dimensions else value for value, bit in values))
-
-
 @dataclass(frozen=True)
 class Rules:
     """What every school is protected under.
 
-    `combinations` lists the finest cells that a school can have, and `covers` has, by school, the
-    keys of large cells that it must hide for the sake of another school.
+    `covers` has, by school, the large cells that it must hide for the sake of another school.
     """
 
     minimum: int
-    combinations: list[tuple]
-    covers: dict[str | None, set[tuple]]
+    layout: Layout
+    covers: dict[str | None, list[int]]
 
 
 class SchoolRelease:
     """One school's subtotals, protected against a reader who sees only that school.
 
-    `tallies` has, per finest cell, its place among the combinations, its size and further sums.
+    `tallies` has, per finest cell, its place in the layout, its size and further sums.
     """
 
     def __init__(self, rules: Rules, school_name: str | None, tallies: list[list[int]]):
         table = np.array(sorted(tallies))
         self.places = table[:, 0]
-        finest = [rules.combinations[place] for place in self.places]
-        subtotals = Subtotals(finest, table[:, 1], rules.minimum)
-        self.keys = subtotals.keys
+        subtotals = Subtotals(rules.layout, self.places, table[:, 1], rules.minimum)
+        self.cells = subtotals.cells
         self.sums = subtotals.members.astype(np.int64) @ table[:, 1:]
-        self._secrets = subtotals.secrets(rules.covers.get(school_name, set()))
+        self._secrets = subtotals.secrets(rules.covers.get(school_name, []))
         self.hidden, self.free = subtotals.choose_hidden(self._secrets, np.eye(len(table)))
 
     def exposed(self, inverse: np.ndarray) -> np.ndarray:

@@ -8,6 +8,7 @@ linear combination of the shown cells gives any hidden one.
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import compress, product
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from scoreloom.operators.joins import lookup_join
-from scoreloom.privacy.disclosure import Rules, SchoolRelease, Subtotals, joint_free_space
+from scoreloom.privacy.disclosure import Layout, Rules, SchoolRelease, Subtotals, joint_free_space
 from scoreloom.privacy.public_report import MIN_GROUP_SIZE
 from scoreloom.reports.performance import CUBE_DIMENSIONS
 from scoreloom.reports.students import assessed_students
@@ -34,15 +35,19 @@ _SUMS = ("students", "total_score_sum", "total_score_count", "reached_1200", "re
 _WITHIN_SCHOOL = CUBE_DIMENSIONS[1:]
 _SCHOOL_BIT = _SUBTOTALS_PER_CELL = 2 ** len(_WITHIN_SCHOOL)
 _COMBINATION = "cohort_year int, gender string, race_ethnicity string"
-_CELL = f"summed_over int, {_COMBINATION}, suppressed boolean, sums array<bigint>"
+# A decided cell is an array of these: its number in the layout, 1 if it is hidden, and its sums.
+_DECIDED = ("cell", "hidden", *_SUMS)
 
 
 def protected_cube(model: Model, workspace: Workspace, minimum: int = MIN_GROUP_SIZE) -> DataFrame:
     """Every cell of the cube; `suppression` is 'primary', 'complementary' or, if shown, null."""
     finest = workspace.save(tally(model, assessed_students(model), CUBE_DIMENSIONS, **_CARD.sums()))
-    rules = _rules(finest, minimum)
-    numbered = [(place, *values) for place, values in enumerate(rules.combinations)]
-    places = small_table(finest.sparkSession, numbered, f"place bigint, {_COMBINATION}")
+    combinations, rules = _rules(finest, minimum)
+
+    def numbered(rows: list[tuple], schema: str) -> DataFrame:
+        return small_table(workspace.spark, [(at, *row) for at, row in enumerate(rows)], schema)
+
+    places = numbered(combinations, f"place bigint, {_COMBINATION}")
     schools = (
         lookup_join(finest, places, _WITHIN_SCHOOL, nulls_match=True)
         .groupBy("school_name")
@@ -50,12 +55,16 @@ def protected_cube(model: Model, workspace: Workspace, minimum: int = MIN_GROUP_
     )
     free, inverse = joint_free_space(_sum_of_projectors(schools, rules))
     released = workspace.save(_release_schools(schools, rules, inverse))
-    cells = union_all(
+    decided = union_all(
         [
-            released.select("school_name", F.inline("cells")),
-            _release_all_school_cells(released, rules, free),
+            _decided_cells(released).withColumn("school_bit", F.lit(0)),
+            _all_school_cells(released, rules, free).withColumn("school_bit", F.lit(_SCHOOL_BIT)),
         ]
-    ).withColumns({name: F.col("sums")[at] for at, name in enumerate(_SUMS)})
+    )
+    keys = numbered(rules.layout.keys, f"cell bigint, summed_over int, {_COMBINATION}")
+    cells = lookup_join(decided, keys, ["cell"]).withColumns(
+        {"summed_over": F.expr("summed_over + school_bit"), "suppressed": F.col("hidden") == 1}
+    )
 
     hidden = F.col("suppressed")
     kind = F.when(F.col("students") < minimum, "primary").when(hidden, "complementary")
@@ -65,17 +74,19 @@ def protected_cube(model: Model, workspace: Workspace, minimum: int = MIN_GROUP_
     return cube.withColumns({name: F.when(~hidden, F.col(name)) for name in figures})
 
 
-def _rules(finest: DataFrame, minimum: int) -> Rules:
-    """Where the schools' small cells add up to a small group, the next smallest covers for them."""
+def _rules(finest: DataFrame, minimum: int) -> tuple[list[tuple], Rules]:
+    """The combinations that occur, and the rules for all schools.
+
+    Where the schools' small cells under an all-school cell add up to a small group, the school
+    with the next smallest cell hides that too, so that the all-school cell can be shown.
+    """
     students = F.col("students")
-    all_school_cells = (
-        finest.groupingSets(
-            [
-                ["school_name", *(d for at, d in enumerate(_WITHIN_SCHOOL) if bits >> at & 1)]
-                for bits in range(_SUBTOTALS_PER_CELL)
-            ],
-            *CUBE_DIMENSIONS,
-        )
+    subtotals_of_a_school = [
+        ["school_name", *compress(_WITHIN_SCHOOL, kept)]
+        for kept in product((True, False), repeat=len(_WITHIN_SCHOOL))
+    ]
+    cells = (
+        finest.groupingSets(subtotals_of_a_school, *CUBE_DIMENSIONS)
         .agg(F.grouping_id().alias("summed_over"), F.sum(students).alias("students"))
         .groupBy("summed_over", *_WITHIN_SCHOOL)
         .agg(
@@ -84,22 +95,21 @@ def _rules(finest: DataFrame, minimum: int) -> Rules:
         )
         .take(_SUBTOTALS_PER_CELL * MAX_COMBINATIONS + 1)
     )
-    combinations, covers = [], defaultdict(set)
-    for summed_over, *values, in_small_cells, next_smallest in all_school_cells:
-        if summed_over == 0:
-            combinations.append(tuple(values))
-        if 0 < in_small_cells < minimum and next_smallest:
-            covers[next_smallest.school_name].add((summed_over, *values))
-    if max(len(combinations), len(all_school_cells) / _SUBTOTALS_PER_CELL) > MAX_COMBINATIONS:
+    combinations = sorted((cell[1:-2] for cell in cells if cell.summed_over == 0), key=repr)
+    if max(len(combinations), len(cells) / _SUBTOTALS_PER_CELL) > MAX_COMBINATIONS:
         raise ValueError(
             f"more than {MAX_COMBINATIONS} combinations of cohort, gender and race/ethnicity;"
             " clean those columns before publishing"
         )
-    return Rules(minimum, sorted(combinations, key=repr), covers)
+    layout, covers = Layout(combinations, len(_WITHIN_SCHOOL)), defaultdict(list)
+    for *key, in_small_cells, next_smallest in cells:
+        if 0 < in_small_cells < minimum and next_smallest:
+            covers[next_smallest.school_name].append(layout.number[tuple(key)])
+    return combinations, Rules(minimum, layout, covers)
 
 
 def _sum_of_projectors(schools: DataFrame, rules: Rules) -> np.ndarray:
-    shape = (len(rules.combinations),) * 2
+    shape = (len(rules.layout.including),) * 2
 
     def add_up_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
@@ -123,17 +133,16 @@ def _sum_of_projectors(schools: DataFrame, rules: Rules) -> np.ndarray:
 
 def _release_schools(schools: DataFrame, rules: Rules, inverse: np.ndarray) -> DataFrame:
     schema = StructType.fromDDL(
-        f"school_name string, cells array<struct<{_CELL}>>, exposed array<array<double>>"
+        "school_name string, cells array<array<bigint>>, exposed array<array<double>>"
     )
     arrow_schema = to_arrow_schema(schema)
     shared_inverse = schools.sparkSession.sparkContext.broadcast(inverse)
 
     def release(row: dict) -> dict:
         school = SchoolRelease(rules, **row)
-        cells = zip(school.keys, school.hidden.tolist(), school.sums.tolist(), strict=True)
         return {
             "school_name": row["school_name"],
-            "cells": [(*key, hidden, sums) for key, hidden, sums in cells],
+            "cells": np.column_stack([school.cells, school.hidden, school.sums]).tolist(),
             "exposed": school.exposed(shared_inverse.value).tolist(),
         }
 
@@ -144,33 +153,35 @@ def _release_schools(schools: DataFrame, rules: Rules, inverse: np.ndarray) -> D
     return schools.mapInArrow(release_partition, schema)
 
 
-def _release_all_school_cells(released: DataFrame, rules: Rules, free: np.ndarray) -> DataFrame:
+def _decided_cells(released: DataFrame) -> DataFrame:
+    fields = [F.col("decided")[at].alias(name) for at, name in enumerate(_DECIDED)]
+    return released.withColumn("decided", F.explode("cells")).select("school_name", *fields)
+
+
+def _all_school_cells(released: DataFrame, rules: Rules, free: np.ndarray) -> DataFrame:
     """Decide the cells that sum over all schools, at most eight per combination.
 
     Exposed schools are as few, since each needs a dimension of the free space to itself.
     """
+    spark, layout = released.sparkSession, rules.layout
     totals = (
-        released.select(F.inline("cells"))
-        .groupBy("summed_over", *_WITHIN_SCHOOL)
-        .agg(
-            F.array(*[F.sum(F.col("sums")[at]) for at in range(len(_SUMS))]).alias("sums"),
-            F.sum(F.col("suppressed").cast("int") * F.col("sums")[0]).alias("hidden_students"),
-        )
+        _decided_cells(released)
+        .groupBy("cell")
+        .agg(F.sum(F.col("hidden") * F.col("students")), *map(F.sum, _SUMS))
     )
-    spark, exposed = released.sparkSession, released.select(F.explode("exposed"))
+    exposed = released.select(F.explode("exposed"))
     totals, exposed = side_by_side(spark, totals.collect, exposed.collect)
-    cells = {row[:-2]: row for row in totals}
+    totals = np.array(sorted(totals), int).reshape(-1, len(_DECIDED))
+    hidden_students, sums = totals[:, 1], totals[:, 2:]
 
-    sizes = np.array([cells[0, *values].sums[0] for values in rules.combinations])
-    subtotals = Subtotals(rules.combinations, sizes, rules.minimum)
-    thinly_covered = {key for key, row in cells.items() if 0 < row.hidden_students < rules.minimum}
+    finest_sizes = sums[layout.including[:, 0], 0]
+    subtotals = Subtotals(layout, np.arange(len(finest_sizes)), finest_sizes, rules.minimum)
+    thinly_covered = np.flatnonzero((hidden_students > 0) & (hidden_students < rules.minimum))
     secrets = np.vstack([subtotals.secrets(thinly_covered), *(row[0] for row in exposed)])
     hidden, _ = subtotals.choose_hidden(secrets, free)
-    decided = [
-        (key[0] + _SCHOOL_BIT, *key[1:], is_hidden, cells[key].sums)
-        for key, is_hidden in zip(subtotals.keys, hidden.tolist(), strict=True)
-    ]
-    return small_table(spark, decided, _CELL).coalesce(1)
+    decided = np.column_stack([subtotals.cells, hidden, sums]).tolist()
+    schema = ", ".join(f"{name} bigint" for name in _DECIDED)
+    return small_table(spark, decided, schema).coalesce(1)
 
 
 def cube_complementary_suppression(

@@ -148,5 +148,11 @@ def test_few_schools_cannot_be_told_apart_through_all_school_totals(spark, tmp_p
     assert_cube_is_protected(spark, data_dir)
 
 
+def test_too_many_combinations_are_refused_rather_than_cut(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("scoreloom.privacy.suppression.MAX_COMBINATIONS", 20)
+    with pytest.raises(ValueError, match="more than 20 combinations"):
+        cube_complementary_suppression(spark, odd_dir)
+
+
 def test_an_empty_model_gives_an_empty_cube(spark, empty_dir):
     assert cube_complementary_suppression(spark, empty_dir).collect() == []
