@@ -79,7 +79,7 @@ def _parser() -> argparse.ArgumentParser:
     clean.add_argument("output")
 
     nightly = loading_command("nightly", _nightly, "landing")
-    nightly.add_argument("--cleaned", action="store_true", help="the files are cleaned already")
+    nightly.add_argument("--cleaned", action="store_true", help="the files were cleaned elsewhere")
 
     loading_command("backlog", _backlog, "data")
 

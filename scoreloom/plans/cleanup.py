@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from scoreloom.functions.feed import CLEANERS, clean_feed
 from scoreloom.sources.archive import Archive
 from scoreloom.sources.delimited import join_cells
+from scoreloom.sources.filesystem import Folder
 from scoreloom.sources.landing import (
     Landed,
     by_delivery,
@@ -16,11 +17,19 @@ from scoreloom.sources.landing import (
 from scoreloom.sources.tables import read_table, small_table
 from scoreloom.sources.workspace import Workspace, output_folder, save_table, side_by_side
 
+# A file of this name marks a landing folder whose deliveries must not be cleaned again.
+_CLEANED_MARK = "_CLEANED"
+
 _OUTCOME_SCHEMA = (
     "delivery string, file_date date, status string, cleaned_lines bigint, rejected_lines bigint"
 )
 
 
+def is_cleaned(spark: SparkSession, landing: str) -> bool:
+    """Whether a landing folder is the output of the cleanup job."""
+    return Folder(spark, landing).exists(_CLEANED_MARK)
+
+
 def clean_landing(spark: SparkSession, landing: str, output: str) -> DataFrame:
     """Clean every delivery of a landing folder and return one outcome row for each.
 
@@ -28,6 +37,8 @@ def clean_landing(spark: SparkSession, landing: str, output: str) -> DataFrame:
     `outcomes`. A delivery without data lines has the status 'failed' and no cleaned file. The
     landed files are only read, because cleaning a file twice would destroy its codes.
     """
+    if is_cleaned(spark, landing):
+        raise ValueError(f"{landing} is cleaned already")
     with Workspace(spark) as workspace:
         return _write_cleaned(_read_cleaned(workspace, landing), output)
 
@@ -65,12 +76,14 @@ def _write_cleaned(landed: Landed, output: str) -> DataFrame:
     separator = by_delivery([each.separator for each in landed.deliveries], "string")
     lines = landed.lines.withColumn("text", join_cells(F.col("cells"), separator))
     report = small_table(spark, outcomes, _OUTCOME_SCHEMA).coalesce(1)
-    return side_by_side(
+    report, *_ = side_by_side(
         spark,
         lambda: save_table(report, f"{output}/outcomes"),
         lambda: save_table(landed.rejected, f"{output}/rejected_lines"),
         lambda: write_deliveries(header_lines, lines, F.isnull("fault"), f"{output}/cleaned"),
-    )[0]
+    )
+    Folder(spark, f"{output}/cleaned").create_text(_CLEANED_MARK, "")
+    return report
 
 
 def feed_file_cleanup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.functions.feed import LOADED_COLUMNS, clean_feed
+from scoreloom.plans.cleanup import is_cleaned
 from scoreloom.plans.load import Identity, Load, plan_load, set_aside
 from scoreloom.schema import FEED_COLUMNS
 from scoreloom.sources.archive import Archive
@@ -46,7 +47,7 @@ def run_nightly(
     tables' row counts after it. A refused delivery changes nothing and does not hold up later
     ones. These rows are appended to the model's `delivery_log`, and refused lines to its
     `rejected_lines`, in the same atomic change as the tables, so a delivery is never taken twice.
-    Pass `clean=False` for files that the cleanup job has written.
+    The cleanup job's output is not cleaned again; pass `clean=False` for other cleaned files.
     """
     snapshot = open_model_store(spark, location)
     deliveries = _not_yet_logged(list_deliveries(spark, landing), snapshot)
@@ -54,6 +55,7 @@ def run_nightly(
         counts = [f"{column} bigint" for column in _COUNT_COLUMNS.values()]
         return small_table(spark, [], ", ".join([_OUTCOME_SCHEMA, *counts]))
 
+    clean = clean and not is_cleaned(spark, landing)
     with Workspace(spark) as workspace:
         landed = read_feed_rows(workspace, deliveries, clean=clean)
         rows = landed.usable.select("night", "row_id", "file_date", *FEED_COLUMNS)

@@ -42,7 +42,12 @@ class Archive:
         """Write the files to a new landing folder; one without a header has no bytes."""
         header_lines = {name: file.header_line for name, file in self._files.items()}
         headed = {name: line for name, line in header_lines.items() if line is not None}
-        lines = self._lines.withColumnRenamed("line_text", "text")
+        text = F.col("line_text")
+        # A line break inside a record would shift the numbers of all the lines after it.
+        broken_up = F.raise_error(F.format_string("archived line %d has a line break", "line_id"))
+        lines = self._lines.withColumn(
+            "text", F.when(text.contains("\n"), broken_up).otherwise(text)
+        )
         write_deliveries(headed, lines, F.lit(True), landing)
         for name in header_lines.keys() - headed.keys():
             Folder(self._spark, landing).create_text(name, "")

@@ -1,6 +1,7 @@
 """Listings and small metadata files on whichever file system Spark is configured for."""
 
 import re
+import uuid
 from contextlib import closing
 from dataclasses import dataclass
 
@@ -85,5 +86,13 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(source, target):
             raise FileExistsError(self.child(new_name))
 
-    def remove(self, name: str) -> None:
-        self._fs.delete(self._new_path(self.child(name)), True)
+
+class ScratchFolder(Folder):
+    """A folder with a new random name, made by this object. No other kind can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/staging-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._new_path(self.path))
+
+    def remove(self) -> None:
+        self._fs.delete(self._new_path(self.path), True)

@@ -72,15 +72,16 @@ class Snapshot:
         """A draft with tables replaced or extended. Nobody else sees it until it is published."""
         append = append or {}
         tables = {**(replace or {}), **append}
-        folders = {name: f"{name}/{self.version + 1}-{uuid.uuid4().hex}" for name in tables}
-        writes = [partial(tables[n].write.parquet, self._absolute(folders[n])) for n in tables]
+        folders, schemas, writes = {}, {}, []
+        for name, table in tables.items():
+            folder = f"{name}/{self.version + 1}-{uuid.uuid4().hex}"
+            schema = table.schema.jsonValue()
+            writes.append(partial(table.write.parquet, self._absolute(folder)))
+            extends = name in append and name in self
+            folders[name] = [*self.folders[name], folder] if extends else [folder]
+            schemas[name] = _all_columns(self.schemas[name], schema) if extends else schema
         side_by_side(self.spark, *writes)
-        earlier = {name: self.folders.get(name, []) for name in append}
-        schemas = {name: table.schema.jsonValue() for name, table in tables.items()}
-        for name in append.keys() & self.schemas.keys():
-            columns = (*self.schemas[name]["fields"], *schemas[name]["fields"])
-            schemas[name]["fields"] = list({column["name"]: column for column in columns}.values())
-        return self._draft({n: [*earlier.get(n, []), folders[n]] for n in tables}, schemas)
+        return self._draft(folders, schemas)
 
     def publish(self, **progress: object) -> "Snapshot":
         """Make a draft the next version; FileExistsError if another job published first."""
@@ -104,6 +105,12 @@ class Snapshot:
         return folder if ":/" in folder else f"{self.location}/{folder}"
 
 
+def _all_columns(*schemas: dict) -> dict:
+    """A schema under which folders can be read together; a column that one lacks is null there."""
+    columns = {column["name"]: column for schema in schemas for column in schema["fields"]}
+    return {"type": "struct", "fields": list(columns.values())}
+
+
 def _versions_folder(spark: SparkSession, location: str) -> Folder:
     return Folder(spark, f"{location}/_versions")
 

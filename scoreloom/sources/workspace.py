@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from scoreloom.sources.filesystem import Folder, literal_path
+from scoreloom.sources.filesystem import ScratchFolder, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -52,12 +52,11 @@ class Workspace:
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self._parent = shared_folder(spark)
-        self._name = f"staging-{uuid.uuid4().hex}"
+        self._folder = ScratchFolder(spark, shared_folder(spark))
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once, cut their lineage and let the planner see their real size."""
-        path = f"{self._parent}/{self._name}/{uuid.uuid4().hex}"
+        path = self._folder.child(uuid.uuid4().hex)
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(literal_path(path))
 
@@ -65,4 +64,4 @@ class Workspace:
         return self
 
     def __exit__(self, *_) -> None:
-        Folder(self.spark, self._parent).remove(self._name)
+        self._folder.remove()

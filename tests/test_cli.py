@@ -26,7 +26,8 @@ def test_clean_load_query_and_publish(spark, tmp_path, capsys):
     assert run("init", model) == 0
     assert run("clean", landing, tmp_path / "out") == 0
     cleaned = tmp_path / "out/cleaned"
-    assert run("nightly", cleaned, model, "--match", "either-key", "--cleaned") == 0
+    assert run("clean", cleaned, tmp_path / "twice") == FAILED
+    assert run("nightly", cleaned, model, "--match", "either-key") == 0
     assert run("publish", model, tmp_path / "reports") == 0
     capsys.readouterr()
 
@@ -37,6 +38,15 @@ def test_clean_load_query_and_publish(spark, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "saved")).first().pct_1400_or_above == 100
 
 
+def test_files_cleaned_elsewhere_keep_their_codes(spark, tmp_path):
+    landing, model = tmp_path / "landing", tmp_path / "model"
+    landing.mkdir()
+    (landing / "cleaned file.csv").write_text(feed_text(ROW | {"race_eth_asian": "1"}))
+    run("init", model)
+    assert run("nightly", landing, model, "--match", "student-id", "--cleaned") == 0
+    assert Snapshot.open(spark, model).table("demographics").first().asian == 1
+
+
 def test_backlog_loads_every_night_once(spark, odd_dir, tmp_path):
     assert run("init", tmp_path, "--tables", odd_dir) == 0
     for _ in range(2):

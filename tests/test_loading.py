@@ -13,12 +13,13 @@ from scoreloom.plans.imports import import_staged, nightly_import
 from scoreloom.plans.load import Identity
 from scoreloom.plans.roster import roster
 from scoreloom.plans.score_history import append_new_scores, scores_strict_typed
+from scoreloom.plans.table_loads import students_load
 from scoreloom.quality.stored import orphan_rows
 from scoreloom.sources import workspace
 from scoreloom.sources.store import Snapshot
 from scoreloom.sources.tables import Model, create_model_store, open_model_store, read_table
 from tests.compare import assert_same_rows, rows_of
-from tests.made_up import arrow_table, write_tables
+from tests.made_up import arrow_table, read_rows, write_tables
 
 
 def staged(spark, *rows: tuple):
@@ -70,6 +71,27 @@ def test_new_keys_are_unused_and_new_rows_have_their_student(spark, odd_dir, tmp
     assert_same_rows(*(orphan_rows(spark, at).where(by_student) for at in (tmp_path, odd_dir)))
 
 
+def test_keys_do_not_depend_on_how_the_rows_are_partitioned(spark, odd_dir, tmp_path):
+    rows = read_table(spark, odd_dir, "feed_staged")
+    loaded = [
+        import_staged(create_model_store(spark, tmp_path / name, odd_dir), cut, Identity.EITHER_KEY)
+        for name, cut in {"whole": rows, "scattered": rows.repartition(7)}.items()
+    ]
+    for name in ("students", "scores"):
+        assert_same_rows(*(model.table(name) for model in loaded))
+
+
+def test_loading_students_alone_avoids_the_keys_of_orphans(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "data",
+        feed_staged=[{"row_id": 1, "cb_id": "a"}],
+        students=[{"student_key": 1}],
+        scores=[{"score_key": 1, "student_key": 2}],
+    )
+    students_load(spark, data_dir, tmp_path / "out")
+    assert sorted(row["student_key"] for row in read_rows(tmp_path / "out", "students")) == [1, 3]
+
+
 def test_loading_by_id_twice_changes_nothing_and_sets_unkeyed_rows_aside(spark, odd_dir, tmp_path):
     rows = read_table(spark, odd_dir, "feed_staged")
     once = import_staged(create_model_store(spark, tmp_path, odd_dir), rows, Identity.STUDENT_ID)
