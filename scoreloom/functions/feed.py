@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions.codes import GENDER, GRADE, TICK_BOX, flag
-from scoreloom.functions.dates import clean_date, clean_month, date_text
-from scoreloom.functions.numbers import leading_int, leading_real
+from scoreloom.functions.dates import clean_date, clean_month, date_text, parse_date
+from scoreloom.functions.numbers import leading_int, leading_real, valid_total
 from scoreloom.functions.text import ColumnOrName, is_blank, trimmed
 from scoreloom.schema import FIELDS, RACE_FLAGS, RESULT_COLUMNS, UNKNOWN, Kind, sources
 
@@ -65,3 +65,15 @@ def _converted(name: str) -> Column:
 def has_result() -> Column:
     """Whether a cleaned feed row describes a sitting and not only a student."""
     return ~is_blank(F.concat_ws("", *RESULT_COLUMNS))
+
+
+def valid_results(raw: DataFrame, *keep: ColumnOrName) -> DataFrame:
+    """The `cb_id`, real `test_date` and valid `total_score` of the raw rows that have all three."""
+    result = {
+        "cb_id": trimmed("cb_id"),
+        "test_date": parse_date("latest_sat_date"),
+        "total_score": valid_total("latest_sat_total"),
+    }
+    # Spark would push the filter below a plain select and parse every date twice.
+    parsed = F.inline(F.array(F.struct(*[value.alias(name) for name, value in result.items()])))
+    return raw.select(*keep, parsed).dropna(subset=list(result))

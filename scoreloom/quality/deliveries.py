@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.codes import GRADE, flag
 from scoreloom.functions.dates import parse_date
+from scoreloom.functions.feed import valid_results
 from scoreloom.functions.numbers import ratio, valid_total
 from scoreloom.functions.text import fingerprint, stripped, trimmed
 from scoreloom.operators.histograms import cumulate, quantile
@@ -144,14 +145,9 @@ def changed_totals(raw: DataFrame) -> DataFrame:
     block is compared with the end of the block before it.
     """
     result = ["cb_id", "test_date"]
-    rows = raw.select(
-        "row_id",
-        trimmed("cb_id").alias("cb_id"),
-        parse_date("latest_sat_date").alias("test_date"),
-        "file_date",
-        valid_total("latest_sat_total").alias("new_total"),
-        flag("latest_sat_revised").eqNullSafe(1).alias("marked_revised"),
-    ).dropna()
+    marked = flag("latest_sat_revised").eqNullSafe(1).alias("marked_revised")
+    rows = valid_results(raw, "row_id", "file_date", marked)
+    rows = rows.withColumnRenamed("total_score", "new_total")
     block = Window.partitionBy(*result, "file_date", id_block("row_id")).orderBy("row_id")
     whole_block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     compared = rows.withColumns(

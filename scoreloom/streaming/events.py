@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.functions.dates import parse_date
+from scoreloom.functions.feed import valid_results
 from scoreloom.functions.numbers import valid_total
 from scoreloom.functions.text import trimmed
 from scoreloom.schema import THRESHOLDS, TOTAL_SCALE
@@ -18,17 +18,13 @@ def stream_distinct_results(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Append each result once, however often and in whatever spelling it is delivered again."""
-    results = read_feed_stream(spark, data_dir).select(
-        trimmed("cb_id").alias("cb_id"),
-        parse_date("latest_sat_date").alias("test_date"),
-        valid_total("latest_sat_total").alias("total_score"),
-    )
+    new_results = first_sightings(valid_results(read_feed_stream(spark, data_dir)))
 
     def append(snapshot: Snapshot, new: DataFrame) -> Snapshot:
         return snapshot.write(append={"results": new})
 
     location = output_folder(spark, "stream_distinct_results", output)
-    return catch_up(first_sightings(results.dropna()), append, location).table("results")
+    return catch_up(new_results, append, location).table("results")
 
 
 def stored_bests(model: Model) -> DataFrame:
