@@ -35,6 +35,7 @@ _IDENTITIES = {"either-key": Identity.EITHER_KEY, "student-id": Identity.STUDENT
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
     arguments = _parser().parse_args(argv)
     if arguments.command is _list_jobs:
         return _list_jobs()

@@ -18,6 +18,7 @@ SALTS = 64
 
 
 def near_duplicate_pairs(students: DataFrame) -> DataFrame:
+    """Find close spellings, then expand them to the ids and the students who hold them."""
     people = (
         students.dropna(subset=["birth_date", "first_name", "last_name"])
         .select(

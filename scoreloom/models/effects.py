@@ -27,6 +27,7 @@ _RESULT_SCHEMA = "factor string, factor_value string, sittings bigint, adjusted_
 
 
 def adjusted_means(model: Model, workspace: Workspace) -> DataFrame:
+    """Per school and per test date, its sittings and the overall mean total plus its effect."""
     cells = workspace.save(
         sittings(model.scores)
         .join(model.demographics, "student_key")

@@ -11,6 +11,7 @@ from scoreloom.sources.workspace import output_folder
 
 
 def has_all_skills() -> Column:
+    """Whether all seven skill subscores of a score lie on their scale."""
     low, high = SKILL_SCALE
     return F.expr(" AND ".join(f"{skill} BETWEEN {low} AND {high}" for skill in names(SKILLS)))
 

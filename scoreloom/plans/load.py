@@ -41,6 +41,7 @@ class Identity(Enum):
 
 
 def require_loaded_columns(rows: DataFrame) -> None:
+    """Fail before anything is written if the feed lacks a column that the model stores."""
     present = {column.lower() for column in rows.columns}
     missing = [column for column in ("row_id", *LOADED_COLUMNS) if column not in present]
     if missing:

@@ -42,6 +42,7 @@ def pseudonym(student_id: Column, secret: str) -> Column:
 
 
 def pseudonymise(staged: DataFrame, secret: str) -> DataFrame:
+    """Staged rows with a pseudonym in place of all identifying columns."""
     kept = [column for column in FEED_COLUMNS if column not in IDENTIFYING_COLUMNS]
     return staged.select("row_id", pseudonym(trimmed("cb_id"), secret).alias("pseudonym"), *kept)
 

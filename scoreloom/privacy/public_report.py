@@ -14,6 +14,7 @@ MIN_GROUP_SIZE = 10
 
 
 def suppressed_equity_report(model: Model) -> DataFrame:
+    """Figures per school, cohort and race/ethnicity, which are null for a small group."""
     group = [*SCHOOL_COHORT, "race_ethnicity"]
     report = (
         performance(model, group, Scorecard(thresholds=(1200,), decimals=2))

@@ -12,6 +12,7 @@ _SHAPES = ("empty", "broken", "long", "short", "whole")
 
 
 def audit_files(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per file, comparing its header with the feed's and its lines with its header."""
     files = files.withColumn("names", _header_names())
     counts = _line_counts(lines, files)
     expected = F.split(F.lit(",".join(FEED_COLUMNS)), ",")

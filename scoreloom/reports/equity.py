@@ -30,6 +30,7 @@ def _is_placed() -> Column:
 
 
 def equity_gap_report(model: Model) -> DataFrame:
+    """`school_equity_gap` for any model; both means come from one set of tallies."""
     tallies, group, school = _subgroup_moments(model)
     figures = {
         "race_avg_total_score": group.mean(),

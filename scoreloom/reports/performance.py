@@ -36,15 +36,18 @@ def performance(model: Model, by: Sequence[str], card: Scorecard) -> DataFrame:
 
 
 def school_report(model: Model) -> DataFrame:
+    """`school_performance` for any model."""
     return performance(model, SCHOOL_COHORT, _SCHOOL_CARD).orderBy("cohort_year", "school_name")
 
 
 def race_report(model: Model) -> DataFrame:
+    """`race_performance` for any model."""
     by = ["race_ethnicity", "cohort_year"]
     return performance(model, by, _SUBGROUP_CARD).orderBy(*by)
 
 
 def gender_report(model: Model) -> DataFrame:
+    """`gender_performance` for any model."""
     by = ["gender", "cohort_year"]
     return performance(model, by, _SUBGROUP_CARD).orderBy("cohort_year", "gender")
 

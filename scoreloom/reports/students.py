@@ -29,12 +29,14 @@ def _demographics(model: Model) -> DataFrame:
 
 
 def latest_score_report(model: Model) -> DataFrame:
+    """`student_latest_score` for any model."""
     columns = names(SCORE_FIELDS)
     latest = latest_scores(model.scores, columns).select("student_key", "score_key", *columns)
     return _identities(model).join(latest, "student_key")
 
 
 def profile_report(model: Model) -> DataFrame:
+    """`student_profile` for any model."""
     columns = names(SCORE_FIELDS)
     latest = latest_scores(model.scores, columns).select("student_key", *columns)
     schools = model.schools.select("school_id", "school_name")

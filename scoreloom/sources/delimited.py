@@ -27,6 +27,7 @@ CSV_OPTIONS = {
 
 
 def split_header(line: str, separator: str) -> list[str]:
+    """The names in a header line; if its quoting is broken, the quotes are part of the names."""
     try:
         return next(csv.reader([line], delimiter=separator, strict=True)) or [""]
     except csv.Error:

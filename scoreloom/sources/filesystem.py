@@ -4,6 +4,7 @@ import re
 import uuid
 from contextlib import closing
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -28,11 +29,14 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
-        self._new_path = self._jvm.org.apache.hadoop.fs.Path
+        self._new_path = self._hadoop("fs.Path")
         root = self._new_path(str(path))
         self._fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._fs.makeQualified(root).toString()
 
+    def _hadoop(self, class_name: str):
+        return getattr(self._jvm, f"org.apache.hadoop.{class_name}")
+
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
 
@@ -57,20 +61,26 @@ class Folder:
 
     def first_line(self, name: str) -> str | None:
         """The first line of a text file, or of any one in a folder; None if there is no line."""
-        hadoop, top = self._jvm.org.apache.hadoop, self.child(name)
-        codecs = hadoop.io.compress.CompressionCodecFactory(self._fs.getConf())
+        top, line = self.child(name), self._hadoop("io.Text")()
         files = self._fs.listFiles(self._new_path(top), True)
         while files.hasNext():
             path = files.next().getPath()
             if re.search("/[_.]", path.toString().removeprefix(top)):
                 continue
-            stream, codec, line = self._fs.open(path), codecs.getCodec(path), hadoop.io.Text()
-            with closing(stream):
-                text = codec.createInputStream(stream) if codec else stream
-                if hadoop.util.LineReader(text, b"\n").readLine(line, _LINE_LIMIT, _LINE_LIMIT):
+            with closing(self._open_decompressed(path)) as stream:
+                reader = self._hadoop("util.LineReader")(stream, b"\n")
+                if reader.readLine(line, _LINE_LIMIT, _LINE_LIMIT):
                     return line.toString().removeprefix("\ufeff").rstrip("\r")
         return None
 
+    def _open_decompressed(self, path):
+        stream, codec = self._fs.open(path), self._codecs.getCodec(path)
+        return codec.createInputStream(stream) if codec else stream
+
+    @cached_property
+    def _codecs(self):
+        return self._hadoop("io.compress.CompressionCodecFactory")(self._fs.getConf())
+
     def read_text(self, name: str) -> str:
         with closing(self._fs.open(self._new_path(self.child(name)))) as stream:
             return stream.readAllBytes().decode()

@@ -32,6 +32,8 @@ _SPLIT_SCHEMA = "night int, part string, split_start bigint"
 
 @dataclass(frozen=True, order=True)
 class Delivery:
+    """One entry of a landing folder. Deliveries sort in the order in which they are loaded."""
+
     file_date: date
     name: str
     path: str

@@ -48,6 +48,7 @@ def save_parameters(spark: SparkSession, rows: Iterable[tuple], schema: str, pat
 
 
 def read_parameters(spark: SparkSession, path: str) -> list[tuple]:
+    """The rows that `save_parameters` stored, in order."""
     return sorted(map(tuple, spark.read.parquet(literal_path(path)).collect()))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from scoreloom.functions.feed import clean_feed
 from scoreloom.plans.backlog import feed_nights, load_backlog, loaded_nights
 from scoreloom.plans.imports import import_staged, nightly_import
+from scoreloom.plans.keys import KeySpace
 from scoreloom.plans.load import Identity
 from scoreloom.plans.roster import roster
 from scoreloom.plans.score_history import append_new_scores, scores_strict_typed
@@ -92,6 +93,11 @@ def test_loading_students_alone_avoids_the_keys_of_orphans(spark, tmp_path):
     assert sorted(row["student_key"] for row in read_rows(tmp_path / "out", "students")) == [1, 3]
 
 
+def test_running_out_of_keys_is_an_error():
+    with pytest.raises(ValueError, match="64-bit"):
+        KeySpace(last_student_key=5, last_score_key=5, first_row_id=-(2**62), last_row_id=2**62)
+
+
 def test_loading_by_id_twice_changes_nothing_and_sets_unkeyed_rows_aside(spark, odd_dir, tmp_path):
     rows = read_table(spark, odd_dir, "feed_staged")
     once = import_staged(create_model_store(spark, tmp_path, odd_dir), rows, Identity.STUDENT_ID)

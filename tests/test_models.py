@@ -121,27 +121,19 @@ def test_forecast_does_as_well_as_shares_per_hundred_on_held_out_students(
     for row in labelled:
         for band in () if row["held_out"] else (row["first_total"] // 100, "all"):
             outcomes[band].append(row["reached_1200"])
-    errors = np.array(
-        [
-            np.array(
-                [row["chance"], np.mean(outcomes[row["first_total"] // 100] or outcomes["all"])]
-            )
-            - row["reached_1200"]
-            for row in labelled
-            if row["held_out"]
-        ]
-    )
-    own_error, baseline_error = (errors**2).mean(axis=0)
-    assert own_error <= baseline_error + 0.02
+    held_out = [row for row in labelled if row["held_out"]]
+    reached = np.array([row["reached_1200"] for row in held_out])
+    chances = [row["chance"] for row in held_out]
+    shares = [np.mean(outcomes[row["first_total"] // 100] or outcomes["all"]) for row in held_out]
+    assert np.mean((chances - reached) ** 2) <= np.mean((shares - reached) ** 2) + 0.02
 
     stored = RetakeForecast.load(spark, f"{tmp_path}/chances.parquet")
     assert_same_rows(result.withColumn("chance", stored.chance(result.first_total)), result)
 
 
 @pytest.mark.parametrize(
-    ("job", "table"), [
-        (missing_total_estimate, "coefficients"), (retake_threshold_forecast, "chances")
-    ]
+    ("job", "table"),
+    [(missing_total_estimate, "coefficients"), (retake_threshold_forecast, "chances")],
 )
 def test_held_out_students_do_not_shape_a_model(spark, odd_dir, tmp_path, job, table):
     scores = [

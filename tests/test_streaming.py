@@ -61,6 +61,9 @@ def test_shuffled_batches_with_stops_end_like_one_batch(
     if "unkeyed_rows" in tables:
         unkeyed = [row for row in rows if not (row["cb_id"] or "").strip(" ")]
         assert tables.table("unkeyed_rows").count() == len(unkeyed)
+        named = {(row["ai_name"] or "").strip(" ") for row in rows if row not in unkeyed} - {""}
+        named |= {school["school_id"] for school in read_rows(odd_dir, "schools")}
+        assert sorted(row.school_id for row in tables.table("schools").collect()) == sorted(named)
 
 
 def test_a_keyed_table_shows_the_newest_rows_and_is_merged_in_time(spark, tmp_path):

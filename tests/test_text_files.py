@@ -86,9 +86,8 @@ def test_file_cleanup_returns_and_writes_the_cleaned_cells(spark, data_dir, tmp_
     for delivery, file in zip(written, [file for file in files if file.lines], strict=True):
         (text,) = text_of(delivery)
         kept = [row["cells"] for row in expected[file.file_id] if row["cells"]]
-        assert [split_line(line, file.separator) for line in text.split("\n")[:-1]] == [
-            file.header, *kept
-        ]
+        reread = [split_line(line, file.separator) for line in text.split("\n")[:-1]]
+        assert reread == [file.header, *kept]
     rejected = [text for file in files for text, line in file.lines.values() if not line]
     quarantined = spark.read.parquet(str(tmp_path / "out/rejected_lines")).collect()
     assert sorted(row.text for row in quarantined) == sorted(rejected)
@@ -152,12 +151,11 @@ def test_byte_order_marks_windows_line_ends_compression_and_bad_bytes(spark, tmp
     (tmp_path / "in/b.csv.gz").write_bytes(gzip.compress(b"GRAD_DATE,NOTE\n6/1/23\n"))
     clean_landing(spark, tmp_path / "in", tmp_path / "out")
     assert text_of(tmp_path / "out/cleaned") == [
-        '"GENDER"\tNOTE\nF\tx\n', "GRAD_DATE,NOTE\n2023-06,\n"
+        '"GENDER"\tNOTE\nF\tx\n',
+        "GRAD_DATE,NOTE\n2023-06,\n",
     ]
     rejected = spark.read.parquet(str(tmp_path / "out/rejected_lines"))
-    assert [tuple(row) for row in rejected.select("line_number", "reason").collect()] == [
-        (2, "bad_encoding")
-    ]
+    assert rejected.select("line_number", "reason").collect() == [(2, "bad_encoding")]
 
 
 def test_a_folder_whose_files_disagree_on_the_header_is_refused_whole(spark, tmp_path):
@@ -167,7 +165,8 @@ def test_a_folder_whose_files_disagree_on_the_header_is_refused_whole(spark, tmp
     assert clean_landing(spark, tmp_path / "in", tmp_path / "out").first()[2:] == ("failed", 0, 2)
     rejected = spark.read.parquet(str(tmp_path / "out/rejected_lines")).collect()
     assert sorted(row[2:] for row in rejected) == [
-        (1, "bad_header", "1,2"), (2, "bad_header", "2,1")
+        (1, "bad_header", "1,2"),
+        (2, "bad_header", "2,1"),
     ]
 
 
