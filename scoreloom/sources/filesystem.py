@@ -85,10 +85,13 @@ class Folder:
         with closing(self._fs.open(self._new_path(self.child(name)))) as stream:
             return stream.readAllBytes().decode()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create_file(self, name: str, content: bytes) -> None:
         """Write a new file; an existing one is never replaced."""
         with closing(self._fs.create(self._new_path(self.child(name)), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
+
+    def create_text(self, name: str, text: str) -> None:
+        self.create_file(name, text.encode())
 
     def rename(self, name: str, new_name: str) -> None:
         """Give a file a name that is still free, in one atomic step on HDFS."""
