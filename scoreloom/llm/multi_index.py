@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.llm.arrays import Lists, offsets_of, owners, ranges, run_offsets
+from scoreloom.llm.sampling import bounded_sample
 from scoreloom.sources.workspace import Workspace
 
 MAX_CENTROIDS = 1024
@@ -191,7 +192,7 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 
 
 def _sample(vectors: DataFrame, size: int) -> DataFrame:
-    return vectors.orderBy(F.xxhash64("vec_id", "embedding")).limit(size)
+    return bounded_sample(vectors, size, "vec_id", "embedding")
 
 
 def _matrix(embeddings: pa.Array, width: int) -> np.ndarray:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.llm.arrays import Lists, offsets_of, ranges
 from scoreloom.llm.clause_grammar import CUES, ClauseGrammar, Symbol
+from scoreloom.llm.sampling import bounded_sample
 from scoreloom.llm.texts import (
     Words,
     in_chunks,
@@ -137,14 +138,12 @@ def fit_toxicity(
     and tries at most `max_terms` new terms. Null labels are skipped, copies of a text count once,
     and conflicting labels count as toxic. Without both classes, the seed model is returned.
     """
-    picked = (
+    labelled = (
         labels.dropna(subset=["doc_id", "toxic"])
         .groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
     )
-    seed = ToxicityModel()
+    picked, seed = bounded_sample(labelled, max_examples, "doc_id"), ToxicityModel()
     with Workspace(docs.sparkSession) as workspace:
         examples = workspace.save(
             docs.select("doc_id", "text")
