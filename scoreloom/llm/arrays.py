@@ -11,7 +11,7 @@ import pyarrow as pa
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each list starts when lists of these lengths are laid end to end, and the total."""
     offsets = np.zeros(len(lengths) + 1, np.int64)
-    np.cumsum(lengths, out=offsets[1:])
+    np.cumsum(lengths, dtype=np.int64, out=offsets[1:])
     return offsets
 
 

@@ -1,7 +1,7 @@
 """Re-Pair compression of token ids into a grammar that can be decoded from any position.
 
 Frequent pairs of symbols are replaced by new ones until none is left (Larsson and Moffat,
-"Off-line dictionary-based compression", 2000). A round replaces many pairs at once: every
+"Off-line dictionary-based compression", 2000). A pass replaces many pairs at once: every
 occurrence whose pair is more frequent than the two that overlap it.
 """
 
@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
-from scoreloom.llm.arrays import offsets_of
+from scoreloom.llm.arrays import offsets_of, owners, run_offsets
 
 # A rule stores two symbols and a length, so fewer uses than this save nothing.
 MIN_USES = 4
@@ -30,34 +30,25 @@ class Grammar:
 
     @classmethod
     def compress(cls, ids: np.ndarray) -> "Grammar":
-        sequence, alphabet = pd.factorize(ids)
-        rules, lengths = [np.zeros((0, 2), np.int64)], np.ones(len(alphabet), np.int64)
-        # The places of pairs that may still be frequent; a rare pair only gets rarer.
-        live = np.arange(len(sequence) - 1)
-        while len(live):
-            pair, pairs = pd.factorize(sequence[live] * len(lengths) + sequence[1:][live])
-            uses = np.bincount(pair)
-            frequent = np.flatnonzero((uses >= MIN_USES)[pair])
-            live, pair = live[frequent], pair[frequent]
-            chosen = _local_winners(live, (uses << 32 | np.arange(len(uses)))[pair])
-            worthwhile = np.bincount(pair[chosen], minlength=len(uses)) >= MIN_USES
-
-            new_rules = np.stack(np.divmod(pairs[worthwhile], len(lengths)), axis=1)
-            symbols = len(lengths) + np.cumsum(worthwhile) - 1
-            rules.append(new_rules)
-            lengths = np.concatenate([lengths, lengths[new_rules].sum(axis=1)])
-            replaced = chosen[worthwhile[pair[chosen]]]
-            if not len(replaced):
-                break
-            at = live[replaced]
-            sequence[at] = symbols[pair[replaced]]
-
-            alive, stays = np.zeros(len(sequence), bool), np.ones(len(sequence), bool)
-            alive[live] = alive[at - 1] = True
-            stays[at + 1] = False
-            kept = np.flatnonzero(stays)
-            sequence, live = sequence[kept], np.flatnonzero(alive[kept[:-1]])
-        return cls(alphabet, np.concatenate(rules), lengths[len(alphabet) :], sequence)
+        symbols, alphabet = pd.factorize(ids)
+        rules, lengths = [np.zeros((0, 2), np.int32)], np.ones(len(alphabet), np.int64)
+        # A rare pair only gets rarer, so a symbol between two rare pairs is settled. The others
+        # stay in play, each with its place and whether it may yet pair with the next of them.
+        settled, places = np.full(len(ids), -1, np.int32), np.arange(len(ids), dtype=np.int32)
+        symbols, open_pair = symbols.astype(np.int32), places < len(ids) - 1
+        while len(symbols):
+            at, rule, open_pair = _pairs_to_replace(symbols, open_pair, len(lengths))
+            example = at[run_offsets(rule)[:-1]]
+            rules.append(np.c_[symbols[example], symbols[example + 1]])
+            symbols[at], symbols[at + 1] = len(lengths) + rule, -1
+            open_pair[at] = open_pair[at + 1]
+            lengths = np.concatenate([lengths, lengths[rules[-1]].sum(axis=1)])
+
+            in_play, remains = open_pair | np.roll(open_pair, 1), symbols >= 0
+            done, kept = np.flatnonzero(remains & ~in_play), np.flatnonzero(remains & in_play)
+            settled[places[done]] = symbols[done]
+            symbols, places, open_pair = symbols.take(kept), places.take(kept), open_pair.take(kept)
+        return cls(alphabet, np.concatenate(rules), lengths[len(alphabet) :], settled[settled >= 0])
 
     def expand(self, start: int = 0, end: int | None = None) -> np.ndarray:
         """The ids `start:end`. Lengths locate them, so only the rules over them are opened."""
@@ -97,13 +88,49 @@ class Grammar:
         return cls(**arrays | {"rules": arrays["rules"].reshape(-1, 2)})
 
 
-def _local_winners(places: np.ndarray, priority: np.ndarray) -> np.ndarray:
+def _pairs_to_replace(
+    symbols: np.ndarray, open_pair: np.ndarray, symbol_count: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One pass: where to replace, by which new rule from 0 on, and which pairs stay open."""
+    at = np.flatnonzero(open_pair)
+    pairs = symbols[:-1] * np.int64(symbol_count)
+    pairs += symbols[1:]
+    at, uses = _grouped(pairs.take(at), at, symbol_count**2)
+    at, uses = at[np.repeat(uses >= MIN_USES, uses)], uses[uses >= MIN_USES]
+
+    ranks, priority = np.empty(len(uses), np.int32), np.zeros(len(symbols), np.int32)
+    ranks[_grouped(uses.copy(), np.arange(len(uses)), len(symbols))[0]] = np.arange(len(uses)) + 1
+    priority[at] = ranks.repeat(uses)
+    won = np.flatnonzero(_local_winners(priority).take(at))
+    wins = np.diff(np.searchsorted(won, offsets_of(uses)))
+    at, worthwhile = at.take(won), np.repeat(wins >= MIN_USES, wins)
+    priority[at[~worthwhile]] = 0
+    return at[worthwhile], owners(wins[wins >= MIN_USES]), priority > 0
+
+
+def _grouped(keys: np.ndarray, places: np.ndarray, key_limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rising places ordered by their keys, which are used up, and how many share each key.
+
+    Sorting both as one number is several times faster than sorting indirectly.
+    """
+    bits = int(places.max(initial=0)).bit_length()
+    if key_limit << bits >= 2**63:
+        order = np.argsort(keys, kind="stable")
+        return places[order], np.diff(run_offsets(keys[order]))
+    keys <<= bits
+    keys |= places
+    keys.sort()
+    places = keys & (1 << bits) - 1
+    keys >>= bits
+    return places, np.diff(run_offsets(keys))
+
+
+def _local_winners(priority: np.ndarray) -> np.ndarray:
     """The pairs that no overlapping pair outranks; in a run of one symbol, every other pair."""
-    overlap = np.diff(places) == 1
-    wins = np.ones(len(places), bool)
-    wins[:-1] = ~(overlap & (priority[:-1] < priority[1:]))
-    wins[1:] &= ~(overlap & (priority[1:] < priority[:-1]))
-    repeats = np.flatnonzero(overlap & (priority[1:] == priority[:-1])) + 1
+    wins = priority > 0
+    repeats = np.flatnonzero(wins[1:] & (priority[1:] == priority[:-1])) + 1
+    wins[:-1] &= priority[:-1] >= priority[1:]
+    wins[1:] &= priority[1:] >= priority[:-1]
     run_starts = np.maximum.accumulate(np.where(np.diff(repeats, prepend=-1) > 1, repeats, 0))
     wins[repeats[(repeats - run_starts) % 2 == 0]] = False
-    return np.flatnonzero(wins)
+    return wins

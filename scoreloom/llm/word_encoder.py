@@ -1,47 +1,47 @@
 """Encoding with the tokenizers library, once per distinct word where that gives the same ids."""
 
 import re
-from array import array
-from functools import lru_cache
+from itertools import chain
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from scoreloom.llm.arrays import Lists
+from scoreloom.llm.arrays import Lists, offsets_of
 from scoreloom.llm.byte_bpe import byte_alphabet
-from scoreloom.llm.texts import Words, utf8
+from scoreloom.llm.texts import Words, positions_in, utf8
 
-CACHED_WORDS = 2**18
+REMEMBERED_PIECES = 2**19
 
-# Latin-1 letters, then ASCII signs other than those of contractions and special tokens.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:;?]*)")
+# A plain word is Latin-1 letters, then signs other than those of contractions and special tokens.
+_SIGNS = '!"#$%&()*+,./:;?'
+_LETTERS = "^[A-Za-zÀ-ÖØ-öø-ÿ]*$"
 _PROBE = "Ab  Éß.,\n\tc?! d"
-_PROBE_PIECES = ("ab", "éß", ".,", "c", "?!", "d")
+_PROBE_PIECES = ["ab", "éß", ".,", "c", "?!", "d"]
 
 
 class WordEncoder:
     """The ids that a tokenizer gives whole texts, without special tokens, truncation or padding.
 
     A lower-casing tokenizer with word ends drops white space, so its words can be encoded one by
-    one and remembered. Any other tokenizer is given whole texts.
+    one. The letters and the signs of a plain word are two pieces, which go straight to its model
+    and are remembered. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, tokenizer_json: str):
-        self._tokenizer = tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._alphabet, self._merge = byte_alphabet(), tokenizer.model.tokenize
-        self._word_ids = lru_cache(CACHED_WORDS)(self._encode_word)
-        self._piece_ids = lru_cache(CACHED_WORDS)(self._encode_piece)
+        self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         self._by_word = self._splits_into_plain_words()
+        self._pieces, self._piece_ids = pa.array([], pa.large_string()), _lists([])
 
     def encode(self, texts: pa.Array) -> Lists:
         if not self._by_word:
-            return _unpacked([*map(self._encode_text, texts.to_pylist())])
+            return self._encode_whole(texts)
         words = Words.between_spaces(texts)
-        distinct = words.vocabulary.to_numpy(zero_copy_only=False)
-        return _unpacked([*map(self._word_ids, distinct)]).take(words.ids).joined(words.offsets)
+        return self._encode_words(words.vocabulary).take(words.ids).joined(words.offsets)
 
     def _splits_into_plain_words(self) -> bool:
         tokenizer = self._tokenizer
@@ -53,25 +53,48 @@ class WordEncoder:
             and all(re.fullmatch(r"<\S+>", token) for token in added)
         ):
             return False
-        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(_PROBE))
-        return [piece for piece, _ in pieces] == [*map(self._spelt_in_bytes, _PROBE_PIECES)]
-
-    def _encode_text(self, text: str) -> bytes:
-        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def _encode_word(self, word: str) -> bytes:
-        if plain := _PLAIN_WORD.fullmatch(word):
-            return self._piece_ids(plain[1].lower()) + self._piece_ids(plain[2])
-        return self._encode_text(word)
-
-    def _encode_piece(self, piece: str) -> bytes:
-        tokens = self._merge(piece if piece.isascii() else self._spelt_in_bytes(piece))
-        return array("I", [token.id for token in tokens]).tobytes()
-
-    def _spelt_in_bytes(self, piece: str) -> str:
-        return piece.encode().decode("latin-1").translate(self._alphabet)
-
-
-def _unpacked(packed: list[bytes]) -> Lists:
-    data = utf8(pa.array(packed, pa.large_binary()))
-    return Lists(data.values.view(np.uint32), data.offsets // 4)
+        found = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(_PROBE))
+        return [piece for piece, _ in found] == _spelt_in_bytes(pa.array(_PROBE_PIECES)).tolist()
+
+    def _encode_whole(self, texts: pa.Array) -> Lists:
+        encode = self._tokenizer.encode
+        return _lists([encode(text, add_special_tokens=False).ids for text in texts.to_pylist()])
+
+    def _encode_words(self, words: pa.Array) -> Lists:
+        stems, spelling = pc.ascii_rtrim(words, _SIGNS), utf8(words)
+        plain = pc.match_substring_regex(stems, _LETTERS).to_numpy(zero_copy_only=False)
+        cuts = spelling.offsets.repeat(2)[:-1]
+        cuts[1::2] += utf8(stems).lengths
+        halves = Lists(spelling.values, cuts).to_binary().view(pa.large_string())
+        pieces = pc.utf8_lower(halves.filter(plain.repeat(2))).dictionary_encode()
+
+        known, entry = self._encode_pieces(pieces.dictionary)
+        of_plain = known.take(entry[pieces.indices.to_numpy()])
+        of_plain = Lists(of_plain.values, of_plain.offsets[::2])
+        place = np.where(plain, plain.cumsum(), len(of_plain) + (~plain).cumsum()) - 1
+        return (of_plain + self._encode_whole(words.filter(~plain))).take(place)
+
+    def _encode_pieces(self, pieces: pa.Array) -> tuple[Lists, np.ndarray]:
+        """The ids of the remembered and the new pieces, and where each given one is among them."""
+        entry = positions_in(pieces, self._pieces)
+        new = pieces.filter(entry < 0)
+        entry[entry < 0] = len(self._pieces) + np.arange(len(new))
+        ids, lengths, id_of = [], [], attrgetter("id")
+        for tokens in map(self._tokenizer.model.tokenize, _spelt_in_bytes(new)):
+            ids += map(id_of, tokens)
+            lengths.append(len(tokens))
+        known = self._piece_ids + Lists(np.array(ids, np.uint32), offsets_of(lengths))
+        if len(known) <= REMEMBERED_PIECES:
+            self._pieces, self._piece_ids = pa.concat_arrays([self._pieces, new]), known
+        return known, entry
+
+
+def _lists(lists: list[list[int]]) -> Lists:
+    return Lists(np.fromiter(chain.from_iterable(lists), np.uint32), offsets_of([*map(len, lists)]))
+
+
+def _spelt_in_bytes(pieces: pa.Array) -> np.ndarray:
+    """The pieces in the alphabet of a byte-level model."""
+    data = utf8(pieces)
+    spelt = utf8(pa.array(byte_alphabet()).take(data.values)).joined(data.offsets)
+    return spelt.to_binary().view(pa.large_string()).to_numpy(zero_copy_only=False)
