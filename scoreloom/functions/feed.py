@@ -1,7 +1,8 @@
 """The two passes over a feed row: cleaning its text, then converting it to stored values."""
 
 from collections.abc import Callable
-from functools import cache
+from functools import cache, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from scoreloom.functions.codes import GENDER, GRADE, TICK_BOX, flag
 from scoreloom.functions.dates import clean_date, clean_month, date_text, parse_date
 from scoreloom.functions.numbers import leading_int, leading_real, valid_total
-from scoreloom.functions.text import ColumnOrName, is_blank, trimmed
+from scoreloom.functions.text import ColumnOrName, is_blank, stripped, trimmed
 from scoreloom.schema import FIELDS, RACE_FLAGS, RESULT_COLUMNS, UNKNOWN, Kind, sources
 
 CODE_LISTS = {
@@ -51,6 +52,15 @@ def _cleaned(column: str) -> Column:
     return CLEANERS[column](column)
 
 
+def is_clean_box(box: ColumnOrName) -> Column:
+    return stripped(box).isin("0", "1")
+
+
+def looks_cleaned() -> Column:
+    """Whether all race/ethnicity boxes of a feed row hold what only the cleanup writes."""
+    return reduce(and_, map(is_clean_box, sources(RACE_FLAGS)))
+
+
 def stored(*names: str) -> list[Column]:
     """The stored columns of these names, converted from the cells of a cleaned feed row."""
     return [_converted(name) for name in names]

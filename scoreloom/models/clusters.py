@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from scoreloom.models.total_estimate import has_all_skills
 from scoreloom.operators.joins import lookup_join
-from scoreloom.operators.ranking import id_block, with_weight_before
+from scoreloom.operators.ranking import id_blocks, with_weight_before
 from scoreloom.reports.students import latest_scores
 from scoreloom.schema import MATH_SKILLS, SKILLS, names
 from scoreloom.sources.tables import Model, read_model, save_parameters, small_table, table_path
-from scoreloom.sources.workspace import Workspace, output_folder
+from scoreloom.sources.workspace import Workspace, output_folder, save_table
 
 CLUSTERS = 4
 MAX_PASSES = 50
@@ -52,7 +52,7 @@ def _equal_groups_by_math(students: DataFrame) -> DataFrame:
         students.sparkSession, zip(sizes, starts, strict=True), "math_lead int, start bigint"
     )
     ranked = with_weight_before(
-        students, ["math_lead"], id_block("student_key"), F.col("student_key"), F.lit(1)
+        students, ["math_lead"], id_blocks("student_key"), F.col("student_key"), F.lit(1)
     )
     size, extra = divmod(everyone, CLUSTERS)
     position = F.col("start") + F.col("weight_before")
@@ -110,16 +110,18 @@ def skill_profile_clusters(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Put each student in one of four clusters of skill profiles, and store their mean profiles."""
-    workspace = Workspace(spark)
-    students = workspace.save(_profiles(read_model(spark, data_dir)))
-    assignment, centres = learn_clusters(students, workspace)
-    save_parameters(
-        spark,
-        [(cluster, *(centre / _SCALE).tolist()) for cluster, centre in centres.items()],
-        ", ".join(["cluster_id int", *[f"{skill} double" for skill in _SKILLS]]),
-        table_path(output_folder(spark, "skill_profile_clusters", output), "mean_profiles"),
-    )
-    distance = _squared_distances(centres)[F.col("cluster_id")] / _SCALE**2
-    return students.withColumn("cluster_id", assignment).select(
-        "student_key", "score_key", "cluster_id", distance.alias("squared_distance")
-    )
+    output = output_folder(spark, "skill_profile_clusters", output)
+    with Workspace(spark) as workspace:
+        students = workspace.save(_profiles(read_model(spark, data_dir)))
+        assignment, centres = learn_clusters(students, workspace)
+        save_parameters(
+            spark,
+            [(cluster, *(centre / _SCALE).tolist()) for cluster, centre in centres.items()],
+            ", ".join(["cluster_id int", *[f"{skill} double" for skill in _SKILLS]]),
+            table_path(output, "mean_profiles"),
+        )
+        distance = _squared_distances(centres)[F.col("cluster_id")] / _SCALE**2
+        members = students.withColumn("cluster_id", assignment).select(
+            "student_key", "score_key", "cluster_id", distance.alias("squared_distance")
+        )
+        return save_table(members, table_path(output, "members"))

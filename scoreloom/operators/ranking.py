@@ -7,41 +7,42 @@ from pyspark.sql import functions as F
 
 from scoreloom.operators.joins import lookup_join
 
-# No window in this module sorts more than about 2 ** BLOCK_BITS rows at a time.
+# A window sorts at most about 2 ** BLOCK_BITS rows, or 2 ** 24 summaries of blocks.
 BLOCK_BITS = 16
 
 
-def id_block(unique_id: str) -> Column:
-    """Cuts a unique integer column into consecutive blocks of bounded size."""
-    return F.shiftright(unique_id, BLOCK_BITS)
+def id_blocks(unique_id: str) -> list[Column]:
+    """Cuts a unique integer column into consecutive wide blocks, and those into narrow ones.
+
+    Two levels keep the number of blocks within a block bounded, however sparse the ids are.
+    """
+    return [F.shiftright(F.col(unique_id).cast("bigint"), BLOCK_BITS + more) for more in (24, 0)]
 
 
 def with_weight_before(
-    rows: DataFrame, group: Sequence[str], block: Column, order: Column, weight: Column
+    rows: DataFrame, group: Sequence[str], blocks: Sequence[Column], order: Column, weight: Column
 ) -> DataFrame:
     """Add `weight_before`, the summed weight of the group's earlier rows, and `group_weight`.
 
-    Rows are ordered by `block`, then `order`. Each block is sorted on its own and shifted by
-    the total of the blocks before it, so the only window over a whole group sees one row per
-    block.
+    Rows are ordered by `blocks`, then `order`. Each block is sorted on its own and shifted by
+    the total of the blocks before it, which is found in the same way from one row per block.
     """
-    rows = rows.withColumns({"_block": block, "_weight": weight})
-    block_key = [*group, "_block"]
-    whole_group = Window.partitionBy(*group)
-    blocks = (
-        rows.groupBy(*block_key)
-        .agg(F.sum("_weight").alias("_weight"))
-        .select(
-            *block_key,
-            _sum_before(whole_group.orderBy("_block")).alias("_offset"),
-            F.sum("_weight").over(whole_group).alias("group_weight"),
-        )
-    )
+    rows = rows.withColumn("_weight", weight)
+    if not blocks:
+        whole_group = Window.partitionBy(*group)
+        rows = rows.withColumn("weight_before", _sum_before(whole_group.orderBy(order)))
+        return rows.withColumn("group_weight", F.sum("_weight").over(whole_group)).drop("_weight")
+
+    named = {f"_block{level}_of_{len(blocks)}": block for level, block in enumerate(blocks)}
+    rows, block_key = rows.withColumns(named), [*group, *named]
+    *wider, own = map(F.col, named)
+    totals = rows.groupBy(*block_key).agg(F.sum("_weight").alias("_weight"))
+    offsets = with_weight_before(totals, group, wider, own, F.col("_weight"))
     within = rows.withColumn("_within", _sum_before(Window.partitionBy(*block_key).orderBy(order)))
     return (
-        lookup_join(within, blocks, block_key, nulls_match=True)
-        .withColumn("weight_before", F.col("_offset") + F.col("_within"))
-        .drop("_block", "_weight", "_offset", "_within")
+        lookup_join(within, offsets, block_key, nulls_match=True)
+        .withColumn("weight_before", F.col("weight_before") + F.col("_within"))
+        .drop(*named, "_weight", "_within")
     )
 
 

@@ -1,20 +1,17 @@
 """How each night relates to the ones before it: repeats, delays, drift and revised results."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoreloom.functions.codes import GRADE, flag
 from scoreloom.functions.dates import parse_date
-from scoreloom.functions.feed import valid_results
+from scoreloom.functions.feed import looks_cleaned, valid_results
 from scoreloom.functions.numbers import ratio, valid_total
 from scoreloom.functions.text import fingerprint, stripped, trimmed
 from scoreloom.operators.histograms import cumulate, quantile
-from scoreloom.operators.ranking import id_block
+from scoreloom.operators.ranking import id_blocks
 from scoreloom.schema import FEED_COLUMNS, RACE_FLAGS, TOTAL_SCALE, sources
-from scoreloom.sources.tables import read_table
+from scoreloom.sources.tables import read_table, union_all
 
 LATE_AFTER_DAYS = 30
 
@@ -31,13 +28,12 @@ def _sum_where(condition: Column, value: Column | int) -> Column:
 def already_cleaned_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find nights that were cleaned before, and count what a second cleanup would wipe."""
     boxes = [stripped(column) for column in sources(RACE_FLAGS)]
-    looks_cleaned = reduce(and_, [box.isin("0", "1") for box in boxes])
     return (
         read_table(spark, data_dir, "feed_raw")
         .groupBy("file_date")
         .agg(
             F.count("*").alias("row_count"),
-            F.count_if(looks_cleaned).alias("cleaned_rows"),
+            F.count_if(looks_cleaned()).alias("cleaned_rows"),
             F.sum(sum((box == "1").cast("int") for box in boxes)).alias("flags_at_risk"),
             F.count_if(stripped("latest_sat_grade").isin(*GRADE.spellings)).alias("grades_at_risk"),
         )
@@ -142,26 +138,22 @@ def changed_totals(raw: DataFrame) -> DataFrame:
 
     One result may be delivered any number of times, so its rows are not sorted in one place.
     Rows are compared within blocks of consecutive row ids, and then only the first row of each
-    block is compared with the end of the block before it.
+    block is compared with the end of the block before it, in ever wider blocks.
     """
     result = ["cb_id", "test_date"]
     marked = flag("latest_sat_revised").eqNullSafe(1).alias("marked_revised")
     rows = valid_results(raw, "row_id", "file_date", marked)
     rows = rows.withColumnRenamed("total_score", "new_total")
-    block = Window.partitionBy(*result, "file_date", id_block("row_id")).orderBy("row_id")
-    whole_block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    compared = rows.withColumns(
-        {
-            "old_total": F.lag("new_total").over(block),
-            "block_ends_with": F.last("new_total").over(whole_block),
-        }
-    )
-    blocks = Window.partitionBy(*result).orderBy("file_date", "row_id")
-    block_starts = compared.where(F.isnull("old_total")).withColumn(
-        "old_total", F.lag("block_ends_with").over(blocks)
-    )
+    undecided, compared = rows.withColumn("ends_with", F.col("new_total")), []
+    blocks = ["file_date", *id_blocks("row_id")]
+    for block in (blocks, blocks[:-1], []):
+        in_order = Window.partitionBy(*result, *block).orderBy("file_date", "row_id")
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        before, last = F.lag("ends_with").over(in_order), F.last("ends_with").over(whole)
+        compared.append(undecided.withColumns({"old_total": before, "ends_with": last}))
+        undecided = compared[-1].where(F.isnull("old_total"))
     return (
-        compared.unionByName(block_starts)
+        union_all(compared)
         .where(F.col("old_total") != F.col("new_total"))
         .select("row_id", *result, "file_date", "old_total", "new_total", "marked_revised")
     )

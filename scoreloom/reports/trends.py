@@ -25,7 +25,7 @@ def school_rank_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     ranks = with_weight_before(
         schools.groupBy(*cohort_mean).count(),
         group=["cohort_year"],
-        block=-F.floor(mean * 100),
+        blocks=[-F.floor(mean * 100)],
         order=mean.desc(),
         weight=F.col("count"),
     ).select(*cohort_mean, (F.col("weight_before") + 1).cast("int").alias("cohort_rank"))

@@ -60,7 +60,7 @@ def test_weight_before_equals_a_running_sum(spark):
     ]
     table = small_table(spark, rows, "team string, id bigint, weight int")
     got = ranking.with_weight_before(
-        table, ["team"], F.shiftright("id", 4), F.col("id"), F.col("weight")
+        table, ["team"], [F.shiftright("id", n) for n in (6, 3)], F.col("id"), F.col("weight")
     ).select("id", "weight_before", "group_weight")
     assert as_set(got) == {
         (
