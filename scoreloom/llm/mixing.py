@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from scoreloom.llm.arrays import owners, ranges
 from scoreloom.llm.texts import word_count
 from scoreloom.operators.joins import lookup_join
-from scoreloom.operators.ranking import id_block, with_weight_before
+from scoreloom.operators.ranking import id_blocks, with_weight_before
 from scoreloom.sources.tables import small_table
 from scoreloom.sources.workspace import Workspace
 
@@ -69,7 +69,8 @@ def mix_sources(
 
     Documents are never cut, however long, so a source comes as near its target as whole documents
     of one block allow. Null and empty texts have no size and travel with their block. Rows that
-    agree in the `identity` columns are taken or left together. Other columns pass through.
+    agree in the `identity` columns are taken or left together. Other columns pass through, and an
+    empty table gives an empty mix.
     """
     spark = docs.sparkSession
     source = F.col("source").cast("string").alias("source")
@@ -162,7 +163,7 @@ def _cut_blocks(sized: DataFrame) -> DataFrame:
     """
     blocks = sized.groupBy("number", "epochs", "rest", "block").agg(F.sum("size").alias("size"))
     ends = (
-        with_weight_before(blocks, ["number"], id_block("block"), F.col("block"), F.col("size"))
+        with_weight_before(blocks, ["number"], id_blocks("block"), F.col("block"), F.col("size"))
         .withColumn("room", F.col("rest") - F.col("weight_before"))
         .where((F.col("room") > 0) & (F.col("room") <= F.col("size")))
         .select("number", "block", F.col("epochs").alias("epoch"), "room")

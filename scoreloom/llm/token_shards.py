@@ -65,7 +65,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id:
         f"{path}/shards",
     )
     sizes = shards.select("part", "shard", "n_tokens")
-    placed = with_weight_before(sizes, [], F.col("part"), F.col("shard"), F.col("n_tokens"))
+    placed = with_weight_before(sizes, [], [F.col("part")], F.col("shard"), F.col("n_tokens"))
     index = placed.select(*sizes.columns, F.col("weight_before").alias("start"))
     index.write.parquet(f"{path}/index")
 
