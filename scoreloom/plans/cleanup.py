@@ -3,26 +3,27 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.functions.feed import CLEANERS, clean_feed
+from scoreloom.functions.codes import TICK_BOX
+from scoreloom.functions.feed import CLEANERS, clean_feed, is_clean_box
+from scoreloom.functions.literals import constant
+from scoreloom.schema import RACE_FLAGS
 from scoreloom.sources.archive import Archive
 from scoreloom.sources.delimited import join_cells
 from scoreloom.sources.filesystem import Folder
 from scoreloom.sources.landing import (
     Landed,
-    by_delivery,
+    Parser,
     list_deliveries,
     read_deliveries,
     write_deliveries,
 )
-from scoreloom.sources.tables import read_table, small_table
+from scoreloom.sources.tables import read_table
 from scoreloom.sources.workspace import Workspace, output_folder, save_table, side_by_side
 
 # A file of this name marks a landing folder whose deliveries must not be cleaned again.
 _CLEANED_MARK = "_CLEANED"
 
-_OUTCOME_SCHEMA = (
-    "delivery string, file_date date, status string, cleaned_lines bigint, rejected_lines bigint"
-)
+_RULES = list(dict.fromkeys(CLEANERS.values()))
 
 
 def is_cleaned(spark: SparkSession, landing: str) -> bool:
@@ -34,53 +35,62 @@ def clean_landing(spark: SparkSession, landing: str, output: str) -> DataFrame:
     """Clean every delivery of a landing folder and return one outcome row for each.
 
     `output` gets `cleaned`, itself a landing folder, and the tables `rejected_lines` and
-    `outcomes`. A delivery without data lines has the status 'failed' and no cleaned file. The
-    landed files are only read, because cleaning a file twice would destroy its codes.
+    `outcomes`. A delivery without data lines has the status 'failed' and no cleaned file. Cleaning
+    twice would destroy a file's codes, so the landed files are only read, and one whose values
+    are clean is refused as 'already_cleaned'.
     """
     if is_cleaned(spark, landing):
         raise ValueError(f"{landing} is cleaned already")
     with Workspace(spark) as workspace:
-        return _write_cleaned(_read_cleaned(workspace, landing), output)
+        return _write_cleaned(_read_cleaned(workspace, landing), output, refuse_cleaned=True)
 
 
 def _read_cleaned(workspace: Workspace, landing: str) -> Landed:
-    """Lines with `cells`: one cleaned value per name of the line's own header.
-
-    A cell is cleaned if its header name is a cleaned column's in upper case, and else left alone.
-    """
+    """Lines with `cells`: one cleaned value per name of the line's own header."""
     deliveries = list_deliveries(workspace.spark, landing)
-    cleaners = list(dict.fromkeys(CLEANERS.values()))
-    rule_of = {column.upper(): cleaners.index(cleaner) for column, cleaner in CLEANERS.items()}
-    rules = by_delivery([list(map(rule_of.get, each.header)) for each in deliveries], "array<int>")
-
-    def clean_cell(rule: Column, cell: Column) -> Column:
-        cleaned = F.when(rule.isNull(), F.coalesce(cell, F.lit("")))
-        for number, cleaner in enumerate(cleaners):
-            cleaned = cleaned.when(rule == number, cleaner(cell))
-        return cleaned
-
-    cells = F.zip_with(rules, "cells", clean_cell)
-    return read_deliveries(workspace, deliveries, lambda lines: lines.withColumn("cells", cells))
-
-
-def _write_cleaned(landed: Landed, output: str) -> DataFrame:
-    header_lines, outcomes = {}, []
-    for each in landed.deliveries:
-        counts = (each.usable_lines, each.rejected_lines)
-        if any(counts) and each.header:
-            header_lines[each.name] = each.header_line
-        status = "cleaned" if each.name in header_lines else "failed"
-        outcomes.append((each.name, each.file_date, status, *counts))
-
-    spark = landed.lines.sparkSession
-    separator = by_delivery([each.separator for each in landed.deliveries], "string")
-    lines = landed.lines.withColumn("text", join_cells(F.col("cells"), separator))
-    report = small_table(spark, outcomes, _OUTCOME_SCHEMA).coalesce(1)
+    return read_deliveries(workspace, landing, deliveries, Parser(_rule_numbers, _clean_cells))
+
+
+def _rule_numbers(header: Column) -> Column:
+    """A cell is cleaned if its header name is a cleaned column's in upper case."""
+    rule_of = {column.upper(): _RULES.index(cleaner) for column, cleaner in CLEANERS.items()}
+    rule_of = constant(rule_of, "map<string, int>")
+    return F.transform(header, lambda name: F.try_element_at(rule_of, name))
+
+
+def _clean_cells(lines: DataFrame) -> DataFrame:
+    def cleaned(rule: Column, cell: Column) -> Column:
+        value = F.when(rule.isNull(), F.coalesce(cell, F.lit("")))
+        for number, cleaner in enumerate(_RULES):
+            value = value.when(rule == number, cleaner(cell))
+        return value
+
+    def clean_box(cell: Column, position: Column) -> Column:
+        return (F.get("layout", position) == _RULES.index(TICK_BOX.clean)) & is_clean_box(cell)
+
+    columns = {
+        "cells": F.zip_with("layout", "cells", cleaned),
+        "looks_cleaned": F.array_size(F.filter("cells", clean_box)) == len(RACE_FLAGS),
+    }
+    return lines.withColumns(columns).drop("layout")
+
+
+def _write_cleaned(landed: Landed, output: str, *, refuse_cleaned: bool) -> DataFrame:
+    has_data = F.col("accepted") & (F.col("usable_lines") + F.col("rejected_lines") > 0)
+    refused = F.col("already_cleaned") & refuse_cleaned
+    status = F.when(refused, "already_cleaned").when(has_data, "cleaned").otherwise("failed")
+    cleaned_lines = F.when(refused, 0).otherwise(F.col("usable_lines")).alias("cleaned_lines")
+    report = landed.deliveries.select(
+        "delivery", "file_date", status.alias("status"), cleaned_lines, "rejected_lines"
+    )
+
+    spark, written = landed.lines.sparkSession, landed.deliveries.where(status == "cleaned")
+    lines = landed.usable.withColumn("text", join_cells(F.col("cells"), F.col("separator")))
     report, *_ = side_by_side(
         spark,
         lambda: save_table(report, f"{output}/outcomes"),
         lambda: save_table(landed.rejected, f"{output}/rejected_lines"),
-        lambda: write_deliveries(header_lines, lines, F.isnull("fault"), f"{output}/cleaned"),
+        lambda: write_deliveries(written, lines, f"{output}/cleaned"),
     )
     Folder(spark, f"{output}/cleaned").create_text(_CLEANED_MARK, "")
     return report
@@ -91,11 +101,16 @@ def feed_file_cleanup(spark: SparkSession, data_dir: str, output: str | None = N
     output = output_folder(spark, "feed_file_cleanup", output)
     archive = Archive(spark, data_dir)
     archive.restore(f"{output}/landing")
-    landed = _read_cleaned(Workspace(spark), f"{output}/landing")
-    _write_cleaned(landed, output)
-    lines = archive.with_line_ids(landed.lines.where(~F.col("fault").eqNullSafe("empty")))
-    status = F.when(F.isnull("fault"), "cleaned").otherwise("rejected")
-    return lines.select("line_id", "file_id", status.alias("status"), "cells")
+    with Workspace(spark) as workspace:
+        landed = _read_cleaned(workspace, f"{output}/landing")
+        lines = archive.with_line_ids(landed.lines.where(~F.col("fault").eqNullSafe("empty")))
+        status = F.when(F.isnull("fault"), "cleaned").otherwise("rejected")
+        listed = lines.select("line_id", "file_id", status.alias("status"), "cells")
+        return side_by_side(
+            spark,
+            lambda: save_table(listed, f"{output}/lines"),
+            lambda: _write_cleaned(landed, output, refuse_cleaned=False),
+        )[0]
 
 
 def feed_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.plans.load import Identity, plan_load, set_aside
 from scoreloom.plans.roster import roster
+from scoreloom.schema import MODEL_TABLES
 from scoreloom.sources.store import Snapshot
 from scoreloom.sources.tables import (
     Model,
@@ -25,8 +26,9 @@ def import_staged(snapshot: Snapshot, staged: DataFrame, identity: Identity) ->
     """
     with Workspace(snapshot.spark) as workspace:
         load = plan_load(Model(snapshot.table), staged, identity, workspace)
-        tables = {**load.after.tables(), "last_import": load.lifetimes()}
-        return snapshot.write(tables, append=set_aside(staged, identity)).publish()
+        lifetimes = load.lifetimes({name: (name, "true") for name in MODEL_TABLES})
+        summary = {"last_import": lifetimes.withColumnRenamed("counted", "table_name")}
+        return load.write(snapshot, summary, set_aside(staged, identity)).publish()
 
 
 def import_summary(imported: Snapshot) -> DataFrame:

@@ -2,10 +2,11 @@
 
 A night replaces students wholesale: whoever it matches is removed, with demographics and scores,
 and its own students are added. A student therefore lasts until the first later night that names
-one of their keys. That can be worked out for any number of nights at once, so a backlog costs one
-rewrite of the model instead of one per night.
+one of their keys. That can be worked out for any number of nights at once, and in whatever order
+they arrive, so a backlog costs one pass and a late night needs no rewinding.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from enum import Enum
 
@@ -21,13 +22,26 @@ from scoreloom.operators.ranking import slot_in_group
 from scoreloom.operators.upsert import upsert, without_keys
 from scoreloom.plans.keys import KeySpace
 from scoreloom.schema import DEMOGRAPHIC_FIELDS, SCORE_FIELDS, STUDENT_FIELDS, names
+from scoreloom.sources.store import Snapshot
 from scoreloom.sources.tables import Model, union_all
 from scoreloom.sources.workspace import Workspace, side_by_side
 
 # Of a night's rows, the most recent has the greatest test date as text, then stands last.
 RECENCY = ("assessment_date", "row_id")
 
-_STUDENT_TABLES = ("students", "demographics", "scores")
+STUDENT_TABLES = ("students", "demographics", "scores")
+# The keys of students whose rows are still in the files, and of those merged into another.
+DELETED_STUDENTS = "deleted_students"
+MERGED_STUDENTS = "merged_students"
+
+# Things to count, by name: a table of the model, and in SQL which of its rows.
+Counted = Mapping[str, tuple[str, str]]
+ROW_COUNTS: Counted = {
+    "school_rows": ("schools", "true"),
+    "student_rows": ("students", "true"),
+    "demographics_rows": ("demographics", "true"),
+    "score_rows": ("scores", "true"),
+}
 
 
 class Identity(Enum):
@@ -86,72 +100,105 @@ class Load:
 
     def _table_after(self, name: str) -> DataFrame:
         kept = self.before.table(name)
-        if name == "schools":
-            return union_all([kept, self._added_schools().drop("night")])
-        added = {
-            "students": self._added_students,
-            "demographics": self._added_demographics,
-            "scores": self._added_scores,
-        }.get(name)
-        return upsert(kept, self.departures, added(), "student_key") if added else kept
-
-    def _staying(self) -> DataFrame:
-        staying = self.arrivals.where(F.isnull("replaced_on"))
-        return staying.withColumn("student_key", self.keys.student_key())
-
-    def _added_schools(self) -> DataFrame:
-        return new_schools(self.before.schools, self.rows, F.col("night"))
-
-    def _added_students(self) -> DataFrame:
-        lineage = ("row_id", "file_date", "staged_rows")
-        return self._staying().select("student_key", *names(STUDENT_FIELDS), *lineage)
-
-    def _added_demographics(self) -> DataFrame:
-        columns = names(DEMOGRAPHIC_FIELDS)
-        wanted = self._staying().select("student_key", F.col("demographics_row").alias("row_id"))
-        return lookup_join(wanted, self.rows, ["row_id"], "inner").select(
-            "student_key", *stored(*columns), "row_id"
-        )
+        if name in STUDENT_TABLES:
+            return upsert(kept, self.departures, self.added(name), "student_key")
+        return union_all([kept, self.added(name)]) if name == "schools" else kept
 
-    def _added_scores(self) -> DataFrame:
-        columns = names(SCORE_FIELDS)
-        results = self.rows.where(has_result()).select(
-            "night", "row_id", *stored("cb_id", *columns)
-        )
-        owners = self._staying().select("night", "cb_id", "student_key", "slot")
-        return lookup_join(results, owners, ["night", "cb_id"], "inner").select(
-            self.keys.score_key(F.col("slot")).alias("score_key"), "student_key", *columns, "row_id"
+    def added(self, name: str) -> DataFrame:
+        """The rows that a table gains and still has after the last night."""
+        rows = self._arriving(name, self.arrivals.where(F.isnull("replaced_on")))
+        return rows.drop("added_on", "replaced_on")
+
+    def _arriving(self, name: str, students: DataFrame) -> DataFrame:
+        """The rows that come with these students, and the nights they come and go."""
+        if name == "schools":
+            schools = new_schools(self.before.schools, self.rows, F.col("night"))
+            return schools.withColumnRenamed("night", "added_on")
+        students = self.keys.with_student_key(students).withColumn("added_on", F.col("night"))
+        owner = ["student_key", "added_on", "replaced_on"]
+        if name == "students":
+            lineage = ["row_id", "file_date", "staged_rows", "loaded_as"]
+            return students.select(*owner, *names(STUDENT_FIELDS), *lineage)
+        if name == "demographics":
+            wanted = students.select(*owner, F.col("demographics_row").alias("row_id"))
+            described = lookup_join(wanted, self.rows, ["row_id"], "inner")
+            return described.select(*owner, *stored(*names(DEMOGRAPHIC_FIELDS)), "row_id")
+        columns, on = names(SCORE_FIELDS), ["night", "cb_id"]
+        results = self.rows.where(has_result())
+        results = results.select("night", "row_id", *stored("cb_id", *columns))
+        owned = lookup_join(results, students.select(*on, *owner, "slot"), on, "inner")
+        return self.keys.with_score_key(owned).select("score_key", *owner, *columns, "row_id")
+
+    def write(
+        self,
+        snapshot: Snapshot,
+        replace: Mapping[str, DataFrame] | None = None,
+        append: Mapping[str, DataFrame] | None = None,
+    ) -> Snapshot:
+        """A draft of the model after the load, with further tables written alongside.
+
+        Only the added rows and the keys of the removed students are written. Once most stored
+        students are deleted ones, the tables are rewritten without them instead.
+        """
+        replace, append = dict(replace or {}), {"schools": self.added("schools"), **(append or {})}
+        has_deletions = DELETED_STUDENTS in snapshot.deletions.values()
+        leaving = self.departures.select("student_key")
+        dead = leaving.union(snapshot.table(DELETED_STUDENTS)) if has_deletions else leaving
+        dead, in_files = side_by_side(
+            snapshot.spark, dead.count, snapshot.stored_rows("students").count
         )
+        if 2 * dead > in_files:
+            return snapshot.write(replace | self.after.tables(STUDENT_TABLES), append)
+        append |= {name: self.added(name) for name in STUDENT_TABLES}
+        if not dead:
+            return snapshot.write(replace, append)
+        (append if has_deletions else replace)[DELETED_STUDENTS] = leaving
+        return snapshot.write(replace, append).deleting(DELETED_STUDENTS, STUDENT_TABLES)
 
-    def lifetimes(self) -> DataFrame:
-        """How many `rows` of each `table_name` are `added_on` and `replaced_on` which nights.
+    def lifetimes(self, counted: Counted) -> DataFrame:
+        """How many `rows` of each `counted` kind are `added_on` and `replaced_on` which nights.
 
         The first is null for rows that were stored before, the second for rows that stay.
         """
-        before, one = self.before, F.lit(1).alias("rows")
-        per_student = {
-            "students": before.students.select("student_key", one),
-            "demographics": before.demographics.select("student_key", one),
-            "scores": before.scores.groupBy("student_key").agg(F.count("*").alias("rows")),
-        }
-        stored_rows = lookup_join(
-            union_all(rows.withColumn("table_name", F.lit(n)) for n, rows in per_student.items()),
-            self.departures,
-            ["student_key"],
-        )
-        schools = union_all([before.schools, self._added_schools()]).selectExpr(
-            "'schools' AS table_name", "night", "1 AS rows"
+        stored_rows, others = [], []
+        for label, (name, condition) in counted.items():
+            kind = F.lit(label).alias("counted")
+            before = self.before.table(name).where(condition)
+            arriving = self._arriving(name, self.arrivals).where(condition)
+            if name == "schools":
+                others += [before.select(kind), arriving.select(kind, "added_on")]
+            else:
+                stored_rows.append(before.select(kind, "student_key"))
+                others.append(arriving.select(kind, "added_on", "replaced_on"))
+        leaving = lookup_join(union_all(stored_rows), self.departures, ["student_key"])
+        return (
+            union_all([leaving, *others])
+            .groupBy("counted", "added_on", "replaced_on")
+            .agg(F.count("*").alias("rows"))
         )
-        arriving = self.arrivals.selectExpr(
-            "night",
-            "replaced_on",
-            "stack(3, 'students', 1L, 'demographics', nvl2(demographics_row, 1L, 0L),"
-            " 'scores', score_count) AS (table_name, rows)",
+
+    def with_counts(self, nights: DataFrame, counted: Counted) -> DataFrame:
+        """Add to one row per `night` what is `counted` in the model after that night."""
+        moves = self.lifetimes(counted).selectExpr(
+            "counted",
+            "stack(2, coalesce(added_on, ''), rows, replaced_on, -rows) AS (night, change)",
         )
+        changes = [
+            F.sum(F.when(F.col("counted") == label, F.col("change"))).alias(label)
+            for label in counted
+        ]
+        so_far = Window.orderBy("night")
+        totals = {label: F.coalesce(F.sum(label).over(so_far), F.lit(0)) for label in counted}
         return (
-            union_all([stored_rows, schools, arriving])
-            .groupBy("table_name", F.col("night").alias("added_on"), "replaced_on")
-            .agg(F.sum("rows").alias("rows"))
+            union_all(
+                [
+                    nights.withColumn("listed", F.lit(True)),
+                    moves.dropna().groupBy("night").agg(*changes),
+                ]
+            )
+            .withColumns(totals)
+            .where("listed")
+            .drop("listed")
         )
 
 
@@ -162,17 +209,21 @@ def plan_load(
     workspace: Workspace,
     *,
     night: str | None = None,
+    later_rows: DataFrame | None = None,
 ) -> Load:
     """Plan the load of cleaned feed `rows`, which have a unique `row_id`.
 
-    `night` names the column that separates and orders several nights; without it the rows are
-    one night. Only the narrow lists of who leaves and who arrives are saved, and every table
-    is derived from those, so the tables agree with each other.
+    `night` names the column that, as text, separates and orders several nights; without it the
+    rows are one night. Only the narrow lists of who leaves and who arrives are saved, and every
+    table is derived from those, so the tables agree with each other.
+
+    To slot the nights in among those of the model, pass as `later_rows` the rows of the other
+    nights it has loaded since the first of them. A night that it has is then loaded anew.
     """
     require_loaded_columns(rows)
     if "file_date" not in rows.columns:
         rows = rows.withColumn("file_date", F.lit(None).cast("date"))
-    rows = rows.withColumn("night", F.col(night) if night else F.lit(1))
+    rows = rows.withColumn("night", F.col(night).cast("string") if night else F.lit(1))
     if identity is Identity.STUDENT_ID:
         rows = rows.where(trimmed("cb_id").isNotNull())
 
@@ -181,17 +232,24 @@ def plan_load(
         "row_id",
         "file_date",
         *stored(*names(STUDENT_FIELDS), "assessment_date"),
-        has_result().alias("has_result"),
     )
     if identity is Identity.STUDENT_ID:
         arrivals = _arrivals_by_student_id(keyed, several_nights=bool(night))
     else:
         arrivals = _arrivals_by_either_key(keyed, several_nights=bool(night))
-    with_keys = [model.table(name) for name in _STUDENT_TABLES if model.has(name)]
+    loaded_as = F.col("night" if night else "file_date").cast("string")
+    arrivals = arrivals.withColumn("loaded_as", loaded_as)
+    if later_rows is None:
+        departures = _departures(model.students, keyed, identity)
+    else:
+        departures = _departures_of_no_later_night(model.students, keyed, identity)
+        arrivals = _not_yet_replaced(arrivals, later_rows, identity)
+
+    with_keys = filter(model.has, (*STUDENT_TABLES, DELETED_STUDENTS, MERGED_STUDENTS))
     keys, departures, arrivals = side_by_side(
         workspace.spark,
-        lambda: KeySpace.measure(rows, *with_keys),
-        lambda: workspace.save(_departures(model.students, keyed, identity)),
+        lambda: KeySpace.measure(rows, map(model.table, with_keys), workspace),
+        lambda: workspace.save(departures),
         lambda: workspace.save(arrivals),
     )
     return Load(model, rows, keys, departures, arrivals)
@@ -205,6 +263,25 @@ def _departures(students: DataFrame, keyed: DataFrame, identity: Identity) -> Da
     return matched.select("student_key", replaced_on.alias("replaced_on")).dropna()
 
 
+def _departures_of_no_later_night(
+    students: DataFrame, keyed: DataFrame, identity: Identity
+) -> DataFrame:
+    """A night removes the students it matches unless a later night added them, and all its own."""
+    keys = [*identity.value, "loaded_as"]
+    keyed = keyed.withColumn("loaded_as", F.col("night"))
+    matched = match_on_each_key(students, keyed, keys, lambda _: {"nights": F.collect_set("night")})
+    since = F.coalesce("loaded_as", F.lit(""))
+    firsts = [F.array_min(F.filter(f"by_{key}.nights", lambda on: on >= since)) for key in keys]
+    return matched.select("student_key", F.least(*firsts).alias("replaced_on")).dropna()
+
+
+def _not_yet_replaced(arrivals: DataFrame, later_rows: DataFrame, identity: Identity) -> DataFrame:
+    later = later_rows.select("night", *stored(*identity.value))
+    matched = match_on_each_key(arrivals, later, identity.value, lambda _: {"last": F.max("night")})
+    last_named = F.coalesce(over_any_key(F.greatest, identity.value, "last"), "night")
+    return matched.where(last_named <= F.col("night")).select(arrivals.columns)
+
+
 def _one_student_per(keyed: DataFrame, identity: Identity, **aggregates: Column) -> DataFrame:
     """A night's students, each described by their own most recent row."""
     described = [name for name in names(STUDENT_FIELDS) if name not in identity.value]
@@ -226,7 +303,7 @@ def _next_night_with(key: str, several_nights: bool) -> Column:
 
 
 def _arrivals_by_student_id(keyed: DataFrame, several_nights: bool) -> DataFrame:
-    students = _one_student_per(keyed, Identity.STUDENT_ID, score_count=F.count_if("has_result"))
+    students = _one_student_per(keyed, Identity.STUDENT_ID)
     return students.withColumns(
         {
             "demographics_row": F.col("row_id"),
@@ -243,7 +320,6 @@ def _arrivals_by_either_key(keyed: DataFrame, several_nights: bool) -> DataFrame
         return {
             "latest": F.max(F.struct(*RECENCY)),
             "rows": F.count("*"),
-            "results": F.count_if("has_result"),
             "next_night": _next_night_with(key, several_nights),
         }
 
@@ -253,7 +329,6 @@ def _arrivals_by_either_key(keyed: DataFrame, several_nights: bool) -> DataFrame
     namesakes_at_most = F.coalesce("by_cb_id.rows", F.lit(2**40))
     return match_on_each_key(students, keyed, either, summary, within=["night"]).select(
         *students.columns,
-        F.coalesce("by_cb_id.results", F.lit(0)).alias("score_count"),
         over_any_key(F.greatest, either, "latest")["row_id"].alias("demographics_row"),
         slot_in_group(["night", "cb_id"], "row_id", namesakes_at_most).alias("slot"),
         over_any_key(F.least, either, "next_night").alias("replaced_on"),

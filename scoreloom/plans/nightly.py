@@ -1,140 +1,171 @@
 """The nightly run: validate, clean and load whatever has landed since the last one."""
 
-from collections import Counter
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.functions.feed import LOADED_COLUMNS, clean_feed
+from scoreloom.functions.feed import LOADED_COLUMNS, clean_feed, looks_cleaned
+from scoreloom.functions.literals import constant
+from scoreloom.operators.joins import lookup_join
+from scoreloom.operators.latest import latest_per_key
 from scoreloom.plans.cleanup import is_cleaned
-from scoreloom.plans.load import Identity, Load, plan_load, set_aside
+from scoreloom.plans.journal import JOURNAL_COLUMNS, LOADED_ROWS, latest_night, plan_nights
+from scoreloom.plans.load import ROW_COUNTS, Identity, set_aside
 from scoreloom.schema import FEED_COLUMNS
 from scoreloom.sources.archive import Archive
 from scoreloom.sources.landing import (
     Delivery,
     Landed,
-    by_delivery,
+    Parser,
     list_deliveries,
     read_deliveries,
+    with_stamps,
 )
 from scoreloom.sources.store import Snapshot
-from scoreloom.sources.tables import (
-    Model,
-    open_model_store,
-    open_or_create_model_store,
-    small_table,
-)
+from scoreloom.sources.tables import open_model_store, open_or_create_model_store, small_table
 from scoreloom.sources.workspace import Workspace, output_folder, save_table, side_by_side
 
-_COUNT_COLUMNS = {
-    "schools": "school_rows",
-    "students": "student_rows",
-    "demographics": "demographics_rows",
-    "scores": "score_rows",
+DELIVERY_LOG = "delivery_log"
+
+_OUTCOME_TYPES = {
+    "version": "int",
+    "delivery": "string",
+    "file_date": "date",
+    "stamp": "bigint",
+    "digest": "bigint",
+    "header_line": "string",
+    "status": "string",
+    "rows_loaded": "bigint",
+    "rejected_lines": "bigint",
 }
-_OUTCOME_SCHEMA = (
-    "version int, delivery string, file_date date, stamp string, header_line string, "
-    "status string, rows_loaded bigint, rejected_lines bigint"
-)
 
 
 def run_nightly(
-    spark: SparkSession, landing: str, location: str, identity: Identity, *, clean: bool = True
+    spark: SparkSession,
+    landing: str,
+    location: str,
+    identity: Identity,
+    *,
+    clean: bool = True,
+    refuse_cleaned: bool = True,
 ) -> DataFrame:
     """Load the new deliveries of a landing folder into the model at `location`, in night order.
 
-    Returns one row per new delivery: its status ('loaded', 'bad_header' or 'no_rows') and the
-    tables' row counts after it. A refused delivery changes nothing and does not hold up later
-    ones. These rows are appended to the model's `delivery_log`, and refused lines to its
-    `rejected_lines`, in the same atomic change as the tables, so a delivery is never taken twice.
-    The cleanup job's output is not cleaned again; pass `clean=False` for other cleaned files.
+    A delivery is new if its content differs from the last one of its name. One that lands late
+    takes its place among the loaded ones, so the model does not depend on the order of arrival.
+
+    Returns one row per new delivery: its status ('loaded', 'bad_header', 'no_rows' or
+    'already_cleaned') and the tables' row counts after it. A refused delivery changes nothing and
+    does not hold up later ones. These rows are appended to the model's `delivery_log`, and refused
+    lines to its `rejected_lines`, in the same atomic change as the tables.
+
+    The cleanup job's output is not cleaned again. Other cleaned files are recognised by their
+    values and refused, until a run with `clean=False` takes them as they are.
     """
     snapshot = open_model_store(spark, location)
-    deliveries = _not_yet_logged(list_deliveries(spark, landing), snapshot)
+    stamped = with_stamps(spark, landing, list_deliveries(spark, landing))
+    clean = clean and not is_cleaned(spark, landing)
+    seen = _last_seen(snapshot, retry_cleaned=not (clean and refuse_cleaned))
+    changed = lookup_join(stamped, seen, ["delivery", "stamp"], "anti", nulls_match=True)
+    deliveries = sorted(map(Delivery._make, changed.collect()))
     if not deliveries:
-        counts = [f"{column} bigint" for column in _COUNT_COLUMNS.values()]
-        return small_table(spark, [], ", ".join([_OUTCOME_SCHEMA, *counts]))
+        return _no_outcomes(spark)
 
-    clean = clean and not is_cleaned(spark, landing)
     with Workspace(spark) as workspace:
-        landed = read_feed_rows(workspace, deliveries, clean=clean)
-        rows = landed.usable.select("night", "row_id", "file_date", *FEED_COLUMNS)
-        load = plan_load(Model(snapshot.table), rows, identity, workspace, night="night")
-        records = {
-            "delivery_log": _log_entries(landed.deliveries, load, snapshot),
-            "rejected_lines": landed.rejected,
-            **set_aside(rows.drop("night"), identity),
-        }
-        snapshot = snapshot.write(load.after.tables(), append=records).publish()
-    return snapshot.last_appended("delivery_log")
-
-
-def _not_yet_logged(deliveries: list[Delivery], snapshot: Snapshot) -> list[Delivery]:
-    if "delivery_log" not in snapshot:
-        return deliveries
-    still_landed = F.col("delivery").isin([delivery.name for delivery in deliveries])
-    log = snapshot.table("delivery_log").where(still_landed).select("delivery", "stamp")
-    logged = {tuple(row) for row in log.collect()}
-    return [each for each in deliveries if (each.name, each.stamp) not in logged]
+        landed = read_deliveries(workspace, landing, deliveries, feed_parser(clean=clean))
+        outcomes = _outcomes(landed.deliveries, seen, snapshot, clean and refuse_cleaned)
+        return _load(snapshot, landed, outcomes, identity, workspace)
 
 
-def can_be_loaded(header: list[str]) -> bool:
-    """Every loaded column must be named exactly once, in any order and case; others may vary."""
-    mentions = Counter(name.lower() for name in header)
-    return all(mentions[column] == 1 for column in LOADED_COLUMNS)
+def feed_parser(*, clean: bool) -> Parser:
+    """Lines as the 61 feed columns: cells are picked by header name, and absent ones are null.
 
+    Every loaded column must be named exactly once, in any order and case; others may vary.
+    """
 
-def read_feed_rows(workspace: Workspace, deliveries: list[Delivery], *, clean: bool) -> Landed:
-    """Lines as the 61 feed columns: cells are picked by header name, and absent ones are null."""
-
-    def positions(header: list[str]) -> list[int | None]:
-        named = {name.lower(): position for position, name in enumerate(header)}
-        return [named.get(column) for column in FEED_COLUMNS]
+    def positions(header: Column) -> Column:
+        named = F.transform(header, lambda name: F.lower(name))
+        needed = constant(list(LOADED_COLUMNS), "array<string>")
+        found = F.filter(named, lambda name: F.array_contains(needed, name))
+        columns = constant(list(FEED_COLUMNS), "array<string>")
+        places = F.transform(columns, lambda name: F.array_position(named, name).cast("int") - 1)
+        return F.when(F.sort_array(found) == F.sort_array(needed), places)
 
     def parse(lines: DataFrame) -> DataFrame:
-        layout = by_delivery([positions(each.header) for each in deliveries], "array<int>")
         picked = [f"get(cells, layout[{at}]) AS {name}" for at, name in enumerate(FEED_COLUMNS)]
-        rows = lines.withColumn("layout", layout).selectExpr("* EXCEPT (cells, layout)", *picked)
+        rows = lines.selectExpr("* EXCEPT (cells, layout)", *picked)
+        rows = rows.withColumn("looks_cleaned", looks_cleaned())
         return clean_feed(rows) if clean else rows
 
-    return read_deliveries(workspace, deliveries, parse, can_be_loaded)
-
-
-def _status(delivery: Delivery) -> str:
-    if not can_be_loaded(delivery.header):
-        return "bad_header"
-    return "loaded" if delivery.usable_lines else "no_rows"
-
-
-def _log_entries(deliveries: list[Delivery], load: Load, snapshot: Snapshot) -> DataFrame:
-    outcomes = [
-        (
-            *(night, snapshot.version + 1, each.name, each.file_date, each.stamp, each.header_line),
-            *(_status(each), each.usable_lines, each.rejected_lines),
-        )
-        for night, each in enumerate(deliveries)
-    ]
-    first = F.coalesce("added_on", F.lit(0))
-    last = F.coalesce("replaced_on", F.lit(len(deliveries))) - 1
-    counts = (
-        load.lifetimes()
-        .where(first <= last)
-        .withColumn("night", F.explode(F.sequence(first, last)))
-        .groupBy("night")
-        .agg(
-            *[
-                F.sum(F.when(F.col("table_name") == table, F.col("rows"))).alias(column)
-                for table, column in _COUNT_COLUMNS.items()
-            ]
-        )
-    )
-    return (
-        small_table(snapshot.spark, outcomes, f"night int, {_OUTCOME_SCHEMA}")
-        .coalesce(1)
-        .join(counts, "night", "left")
-        .fillna(0, list(_COUNT_COLUMNS.values()))
-        .drop("night")
+    return Parser(positions, parse)
+
+
+def _no_outcomes(spark: SparkSession) -> DataFrame:
+    types = _OUTCOME_TYPES | dict.fromkeys(ROW_COUNTS, "bigint")
+    return small_table(spark, [], ", ".join(map(" ".join, types.items())))
+
+
+def _last_seen(snapshot: Snapshot, *, retry_cleaned: bool) -> DataFrame:
+    """Per delivery name, the stamp and digest that it had when it was last read."""
+    log = snapshot.table(DELIVERY_LOG) if DELIVERY_LOG in snapshot else _no_outcomes(snapshot.spark)
+    verdict = F.max_by("status", F.when(F.col("status") != "unchanged", F.col("version")))
+    seen = latest_per_key(log, ["delivery"], ["version"], ["stamp", "digest"], verdict=verdict)
+    seen = seen.where(F.col("verdict") != "already_cleaned") if retry_cleaned else seen
+    return seen.select("delivery", "stamp", F.col("digest").alias("last_digest"))
+
+
+def _night(snapshot: Snapshot) -> Column:
+    """Orders deliveries by date, then name, and a corrected one after what it corrects."""
+    version = F.lit(f"{snapshot.version + 1:08d}")
+    return F.concat_ws("\t", F.col("file_date").cast("string"), "delivery", version)
+
+
+def _outcomes(
+    deliveries: DataFrame, seen: DataFrame, snapshot: Snapshot, refuse_cleaned: bool
+) -> DataFrame:
+    status = (
+        F.when(F.col("digest") == F.col("last_digest"), "unchanged")
+        .when(~F.col("accepted"), "bad_header")
+        .when(F.col("usable_lines") == 0, "no_rows")
+        .when(F.col("already_cleaned") & refuse_cleaned, "already_cleaned")
+        .otherwise("loaded")
     )
+    described = {
+        "night": _night(snapshot),
+        "version": F.lit(snapshot.version + 1),
+        "status": status,
+        "rows_loaded": F.when(status == "loaded", F.col("usable_lines")).otherwise(0),
+    }
+    known = deliveries.join(seen.drop("stamp"), "delivery", "left")
+    return known.withColumns(described).select("night", *_OUTCOME_TYPES)
+
+
+def _load(
+    snapshot: Snapshot,
+    landed: Landed,
+    outcomes: DataFrame,
+    identity: Identity,
+    workspace: Workspace,
+) -> DataFrame:
+    """Publish the deliveries. Merely touched ones are logged too, so as not to be read again."""
+    listed = outcomes.select("delivery", "night", "status").collect()
+    touched = [each.delivery for each in listed if each.status == "unchanged"]
+    if len(touched) == len(listed):
+        return _no_outcomes(snapshot.spark)
+    nights = [each.night for each in listed if each.status == "loaded"]
+    passed_over = [each.delivery for each in listed if each.status != "loaded"]
+    usable = landed.usable.where(~F.col("delivery").isin(passed_over))
+    rows = usable.withColumn("night", _night(snapshot)).select(*JOURNAL_COLUMNS)
+
+    load = plan_nights(snapshot, rows, nights, identity, workspace)
+    records = {
+        LOADED_ROWS: rows,
+        DELIVERY_LOG: load.with_counts(outcomes, ROW_COUNTS).drop("night"),
+        "rejected_lines": landed.rejected.where(~F.col("delivery").isin(touched)),
+        **set_aside(usable.select("row_id", "file_date", *FEED_COLUMNS), identity),
+    }
+    draft = load.write(snapshot, append=records)
+    published = draft.publish(latest_night=latest_night(snapshot, *nights))
+    return published.last_appended(DELIVERY_LOG).where(F.col("status") != "unchanged")
 
 
 def nightly_run_from_files(
@@ -146,17 +177,18 @@ def nightly_run_from_files(
     open_or_create_model_store(spark, location, data_dir)
     archive = Archive(spark, data_dir)
     archive.restore(landing)
-    outcomes = archive.with_file_ids(run_nightly(spark, landing, location, Identity.EITHER_KEY))
-    return outcomes.select("file_id", "status", "rows_loaded", *_COUNT_COLUMNS.values())
+    outcomes = run_nightly(spark, landing, location, Identity.EITHER_KEY, refuse_cleaned=False)
+    return archive.with_file_ids(outcomes).select("file_id", "status", "rows_loaded", *ROW_COUNTS)
 
 
 def feed_file_import(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land the archived files and stage their usable lines as one table of the feed columns."""
     output = output_folder(spark, "feed_file_import", output)
-    archive = Archive(spark, data_dir)
-    archive.restore(f"{output}/landing")
+    archive, landing = Archive(spark, data_dir), f"{output}/landing"
+    archive.restore(landing)
     with Workspace(spark) as workspace:
-        landed = read_feed_rows(workspace, list_deliveries(spark, f"{output}/landing"), clean=False)
+        deliveries = list_deliveries(spark, landing)
+        landed = read_deliveries(workspace, landing, deliveries, feed_parser(clean=False))
         rows = archive.with_line_ids(landed.usable).select("line_id", "file_id", *FEED_COLUMNS)
         return side_by_side(
             spark,

@@ -21,7 +21,7 @@ from scoreloom.sources.tables import (
     read_table,
     table_path,
 )
-from scoreloom.sources.workspace import output_folder, save_table
+from scoreloom.sources.workspace import Workspace, output_folder, save_table
 
 # Two scores of one student that agree in these columns are the same result.
 RESULT_IDENTITY = ("assessment_date", "registration_number", "total_score")
@@ -34,7 +34,6 @@ def append_new_scores(snapshot: Snapshot, staged: DataFrame) -> tuple[Snapshot,
     appended to `unmatched_results`.
     """
     students, scores = snapshot.table("students"), snapshot.table("scores")
-    keys = KeySpace.measure(staged, scores)
     columns = names(SCORE_FIELDS)
     results = staged.where(has_result()).select("row_id", *stored("cb_id", *columns))
 
@@ -47,11 +46,13 @@ def append_new_scores(snapshot: Snapshot, staged: DataFrame) -> tuple[Snapshot,
     details = [column for column in columns if column not in RESULT_IDENTITY]
     distinct_results = latest_per_key(results, ["cb_id", *RESULT_IDENTITY], ["row_id"], details)
     offers = lookup_join(distinct_results, owners, ["cb_id"], "inner")
-    added = rows_missing_from(scores, offers, ["student_key", *RESULT_IDENTITY]).select(
-        keys.score_key(F.col("slot")).alias("score_key"), "student_key", *columns, "row_id"
-    )
-    appended = {"scores": added, "unmatched_results": without_keys(results, namesakes, "cb_id")}
-    return snapshot.write(append=appended).publish(), keys
+    missing = rows_missing_from(scores, offers, ["student_key", *RESULT_IDENTITY])
+    unmatched = without_keys(results, namesakes, "cb_id")
+    with Workspace(snapshot.spark) as workspace:
+        keys = KeySpace.measure(staged, [scores], workspace)
+        added = keys.with_score_key(missing).select("score_key", "student_key", *columns, "row_id")
+        draft = snapshot.write(append={"scores": added, "unmatched_results": unmatched})
+    return draft.publish(), keys
 
 
 def scores_append_new(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -182,3 +182,31 @@ SELECT cb_id, (row_number() OVER in_order)::INT AS spell_number, school_code,
     lead(valid_from) OVER in_order AS valid_to, nights_seen
 FROM spells WINDOW in_order AS (PARTITION BY cb_id ORDER BY valid_from)
 """
+
+_FIRST_FILLED = listed(
+    f"arg_min({column}, place) AS {column}"
+    for column in ("last_name", "first_name", "middle_initial", "birth_date", "described")
+)
+
+STUDENT_RECORDS_MERGE_SQL = f"""
+WITH ranked AS (
+    SELECT *, row_number() OVER person AS place, first(student_key) OVER person AS survivor
+    FROM students
+    LEFT JOIN (SELECT student_key, max(assessment_date) AS last_sat FROM scores GROUP BY ALL)
+        USING (student_key)
+    LEFT JOIN (SELECT student_key, student_key AS described FROM demographics) USING (student_key)
+    WINDOW person AS (
+        PARTITION BY cb_id, CASE WHEN {trimmed("cb_id")} IS NULL THEN student_key END
+        ORDER BY last_sat DESC NULLS LAST, student_key DESC)),
+persons AS (SELECT survivor, {_FIRST_FILLED}, count(*) AS members FROM ranked GROUP BY ALL),
+moved AS (
+    SELECT survivor, {listed(_SCORES)}, max(score_key) AS score_key
+    FROM scores JOIN ranked USING (student_key) GROUP BY ALL)
+SELECT students.student_key, cb_id, school_code, persons.* EXCLUDE (survivor, described),
+    school_id, cohort_year, coalesce(score_count, 0) AS score_count, latest_total
+FROM persons
+JOIN students ON students.student_key = survivor
+LEFT JOIN demographics ON demographics.student_key = described
+LEFT JOIN (SELECT survivor, {_SCORES_IN_BRIEF.format("score_key")} FROM moved GROUP BY ALL)
+    USING (survivor)
+"""

@@ -1,18 +1,14 @@
 """Restoring archived deliveries, the `feed_files` and `feed_lines` tables, to a landing folder."""
 
-import re
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.operators.joins import lookup_join
-from scoreloom.operators.ranking import id_block, with_weight_before
-from scoreloom.sources.delimited import COMMA, TAB
+from scoreloom.operators.ranking import id_blocks, with_weight_before
+from scoreloom.sources.delimited import COMMA
 from scoreloom.sources.filesystem import Folder
 from scoreloom.sources.landing import write_deliveries
-from scoreloom.sources.tables import read_table, small_table
-
-_EXTENSIONS = {COMMA: "csv", TAB: "txt"}
+from scoreloom.sources.tables import read_table
 
 
 class Archive:
@@ -20,19 +16,13 @@ class Archive:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self._spark = spark
-        # The listing of the landing folder to be: one row per file.
-        listing = read_table(spark, data_dir, "feed_files").collect()
-        listing.sort(key=lambda file: (file.file_date, file.file_id))
-        self._files = {_delivery_name(file, place): file for place, file in enumerate(listing, 1)}
-        self._file_ids = small_table(
-            spark,
-            [(name, file.file_id) for name, file in self._files.items()],
-            "delivery string, file_id bigint",
-        )
+        self._files = read_table(spark, data_dir, "feed_files").withColumn("delivery", _name())
+        self._file_ids = self._files.select("delivery", "file_id")
+        self._unnumbered = read_table(spark, data_dir, "feed_lines")
         numbered = with_weight_before(
-            read_table(spark, data_dir, "feed_lines"),
+            self._unnumbered,
             group=["file_id"],
-            block=id_block("line_id"),
+            blocks=id_blocks("line_id"),
             order=F.col("line_id"),
             weight=F.lit(1),
         ).withColumn("line_number", F.col("weight_before") + 1)
@@ -40,17 +30,18 @@ class Archive:
 
     def restore(self, landing: str) -> None:
         """Write the files to a new landing folder; one without a header has no bytes."""
-        header_lines = {name: file.header_line for name, file in self._files.items()}
-        headed = {name: line for name, line in header_lines.items() if line is not None}
+        counts = self._unnumbered.groupBy("file_id").agg(F.count("*").alias("line_count"))
+        headed = self._files.dropna(subset="header_line").join(counts, "file_id", "left")
         text = F.col("line_text")
         # A line break inside a record would shift the numbers of all the lines after it.
         broken_up = F.raise_error(F.format_string("archived line %d has a line break", "line_id"))
         lines = self._lines.withColumn(
             "text", F.when(text.contains("\n"), broken_up).otherwise(text)
         )
-        write_deliveries(headed, lines, F.lit(True), landing)
-        for name in header_lines.keys() - headed.keys():
-            Folder(self._spark, landing).create_text(name, "")
+        write_deliveries(headed.fillna(0, ["line_count"]), lines, landing)
+        folder = Folder(self._spark, landing)
+        for (name,) in self._files.where(F.isnull("header_line")).select("delivery").collect():
+            folder.create_text(name, "")
 
     def with_file_ids(self, per_delivery: DataFrame) -> DataFrame:
         return per_delivery.join(self._file_ids, "delivery")
@@ -60,7 +51,9 @@ class Archive:
         return per_line.join(self._lines.select(*place, "line_id", "file_id"), place)
 
 
-def _delivery_name(file: Row, place: int) -> str:
-    """A unique name that carries the night, the order within it and the separator."""
-    stem = re.sub(r"[^A-Za-z0-9-]", "_", file.file_name.partition(".")[0])
-    return f"{file.file_date}_{place:06d}_{stem}.{_EXTENSIONS[file.cell_separator]}"
+def _name() -> Column:
+    """A unique name that carries the night and the separator, and sorts like the file id."""
+    place = F.lpad(F.hex(F.col("file_id").bitwiseXOR(-(2**63))), 16, "0")
+    stem = F.regexp_replace(F.substring_index("file_name", ".", 1), "[^A-Za-z0-9-]", "_")
+    extension = F.when(F.col("cell_separator") == COMMA, ".csv").otherwise(".txt")
+    return F.concat_ws("_", F.col("file_date").cast("string"), place, F.concat(stem, extension))

@@ -8,7 +8,6 @@ A cell that starts with a double quote runs to the next undoubled one, which mus
 the separator or the end of the line. Quotes anywhere else are plain text.
 """
 
-import csv
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -26,12 +25,10 @@ CSV_OPTIONS = {
 }
 
 
-def split_header(line: str, separator: str) -> list[str]:
+def split_header(line: Column, separator: Column) -> Column:
     """The names in a header line; if its quoting is broken, the quotes are part of the names."""
-    try:
-        return next(csv.reader([line], delimiter=separator, strict=True)) or [""]
-    except csv.Error:
-        return line.split(separator)
+    plain = _per_separator(separator, lambda mark: F.split(line, mark))
+    return F.coalesce(split_cells(line, separator), plain)
 
 
 def count_cells(line: Column, separator: Column) -> Column:

@@ -4,18 +4,13 @@ import re
 import uuid
 from contextlib import closing
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import SparkSession
 
-# Keeps a huge file without line ends from being read whole in search of its header.
-_LINE_LIMIT = 2**20
-
 
 @dataclass(frozen=True)
 class Entry:
     name: str
-    is_folder: bool
     modified_ms: int
 
 
@@ -52,34 +47,12 @@ class Folder:
         for status in self._fs.listStatus(self._new_path(self.path)):
             name = status.getPath().getName()
             if not name.startswith(("_", ".")):
-                listed.append(Entry(name, status.isDirectory(), status.getModificationTime()))
+                listed.append(Entry(name, status.getModificationTime()))
         return listed
 
-    def size(self, name: str) -> int:
-        """The bytes of a file, or of everything in a folder."""
-        return self._fs.getContentSummary(self._new_path(self.child(name))).getLength()
-
-    def first_line(self, name: str) -> str | None:
-        """The first line of a text file, or of any one in a folder; None if there is no line."""
-        top, line = self.child(name), self._hadoop("io.Text")()
-        files = self._fs.listFiles(self._new_path(top), True)
-        while files.hasNext():
-            path = files.next().getPath()
-            if re.search("/[_.]", path.toString().removeprefix(top)):
-                continue
-            with closing(self._open_decompressed(path)) as stream:
-                reader = self._hadoop("util.LineReader")(stream, b"\n")
-                if reader.readLine(line, _LINE_LIMIT, _LINE_LIMIT):
-                    return line.toString().removeprefix("\ufeff").rstrip("\r")
-        return None
-
-    def _open_decompressed(self, path):
-        stream, codec = self._fs.open(path), self._codecs.getCodec(path)
-        return codec.createInputStream(stream) if codec else stream
-
-    @cached_property
-    def _codecs(self):
-        return self._hadoop("io.compress.CompressionCodecFactory")(self._fs.getConf())
+    def size(self) -> int:
+        """The bytes of everything inside."""
+        return self._fs.getContentSummary(self._new_path(self.path)).getLength()
 
     def read_text(self, name: str) -> str:
         with closing(self._fs.open(self._new_path(self.child(name)))) as stream:

@@ -3,67 +3,73 @@
 Each entry of a landing folder is one *delivery*: a UTF-8 text file, or a folder of such files that
 all start with the same header and are read in name order. A name with the extension `.csv` means
 commas, any other means tabs. The night is the date in the name, or else the day it was written.
+
+Only the folder's listing is handled outside of tasks. However many files there are, they are read
+by one scan, and their headers, line numbers and digests are tables.
 """
 
 import re
-from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from contextlib import suppress
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from pathlib import PurePosixPath
+from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scoreloom.functions.literals import constant
 from scoreloom.operators.joins import lookup_join
 from scoreloom.sources.delimited import COMMA, TAB, split_cells, split_header
 from scoreloom.sources.filesystem import Entry, Folder, literal_path
-from scoreloom.sources.tables import small_table, union_all
+from scoreloom.sources.tables import small_table
 from scoreloom.sources.workspace import Workspace
 
 LINES_PER_PART = 250_000
 
-_SPLIT = ["night", "part", "split_start"]
-_SPLIT_SCHEMA = "night int, part string, split_start bigint"
+_SPLIT = ["entry", "part", "split_start"]
+_LISTING_SCHEMA = "file_date date, delivery string, entry string, separator string, stamp bigint"
 
 
-@dataclass(frozen=True, order=True)
-class Delivery:
+class Delivery(NamedTuple):
     """One entry of a landing folder. Deliveries sort in the order in which they are loaded."""
 
     file_date: date
     name: str
-    path: str
-    # Tells apart deliveries that arrive under the same name on different nights.
-    stamp: str
-    # None for a file of no bytes, and for a folder whose files disagree on their header.
-    header_line: str | None
-    # Known once the delivery has been read.
-    usable_lines: int = 0
-    rejected_lines: int = 0
+    entry: str
+    separator: str
+    # Changes whenever one of its files is written; known once `with_stamps` has looked.
+    stamp: int | None = None
 
-    @property
-    def separator(self) -> str:
-        return COMMA if ".csv" in PurePosixPath(self.name.lower()).suffixes else TAB
 
-    @property
-    def header(self) -> list[str]:
-        return [] if self.header_line is None else split_header(self.header_line, self.separator)
+@dataclass(frozen=True)
+class Parser:
+    """How lines become rows.
+
+    `layout` turns the names of a header into an array, or into null to refuse the header. `parse`
+    gets lines with that `layout` and their `cells`, null for a faulty line. It replaces the two by
+    the columns to keep, and adds whether the line `looks_cleaned`.
+    """
+
+    layout: Callable[[Column], Column]
+    parse: Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Landed:
     """Deliveries that have been read, and their lines after the header.
 
-    Besides its parsed columns, a line has: `night`, its delivery's position in the list;
-    `delivery` and `file_date`; `line_number`, from 1 within the delivery; `row_id`, unique and
-    rising over all deliveries; and, if it cannot be used, a `fault` and its `text`.
+    A delivery has its `header_line`, null without one or if its files disagree; whether that was
+    `accepted`; its `line_count`, `usable_lines` and `rejected_lines`; whether all usable lines are
+    `already_cleaned`; and a `digest` of its content.
+
+    Besides its parsed columns, a line has: `delivery`, `file_date` and `separator`; `line_number`,
+    from 1 within the delivery; a unique `row_id` that rises with it; and, if it cannot be used, a
+    `fault` and its `text`.
     """
 
-    deliveries: list[Delivery]
+    deliveries: DataFrame
     lines: DataFrame
 
     @property
@@ -83,17 +89,16 @@ def list_deliveries(spark: SparkSession, landing: str) -> list[Delivery]:
     folder = Folder(spark, landing)
     if not folder.exists() or folder.is_plain_file():
         raise FileNotFoundError(f"no landing folder at {landing}")
-    return sorted(_describe(folder, entry) for entry in folder.entries())
+    return sorted(map(_describe, folder.entries()))
 
 
-def _describe(folder: Folder, entry: Entry) -> Delivery:
+def _describe(entry: Entry) -> Delivery:
     name = entry.name
     if name.startswith("delivery="):
         name = unquote(name.removeprefix("delivery="))
-    # Object stores keep no modification time for folders.
-    stamp = f"{folder.size(entry.name)}@{0 if entry.is_folder else entry.modified_ms}"
     night = _date_in(name) or datetime.fromtimestamp(entry.modified_ms / 1000, UTC).date()
-    return Delivery(night, name, folder.child(entry.name), stamp, folder.first_line(entry.name))
+    separator = COMMA if ".csv" in PurePosixPath(name.lower()).suffixes else TAB
+    return Delivery(night, name, entry.name, separator)
 
 
 def _date_in(name: str) -> date | None:
@@ -103,146 +108,150 @@ def _date_in(name: str) -> date | None:
     return None
 
 
-def by_delivery(values: list, data_type: str) -> Column:
-    """For a line that is being read: its delivery's entry in a list with one per delivery."""
-    return constant(values, f"array<{data_type}>")[F.col("night")]
+def with_stamps(spark: SparkSession, landing: str, deliveries: Sequence[Delivery]) -> DataFrame:
+    """The deliveries as rows, stamped by their files' names, sizes and times; none is opened."""
+    files = spark.read.load(literal_path(str(landing)), "binaryFile", recursiveFileLookup=True)
+    stamps = files.groupBy(_entry(spark, landing)).agg(
+        F.bit_xor(F.xxhash64("_metadata.file_name", "length", "modificationTime")).alias("stamp")
+    )
+    listing = small_table(spark, deliveries, _LISTING_SCHEMA)
+    return listing.drop("stamp").join(stamps, "entry", "left").select(listing.columns)
+
+
+def _entry(spark: SparkSession, landing: str) -> Column:
+    """In a scan of the landing folder, the name of the entry that a row's file belongs to."""
+    depth = len(re.split("/+", Folder(spark, landing).path.rstrip("/")))
+    encoded = F.split("_metadata.file_path", "/+")[depth]
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("entry")
 
 
 def read_deliveries(
-    workspace: Workspace,
-    deliveries: Sequence[Delivery],
-    parse: Callable[[DataFrame], DataFrame],
-    accepts: Callable[[list[str]], bool] = bool,
+    workspace: Workspace, landing: str, deliveries: Sequence[Delivery], parser: Parser
 ) -> Landed:
-    """Read deliveries in parallel splits, each by its own header, if that is one it `accepts`.
+    """Read some deliveries of a landing folder in parallel splits, each by its own header.
 
-    `parse` turns the `cells` of a line, null for a faulty one, into the columns to keep. A task
-    knows only the order of lines within its split, so the parsed lines are saved once with that
-    order, which also fixes it against retries. One summary row per split then numbers the lines
-    without sorting or shuffling them.
+    A task knows only the order of lines within its split, so the lines are saved once with that
+    order, which also fixes it against retries. One summary row per split then gives them their
+    header and their numbers, without sorting them.
     """
-    staged = workspace.save(parse(_split_lines(workspace.spark, deliveries, accepts)))
-    splits = _summarise_splits(staged)
-
-    mixed = {split.night for split in splits if split.opens_with_other_header}
-    if mixed:
-        headless = [
-            replace(delivery, header_line=None) if night in mixed else delivery
-            for night, delivery in enumerate(deliveries)
-        ]
-        return read_deliveries(workspace, headless, parse, accepts)
-
-    places, lines, usable, rejected = [], Counter(), Counter(), Counter()
-    for split in splits:
-        delivery, before = deliveries[split.night], (lines[split.night], lines.total())
-        places.append((*split[:3], delivery.name, delivery.file_date, split.first_data, *before))
-        lines[split.night] += split.lines
-        usable[split.night] += split.usable
-        rejected[split.night] += split.rejected
-    counted = [
-        replace(delivery, usable_lines=usable[night], rejected_lines=rejected[night])
-        for night, delivery in enumerate(deliveries)
-    ]
-    return Landed(counted, _number_lines(staged, places))
-
-
-def _split_lines(
-    spark: SparkSession, deliveries: Sequence[Delivery], accepts: Callable[[list[str]], bool]
-) -> DataFrame:
-    scans = [
-        spark.read.text(literal_path(each.path), lineSep="\n", recursiveFileLookup=True).selectExpr(
-            f"{night} AS night",
-            "_metadata.file_path AS part",
-            "_metadata.file_block_start AS split_start",
-            "value",
+    scanned = workspace.save(_scan(workspace.spark, landing, deliveries))
+    opens_file = F.col("split_start") == 0
+    splits = workspace.save(
+        scanned.groupBy(*_SPLIT).agg(
+            F.min_by(F.when(opens_file, F.col("text")), "sequence").alias("header_line"),
+            (F.min("sequence") + opens_file.cast("int")).alias("first_data"),
+            (F.count("*") - opens_file.cast("int")).alias("lines"),
         )
-        for night, each in enumerate(deliveries)
-    ]
-    text = F.expr(r"trim(TRAILING '\r' FROM value)")
-    separator = by_delivery([each.separator for each in deliveries], "string")
-    lines = union_all(scans or [small_table(spark, [], f"{_SPLIT_SCHEMA}, value string")]).select(
-        *_SPLIT,
-        F.monotonically_increasing_id().alias("sequence"),
-        text.alias("text"),
-        split_cells(text, separator).alias("cells"),
     )
-
-    text = F.col("text")
-    header_line = by_delivery([each.header_line for each in deliveries], "string")
-    widths = [len(each.header) if accepts(each.header) else None for each in deliveries]
-    width = by_delivery(widths, "int")
-    # Missing cells are no fault: they count as empty.
-    fault = (
-        F.when(text == "", "empty")
-        .when(width.isNull(), "bad_header")
-        .when(~F.is_valid_utf8(text), "bad_encoding")
-        .when(F.isnull("cells"), "broken_quoting")
-        .when(F.size("cells") > width, "surplus_cells")
+    headers = _headers(small_table(workspace.spark, deliveries, _LISTING_SCHEMA), splits, parser)
+    lines = workspace.save(parser.parse(_with_cells(_numbered(scanned, splits, headers))))
+
+    usable = F.isnull("fault")
+    counts = lines.groupBy("delivery").agg(
+        F.count("*").alias("line_count"),
+        F.count_if(usable).alias("usable_lines"),
+        F.count_if(F.col("fault") != "empty").alias("rejected_lines"),
+        F.bool_and(F.when(usable, F.col("looks_cleaned"))).alias("already_cleaned"),
+        F.bit_xor("digest").alias("digest"),
     )
-    return lines.withColumn("fault", fault).withColumns(
-        {
-            "reads_as_header": text == header_line,
-            "text": F.when(F.isnotnull("fault"), text),
-            "cells": F.when(F.isnull("fault"), F.col("cells")),
-        }
+    described = (
+        headers.join(counts, "delivery", "left")
+        .fillna({"line_count": 0, "usable_lines": 0, "rejected_lines": 0, "already_cleaned": False})
+        .withColumn("accepted", F.isnotnull("layout"))
+        .withColumn("digest", F.xxhash64("header_line", "digest"))
+        .drop("entry", "width", "layout")
     )
+    return Landed(workspace.save(described), lines.drop("digest", "looks_cleaned"))
 
 
-def _summarise_splits(staged: DataFrame) -> list[Row]:
-    """One row per input split, in file order: as many as Spark itself plans the scan with."""
-    opens_file = F.col("split_start") == 0
+def _scan(spark: SparkSession, landing: str, deliveries: Sequence[Delivery]) -> DataFrame:
+    """The filter is on file names alone, so the files of other deliveries are never opened."""
+    entry = _entry(spark, landing)
+    return (
+        spark.read.text(literal_path(str(landing)), lineSep="\n", recursiveFileLookup=True)
+        .where(entry.isin([each.entry for each in deliveries]))
+        .select(
+            entry,
+            F.col("_metadata.file_path").alias("part"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("sequence"),
+            F.expr(r"trim(TRAILING '\r' FROM value)").alias("text"),
+        )
+    )
 
-    def after_header(condition: Column) -> Column:
-        counts = F.when(condition, 1).otherwise(0)
-        return F.sum(counts) - F.when(opens_file, F.min_by(counts, "sequence")).otherwise(0)
 
-    splits = staged.groupBy(*_SPLIT).agg(
-        (opens_file & ~F.min_by("reads_as_header", "sequence")).alias("opens_with_other_header"),
-        (F.min("sequence") + opens_file.cast("int")).alias("first_data"),
-        after_header(F.lit(True)).alias("lines"),
-        after_header(F.isnull("fault")).alias("usable"),
-        after_header(F.col("fault") != "empty").alias("rejected"),
+def _headers(listing: DataFrame, splits: DataFrame, parser: Parser) -> DataFrame:
+    first = F.min("header_line")
+    agreed = F.when((first == F.max("header_line")) & F.is_valid_utf8(first), first)
+    header = F.col("header")
+    return (
+        listing.join(splits.groupBy("entry").agg(agreed.alias("header_line")), "entry", "left")
+        .withColumn("header", split_header(F.col("header_line"), F.col("separator")))
+        .withColumn("layout", F.when(header.isNotNull(), parser.layout(header)))
+        .withColumn("width", F.array_size(header))
+        .drop("header")
     )
-    return sorted(splits.collect())
 
 
-def _number_lines(staged: DataFrame, places: list[tuple]) -> DataFrame:
-    helpers = ["first_data", "lines_before", "rows_before"]
-    schema = f"{_SPLIT_SCHEMA}, delivery string, file_date date"
-    splits = small_table(
-        staged.sparkSession, places, ", ".join([schema, *[f"{name} bigint" for name in helpers]])
-    )
+def _numbered(scanned: DataFrame, splits: DataFrame, headers: DataFrame) -> DataFrame:
+    """The lines after the headers. The windows here hold one narrow row per split."""
+
+    def lines_before(window) -> Column:
+        return F.sum("lines").over(window.orderBy(*_SPLIT)) - F.col("lines")
+
+    places = splits.select(
+        *_SPLIT,
+        "first_data",
+        lines_before(Window.partitionBy("entry")).alias("lines_before"),
+        lines_before(Window.partitionBy()).alias("rows_before"),
+    ).join(headers.drop("header_line", "stamp"), "entry")
     in_split = F.col("sequence") - F.col("first_data") + 1
     return (
-        lookup_join(staged, splits, _SPLIT, "inner", nulls_match=True)
+        lookup_join(scanned, places, _SPLIT, "inner", nulls_match=True)
         .where(in_split > 0)
         .withColumn("line_number", F.col("lines_before") + in_split)
         .withColumn("row_id", F.col("rows_before") + in_split)
-        .drop("part", "split_start", "sequence", "reads_as_header", *helpers)
+        .drop(*_SPLIT, "sequence", "first_data", "lines_before", "rows_before")
+    )
+
+
+def _with_cells(lines: DataFrame) -> DataFrame:
+    text = F.col("text")
+    # Missing cells are no fault: they count as empty.
+    fault = (
+        F.when(text == "", "empty")
+        .when(F.isnull("layout"), "bad_header")
+        .when(~F.is_valid_utf8(text), "bad_encoding")
+        .when(F.isnull("cells"), "broken_quoting")
+        .when(F.size("cells") > F.col("width"), "surplus_cells")
     )
+    judged = lines.withColumn("cells", split_cells(text, F.col("separator")))
+    kept = {
+        "digest": F.xxhash64("line_number", text),
+        "text": F.when(F.isnotnull("fault"), text),
+        "cells": F.when(F.isnull("fault"), F.col("cells")),
+    }
+    return judged.withColumn("fault", fault).withColumns(kept).drop("width")
 
 
-def write_deliveries(
-    header_lines: Mapping[str, str], lines: DataFrame, keep: Column, landing: str
-) -> None:
-    """Write the named deliveries to a new landing folder, in parts, so no task has a whole one.
+def write_deliveries(deliveries: DataFrame, lines: DataFrame, landing: str) -> None:
+    """Write deliveries to a new landing folder, in parts, so that no task has a whole one.
 
-    `lines` has delivery, text and a gapless line_number from 1. A line that fails `keep` holds
-    its place in the numbering but is not written.
+    `deliveries` has delivery, header_line and line_count. `lines` has delivery, text and a
+    line_number from 1 to that count; those of other deliveries are left out.
     """
-    openings = small_table(
-        lines.sparkSession,
-        [(name, 0, False) for name in header_lines],
-        "delivery string, line_number bigint, keep boolean",
+
+    def part(line_number: Column) -> Column:
+        return F.lpad(F.floor(line_number / LINES_PER_PART).cast("string"), 9, "0").alias("part")
+
+    starts = F.explode(F.sequence(F.lit(0), "line_count", F.lit(LINES_PER_PART)))
+    headers = deliveries.withColumn("start", starts).select(
+        "delivery", part(F.col("start")), F.lit(0), "header_line"
     )
-    header_line = F.try_element_at(constant(header_lines, "map<string, string>"), "delivery")
-    starts_part = F.col("line_number") % LINES_PER_PART == 0
-    part = F.lpad(F.floor(F.col("line_number") / LINES_PER_PART).cast("string"), 9, "0")
-    text = F.concat_ws("\n", F.when(starts_part, header_line), F.when(F.col("keep"), F.col("text")))
     (
-        union_all([lines.select("delivery", "line_number", "text", keep.alias("keep")), openings])
-        .where(F.col("delivery").isin(*header_lines) & (F.col("keep") | starts_part))
-        .select("delivery", part.alias("part"), "line_number", text.alias("text"))
+        lookup_join(lines, deliveries.select("delivery"), ["delivery"], "semi")
+        .select("delivery", part(F.col("line_number")), "line_number", "text")
+        .union(headers)
         .repartition("delivery", "part")
         .sortWithinPartitions("delivery", "part", "line_number")
         .drop("line_number")

@@ -3,20 +3,32 @@
 Tables are written to new folders, and then one small numbered file that lists them is renamed
 into place. Readers follow the highest number, so they see all of a job's output or none of it,
 and a job that dies before the rename leaves nothing visible. Earlier versions stay readable.
+
+A change costs what it touches: new rows go to a further folder, and deleted ones are listed by key
+and left out when the table is read.
 """
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
+from dataclasses import replace as amended
 from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from scoreloom.operators.upsert import without_keys
 from scoreloom.sources.filesystem import Folder, literal_path
 from scoreloom.sources.workspace import side_by_side
 
+# A table that has this many folders has its newest ones merged before it gets another.
+MAX_FOLDERS = 24
+
+# Per session, the location that it follows and what to call with each new version there.
+_followers = WeakKeyDictionary()
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -24,6 +36,7 @@ class Snapshot:
 
     `progress` records what has been applied. It is published together with the tables, which is
     what makes a restarted job skip exactly the work that readers can already see.
+    `deletions` names, for a table, the one-column table that lists the keys deleted from it.
     """
 
     spark: SparkSession = field(repr=False)
@@ -32,6 +45,7 @@ class Snapshot:
     folders: Mapping[str, list[str]] = field(default_factory=dict)
     schemas: Mapping[str, dict] = field(default_factory=dict, repr=False)
     progress: Mapping[str, object] = field(default_factory=dict)
+    deletions: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def open(cls, spark: SparkSession, location: str, version: int | None = None) -> "Snapshot":
@@ -48,6 +62,14 @@ class Snapshot:
         return name in self.folders
 
     def table(self, name: str) -> DataFrame:
+        rows = self.stored_rows(name)
+        if name not in self.deletions:
+            return rows
+        deleted = self.table(self.deletions[name])
+        return without_keys(rows, deleted, *deleted.columns)
+
+    def stored_rows(self, name: str) -> DataFrame:
+        """All rows in a table's folders, deleted ones included."""
         if name not in self:
             raise FileNotFoundError(f"no table {name} at {self.location}")
         return self._read(name, self.folders[name])
@@ -70,18 +92,46 @@ class Snapshot:
         append: Mapping[str, DataFrame] | None = None,
     ) -> "Snapshot":
         """A draft with tables replaced or extended. Nobody else sees it until it is published."""
-        append = append or {}
-        tables = {**(replace or {}), **append}
+        replace, append = replace or {}, append or {}
         folders, schemas, writes = {}, {}, []
-        for name, table in tables.items():
+
+        def new_folder(name: str, rows: DataFrame) -> str:
             folder = f"{name}/{self.version + 1}-{uuid.uuid4().hex}"
-            schema = table.schema.jsonValue()
-            writes.append(partial(table.write.parquet, self._absolute(folder)))
-            extends = name in append and name in self
-            folders[name] = [*self.folders[name], folder] if extends else [folder]
-            schemas[name] = _all_columns(self.schemas[name], schema) if extends else schema
+            writes.append(partial(rows.write.parquet, self._absolute(folder)))
+            return folder
+
+        for name, table in {**replace, **append}.items():
+            kept, schemas[name] = [], table.schema.jsonValue()
+            if name in append and name in self:
+                kept, to_merge = self._split_for_merging(self.folders[name])
+                if to_merge:
+                    kept.append(new_folder(name, self._read(name, to_merge)))
+                schemas[name] = _all_columns(self.schemas[name], schemas[name])
+            folders[name] = [*kept, new_folder(name, table)]
         side_by_side(self.spark, *writes)
-        return self._draft(folders, schemas)
+        deletions = {name: keys for name, keys in self.deletions.items() if name not in replace}
+        return amended(self._draft(folders, schemas), deletions=deletions)
+
+    def _split_for_merging(self, folders: list[str]) -> tuple[list[str], list[str]]:
+        """The folders to keep, and the newer ones to merge once there are too many.
+
+        An older folder joins the merge only if it is not much larger than all newer ones
+        together, so a row is rewritten a logarithmic number of times.
+        """
+        if len(folders) < MAX_FOLDERS:
+            return list(folders), []
+        sizes = [Folder(self.spark, self._absolute(folder)).size() for folder in folders]
+        keep = len(folders) // 2
+        while keep and sizes[keep - 1] <= 2 * sum(sizes[keep:]):
+            keep -= 1
+        return folders[:keep], folders[keep:]
+
+    def deleting(self, keys: str, tables: Iterable[str]) -> "Snapshot":
+        """A draft whose `tables` lack the keys in the table `keys`, until they are replaced.
+
+        Rows appended later are filtered too, so a deleted key must not be given out again.
+        """
+        return amended(self, deletions={**self.deletions, **dict.fromkeys(tables, keys)})
 
     def publish(self, **progress: object) -> "Snapshot":
         """Make a draft the next version; FileExistsError if another job published first."""
@@ -89,22 +139,35 @@ class Snapshot:
             "folders": self.folders,
             "schemas": self.schemas,
             "progress": {**self.progress, **progress},
+            "deletions": self.deletions,
         }
         versions = _versions_folder(self.spark, self.location)
         pending = f"_pending-{uuid.uuid4().hex}"
         versions.create_text(pending, json.dumps(content))
         versions.rename(pending, _file_name(self.version + 1))
-        return Snapshot(self.spark, self.location, self.version + 1, **content)
+        published = Snapshot(self.spark, self.location, self.version + 1, **content)
+        for session, (followed, notify) in list(_followers.items()):
+            if followed == versions.path:
+                notify(amended(published, spark=session))
+        return published
 
     def _draft(self, folders: Mapping, schemas: Mapping) -> "Snapshot":
         folders, schemas = {**self.folders, **folders}, {**self.schemas, **schemas}
-        return Snapshot(self.spark, self.location, self.version, folders, schemas, self.progress)
+        return amended(self, folders=folders, schemas=schemas)
 
     def _absolute(self, folder: str) -> str:
         """Own folders are listed relative to the location, so that it can be moved."""
         return folder if ":/" in folder else f"{self.location}/{folder}"
 
 
+def follow(spark: SparkSession, location: str, notify: Callable[[Snapshot], None]) -> None:
+    """Have a session told of each version that this application publishes at a location.
+
+    A session follows one location at a time.
+    """
+    _followers[spark] = (_versions_folder(spark, location).path, notify)
+
+
 def _all_columns(*schemas: dict) -> dict:
     """A schema under which folders can be read together; a column that one lacks is null there."""
     columns = {column["name"]: column for schema in schemas for column in schema["fields"]}

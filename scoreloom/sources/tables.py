@@ -27,7 +27,8 @@ def _existing(spark: SparkSession, data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """`NAME.parquet` of a folder, a file or a folder of files, with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(_existing(spark, data_dir, name))
+    path = _existing(spark, data_dir, name)
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 
 
 def read_as_written(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

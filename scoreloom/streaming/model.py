@@ -10,7 +10,7 @@ from scoreloom.plans.backlog import feed_nights
 from scoreloom.plans.load import Identity, new_schools, plan_load, set_aside
 from scoreloom.plans.roster import roster
 from scoreloom.sources.store import Snapshot
-from scoreloom.sources.tables import Model, open_or_create_model_store, union_all
+from scoreloom.sources.tables import Model, open_or_create_model_store
 from scoreloom.sources.workspace import Workspace, output_folder
 from scoreloom.streaming.runner import catch_up, read_feed_stream
 
@@ -23,7 +23,8 @@ def upsert_batch(snapshot: Snapshot, batch: DataFrame) -> Snapshot:
 
     For each id, only its latest night counts. Rows of an earlier night than the stored one are
     passed over, and rows of the stored night are loaded together with that night's earlier rows.
-    School names are taken from all rows with an id.
+    School names are taken from all rows with an id, those passed over too; otherwise the schools
+    would depend on whether a replaced night came before or after its replacement.
     """
     model, draft = Model(snapshot.table), snapshot.write(append={RECEIVED_ROWS: batch})
     arrived = draft.last_appended(RECEIVED_ROWS)
@@ -33,10 +34,8 @@ def upsert_batch(snapshot: Snapshot, batch: DataFrame) -> Snapshot:
             rows = workspace.save(_nights_to_reload(keyed, model, draft.table(RECEIVED_ROWS)))
         load = plan_load(model, clean_feed(rows), Identity.STUDENT_ID, workspace, night="file_date")
         added_schools = new_schools(model.schools, keyed, F.lit(1)).drop("night")
-        return draft.write(
-            {**load.after.tables(), "schools": union_all([model.schools, added_schools])},
-            append=set_aside(arrived, Identity.STUDENT_ID),
-        )
+        appended = {"schools": added_schools, **set_aside(arrived, Identity.STUDENT_ID)}
+        return load.write(draft, append=appended)
 
 
 def _keyed(raw: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scoreloom.schema import TABLE_SCHEMAS
 from scoreloom.sources.filesystem import Folder, literal_path
 from scoreloom.sources.store import Snapshot
-from scoreloom.sources.tables import table_path
+from scoreloom.sources.tables import small_table, table_path
 
 # Bounds the work that a stop can lose while a long backlog is being caught up on.
 MAX_BYTES_PER_BATCH = 2**40
@@ -32,6 +32,7 @@ def catch_up(updates: DataFrame, apply_batch: ApplyBatch, location: str) -> Snap
     `apply_batch` returns a draft, which is published together with the batch's number. Spark
     replays a batch that was cut short by a stop, and that number tells whether it got through.
     No stream here has a watermark, since results arrive years late and none may be dropped.
+    Until the first file arrives, the tables are those of an empty batch.
     """
     spark = updates.sparkSession
 
@@ -51,4 +52,7 @@ def catch_up(updates: DataFrame, apply_batch: ApplyBatch, location: str) -> Snap
         .start()
         .awaitTermination()
     )
-    return Snapshot.open(spark, location)
+    snapshot = Snapshot.open(spark, location)
+    if snapshot.version:
+        return snapshot
+    return apply_batch(snapshot, small_table(spark, [], updates.schema.toDDL())).publish()

@@ -1,5 +1,6 @@
 """Slow, plain versions of the file handling and of the load, one row and one night at a time."""
 
+from collections import Counter
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -78,15 +79,19 @@ class CountedModel:
     def __init__(self, data_dir: str):
         self.schools = {row["school_id"] for row in read_rows(data_dir, "schools")}
         described = [row["student_key"] for row in read_rows(data_dir, "demographics")]
-        scored = [row["student_key"] for row in read_rows(data_dir, "scores")]
+        scored, points = [], Counter()
+        for row in read_rows(data_dir, "scores"):
+            scored.append(row["student_key"])
+            points[row["student_key"]] += row["total_score"] or 0
         self.students = [
-            (s["cb_id"], s["school_code"], described.count(key), scored.count(key))
+            (s["cb_id"], s["school_code"], described.count(key), scored.count(key), points[key])
             for s in read_rows(data_dir, "students")
             for key in [s["student_key"]]
         ]
         self.orphans = (
             len(described) - sum(student[2] for student in self.students),
             len(scored) - sum(student[3] for student in self.students),
+            points.total() - sum(student[4] for student in self.students),
         )
 
     def load(self, rows: list[dict]) -> None:
@@ -98,7 +103,11 @@ class CountedModel:
         self.students = [s for s in self.students if s[0] not in ids and s[1] not in codes]
         for cb_id, code in {(row["cb_id"], row["school_code"]) for row in rows}:
             results = [row for row in rows if cb_id and row["cb_id"] == cb_id and row["has_result"]]
-            self.students.append((cb_id, code, bool(cb_id or code), len(results)))
+            points = sum(row["total_score"] or 0 for row in results)
+            self.students.append((cb_id, code, bool(cb_id or code), len(results), points))
+
+    def total_sum(self) -> int:
+        return self.orphans[2] + sum(student[4] for student in self.students)
 
     def counts(self) -> dict[str, int]:
         return {

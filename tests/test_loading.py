@@ -4,14 +4,15 @@ from collections import Counter
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from scoreloom.functions.feed import clean_feed
 from scoreloom.plans.backlog import feed_nights, load_backlog, loaded_nights
 from scoreloom.plans.imports import import_staged, nightly_import
-from scoreloom.plans.keys import KeySpace
 from scoreloom.plans.load import Identity
+from scoreloom.plans.merge import merge_students
 from scoreloom.plans.roster import roster
 from scoreloom.plans.score_history import append_new_scores, scores_strict_typed
 from scoreloom.plans.table_loads import students_load
@@ -19,6 +20,7 @@ from scoreloom.quality.stored import orphan_rows
 from scoreloom.sources import workspace
 from scoreloom.sources.store import Snapshot
 from scoreloom.sources.tables import Model, create_model_store, open_model_store, read_table
+from scoreloom.streaming.model import upsert_batch
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import arrow_table, read_rows, write_tables
 
@@ -93,9 +95,63 @@ def test_loading_students_alone_avoids_the_keys_of_orphans(spark, tmp_path):
     assert sorted(row["student_key"] for row in read_rows(tmp_path / "out", "students")) == [1, 3]
 
 
-def test_running_out_of_keys_is_an_error():
-    with pytest.raises(ValueError, match="64-bit"):
-        KeySpace(last_student_key=5, last_score_key=5, first_row_id=-(2**62), last_row_id=2**62)
+def test_far_apart_row_ids_use_few_keys_and_keep_their_order(spark, tmp_path):
+    rows = [
+        {"row_id": row_id, "cb_id": "a", "ai_code": str(at), "latest_sat_total": str(1000 + at)}
+        for at, row_id in enumerate([-(2**63), 2, 2**62])
+    ]
+    feed = spark.createDataFrame(arrow_table("feed_staged", rows))
+    model = import_staged(create_model_store(spark, tmp_path), feed, Identity.EITHER_KEY)
+    assert sorted(row.score_key for row in model.table("scores").collect()) == list(range(1, 10))
+    assert students_of(model, "score_count", "latest_total") == [(3, 1002)] * 3
+
+
+def test_running_out_of_keys_is_an_error(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", students=[{"student_key": 2**63 - 1}])
+    model = create_model_store(spark, tmp_path / "model", data_dir)
+    with pytest.raises(Exception, match="64-bit"):
+        import_staged(model, staged(spark, ("a",)), Identity.STUDENT_ID)
+
+
+@pytest.mark.parametrize("streamed", [False, True])
+def test_a_load_of_one_row_writes_a_handful(spark, sample_dir, tmp_path, streamed):
+    model = create_model_store(spark, tmp_path, sample_dir)
+    known = Counter(row["cb_id"] for row in read_rows(sample_dir, "students")).most_common()[-1][0]
+    row = {"row_id": 1, "file_date": date(2024, 1, 1), "cb_id": known, "latest_sat_total": "1230"}
+    feed = spark.createDataFrame(arrow_table("feed_raw", [row]))
+    if streamed:
+        after = upsert_batch(model, feed).publish()
+    else:
+        after = import_staged(model, feed, Identity.STUDENT_ID)
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) < 20
+    assert after.table("students").count() == model.table("students").count()
+    student = roster(Model(after.table)).where(F.col("cb_id") == known)
+    assert student.select("score_count", "latest_total").collect() == [(1, 1230)]
+
+
+def test_deleted_rows_are_purged_once_they_are_the_majority(spark, tmp_path):
+    model, sizes = create_model_store(spark, tmp_path), []
+    for ids in ("abcd", "d", "d", "d", "d"):
+        model = import_staged(model, staged(spark, *zip(ids)), Identity.STUDENT_ID)
+        assert students_of(model, "cb_id") == list(zip("abcd"))
+        sizes.append(model.stored_rows("students").count())
+    assert sizes == [4, 5, 6, 7, 4]
+
+
+def test_a_merge_leaves_no_new_orphans_and_a_second_one_does_nothing(spark, odd_dir, tmp_path):
+    before = create_model_store(spark, tmp_path, odd_dir)
+    merged = merge_students(before)
+    keys = [{row.student_key for row in m.table("students").collect()} for m in (before, merged)]
+    survivor_of = dict(merged.table("merged_students").collect())
+    assert survivor_of and survivor_of.keys() == keys[0] - keys[1]
+    assert set(survivor_of.values()) <= keys[1]
+    for name in ("demographics", "scores"):
+        orphans = [
+            [row for row in rows_of(model.table(name)) if row["student_key"] not in students]
+            for model, students in zip((before, merged), keys, strict=True)
+        ]
+        assert_same_rows(*orphans)
+    assert merge_students(merged).version == merged.version
 
 
 def test_loading_by_id_twice_changes_nothing_and_sets_unkeyed_rows_aside(spark, odd_dir, tmp_path):
@@ -167,10 +223,10 @@ def test_a_backlog_resumes_after_dying_just_before_publishing(spark, tmp_path, m
     def run() -> Snapshot:
         return load_backlog(open_model_store(spark, tmp_path), raw, nights, Identity.EITHER_KEY, 2)
 
-    def die_on_the_last_night(draft: Snapshot, nights: list[str], publish=Snapshot.publish):
-        if len(nights) == 3:
+    def die_on_the_last_night(draft: Snapshot, publish=Snapshot.publish, **progress):
+        if len(progress["nights"]) == 3:
             raise ConnectionError
-        return publish(draft, nights=nights)
+        return publish(draft, **progress)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Snapshot, "publish", die_on_the_last_night)

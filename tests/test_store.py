@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import AnalysisException
 
+from scoreloom.sources import store
 from scoreloom.sources.store import Snapshot
 from scoreloom.sources.workspace import save_table, shared_folder
 
@@ -26,6 +27,16 @@ def test_drafts_are_invisible_and_old_versions_stay_readable(spark, tmp_path):
     assert ids(Snapshot.open(spark, tmp_path, version=1), "b") == [0]
 
 
+def test_small_appends_are_merged_without_rewriting_the_bulk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_FOLDERS", 4)
+    snapshot = Snapshot.open(spark, tmp_path).write({"a": spark.range(50_000)})
+    bulk = snapshot.folders["a"][0]
+    for value in range(50_000, 50_009):
+        snapshot = snapshot.write(append={"a": spark.range(value, value + 1, 1, 1)}).publish()
+        assert len(snapshot.folders["a"]) <= 4 and snapshot.folders["a"][0] == bulk
+    assert ids(snapshot, "a") == list(range(50_009)) and snapshot.last_appended("a").count() == 1
+
+
 def test_the_second_of_two_concurrent_writers_fails(spark, tmp_path):
     start = Snapshot.open(spark, tmp_path)
     winner, loser = (start.write({"a": spark.range(n, n + 1)}) for n in (1, 2))

@@ -47,6 +47,9 @@ def test_shuffled_batches_with_stops_end_like_one_batch(
             with pytest.raises(StreamingQueryException, match="stopped"):
                 JOBS[name](spark, data_dir, output)
 
+    before_any_file = JOBS[name](spark, data_dir, output)
+    stored = len(read_rows(odd_dir, "students")) if name == "stream_nightly_import" else 0
+    assert before_any_file.count() == stored
     deliver(0)
     run_until_batch(0, published=False)
     JOBS[name](spark, data_dir, output)
@@ -56,6 +59,7 @@ def test_shuffled_batches_with_stops_end_like_one_batch(
     result = JOBS[name](spark, data_dir, output)
 
     assert_same_rows(result, run_sql(odd_dir, getattr(sql, f"{name.upper()}_SQL")))
+    assert result.dtypes == before_any_file.dtypes
     tables = Snapshot.open(spark, output)
     assert tables.progress["batch_id"] == 2
     if "unkeyed_rows" in tables:

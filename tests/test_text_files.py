@@ -20,9 +20,12 @@ from scoreloom.sources.workspace import Workspace
 from tests.by_hand import CountedModel, archived_files, cleaned, split_line
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import HEADER, feed_text
-from tests.settings import session_settings
+from tests.settings import final_plan, session_settings
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "300"}
+AS_CELLS = landing.Parser(
+    lambda header: header, lambda lines: lines.withColumn("looks_cleaned", F.lit(False))
+)
 
 
 def text_of(delivery: Path) -> list[str]:
@@ -133,7 +136,7 @@ def test_lines_keep_their_order_across_splits_and_parts(spark, tmp_path, monkeyp
     with session_settings(spark, SMALL_SPLITS), Workspace(spark) as workspace:
         clean_landing(spark, tmp_path / "in", tmp_path / "out")
         (delivery,) = landing.list_deliveries(spark, tmp_path / "out/cleaned")
-        landed = landing.read_deliveries(workspace, [delivery], parse=lambda lines: lines)
+        landed = landing.read_deliveries(workspace, tmp_path / "out/cleaned", [delivery], AS_CELLS)
         reread = [(row.line_number, ",".join(row.cells)) for row in landed.lines.collect()]
         kept = [line.replace("male", "M") for line in lines if "male" in line]
         assert sorted(reread) == list(enumerate(kept, 1))
@@ -158,6 +161,33 @@ def test_byte_order_marks_windows_line_ends_compression_and_bad_bytes(spark, tmp
     assert rejected.select("line_number", "reason").collect() == [(2, "bad_encoding")]
 
 
+def test_a_header_of_several_megabytes_is_read_whole(spark, tmp_path):
+    header = "N" * 2**21 + ",GENDER\n"
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/wide.csv").write_text(header + "x,female\n")
+    assert clean_landing(spark, tmp_path / "in", tmp_path / "out").first()[2:] == ("cleaned", 1, 0)
+    assert text_of(tmp_path / "out/cleaned") == [header + "x,F\n"]
+
+
+def test_one_scan_reads_all_wanted_files_and_opens_no_other(spark, tmp_path, monkeypatch):
+    inbox = tmp_path / "in box %+"
+    inbox.mkdir()
+    for number in range(60):
+        (inbox / f"{number} é+%20.csv").write_text(f"N\n{number}\n")
+    wanted, plans = landing.list_deliveries(spark, inbox), []
+    (inbox / "unwanted.csv.gz").write_text("opening this would fail")
+
+    def recording(workspace: Workspace, rows, save=Workspace.save):
+        plans.append(final_plan(rows))
+        return save(workspace, rows)
+
+    monkeypatch.setattr(Workspace, "save", recording)
+    with Workspace(spark) as workspace:
+        lines = landing.read_deliveries(workspace, inbox, wanted, AS_CELLS).lines.collect()
+    assert sorted(f"{row.cells[0]} é+%20.csv" for row in lines) == [each.name for each in wanted]
+    assert "".join(plans).count("FileScan text") == 1
+
+
 def test_a_folder_whose_files_disagree_on_the_header_is_refused_whole(spark, tmp_path):
     (tmp_path / "in/parts.csv").mkdir(parents=True)
     (tmp_path / "in/parts.csv/1").write_text("A,B\n1,2\n")
