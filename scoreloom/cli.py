@@ -4,21 +4,21 @@ import argparse
 import inspect
 import sys
 from collections.abc import Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.jobs import JOBS
-from scoreloom.plans.backlog import feed_nights, load_backlog
+from scoreloom.plans.backlog import feed_nights, load_backlog, night_log
 from scoreloom.plans.cleanup import clean_landing
-from scoreloom.plans.load import Identity
+from scoreloom.plans.load import ROW_COUNTS, Identity
 from scoreloom.plans.nightly import run_nightly
-from scoreloom.reports.publishing import register_views, write_reports
+from scoreloom.reports.publishing import open_reports, write_reports
 from scoreloom.session import build_session
 from scoreloom.sources.store import Snapshot
 from scoreloom.sources.tables import (
-    Model,
     create_model_store,
     open_model_store,
     read_as_written,
@@ -82,7 +82,15 @@ def _parser() -> argparse.ArgumentParser:
     nightly = loading_command("nightly", _nightly, "landing")
     nightly.add_argument("--cleaned", action="store_true", help="the files were cleaned elsewhere")
 
-    loading_command("backlog", _backlog, "data")
+    backlog = loading_command("backlog", _backlog, "data")
+    backlog.add_argument(
+        "--cleaned",
+        action="append",
+        default=[],
+        type=date.fromisoformat,
+        metavar="DATE",
+        help="a night that was cleaned elsewhere",
+    )
 
     publish = command("publish", _publish)
     publish.add_argument("model")
@@ -114,7 +122,8 @@ def _show(result: DataFrame, arguments: argparse.Namespace) -> int:
 
 
 def _report_outcomes(outcomes: DataFrame, success: str, arguments: argparse.Namespace) -> int:
-    _show(outcomes.orderBy("file_date", "delivery"), arguments)
+    order = [column for column in ("file_date", "delivery") if column in outcomes.columns]
+    _show(outcomes.orderBy(order), arguments)
     return 0 if outcomes.where(outcomes["status"] != success).isEmpty() else DELIVERY_REFUSED
 
 
@@ -136,15 +145,19 @@ def _nightly(spark: SparkSession, arguments: argparse.Namespace) -> int:
     outcomes = run_nightly(
         spark, arguments.landing, arguments.model, identity, clean=not arguments.cleaned
     )
-    return _report_outcomes(outcomes.drop("stamp", "header_line"), "loaded", arguments)
+    return _report_outcomes(outcomes.drop("stamp", "digest", "header_line"), "loaded", arguments)
 
 
 def _backlog(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    """Clean and load the nights of a folder's feed_raw table that the model lacks."""
+    """Clean and load the rows of a folder's feed_raw table that the model lacks."""
     raw = read_as_written(spark, arguments.data, "feed_raw")
     before = open_model_store(spark, arguments.model)
-    after = load_backlog(before, raw, feed_nights(raw), _IDENTITIES[arguments.match])
-    return _show(row_counts(Model(after.table).tables()), arguments)
+    identity = _IDENTITIES[arguments.match]
+    after = load_backlog(
+        before, raw, feed_nights(raw), identity, cleaned=arguments.cleaned, counted=ROW_COUNTS
+    )
+    outcomes = night_log(after, ROW_COUNTS).where(f"version > {before.version}")
+    return _report_outcomes(outcomes, "loaded", arguments)
 
 
 def _publish(spark: SparkSession, arguments: argparse.Namespace) -> int:
@@ -158,9 +171,8 @@ def _sql(spark: SparkSession, arguments: argparse.Namespace) -> int:
     snapshot = Snapshot.open(spark, arguments.location)
     tables = {name: snapshot.table(name) for name in snapshot.folders}
     if "students" in snapshot or not tables:
-        model = read_model(spark, arguments.location)
-        register_views(model)
-        tables |= model.tables()
+        open_reports(spark, arguments.location)
+        tables |= read_model(spark, arguments.location).tables()
     for name, table in tables.items():
         table.createOrReplaceTempView(name)
     return _show(spark.sql(arguments.statement), arguments)

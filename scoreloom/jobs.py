@@ -11,7 +11,9 @@ from scoreloom.plans import (
     cleanup,
     enrolment,
     imports,
+    merge,
     nightly,
+    replay,
     score_history,
     table_loads,
 )
@@ -45,6 +47,9 @@ JOBS = {
         imports.import_by_student_id,
         imports.model_row_counts,
         backlog.nightly_import_resume,
+        backlog.guarded_nightly_import,
+        replay.late_delivery_replay,
+        merge.student_records_merge,
         score_history.scores_append_new,
         score_history.scores_strict_typed,
         score_history.duplicate_scores_removal,
@@ -76,6 +81,7 @@ JOBS = {
         correlations.score_correlations,
         sketches.approx_distinct_students,
         publishing.publish_reporting_views,
+        publishing.live_reporting_views,
         publishing.report_refresh_after_import,
         files.feed_file_audit,
         cells.feed_column_profile,

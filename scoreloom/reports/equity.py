@@ -17,21 +17,23 @@ from scoreloom.sources.tables import Model, read_model
 _SUBGROUP = (*SCHOOL_COHORT, "race_ethnicity")
 
 
-def _subgroup_moments(model: Model) -> tuple[DataFrame, Moments, Moments]:
+def _subgroup_moments(
+    model: Model, profile: DataFrame | None = None
+) -> tuple[DataFrame, Moments, Moments]:
     """Tallies per school, cohort and label, with the moments of the group and of its school."""
     sums = Moments.sums("group", F.col("total_score"))
     group = Moments.of("group")
     school = group.over(Window.partitionBy(*SCHOOL_COHORT))
-    return tally(model, assessed_students(model), _SUBGROUP, **sums), group, school
+    return tally(model, assessed_students(model, (), profile), _SUBGROUP, **sums), group, school
 
 
 def _is_placed() -> Column:
     return F.col("school_name").isNotNull() & F.col("cohort_year").isNotNull()
 
 
-def equity_gap_report(model: Model) -> DataFrame:
+def equity_gap_report(model: Model, profile: DataFrame | None = None) -> DataFrame:
     """`school_equity_gap` for any model; both means come from one set of tallies."""
-    tallies, group, school = _subgroup_moments(model)
+    tallies, group, school = _subgroup_moments(model, profile)
     figures = {
         "race_avg_total_score": group.mean(),
         "school_avg_total_score": F.when(_is_placed(), school.mean()),

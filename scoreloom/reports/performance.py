@@ -29,27 +29,39 @@ _SUBGROUP_CARD = Scorecard(
 )
 
 
-def performance(model: Model, by: Sequence[str], card: Scorecard) -> DataFrame:
+def performance(
+    model: Model, by: Sequence[str], card: Scorecard, profile: DataFrame | None = None
+) -> DataFrame:
     """A scorecard per group of assessed students; null is a group like any other."""
-    tallies = tally(model, assessed_students(model, card.measures), by, **card.sums())
+    tallies = tally(model, assessed_students(model, card.measures, profile), by, **card.sums())
     return tallies.select(*by, *card.figures())
 
 
-def school_report(model: Model) -> DataFrame:
+def school_report(model: Model, profile: DataFrame | None = None) -> DataFrame:
     """`school_performance` for any model."""
-    return performance(model, SCHOOL_COHORT, _SCHOOL_CARD).orderBy("cohort_year", "school_name")
+    report = performance(model, SCHOOL_COHORT, _SCHOOL_CARD, profile)
+    return report.orderBy("cohort_year", "school_name")
 
 
-def race_report(model: Model) -> DataFrame:
+def race_report(model: Model, profile: DataFrame | None = None) -> DataFrame:
     """`race_performance` for any model."""
     by = ["race_ethnicity", "cohort_year"]
-    return performance(model, by, _SUBGROUP_CARD).orderBy(*by)
+    return performance(model, by, _SUBGROUP_CARD, profile).orderBy(*by)
 
 
-def gender_report(model: Model) -> DataFrame:
+def gender_report(model: Model, profile: DataFrame | None = None) -> DataFrame:
     """`gender_performance` for any model."""
     by = ["gender", "cohort_year"]
-    return performance(model, by, _SUBGROUP_CARD).orderBy("cohort_year", "gender")
+    return performance(model, by, _SUBGROUP_CARD, profile).orderBy("cohort_year", "gender")
+
+
+def cube_tallies(model: Model, card: Scorecard) -> DataFrame:
+    """A scorecard's sums for every combination of the four dimensions, with all subtotals."""
+    finest = tally(model, assessed_students(model), CUBE_DIMENSIONS, **card.sums())
+    return finest.cube(*CUBE_DIMENSIONS).agg(
+        F.grouping_id().cast("int").alias("summed_over"),
+        *[F.sum(name).alias(name) for name in card.sums()],
+    )
 
 
 def school_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,12 +85,8 @@ def performance_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     `summed_over` has a bit per dimension that is summed over, from 8 for the school down to 1
     for race/ethnicity, which tells a subtotal from a missing value.
     """
-    model, card = read_model(spark, data_dir), Scorecard(thresholds=(1200, 1400))
-    finest = tally(model, assessed_students(model), CUBE_DIMENSIONS, **card.sums())
-    cube = finest.cube(*CUBE_DIMENSIONS).agg(
-        F.grouping_id().cast("int").alias("summed_over"),
-        *[F.sum(name).alias(name) for name in card.sums()],
-    )
+    card = Scorecard(thresholds=(1200, 1400))
+    cube = cube_tallies(read_model(spark, data_dir), card)
     return cube.select("summed_over", *CUBE_DIMENSIONS, *card.figures())
 
 

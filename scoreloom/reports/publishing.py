@@ -3,47 +3,94 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreloom.plans.imports import import_staged
 from scoreloom.plans.load import Identity, plan_load
 from scoreloom.reports.equity import equity_gap_report
 from scoreloom.reports.performance import gender_report, race_report, school_report
-from scoreloom.reports.students import latest_score_report, profile_report
+from scoreloom.reports.students import full_profile, latest_score_report, profile_report
 from scoreloom.reports.tallies import SCHOOL_COHORT
-from scoreloom.sources.store import Snapshot
-from scoreloom.sources.tables import Model, read_as_written, read_model, table_path, union_all
+from scoreloom.sources.store import Snapshot, follow
+from scoreloom.sources.tables import (
+    Model,
+    open_or_create_model_store,
+    read_as_written,
+    read_model,
+    table_path,
+    union_all,
+)
 from scoreloom.sources.workspace import Workspace, output_folder, save_table
 
-# Each standard report, with the SQL for the number of students that one of its rows stands for.
+# Each standard report, with the SQL for how many students a row stands for and for its total.
 STANDARD_REPORTS = {
-    "student_latest_score": (latest_score_report, "1"),
-    "student_profile": (profile_report, "1"),
-    "school_performance": (school_report, "students_assessed"),
-    "race_performance": (race_report, "students_assessed"),
-    "gender_performance": (gender_report, "students_assessed"),
-    "school_equity_gap": (equity_gap_report, "students_in_group"),
+    "student_latest_score": (latest_score_report, "1", "total_score"),
+    "student_profile": (profile_report, "1", "total_score"),
+    "school_performance": (school_report, "students_assessed", "avg_total_score"),
+    "race_performance": (race_report, "students_assessed", "avg_total_score"),
+    "gender_performance": (gender_report, "students_assessed", "avg_total_score"),
+    "school_equity_gap": (equity_gap_report, "students_in_group", "race_avg_total_score"),
 }
 
 
-def register_views(model: Model) -> None:
-    """Define or replace the standard reports as SQL views of the session; nothing is computed."""
-    for name, (report, _) in STANDARD_REPORTS.items():
-        report(model).createOrReplaceTempView(name)
+def open_reports(spark: SparkSession, location: str, output: str | None = None) -> None:
+    """Define or replace the standard reports of a model as SQL views of the session.
+
+    The views move on to every version that this application publishes at `location`, so each shows
+    all of a load or none of it. Call this again to catch up with loads of other applications.
+
+    Nothing is computed, unless an `output` folder is given. The profile of the present version is
+    then stored there, and all six reports read it instead of each picking the latest scores.
+    """
+    model = read_model(spark, location)
+    profile = save_table(full_profile(model), table_path(output, "profile")) if output else None
+    _register(model, profile)
+    follow(spark, location, lambda version: _register(Model(version.table)))
+
+
+def _register(model: Model, profile: DataFrame | None = None) -> None:
+    for name, report in _reports(model, profile).items():
+        report.createOrReplaceTempView(name)
+
+
+def _reports(model: Model, profile: DataFrame | None) -> dict[str, DataFrame]:
+    return {name: report(model, profile) for name, (report, _, _) in STANDARD_REPORTS.items()}
 
 
 def write_reports(spark: SparkSession, model: Model, location: str) -> Snapshot:
     """Store the standard reports for readers outside this session, replacing them all at once."""
-    reports = {name: report(model) for name, (report, _) in STANDARD_REPORTS.items()}
-    return Snapshot.open(spark, location).write(reports).publish()
+    with Workspace(spark) as workspace:
+        reports = _reports(model, workspace.save(full_profile(model)))
+        return Snapshot.open(spark, location).write(reports).publish()
 
 
-def publish_reporting_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the six standard reports, and count the rows and students of each by its name."""
-    register_views(read_model(spark, data_dir))
-    counts = [
+def report_totals(spark: SparkSession) -> DataFrame:
+    """The rows, students and summed totals that each view has now, to reconcile them by."""
+    totals = [
         f"SELECT '{name}' AS view_name, count(*) AS row_count,"
-        f" coalesce(sum({students}), 0) AS students_covered FROM {name}"
-        for name, (_, students) in STANDARD_REPORTS.items()
+        f" coalesce(sum({students}), 0) AS students_covered,"
+        f" double(coalesce(sum({total}), 0)) AS score_sum FROM {name}"
+        for name, (_, students, total) in STANDARD_REPORTS.items()
     ]
-    return spark.sql(" UNION ALL ".join(counts))
+    return spark.sql(" UNION ALL ".join(totals))
+
+
+def publish_reporting_views(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Register the six standard reports, and count the rows and students of each by its name."""
+    open_reports(spark, data_dir, output_folder(spark, "reporting_views", output))
+    return report_totals(spark).drop("score_sum")
+
+
+def live_reporting_views(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Open the reports once, import the staged file, and total them by name before and after."""
+    location = output_folder(spark, "live_reporting_views", output)
+    stored = open_or_create_model_store(spark, location, data_dir)
+    open_reports(spark, location)
+    before = report_totals(spark).select(F.lit("before").alias("moment"), "*")
+    import_staged(stored, read_as_written(spark, data_dir, "feed_staged"), Identity.EITHER_KEY)
+    return before.union(report_totals(spark).select(F.lit("after"), "*"))
 
 
 def report_changes(before: DataFrame, after: DataFrame) -> DataFrame:

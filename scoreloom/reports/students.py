@@ -28,35 +28,48 @@ def _demographics(model: Model) -> DataFrame:
     return model.demographics.select("student_key", *names(DEMOGRAPHIC_FIELDS))
 
 
-def latest_score_report(model: Model) -> DataFrame:
-    """`student_latest_score` for any model."""
-    columns = names(SCORE_FIELDS)
-    latest = latest_scores(model.scores, columns).select("student_key", "score_key", *columns)
-    return _identities(model).join(latest, "student_key")
-
+def full_profile(model: Model) -> DataFrame:
+    """One row per student with all that the standard reports need, to be computed once for them.
 
-def profile_report(model: Model) -> DataFrame:
-    """`student_profile` for any model."""
+    A report that is given no such `profile` reads just its own columns from the model.
+    """
     columns = names(SCORE_FIELDS)
-    latest = latest_scores(model.scores, columns).select("student_key", *columns)
+    latest = latest_scores(model.scores, columns).select("student_key", "score_key", *columns)
     schools = model.schools.select("school_id", "school_name")
-    described = lookup_join(_demographics(model), schools, ["school_id"]).drop("school_id")
     return (
         _identities(model)
-        .join(described, "student_key", "left")
+        .join(lookup_join(_demographics(model), schools, ["school_id"]), "student_key", "left")
         .join(latest, "student_key", "left")
     )
 
 
-def assessed_students(model: Model, measures: Sequence[str] = ()) -> DataFrame:
+def latest_score_report(model: Model, profile: DataFrame | None = None) -> DataFrame:
+    """`student_latest_score` for any model."""
+    identities, columns = _identities(model), ["score_key", *names(SCORE_FIELDS)]
+    if profile is None:
+        profile = identities.join(latest_scores(model.scores, columns), "student_key")
+    return profile.where(F.isnotnull("score_key")).select(*identities.columns, *columns)
+
+
+def profile_report(model: Model, profile: DataFrame | None = None) -> DataFrame:
+    """`student_profile` for any model."""
+    return (full_profile(model) if profile is None else profile).drop("school_id", "score_key")
+
+
+def assessed_students(
+    model: Model, measures: Sequence[str] = (), profile: DataFrame | None = None
+) -> DataFrame:
     """The students whom reports count: those whose latest score has a total.
 
     Each has their id, their demographics, and the total and other `measures` of that score.
     """
+    has_total = F.col("total_score").isNotNull()
+    if profile is not None:
+        return profile.where(has_total)
     latest = latest_scores(model.scores, ["total_score", *measures])
     return (
         model.students.select("student_key", "cb_id")
-        .join(latest.where(F.col("total_score").isNotNull()), "student_key")
+        .join(latest.where(has_total), "student_key")
         .join(_demographics(model), "student_key", "left")
     )
 

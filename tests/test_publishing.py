@@ -1,20 +1,56 @@
 """What the reporting and quarantine jobs leave behind for others to read."""
 
+from scoreloom.jobs import JOBS
 from scoreloom.plans.imports import nightly_import
+from scoreloom.plans.merge import student_records_merge
 from scoreloom.quality.staging import staged_row_quarantine
 from scoreloom.reports.performance import school_performance
-from scoreloom.reports.publishing import publish_reporting_views, report_refresh_after_import
-from tests.compare import assert_same_rows
+from scoreloom.reports.publishing import (
+    STANDARD_REPORTS,
+    live_reporting_views,
+    open_reports,
+    publish_reporting_views,
+    report_refresh_after_import,
+)
+from tests.compare import assert_same_rows, rows_of
 from tests.made_up import read_rows
+from tests.settings import final_plan, session_settings
 
 
 def test_views_are_queryable_by_name_and_replaced_by_the_next_publish(spark, odd_dir, empty_dir):
     publish_reporting_views(spark, empty_dir)
     assert spark.sql("SELECT * FROM student_profile").isEmpty()
-    publish_reporting_views(spark, odd_dir)
-    assert_same_rows(
-        spark.sql("SELECT * FROM school_performance"), school_performance(spark, odd_dir)
-    )
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "scores.parquet" not in final_plan(publish_reporting_views(spark, odd_dir))
+    for name in STANDARD_REPORTS:
+        report = JOBS[name](spark, odd_dir)
+        assert spark.table(name).dtypes == report.dtypes
+        assert_same_rows(spark.table(name), report)
+
+
+def test_views_show_every_later_load_and_open_in_a_new_session(spark, odd_dir, tmp_path):
+    totals, expected = rows_of(live_reporting_views(spark, odd_dir, tmp_path)), []
+    for moment, location in {"before": odd_dir, "after": tmp_path}.items():
+        for name, (_, students, total) in STANDARD_REPORTS.items():
+            rows = rows_of(JOBS[name](spark, location))
+            expected.append(
+                {
+                    "moment": moment,
+                    "view_name": name,
+                    "row_count": len(rows),
+                    "students_covered": sum(row.get(students, 1) for row in rows),
+                    "score_sum": float(sum(row[total] or 0 for row in rows)),
+                }
+            )
+    assert_same_rows(totals, expected)
+    assert expected[1]["row_count"] != expected[7]["row_count"]
+
+    other = spark.newSession()
+    open_reports(other, tmp_path)
+    assert other.table("student_profile").count() == expected[7]["row_count"]
+    persons = student_records_merge(spark, odd_dir, tmp_path).count()
+    assert persons < expected[7]["row_count"]
+    assert [session.table("student_profile").count() for session in (spark, other)] == [persons] * 2
 
 
 def test_the_refreshed_report_equals_one_from_the_imported_model(spark, odd_dir, tmp_path):
