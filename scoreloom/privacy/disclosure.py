@@ -1,136 +1,177 @@
-"""Deciding which sums of a small table can be shown together.
+"""Deciding which sums of one table can be shown together.
 
-A reader who knows some sums of the finest cells is left with a *free space*: the changes to those
-cells that would alter none of the known sums. A hidden sum can be worked out, by any chain of
-additions and subtractions, exactly if no change in the free space alters it.
+A cell's key is (summed_over, *values), with 0 for a value that is summed over. Every cell is a
+sum of finest cells, and a reader who sees some sums can derive exactly their linear combinations.
+Sparse elimination in exact arithmetic keeps track of those, for any number of cells.
 """
 
 import sys
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import Counter, defaultdict
+from collections.abc import Collection, Hashable, Iterable, Iterator, Mapping
 
-import numpy as np
 from pyspark import cloudpickle
 
 # Tasks get this module's code with their closure, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-TOLERANCE = 1e-7
-
-
-class Layout:
-    """The cells that sum up some finest cells, numbered; a key is (summed_over, *values)."""
-
-    def __init__(self, finest: list[tuple], dimensions: int):
-        bits = [1 << shift for shift in reversed(range(dimensions))]
-
-        def summed(key: tuple, over: int) -> tuple:
-            values = zip(key[1:], bits, strict=True)
-            return (key[0] | over, *(None if bit & over else value for value, bit in values))
-
-        def numbers(keys: list[tuple], sums: Sequence[int]) -> np.ndarray:
-            listed = [self.number[summed(key, over)] for key in keys for over in sums]
-            return np.array(listed, int).reshape(len(keys), len(sums))
-
-        finest, all_sums = [(0, *values) for values in finest], range(2**dimensions)
-        self.keys = list(dict.fromkeys(summed(key, over) for key in finest for over in all_sums))
-        self.number = {key: number for number, key in enumerate(self.keys)}
-        self.coarseness = np.array([key[0].bit_count() for key in self.keys], int)
-        # Per finest cell, all cells that include it; and per cell, its total along each dimension.
-        self.including = numbers(finest, all_sums)
-        self.totals = numbers(self.keys, bits)
-
-
-class Subtotals:
-    """The `cells` of a layout that some of its finest cells make up, each as a 0/1 row."""
-
-    def __init__(self, layout: Layout, places: np.ndarray, sizes: np.ndarray, minimum: int):
-        self.cells, rows = np.unique(layout.including[places], return_inverse=True)
-        self.members = np.zeros((len(self.cells), len(places)))
-        self.members[rows, np.arange(len(places))[:, None]] = 1
-        self._layout, self._sizes, self._minimum = layout, self.members @ sizes, minimum
-
-    def secrets(self, also: Sequence[int]) -> np.ndarray:
-        """The sums that must stay unknown.
-
-        These are the small cells, the cells numbered in `also`, and the small parts of a total
-        wherever they are still a small group when taken together.
-        """
-        small = self._sizes < self._minimum
-        secrets = [self.members[small | np.isin(self.cells, also)]]
-        for totals in self._layout.totals[self.cells[small]].T:
-            parts = np.unique(totals)[:, None] == totals
-            pooled = (parts.sum(axis=1) > 1) & (parts @ self._sizes[small] < self._minimum)
-            secrets.append(parts[pooled] @ self.members[small])
-        return np.vstack(secrets)
-
-    def choose_hidden(self, secrets: np.ndarray, free: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Show cells, coarse and large ones first, unless one would settle a secret sum.
-
-        `free` projects onto the free space. Returns the hidden flags and the projector after.
-        """
-        hidden, unknown = self._sizes < self._minimum, secrets @ free
-        by_priority = np.lexsort((-self._sizes, -self._layout.coarseness[self.cells]))
-        for cell in by_priority[~hidden[by_priority]]:
-            news = self.members[cell] @ free
-            if news @ news < TOLERANCE:
-                continue
-            news /= np.linalg.norm(news)
-            left = unknown - np.outer(unknown @ news, news)
-            if (np.square(left).sum(axis=1) < TOLERANCE).any():
-                hidden[cell] = True
-            else:
-                unknown, free = left, free - np.outer(news, news)
-        return hidden, free
-
-
-@dataclass(frozen=True)
-class Rules:
-    """What every school is protected under.
-
-    `covers` has, by school, the large cells that it must hide for the sake of another school.
-    """
+Key = tuple[int, ...]
 
-    minimum: int
-    layout: Layout
-    covers: dict[str | None, list[int]]
+# Stands for "not in this school" among the places that a student could be in unnoticed.
+OUTSIDE: Key = ()
+# Schools are dealt into folds, and must be covered by the schools of the other folds.
+FOLDS = 8
 
+_PRIME = 2**61 - 1
 
-class SchoolRelease:
-    """One school's subtotals, protected against a reader who sees only that school.
 
-    `tallies` has, per finest cell, its place in the layout, its size and further sums.
-    """
+class Reader:
+    """What is still unknown of each sum, as a combination of unknown finest cells.
 
-    def __init__(self, rules: Rules, school_name: str | None, tallies: list[list[int]]):
-        table = np.array(sorted(tallies))
-        self.places = table[:, 0]
-        subtotals = Subtotals(rules.layout, self.places, table[:, 1], rules.minimum)
-        self.cells = subtotals.cells
-        self.sums = subtotals.members.astype(np.int64) @ table[:, 1:]
-        self._secrets = subtotals.secrets(rules.covers.get(school_name, []))
-        self.hidden, self.free = subtotals.choose_hidden(self._secrets, np.eye(len(table)))
+    A secret counts as unknown only through cells that are not `fragile`, and no combination of
+    fragile cells alone may be learned.
+    """
 
-    def exposed(self, inverse: np.ndarray) -> np.ndarray:
-        """The all-school sums that would settle one of this school's secrets.
+    def __init__(
+        self,
+        sums: Mapping[Hashable, Iterable[Key]],
+        secrets: set[Hashable],
+        fragile: Collection[Key] = (),
+    ):
+        self._unknown = {name: dict.fromkeys(parts, 1) for name, parts in sums.items()}
+        self._secrets, self._fragile, self._holders = secrets, fragile, defaultdict(set)
+        for name, parts in self._unknown.items():
+            for part in parts:
+                self._holders[part].add(name)
+
+    def learn_if_safe(self, name: Hashable) -> bool:
+        """Learn a sum, unless that would settle a secret."""
+        if row := self._unknown[name]:
+            pivot = self._pivot(row)
+            at_risk = (self._unknown[each] for each in self._holders[pivot] & self._secrets)
+            if pivot in self._fragile or any(self._follows(each, row, pivot) for each in at_risk):
+                return False
+        self.learn(name)
+        return True
+
+    def learn(self, name: Hashable) -> None:
+        if not (row := dict(self._unknown[name])):
+            return
+        pivot = self._pivot(row)
+        inverse = pow(row[pivot], -1, _PRIME)
+        for holder in list(self._holders[pivot]):
+            other = self._unknown[holder]
+            factor = other[pivot] * inverse
+            for part, weight in row.items():
+                if left := (other.pop(part, 0) - factor * weight) % _PRIME:
+                    other[part] = left
+                    self._holders[part].add(holder)
+                else:
+                    self._holders[part].discard(holder)
+
+    def _pivot(self, row: dict[Key, int]) -> Key:
+        return min(row, key=lambda part: (part in self._fragile, len(self._holders[part]), part))
+
+    def _follows(self, secret: dict[Key, int], row: dict[Key, int], pivot: Key) -> bool:
+        return all(
+            (secret.get(part, 0) * row[pivot] - row.get(part, 0) * secret[pivot]) % _PRIME == 0
+            for parts in (secret, row)
+            for part in parts
+            if part not in self._fragile
+        )
+
+
+class Table:
+    """All cells that some finest cells add up to, and the sums among them that must stay secret.
+
+    These are the small cells, and the small parts of a total wherever they are still a small group
+    when taken together.
+    """
 
-        That takes a part of this school's free space that no other school's overlaps. `inverse`
-        is a generalised inverse of the sum of all schools' projectors, under which exactly such a
-        part keeps its length.
-        """
-        unknown = self._secrets @ self.free
-        length_after = (unknown @ inverse[np.ix_(self.places, self.places)] * unknown).sum(axis=1)
-        uncovered = length_after > (1 - TOLERANCE) * np.square(unknown).sum(axis=1)
-        return unknown[uncovered] @ inverse[self.places]
+    def __init__(self, finest: Mapping[Key, int], minimum: int):
+        self.sums, self.sizes, pools = defaultdict(list), Counter(), defaultdict(list)
+        for part, size in finest.items():
+            for cell in cells_including(part):
+                self.sums[cell].append(part)
+                self.sizes[cell] += size
+        self.secrets = {cell for cell, size in self.sizes.items() if size < minimum}
+        for cell in self.secrets:
+            for dimension in range(len(cell) - 1):
+                pools[_summed(cell, 1 << dimension), dimension].append(cell)
+        for pool, cells in pools.items():
+            cells = [cell for cell in cells if cell != pool[0]]
+            if len(cells) > 1 and sum(map(self.sizes.get, cells)) < minimum:
+                self.sums[pool] = [part for cell in cells for part in self.sums[cell]]
+                self.secrets.add(pool)
+
+    def choose_shown(self, reader: Reader) -> set[Key]:
+        """Show cells, coarse and large ones first, as long as no secret gets out."""
+        large = [cell for cell in self.sizes if cell not in self.secrets]
+        large.sort(key=lambda cell: (-cell[0].bit_count(), -self.sizes[cell], cell))
+        return set(filter(reader.learn_if_safe, large))
+
+
+def cells_including(finest: Key) -> list[Key]:
+    return [_summed(finest, over) for over in range(2 ** (len(finest) - 1))]
+
+
+def release_school(finest: Mapping[Key, int], minimum: int) -> Iterator[tuple]:
+    """(key, size, shown, twin) for each cell, as seen by a reader who has only this school.
+
+    A finest cell's twin lies in the same shown cells, so a student could move there unnoticed.
+    """
+    table = Table(finest, minimum)
+    shown, twins = table.choose_shown(Reader(table.sums, table.secrets)), {frozenset(): OUTSIDE}
+    for cell, size in sorted(table.sizes.items()):
+        seen_in = frozenset(shown.intersection(cells_including(cell)))
+        yield cell, size, cell in shown, twins.setdefault(seen_in, cell) if cell in finest else None
 
 
-def joint_free_space(projector_sum: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The projector onto all schools' free spaces together, and a generalised inverse of the sum.
+def release_overall(cells: Iterable[tuple], minimum: int) -> set[Key]:
+    """The all-school cells that can be shown besides what the schools show.
 
-    Scaling by the diagonal keeps rare combinations from drowning in the error of common ones.
+    Each comes as (key, size, students in hidden school cells, [(fold, twin)]). Whatever one school
+    leaves open must stay open, so other schools have to be able to make up for it. They can among
+    the finest cells that twins connect without that school; all other hidden cells are fragile.
     """
-    scale = np.sqrt(np.maximum(np.diag(projector_sum), 1))
-    values, vectors = np.linalg.eigh(projector_sum / np.outer(scale, scale))
-    values, vectors = values[values > 1e-10], vectors[:, values > 1e-10]
-    basis, _ = np.linalg.qr(vectors * scale[:, None])
-    return basis @ basis.T, (vectors / values) @ vectors.T / np.outer(scale, scale)
+    cells = list(cells)
+    table = Table({key: size for key, size, _, _ in cells if key[0] == 0}, minimum)
+    hidden = {key: students for key, _, students, _ in cells if students}
+    table.secrets |= {key for key, students in hidden.items() if students < minimum}
+    unknown = sorted(key for key in hidden if key[0] == 0)
+    if unknown and cells_including(unknown[0])[-1] in hidden:
+        unknown.append(OUTSIDE)
+
+    moves = [(fold, key, twin) for key, _, _, twins in cells for fold, twin in twins if twin != key]
+    fragile = set(unknown) - _interchangeable(unknown, moves)
+    sums = {name: filter(hidden.get, parts) for name, parts in table.sums.items()}
+    reader = Reader(sums | {"everybody": unknown}, table.secrets, fragile)
+    for known in ("everybody", *sorted(table.sizes.keys() - hidden.keys())):
+        reader.learn(known)
+    return table.choose_shown(reader)
+
+
+def _summed(key: Key, over: int) -> Key:
+    last = len(key) - 2
+    return (key[0] | over, *(0 if over >> last - at & 1 else v for at, v in enumerate(key[1:])))
+
+
+def _interchangeable(cells: list[Key], moves: list[tuple[int, Key, Key]]) -> set[Key]:
+    """The largest set of cells that the moves connect whichever one fold is left out."""
+
+    def roots_without(left_out: int) -> list[Key]:
+        parent = {cell: cell for cell in cells}
+
+        def root(cell: Key) -> Key:
+            while parent[cell] != cell:
+                parent[cell] = cell = parent[parent[cell]]
+            return cell
+
+        for fold, first, second in moves:
+            if fold != left_out:
+                parent[root(first)] = root(second)
+        return list(map(root, cells))
+
+    classes = defaultdict(set)
+    for cell, *roots in zip(cells, *map(roots_without, range(FOLDS)), strict=True):
+        classes[tuple(roots)].add(cell)
+    return max(classes.values(), key=len, default=set())

@@ -1,193 +1,134 @@
-"""The performance cube with enough cells hidden that no small group can be worked out.
+"""The performance cube with enough cells withheld that no small group can be worked out.
 
 Hiding a small cell is useless while its total and the total's other parts are shown. Each school
 is protected first, on its own and in parallel. The all-school subtotals then tie the schools
 together, and are shown as far as the schools' hidden cells cover for each other. Afterwards no
-linear combination of the shown cells gives any hidden one.
+linear combination of the shown cells gives a small one.
+
+A hidden cell is left out of the release, just like an empty one. Listing it would tell a reader
+that it holds at least one student, and such bounds are often enough to pin down its size.
 """
 
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
-from itertools import compress, product
+from functools import reduce
+from operator import or_
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from scoreloom.operators.joins import lookup_join
-from scoreloom.privacy.disclosure import Layout, Rules, SchoolRelease, Subtotals, joint_free_space
+from scoreloom.privacy.disclosure import FOLDS, release_overall, release_school
 from scoreloom.privacy.public_report import MIN_GROUP_SIZE
-from scoreloom.reports.performance import CUBE_DIMENSIONS
-from scoreloom.reports.students import assessed_students
-from scoreloom.reports.tallies import Scorecard, tally
-from scoreloom.sources.tables import Model, read_model, small_table, table_path, union_all
-from scoreloom.sources.workspace import Workspace, output_folder, save_table, side_by_side
-
-# The most combinations of cohort, gender and race/ethnicity. It bounds the cells of one school,
-# the all-school cells, and the one matrix that is collected and broadcast, at 32 MB.
-MAX_COMBINATIONS = 2048
+from scoreloom.reports.performance import CUBE_DIMENSIONS, cube_tallies
+from scoreloom.reports.tallies import Scorecard
+from scoreloom.sources.tables import Model, read_model, table_path, union_all
+from scoreloom.sources.workspace import Workspace, output_folder, save_table
 
 _CARD = Scorecard(thresholds=(1200, 1400), decimals=2)
-_SUMS = ("students", "total_score_sum", "total_score_count", "reached_1200", "reached_1400")
 _WITHIN_SCHOOL = CUBE_DIMENSIONS[1:]
-_SCHOOL_BIT = _SUBTOTALS_PER_CELL = 2 ** len(_WITHIN_SCHOOL)
-_COMBINATION = "cohort_year int, gender string, race_ethnicity string"
-# A decided cell is an array of these: its number in the layout, 1 if it is hidden, and its sums.
-_DECIDED = ("cell", "hidden", *_SUMS)
+_SCHOOL_BIT = 2 ** len(_WITHIN_SCHOOL)
 
 
 def protected_cube(model: Model, workspace: Workspace, minimum: int = MIN_GROUP_SIZE) -> DataFrame:
-    """Every cell of the cube; `suppression` is 'primary', 'complementary' or, if shown, null."""
-    finest = workspace.save(tally(model, assessed_students(model), CUBE_DIMENSIONS, **_CARD.sums()))
-    combinations, rules = _rules(finest, minimum)
-
-    def numbered(rows: list[tuple], schema: str) -> DataFrame:
-        return small_table(workspace.spark, [(at, *row) for at, row in enumerate(rows)], schema)
-
-    places = numbered(combinations, f"place bigint, {_COMBINATION}")
-    schools = (
-        lookup_join(finest, places, _WITHIN_SCHOOL, nulls_match=True)
-        .groupBy("school_name")
-        .agg(F.collect_list(F.array("place", *_SUMS)).alias("tallies"))
+    """The cells of the performance cube that can be published together."""
+    cells = workspace.save(
+        cube_tallies(model, _CARD).withColumns(
+            {"key": _cell_key(), "overall": F.col("summed_over") >= _SCHOOL_BIT}
+        )
     )
-    free, inverse = joint_free_space(_sum_of_projectors(schools, rules))
-    released = workspace.save(_release_schools(schools, rules, inverse))
-    decided = union_all(
+    in_schools = workspace.save(_release_schools(cells, minimum))
+    of_one_school = in_schools.where("shown AND NOT pooled")
+    shown = union_all(
         [
-            _decided_cells(released).withColumn("school_bit", F.lit(0)),
-            _all_school_cells(released, rules, free).withColumn("school_bit", F.lit(_SCHOOL_BIT)),
+            of_one_school.select("school_name", "key", F.lit(False).alias("overall")),
+            _release_overall(in_schools, minimum).withColumn("overall", F.lit(True)),
         ]
     )
-    keys = numbered(rules.layout.keys, f"cell bigint, summed_over int, {_COMBINATION}")
-    cells = lookup_join(decided, keys, ["cell"]).withColumns(
-        {"summed_over": F.expr("summed_over + school_bit"), "suppressed": F.col("hidden") == 1}
-    )
-
-    hidden = F.col("suppressed")
-    kind = F.when(F.col("students") < minimum, "primary").when(hidden, "complementary")
-    described = ["summed_over", *CUBE_DIMENSIONS, hidden, kind.alias("suppression")]
-    cube = cells.select(*described, *_CARD.figures())
-    figures = cube.columns[len(described) :]
-    return cube.withColumns({name: F.when(~hidden, F.col(name)) for name in figures})
-
+    released = lookup_join(cells, shown, shown.columns, "semi", nulls_match=True)
+    return released.select("summed_over", *CUBE_DIMENSIONS, *_CARD.figures())
 
-def _rules(finest: DataFrame, minimum: int) -> tuple[list[tuple], Rules]:
-    """The combinations that occur, and the rules for all schools.
 
-    Where the schools' small cells under an all-school cell add up to a small group, the school
-    with the next smallest cell hides that too, so that the all-school cell can be shown.
-    """
-    students = F.col("students")
-    subtotals_of_a_school = [
-        ["school_name", *compress(_WITHIN_SCHOOL, kept)]
-        for kept in product((True, False), repeat=len(_WITHIN_SCHOOL))
+def _cell_key() -> Column:
+    over, last = F.col("summed_over") % _SCHOOL_BIT, len(_WITHIN_SCHOOL) - 1
+    values = [
+        F.when(F.getbit(over, F.lit(last - at)) == 0, F.xxhash64(dimension)).otherwise(0)
+        for at, dimension in enumerate(_WITHIN_SCHOOL)
     ]
-    cells = (
-        finest.groupingSets(subtotals_of_a_school, *CUBE_DIMENSIONS)
-        .agg(F.grouping_id().alias("summed_over"), F.sum(students).alias("students"))
-        .groupBy("summed_over", *_WITHIN_SCHOOL)
-        .agg(
-            F.sum(F.when(students < minimum, students).otherwise(0)),
-            F.min(F.when(students >= minimum, F.struct("students", "school_name"))),
-        )
-        .take(_SUBTOTALS_PER_CELL * MAX_COMBINATIONS + 1)
-    )
-    combinations = sorted((cell[1:-2] for cell in cells if cell.summed_over == 0), key=repr)
-    if max(len(combinations), len(cells) / _SUBTOTALS_PER_CELL) > MAX_COMBINATIONS:
-        raise ValueError(
-            f"more than {MAX_COMBINATIONS} combinations of cohort, gender and race/ethnicity;"
-            " clean those columns before publishing"
-        )
-    layout, covers = Layout(combinations, len(_WITHIN_SCHOOL)), defaultdict(list)
-    for *key, in_small_cells, next_smallest in cells:
-        if 0 < in_small_cells < minimum and next_smallest:
-            covers[next_smallest.school_name].append(layout.number[tuple(key)])
-    return combinations, Rules(minimum, layout, covers)
+    return F.array(over, *values)
 
 
-def _sum_of_projectors(schools: DataFrame, rules: Rules) -> np.ndarray:
-    shape = (len(rules.layout.including),) * 2
+def _pooled(cells: DataFrame, minimum: int) -> Column:
+    """Whether a school counts as one with some others, and has no cell of its own released.
 
-    def add_up_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
-        for batch in batches:
-            for row in batch.to_pylist():
-                school = SchoolRelease(rules, **row)
-                total[np.ix_(school.places, school.places)] += school.free
-        entries = np.flatnonzero(total)
-        yield pa.record_batch({"entry": entries, "value": total.flat[entries]})
-
-    summed = (
-        schools.mapInArrow(add_up_partition, "entry bigint, value double")
-        .groupBy("entry")
-        .agg(F.sum("value").alias("value"))
-        .toArrow()
+    Where the small schools add up to a small group, the next smallest joins them. The all-school
+    cells would otherwise give that group away, and could not be shown.
+    """
+    totals = cells.where(F.col("summed_over") == _SCHOOL_BIT - 1)
+    smallest = totals.orderBy("students", "school_name").take(minimum)
+    small = [school.students for school in smallest if school.students < minimum]
+    pool = smallest[: len(small) + 1] if 0 < sum(small) < minimum else []
+    members = (F.col("school_name").eqNullSafe(school.school_name) for school in pool)
+    return reduce(or_, members, F.lit(False))
+
+
+def _release_schools(cells: DataFrame, minimum: int) -> DataFrame:
+    """Decide every school's cells. A task sees a school's tallies, never its students."""
+    schema = (
+        "pooled boolean, school_name string, "
+        "key array<bigint>, size bigint, shown boolean, twin array<bigint>"
     )
-    total = np.zeros(shape)
-    total.flat[summed["entry"].to_numpy()] = summed["value"].to_numpy()
-    return total
-
+    row_type = to_arrow_type(StructType.fromDDL(schema))
 
-def _release_schools(schools: DataFrame, rules: Rules, inverse: np.ndarray) -> DataFrame:
-    schema = StructType.fromDDL(
-        "school_name string, cells array<array<bigint>>, exposed array<array<double>>"
-    )
-    arrow_schema = to_arrow_schema(schema)
-    shared_inverse = schools.sparkSession.sparkContext.broadcast(inverse)
-
-    def release(row: dict) -> dict:
-        school = SchoolRelease(rules, **row)
-        return {
-            "school_name": row["school_name"],
-            "cells": np.column_stack([school.cells, school.hidden, school.sums]).tolist(),
-            "exposed": school.exposed(shared_inverse.value).tolist(),
-        }
-
-    def release_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pylist(list(map(release, batch.to_pylist())), arrow_schema)
-
-    return schools.mapInArrow(release_partition, schema)
-
+            for row in batch.to_struct_array():
+                *school, tallies = row.as_py().values()
+                finest = Counter()
+                for each in tallies:
+                    finest[tuple(each["key"])] += each["students"]
+                rows = [(*school, *cell) for cell in release_school(finest, minimum)]
+                yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+
+    return (
+        cells.where(F.col("summed_over") == 0)
+        .withColumn("pooled", _pooled(cells, minimum))
+        .groupBy("pooled", F.when(~F.col("pooled"), F.col("school_name")).alias("school"))
+        .agg(F.collect_list(F.struct("key", "students")).alias("tallies"))
+        .mapInArrow(release, schema)
+    )
 
-def _decided_cells(released: DataFrame) -> DataFrame:
-    fields = [F.col("decided")[at].alias(name) for at, name in enumerate(_DECIDED)]
-    return released.withColumn("decided", F.explode("cells")).select("school_name", *fields)
 
+def _release_overall(in_schools: DataFrame, minimum: int) -> DataFrame:
+    """Decide the all-school cells, which form one more table of the size of a large school's."""
 
-def _all_school_cells(released: DataFrame, rules: Rules, free: np.ndarray) -> DataFrame:
-    """Decide the cells that sum over all schools, at most eight per combination.
+    def release(table: pa.Table) -> pa.Table:
+        cells = (
+            (tuple(key), size, hidden, [(each["fold"], tuple(each["twin"])) for each in twins])
+            for key, size, hidden, twins in zip(*table.to_pydict().values(), strict=True)
+        )
+        return pa.table({"key": pa.array(release_overall(cells, minimum), pa.list_(pa.int64()))})
 
-    Exposed schools are as few, since each needs a dimension of the free space to itself.
-    """
-    spark, layout = released.sparkSession, rules.layout
-    totals = (
-        _decided_cells(released)
-        .groupBy("cell")
-        .agg(F.sum(F.col("hidden") * F.col("students")), *map(F.sum, _SUMS))
+    twin = F.struct(F.pmod(F.xxhash64("school_name"), F.lit(FOLDS)).alias("fold"), "twin")
+    return (
+        in_schools.groupBy("key")
+        .agg(
+            F.sum("size").alias("size"),
+            F.sum(F.when(F.col("shown"), 0).otherwise(F.col("size"))).alias("hidden"),
+            F.collect_set(F.when(F.isnotnull("twin"), twin)).alias("twins"),
+        )
+        .groupBy()
+        .applyInArrow(release, "key array<bigint>")
     )
-    exposed = released.select(F.explode("exposed"))
-    totals, exposed = side_by_side(spark, totals.collect, exposed.collect)
-    totals = np.array(sorted(totals), int).reshape(-1, len(_DECIDED))
-    hidden_students, sums = totals[:, 1], totals[:, 2:]
-
-    finest_sizes = sums[layout.including[:, 0], 0]
-    subtotals = Subtotals(layout, np.arange(len(finest_sizes)), finest_sizes, rules.minimum)
-    thinly_covered = np.flatnonzero((hidden_students > 0) & (hidden_students < rules.minimum))
-    secrets = np.vstack([subtotals.secrets(thinly_covered), *(row[0] for row in exposed)])
-    hidden, _ = subtotals.choose_hidden(secrets, free)
-    decided = np.column_stack([subtotals.cells, hidden, sums]).tolist()
-    schema = ", ".join(f"{name} bigint" for name in _DECIDED)
-    return small_table(spark, decided, schema).coalesce(1)
 
 
 def cube_complementary_suppression(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write the performance cube with small groups hidden beyond recovery by subtraction."""
+    """Write the performance cube with small groups withheld beyond recovery by subtraction."""
     path = table_path(output_folder(spark, "protected_cube", output), "protected_cube")
     with Workspace(spark) as workspace:
         return save_table(protected_cube(read_model(spark, data_dir), workspace), path)

@@ -1,35 +1,40 @@
-"""The linear algebra behind suppression, on many small random tables."""
+"""The elimination behind suppression, attacked with dense algebra on many small random tables."""
 
+from collections import defaultdict
 from itertools import product
 
 import numpy as np
 
-from scoreloom.privacy.disclosure import Layout, Rules, SchoolRelease, Subtotals, joint_free_space
+from scoreloom.privacy.disclosure import FOLDS, cells_including, release_overall, release_school
 
 MINIMUM = 10
-LAYOUT = Layout(list(product("ab", "xyz")), dimensions=2)
-PLACES = np.arange(6)
-
-
-def recoverable_cells(sizes: np.ndarray, guard_exposed: bool) -> int:
-    """Protect schools, given as rows of finest cell sizes, and attack the result."""
-    rules = Rules(MINIMUM, LAYOUT, covers={})
-    schools = [SchoolRelease(rules, None, list(map(list, enumerate(row)))) for row in sizes]
-    free, inverse = joint_free_space(sum(school.free for school in schools))
-    overall = Subtotals(LAYOUT, PLACES, sizes.sum(axis=0), MINIMUM)
-    exposed = [school.exposed(inverse) for school in schools] if guard_exposed else []
-    hidden_overall, _ = overall.choose_hidden(np.vstack([overall.secrets([]), *exposed]), free)
-
-    each_and_all = np.vstack([np.eye(len(sizes)), np.ones(len(sizes))])
-    sums = np.kron(each_and_all, overall.members)
-    hidden = np.concatenate([*[school.hidden for school in schools], hidden_overall])
-    assert hidden[sums @ sizes.ravel() < MINIMUM].all()
-    known = np.linalg.matrix_rank(sums[~hidden])
-    return sum(np.linalg.matrix_rank([*sums[~hidden], cell]) == known for cell in sums[hidden])
-
-
-def test_no_hidden_cell_is_recoverable_unless_exposed_schools_are_ignored():
+FINEST = [(0, *values) for values in product((1, 2), (1, 2, 3))]
+CELLS = sorted({cell for part in FINEST for cell in cells_including(part)})
+MEMBERS = np.array([[cell in cells_including(part) for part in FINEST] for cell in CELLS], int)
+
+
+def recoverable_cells(sizes: np.ndarray, guard_overall: bool) -> int:
+    """Protect schools, given as rows of finest cell sizes, and attack the small cells."""
+    shown, hidden, twins = [], defaultdict(int), defaultdict(list)
+    for school, row in enumerate(sizes.tolist()):
+        finest = dict(zip(FINEST, row, strict=True))
+        for cell, size, is_shown, twin in release_school(finest, MINIMUM):
+            shown.append(is_shown)
+            hidden[cell] += 0 if is_shown else size
+            twins[cell] += [] if twin is None else [(school % FOLDS, twin)]
+    totals = dict(zip(CELLS, MEMBERS @ sizes.sum(axis=0), strict=True))
+    safe = release_overall([(c, totals[c], hidden[c], twins[c]) for c in CELLS], MINIMUM)
+    shown += [cell in safe if guard_overall else totals[cell] >= MINIMUM for cell in CELLS]
+
+    sums = np.kron(np.vstack([np.eye(len(sizes)), np.ones(len(sizes))]), MEMBERS)
+    small, known = sums[sums @ sizes.ravel() < MINIMUM], sums * np.array(shown)[:, None]
+    unexplained = small - small @ np.linalg.pinv(known, 1e-9) @ known
+    return int((np.abs(unexplained).max(axis=1) < 1e-6).sum())
+
+
+def test_no_small_cell_is_recoverable_unless_all_school_cells_go_unguarded():
     chance = np.random.default_rng(5)
-    tables = [chance.choice([2, 9, 11, 15, 20, 30, 40], (1 + n % 4, 6)) for n in range(300)]
-    assert not any(recoverable_cells(sizes, guard_exposed=True) for sizes in tables)
-    assert any(recoverable_cells(sizes, guard_exposed=False) for sizes in tables)
+    kinds = [[2, 9, 11, 15, 20, 30, 40], [1, 1, 1, 1, 2, 12], [3, 6, 9, 12]]
+    tables = [chance.choice(kind, (1 + n % 9, 6)) for n in range(150) for kind in kinds]
+    assert not any(recoverable_cells(sizes, guard_overall=True) for sizes in tables)
+    assert any(recoverable_cells(sizes, guard_overall=False) for sizes in tables)

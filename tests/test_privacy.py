@@ -4,7 +4,10 @@ import csv
 import hashlib
 import hmac
 import random
+from collections import defaultdict
+from itertools import product
 from operator import itemgetter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -72,52 +75,85 @@ def rolled_up(key: tuple, bits: int) -> tuple:
     return (key[0] | bits, *(None if bits & 8 >> at else value for at, value in enumerate(key[1:])))
 
 
-def assert_cube_is_protected(spark, data_dir: str) -> dict[tuple, dict]:
+def released_sizes(spark, data_dir: str) -> tuple[dict[tuple, int], set[tuple]]:
+    """The true size of every cell that has students, and the cells that are released."""
     truth = {cell_key(cell): cell for cell in run_sql(data_dir, PERFORMANCE_CUBE_SQL)}
     rows = rows_of(cube_complementary_suppression(spark, data_dir))
-    cube = {cell_key(cell): cell for cell in rows}
-    assert cube.keys() == truth.keys() and len(rows) == len(truth)
-    size = {key: cell["students_assessed"] for key, cell in truth.items()}
-    for key, cell in cube.items():
-        assert (cell["suppression"] == "primary") == (size[key] < 10)
-        assert cell["suppressed"] == (cell["suppression"] is not None)
-        for figure in (
-            "students_assessed", "avg_total_score", "pct_1200_or_above", "pct_1400_or_above"
-        ):
-            assert cell[figure] == (
-                None if cell["suppressed"] else pytest.approx(truth[key][figure], abs=0.0051)
-            )
+    for cell in rows:
+        assert cell == pytest.approx(truth[cell_key(cell)], abs=0.0051)
+        assert cell["students_assessed"] >= 10
+    shown = set(map(cell_key, rows))
+    assert len(shown) == len(rows)
+    return {key: cell["students_assessed"] for key, cell in truth.items()}, shown
+
+
+def lines_of(cells) -> dict[tuple, list[tuple]]:
+    """Per total and dimension, the cells that add up to it."""
+    lines = defaultdict(list)
+    for key in cells:
+        for bit in (bit for bit in (8, 4, 2, 1) if not key[0] & bit):
+            lines[rolled_up(key, bit), bit].append(key)
+    return lines
+
+
+def assert_bounds_never_meet(size: dict[tuple, int], shown: set[tuple]) -> None:
+    """Subtract until nothing changes, as a reader who even knows most of the empty cells."""
+    low = {key: size[key] if key in shown else 0 for key in size}
+    high = {key: size[key] if key in shown else 10**9 for key in size}
+    lines, before = lines_of(size), None
+    while before != (before := (dict(low), dict(high))):
+        for (total, _), parts in lines.items():
+            least, most = sum(map(low.get, parts)), sum(map(high.get, parts))
+            low[total], high[total] = max(low[total], least), min(high[total], most)
+            for part in parts:
+                others_least, others_most = least - low[part], most - high[part]
+                low[part] = max(low[part], low[total] - others_most)
+                high[part] = min(high[part], high[total] - others_least)
+    assert all(low[key] <= size[key] <= high[key] for key in size)
+    assert not [key for key in size if size[key] < 10 and low[key] == high[key]]
+
+
+def assert_cube_is_protected(spark, data_dir: str) -> set[tuple]:
+    size, shown = released_sizes(spark, data_dir)
+    assert_bounds_never_meet(size, shown)
 
     # No hidden cell lies in the span of the shown ones.
-    place = {key: at for at, key in enumerate(cube)}
-    finest = [key for key in cube if key[0] == 0]
-    sums = np.zeros((len(cube), len(finest)))
+    place = {key: at for at, key in enumerate(size)}
+    finest = [key for key in size if key[0] == 0]
+    sums = np.zeros((len(size), len(finest)))
     for column, key in enumerate(finest):
         sums[[place[rolled_up(key, bits)] for bits in range(16)], column] = 1
-    hidden = np.array([cell["suppressed"] for cell in cube.values()])
+    hidden = np.array([key not in shown for key in size])
     unexplained = sums[hidden] - sums[hidden] @ np.linalg.pinv(sums[~hidden], 1e-9) @ sums[~hidden]
     assert np.abs(unexplained).max(axis=1).min() > 1e-6
 
     # What is left of a shown total after its shown parts is nobody, or no small group.
-    remainders = {}
-    for key in (key for key, cell in cube.items() if cell["suppressed"]):
-        for bit in (bit for bit in (8, 4, 2, 1) if not key[0] & bit):
-            line = (rolled_up(key, bit), bit)
-            remainders[line] = remainders.get(line, 0) + size[key]
-    assert all(left >= 10 or cube[total]["suppressed"] for (total, _), left in remainders.items())
-    return cube
+    for (total, _), parts in lines_of(size).items():
+        left = sum(size[part] for part in parts if part not in shown)
+        assert left == 0 or left >= 10 or total not in shown
+    return shown
 
 
 def test_no_hidden_cell_of_the_cube_can_be_worked_out(spark, data_dir):
-    cube = assert_cube_is_protected(spark, data_dir)
-    assert not cube[15, None, None, None, None]["suppressed"]
+    assert (15, None, None, None, None) in assert_cube_is_protected(spark, data_dir)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_most_large_cells_are_shown_and_bounds_pin_down_no_small_one(spark, sample_dir, scale):
+    size, shown = released_sizes(spark, str(Path(sample_dir).with_name(scale)))
+    assert len(shown) > sum(students >= 10 for students in size.values()) / 2
+    assert_bounds_never_meet(size, shown)
 
 
-def test_most_large_cells_of_the_cube_are_shown(spark, sample_dir):
-    kinds = dict(
-        cube_complementary_suppression(spark, sample_dir).groupBy("suppression").count().collect()
+def model_of(folder, described: list[dict]) -> str:
+    keys = [{"student_key": key, "score_key": key} for key in range(len(described))]
+    return write_tables(
+        folder,
+        schools=[{"school_id": school, "school_name": school} for school in "abc"],
+        students=keys,
+        demographics=[key | row for key, row in zip(keys, described, strict=True)],
+        scores=[key | {"total_score": 400 + key["score_key"] * 37 % 1200} for key in keys],
     )
-    assert kinds[None] > kinds["complementary"]
 
 
 @pytest.mark.parametrize("seed", range(3))
@@ -137,21 +173,20 @@ def test_few_schools_cannot_be_told_apart_through_all_school_totals(spark, tmp_p
         for _ in range(chance.choice([0, 3, 8, 11, 12, 13, 14, 15, 16]))
     ]
     described.append(described[0] | {"aggregate_race_ethnicity": "1"})
-    keys = [{"student_key": key, "score_key": key} for key in range(len(described))]
-    data_dir = write_tables(
-        tmp_path,
-        schools=[{"school_id": school, "school_name": school} for school in "abc"],
-        students=keys,
-        demographics=[key | row for key, row in zip(keys, described, strict=True)],
-        scores=[key | {"total_score": chance.randrange(400, 1600)} for key in keys],
-    )
-    assert_cube_is_protected(spark, data_dir)
+    assert_cube_is_protected(spark, model_of(tmp_path, described))
 
 
-def test_too_many_combinations_are_refused_rather_than_cut(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr("scoreloom.privacy.suppression.MAX_COMBINATIONS", 20)
-    with pytest.raises(ValueError, match="more than 20 combinations"):
-        cube_complementary_suppression(spark, odd_dir)
+def test_a_cube_of_thousands_of_combinations_is_released(spark, tmp_path):
+    chance, columns = random.Random(4), ("cohort_year", "gender", "aggregate_race_ethnicity")
+    described = [
+        {"school_id": school, **dict(zip(columns, combination, strict=True))}
+        for combination in product(range(1900, 2020), "ABCDE", "12349")
+        for school in "ab"
+        for _ in range(chance.choice([2, *range(10, 19)]))
+    ]
+    size, shown = released_sizes(spark, model_of(tmp_path, described))
+    assert sum(key[0] == 8 for key in size) == 3000 and len(shown) > len(size) / 3
+    assert_bounds_never_meet(size, shown)
 
 
 def test_an_empty_model_gives_an_empty_cube(spark, empty_dir):
