@@ -1,13 +1,12 @@
 """Linking staged rows without a usable id to stored students.
 
 Rows are never paired with all students of a block. Students are grouped by every combination of
-details that could carry a link, and a row looks up its own combinations. A student can only be
-linked if nobody else agrees with the row on all the details that they do, and every such student
-is found that way, however common a name or a school is.
+details, and a row looks up its own combinations. A student can only be linked if nobody else agrees
+with the row on all the details that they do. Every such student is found that way, however large
+the table is and however common a name or a school, and the rivals of any other are counted.
 """
 
 from itertools import combinations
-from math import log2
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,15 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.feed import stored
 from scoreloom.functions.literals import constant
-from scoreloom.identity.match_weights import DETAILS, HOUSEHOLD, PERSONAL, MatchWeights, with_traits
+from scoreloom.identity.match_weights import (
+    DETAILS,
+    HOUSEHOLD,
+    NAME_HINTS,
+    NAMES,
+    MatchWeights,
+    with_known_spellings,
+    with_traits,
+)
 from scoreloom.operators.joins import lookup_join
 from scoreloom.operators.latest import latest_per_key
 from scoreloom.sources.tables import Model, read_model, read_table, save_parameters, table_path
@@ -27,6 +34,19 @@ REVIEW_PROBABILITY = 0.1
 SIBLING_RATE = 0.2
 TWIN_RATE = 0.03
 
+# A row and a student are compared if they share a contact, any two or more details, or a school,
+# one name and a hint of the other.
+BLOCKING_RULES = (
+    ("email",),
+    ("phone",),
+    *(rule for size in range(2, len(DETAILS) + 1) for rule in combinations(DETAILS, size)),
+    *(
+        ("school_code", exact, f"{misspelt}_{hint}")
+        for exact, misspelt in (NAMES, NAMES[::-1])
+        for hint in NAME_HINTS
+    ),
+)
+
 
 def link_rows(
     model: Model, staged: DataFrame, workspace: Workspace
@@ -40,58 +60,47 @@ def link_rows(
     )
     rows = with_traits(staged.select("row_id", *stored("cb_id", *DETAILS)), "ours")
     by_id = latest_per_key(people, ["cb_id"], ["student_key"], ["theirs"])
-    rows = workspace.save(lookup_join(rows, by_id, ["cb_id"]))
+    rows = workspace.save(lookup_join(with_known_spellings(rows, people), by_id, ["cb_id"]))
     weights = MatchWeights.learn(rows, people)
 
     reason = F.when(F.isnull("cb_id"), "missing_id").otherwise("unknown_id")
     unknown = rows.where(F.isnull("student_key")).select("row_id", reason.alias("reason"), "ours")
-    candidates = unknown.join(_candidates(unknown, people, weights), "row_id", "left")
+    candidates = unknown.join(_candidates(unknown, people), "row_id", "left")
     pairs = lookup_join(candidates, people, ["student_key"])
     best = workspace.save(_best_candidates(pairs, weights))
     return _verdicts(best, _estimate_priors(best)), weights
 
 
-def _telling_combinations(weights: MatchWeights) -> list[tuple[str, ...]]:
-    """The sets of details, not all of the household, whose agreement can single out a person."""
-
-    def is_telling(details: tuple[str, ...]) -> bool:
-        bits = sum(weights.bits[detail, "same"] for detail in details)
-        return bits >= log2(weights.population) and not set(details).isdisjoint(PERSONAL)
-
-    partial = [each for size in range(1, len(DETAILS)) for each in combinations(DETAILS, size)]
-    return [*filter(is_telling, partial), DETAILS]
+def _candidates(rows: DataFrame, people: DataFrame) -> DataFrame:
+    """Per row, a student from each of its blocks, who stands for as many `persons` as it has.
 
-
-def _candidates(rows: DataFrame, people: DataFrame, weights: MatchWeights) -> DataFrame:
-    """Per row, the students it agrees with, and if one is `unrivalled` on some combination."""
+    A student who is found in several blocks counts with the smallest of them.
+    """
 
     def keyed(table: DataFrame, side: str) -> DataFrame:
         keys = []
-        for number, details in enumerate(_telling_combinations(weights)):
-            traits = [f"{side}.{detail}" for detail in details]
+        for number, rule in enumerate(BLOCKING_RULES):
+            traits = [f"{side}.{trait}" for trait in rule]
             present = " AND ".join(f"{trait} IS NOT NULL" for trait in traits)
             keys.append(f"if({present}, xxhash64({number}, {', '.join(traits)}), NULL)")
         exploded = table.withColumn("key", F.expr(f"explode(array({', '.join(keys)}))"))
         return exploded.dropna(subset="key")
 
-    holders = (
+    blocks = (
         keyed(people, "theirs")
         .groupBy("key")
-        .agg(
-            F.max("student_key").alias("student_key"),
-            (F.min("person") == F.max("person")).alias("unrivalled"),
-        )
+        .agg(F.max("student_key").alias("student_key"), F.count_distinct("person").alias("persons"))
     )
     # The planner sizes exploded rows like their input and would broadcast them too readily.
     return (
-        lookup_join(keyed(rows, "ours"), holders.hint("merge"), ["key"], "inner")
+        lookup_join(keyed(rows, "ours"), blocks.hint("merge"), ["key"], "inner")
         .groupBy("row_id", "student_key")
-        .agg(F.bool_or("unrivalled").alias("unrivalled"))
+        .agg(F.min("persons").alias("persons"))
     )
 
 
 def _best_candidates(pairs: DataFrame, weights: MatchWeights) -> DataFrame:
-    """Per row, the candidate with the most `evidence`, and `all_evidence` over its candidates.
+    """Per row, the candidate with the most `evidence`, and `all_evidence` with all its rivals.
 
     Evidence weighs a match against the row being a new person, who resembles the candidate by
     chance or as a sibling. Without the latter, a shared household would link every sibling.
@@ -103,9 +112,10 @@ def _best_candidates(pairs: DataFrame, weights: MatchWeights) -> DataFrame:
     scored = pairs.withColumns({"match_weight": weight, "evidence": evidence})
 
     row, details = ["row_id", "reason"], ["cb_id", "match_weight"]
-    strength = ["evidence", "unrivalled", "student_key"]
-    per_person = latest_per_key(scored, [*row, "person"], strength, details)
-    return latest_per_key(per_person, row, strength, details, all_evidence=F.sum("evidence"))
+    strength = ["evidence", "student_key"]
+    per_person = latest_per_key(scored, [*row, "person"], strength, [*details, "persons"])
+    all_evidence = F.sum(F.col("evidence") * F.coalesce("persons", F.lit(0)))
+    return latest_per_key(per_person, row, strength, details, all_evidence=all_evidence)
 
 
 def _estimate_priors(best: DataFrame) -> dict[str, float]:
@@ -131,7 +141,7 @@ def _verdicts(best: DataFrame, priors: dict[str, float]) -> DataFrame:
     total = F.col("all_evidence") + (1 - prior) / prior
     probability = F.col("evidence") / total
     status = (
-        F.when((probability >= LINK_PROBABILITY) & F.col("unrivalled"), "linked")
+        F.when(probability >= LINK_PROBABILITY, "linked")
         .when(F.col("all_evidence") / total >= REVIEW_PROBABILITY, "review")
         .otherwise("no_match")
     )

@@ -14,26 +14,34 @@ from pyspark.sql import functions as F
 from scoreloom.functions.codes import school_number
 from scoreloom.functions.dates import real_date
 from scoreloom.functions.literals import constant
+from scoreloom.operators.joins import lookup_join
 from scoreloom.sources.workspace import side_by_side
 
 PERSONAL = ("first_name", "birth_date")
 HOUSEHOLD = ("last_name", "school_code", "email", "phone")
 DETAILS = (*PERSONAL, *HOUSEHOLD)
+NAMES = ("first_name", "last_name")
+# What is left of a name after a slip of the pen: its sound, its start or its end.
+NAME_HINTS = ("sound", "start", "end")
 
 PLACEHOLDER_BIRTH_DATE = "1900-01-01"
 # Rows without an id are typed less carefully than those that are learned from, so no kind of
 # mistake is taken to be rarer than this.
 MIN_MISTAKE_RATE = 0.001
+# Assumed: the share of names that no stored student has which are slips for a name that one has.
+# A stranger would have had to make the same slip, so it tells nearly as much as an agreement.
+MISSPELT_SHARE = 0.5
 
 _LEVELS = ("same", "similar", "different")
-# Names are similar when they sound alike; other details are only ever the same or different.
-_SOUNDS = {"first_name": "first_name_sound", "last_name": "last_name_sound"}
+# Names are similar when they sound alike or are one edit apart. How often that happens by chance is
+# taken from the sounds alone. Other details are only ever the same or different.
+_SOUNDS = {name: f"{name}_sound" for name in NAMES}
 _ACCENTED = "àáâãäåçèéêëìíîïñòóôõöøùúûüý"
 _UNACCENTED = "aaaaaaceeeeiiiinoooooouuuuy"
 
 
 def with_traits(records: DataFrame, name: str) -> DataFrame:
-    """Replace the details by one struct of their normalised hashes, null where unusable."""
+    """Replace the details by one struct of their normalised values, null where unusable."""
 
     def letters(column: str) -> Column:
         return F.regexp_replace(F.translate(F.lower(column), _ACCENTED, _UNACCENTED), r"\P{L}", "")
@@ -48,20 +56,34 @@ def with_traits(records: DataFrame, name: str) -> DataFrame:
         "phone": F.regexp_replace("phone", "[^0-9]", ""),
     }
     traits = {detail: F.col(detail) for detail in DETAILS}
-    traits |= {sound: F.soundex(detail) for detail, sound in _SOUNDS.items()}
-    hashes = [
-        F.when(value != "", F.xxhash64(value)).alias(trait) for trait, value in traits.items()
-    ]
-    return records.withColumns(normalised).withColumn(name, F.struct(*hashes)).drop(*DETAILS)
+    for detail in NAMES:
+        spelling = F.col(detail)
+        hints = F.soundex(spelling), F.left(spelling, F.lit(2)), F.right(spelling, F.lit(2))
+        traits |= {f"{detail}_{hint}": value for hint, value in zip(NAME_HINTS, hints, strict=True)}
+    usable = [F.when(value != "", value).alias(trait) for trait, value in traits.items()]
+    return records.withColumns(normalised).withColumn(name, F.struct(*usable)).drop(*DETAILS)
+
+
+def with_known_spellings(rows: DataFrame, people: DataFrame) -> DataFrame:
+    """Note in the traits `ours` whether any of the people has each name as it is spelt there."""
+    for name in NAMES:
+        spellings = people.select(F.col(f"theirs.{name}"), F.lit(True).alias("known")).distinct()
+        rows = lookup_join(rows.withColumn(name, F.col(f"ours.{name}")), spellings, [name])
+        noted = F.col("ours").withField(f"{name}_known", F.isnotnull("known"))
+        rows = rows.withColumn("ours", noted).drop(name, "known")
+    return rows
 
 
 def _level(detail: str) -> Column:
     """How the traits `ours` and `theirs` compare in a detail; null if either lacks it."""
-    same, similar = (
-        F.col(f"ours.{trait}") == F.col(f"theirs.{trait}")
-        for trait in (detail, _SOUNDS.get(detail, detail))
-    )
-    return F.when(same, "same").when(similar, "similar").when(~same, "different")
+    ours, theirs = F.col(f"ours.{detail}"), F.col(f"theirs.{detail}")
+    level = F.when(ours == theirs, "same")
+    if detail in NAMES:
+        sounds_alike = F.col(f"ours.{_SOUNDS[detail]}") == F.col(f"theirs.{_SOUNDS[detail]}")
+        one_edit = F.levenshtein(ours, theirs, 1) == 1
+        level = level.when(one_edit & ~F.col(f"ours.{detail}_known"), "misspelt")
+        level = level.when(sounds_alike | one_edit, "similar")
+    return level.when(ours != theirs, "different")
 
 
 @dataclass(frozen=True)
@@ -93,13 +115,15 @@ class MatchWeights:
             for level, ratio in zip(_LEVELS, ratios, strict=True):
                 if level != "similar" or detail in _SOUNDS:
                     bits[detail, level] = float(np.log2(ratio))
+        for name in NAMES:
+            bits[name, "misspelt"] = bits[name, "same"] + float(np.log2(MISSPELT_SHARE))
         return cls(bits, max(population, 1))
 
     def of(self, *details: str) -> Column:
         """The summed weight of some details for a pair; a missing detail says nothing."""
         weights = []
         for detail in details:
-            by_level = {level: self.bits.get((detail, level)) for level in _LEVELS}
+            by_level = {level: bits for (of, level), bits in self.bits.items() if of == detail}
             weight = constant(by_level, "map<string, double>")[_level(detail)]
             weights.append(F.coalesce(weight, F.lit(0.0)))
         return sum(weights)
@@ -112,11 +136,11 @@ def _levels_of_known_rows(rows: DataFrame) -> DataFrame:
 
 def _chance_agreements(rows: DataFrame, people: DataFrame) -> DataFrame:
     """Per trait, how many of all pairs of a row and a person agree, counted without pairing."""
-    traits = rows.select("ours.*", F.lit(True).alias("staged")).union(
-        people.select("theirs.*", F.lit(False))
+    traits = rows.select("ours.*", F.lit(True).alias("staged")).unionByName(
+        people.select("theirs.*", F.lit(False).alias("staged")), allowMissingColumns=True
     )
     return (
-        traits.unpivot("staged", None, "trait", "value")
+        traits.unpivot("staged", [*DETAILS, *_SOUNDS.values()], "trait", "value")
         .dropna()
         .groupBy("trait", "value")
         .agg(

@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 from scoreloom.identity.linkage import probabilistic_student_linkage
 from scoreloom.identity.near_duplicates import near_duplicate_students
 from tests.made_up import read_rows, write_tables
@@ -44,6 +46,29 @@ def test_hidden_ids_are_found_despite_a_new_surname_and_no_contacts(spark, sampl
     assert precision >= 0.99 and recall >= 0.7
 
 
+@pytest.mark.parametrize("contacts", [{}, {"email": None, "phone": None}])
+def test_a_misspelt_first_name_without_a_birth_date_is_found(spark, sample_dir, tmp_path, contacts):
+    def misspelt(row: dict) -> dict:
+        name = row["name_first"] or ""
+        at = row["row_id"] % (len(name) + 1)
+        return {"name_first": f"{name[:at]}x{name[at:]}", "birth_date": None, **contacts}
+
+    results = linked_after(spark, sample_dir, tmp_path, misspelt)
+    assert sum(link.cb_id == true_id for link, true_id in results) >= 0.9 * len(results)
+
+
+def test_equal_rivals_share_the_probability(spark, sample_dir, tmp_path):
+    tables = {name: read_rows(sample_dir, name) for name in ("students", "feed_staged")}
+    shared = {"birth_date": "2003-04-05", "school_code": "77", "ai_code": "77"}
+    person = {"first_name": "Quilla", "last_name": "Zork", **shared}
+    tables["students"] += [{"student_key": -n, "cb_id": f"r{n}", **person} for n in range(1, 6)]
+    row = {"row_id": -1, "name_first": "Quilla", "name_last": "Zork", **shared}
+    tables["feed_staged"].append(row)
+    links = probabilistic_student_linkage(spark, write_tables(tmp_path, **tables))
+    link = links.where("row_id = -1").first()
+    assert (link.status, link.match_probability) == ("review", pytest.approx(0.2, abs=0.01))
+
+
 def test_siblings_are_not_linked(spark, sample_dir, tmp_path):
     def sibling(_: dict) -> dict:
         return {"name_first": "Younger", "birth_date": "2009-09-09"}
