@@ -8,21 +8,27 @@ from scoreloom.functions.text import is_blank, trimmed
 from scoreloom.operators.components import components_by_shared_link
 from scoreloom.operators.joins import lookup_join
 from scoreloom.operators.latest import commonest
-from scoreloom.sources.tables import read_table
-from scoreloom.sources.workspace import Workspace
+from scoreloom.sources.tables import read_table, table_path
+from scoreloom.sources.workspace import Workspace, output_folder, save_table
 
 
-def student_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def student_identity_groups(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Group the student ids that share a district id or an e-mail address, however indirectly."""
-    rows = read_table(spark, data_dir, "feed_raw").where(~is_blank("cb_id"))
+    path = table_path(output_folder(spark, "student_identity_groups", output), "identity_groups")
+    with Workspace(spark) as workspace:
+        return save_table(_id_groups(read_table(spark, data_dir, "feed_raw"), workspace), path)
+
+
+def _id_groups(raw: DataFrame, workspace: Workspace) -> DataFrame:
+    rows = raw.where(~is_blank("cb_id"))
     node = F.trim("cb_id").alias("node")
     links = F.array(
         F.concat(F.lit("id "), trimmed("secondary_id")),
         F.concat(F.lit("mail "), F.lower(trimmed("email"))),
     )
-    linked = components_by_shared_link(
-        rows.select(node, F.explode(links).alias("link")), Workspace(spark)
-    )
+    linked = components_by_shared_link(rows.select(node, F.explode(links).alias("link")), workspace)
     groups = linked.groupBy("component").agg(
         F.min("node").alias("least"), F.count("*").alias("size")
     )
@@ -38,12 +44,16 @@ def student_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def school_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def school_alias_groups(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Unite the school names that share a code, and name each group by its commonest spelling."""
-    workspace = Workspace(spark)
+    path = table_path(output_folder(spark, "school_alias_groups", output), "school_aliases")
+    with Workspace(spark) as workspace:
+        return save_table(_alias_groups(read_table(spark, data_dir, "feed_raw"), workspace), path)
+
+
+def _alias_groups(raw: DataFrame, workspace: Workspace) -> DataFrame:
     uses = workspace.save(
-        read_table(spark, data_dir, "feed_raw")
-        .where(~is_blank("ai_name"))
+        raw.where(~is_blank("ai_name"))
         .groupBy(F.trim("ai_name").alias("node"), school_number("ai_code").alias("link"))
         .count()
     )

@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.operators.joins import lookup_join
-from scoreloom.sources.tables import read_model
+from scoreloom.sources.tables import read_model, table_path
+from scoreloom.sources.workspace import Workspace, output_folder, save_table
 
-# The pairs of one very common spelling are spread over this many tasks.
-SALTS = 64
+# The pairs of a common spelling are spread over one task per so many of its holders.
+HOLDERS_PER_SALT = 256
 
 
-def near_duplicate_pairs(students: DataFrame) -> DataFrame:
+def near_duplicate_pairs(students: DataFrame, workspace: Workspace) -> DataFrame:
     """Find close spellings, then expand them to the ids and the students who hold them."""
-    people = (
+    people = workspace.save(
         students.dropna(subset=["birth_date", "first_name", "last_name"])
         .select(
             F.col("student_key").alias("key"),
@@ -82,10 +83,18 @@ def _close_spellings(people: DataFrame) -> DataFrame:
 def _holder_pairs(spelling_pairs: DataFrame, people: DataFrame) -> DataFrame:
     """Pair ids before rows, so that copies of one student are never compared with each other."""
     holders = people.select("spelling", "holder").distinct()
-    left = lookup_join(spelling_pairs, _as_side(holders, "left"), ["left_spelling"], "inner")
+    common = (
+        holders.groupBy(F.col("spelling").alias("right_spelling"))
+        .agg(F.ceil(F.count("*") / HOLDERS_PER_SALT).alias("salts"))
+        .where(F.col("salts") > 1)
+    )
+    left = lookup_join(spelling_pairs, common, ["right_spelling"])
+    left = lookup_join(left, _as_side(holders, "left"), ["left_spelling"], "inner")
+    right = lookup_join(_as_side(holders, "right"), common, ["right_spelling"])
+    salts = F.coalesce("salts", F.lit(1))
     pairs = lookup_join(
-        left.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))),
-        _as_side(holders, "right").withColumn("salt", F.pmod(F.hash("right_holder"), SALTS)),
+        left.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+        right.withColumn("salt", F.pmod(F.hash("right_holder"), salts)),
         ["right_spelling", "salt"],
         "inner",
     )
@@ -95,6 +104,11 @@ def _holder_pairs(spelling_pairs: DataFrame, people: DataFrame) -> DataFrame:
     return pairs.where(F.when(same_spelling, first < second).otherwise(first != second))
 
 
-def near_duplicate_students(spark: SparkSession, data_dir: str) -> DataFrame:
+def near_duplicate_students(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Every pair of stored students, not sharing an id, who are probably the same person."""
-    return near_duplicate_pairs(read_model(spark, data_dir).students)
+    path = table_path(output_folder(spark, "near_duplicate_students", output), "pairs")
+    students = read_model(spark, data_dir).students
+    with Workspace(spark) as workspace:
+        return save_table(near_duplicate_pairs(students, workspace), path)

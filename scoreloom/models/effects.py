@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from scoreloom.functions.literals import constant
 from scoreloom.operators.joins import lookup_join
 from scoreloom.reports.retakes import sittings
-from scoreloom.sources.tables import Model, read_model, small_table
-from scoreloom.sources.workspace import Workspace
+from scoreloom.sources.tables import Model, read_model, small_table, table_path
+from scoreloom.sources.workspace import Workspace, output_folder, save_table
 
 # An effect is pulled toward zero as if it had this many more sittings at the overall mean.
 PENALTY = 10
@@ -100,6 +100,10 @@ def _conjugate_gradients(
     return solution
 
 
-def school_and_date_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def school_and_date_effects(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each school's and test date's adjusted mean total; small ones lean on the overall mean."""
-    return adjusted_means(read_model(spark, data_dir), Workspace(spark))
+    path = table_path(output_folder(spark, "school_and_date_effects", output), "adjusted_means")
+    with Workspace(spark) as workspace:
+        return save_table(adjusted_means(read_model(spark, data_dir), workspace), path)

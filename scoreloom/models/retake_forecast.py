@@ -11,7 +11,7 @@ from scoreloom.models.linear import held_out
 from scoreloom.reports.retakes import numbered_sittings
 from scoreloom.schema import TOTAL_SCALE
 from scoreloom.sources.tables import read_model, read_parameters, save_parameters, table_path
-from scoreloom.sources.workspace import Workspace, output_folder
+from scoreloom.sources.workspace import Workspace, output_folder, save_table
 
 TARGET_TOTAL = 1200
 
@@ -88,16 +88,20 @@ def retake_threshold_forecast(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Learn and store the forecast from those who sat twice, and give it for every student."""
-    students = Workspace(spark).save(
-        numbered_sittings(read_model(spark, data_dir).scores)
-        .where(F.isnull("previous_total"))
-        .select(
-            "student_key",
-            F.col("total_score").alias("first_total"),
-            (F.col("next_total") >= TARGET_TOTAL).alias("reached_1200"),
-            held_out().alias("held_out"),
+    output = output_folder(spark, "retake_forecast", output)
+    with Workspace(spark) as workspace:
+        students = workspace.save(
+            numbered_sittings(read_model(spark, data_dir).scores)
+            .where(F.isnull("previous_total"))
+            .select(
+                "student_key",
+                F.col("total_score").alias("first_total"),
+                (F.col("next_total") >= TARGET_TOTAL).alias("reached_1200"),
+                held_out().alias("held_out"),
+            )
         )
-    )
-    forecast = RetakeForecast.fit(students.where(~F.col("held_out") & F.isnotnull("reached_1200")))
-    forecast.save(spark, table_path(output_folder(spark, "retake_forecast", output), "chances"))
-    return students.withColumn("chance", forecast.chance(F.col("first_total")))
+        examples = students.where(~F.col("held_out") & F.isnotnull("reached_1200"))
+        forecast = RetakeForecast.fit(examples)
+        forecast.save(spark, table_path(output, "chances"))
+        forecasts = students.withColumn("chance", forecast.chance(F.col("first_total")))
+        return save_table(forecasts, table_path(output, "forecasts"))

@@ -7,7 +7,7 @@ from scoreloom.functions.numbers import snap_to_zero
 from scoreloom.models.linear import LinearModel
 from scoreloom.reports.retakes import sittings
 from scoreloom.sources.tables import Model, read_model, table_path
-from scoreloom.sources.workspace import Workspace, output_folder
+from scoreloom.sources.workspace import Workspace, output_folder, save_table
 
 _FEATURES = ("first_total", "days_between")
 
@@ -29,10 +29,15 @@ def _retakers(model: Model) -> DataFrame:
 
 def school_value_added(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit the last total to the first and the days between; report each school's mean residual."""
-    retakers = Workspace(spark).save(_retakers(read_model(spark, data_dir)))
-    fitted = LinearModel.fit(retakers, _FEATURES, "last_total")
     output = output_folder(spark, "school_value_added", output)
-    fitted.save(spark, table_path(output, "coefficients"))
+    with Workspace(spark) as workspace:
+        retakers = workspace.save(_retakers(read_model(spark, data_dir)))
+        fitted = LinearModel.fit(retakers, _FEATURES, "last_total")
+        fitted.save(spark, table_path(output, "coefficients"))
+        return save_table(_mean_residuals(retakers, fitted), table_path(output, "value_added"))
+
+
+def _mean_residuals(retakers: DataFrame, fitted: LinearModel) -> DataFrame:
     # The model is linear, so the mean prediction is the prediction at the means.
     means = retakers.groupBy("school_id").agg(
         F.count("*").alias("retakers"),
