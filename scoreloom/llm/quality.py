@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreloom.llm.arrays import Lists
+from scoreloom.llm.arrays import Lists, offsets_of, owners
 from scoreloom.llm.texts import (
     Words,
     byte_classes,
@@ -138,9 +138,10 @@ def judge_quality(
 
     `base_failed` marks a text that is too short to judge or mostly repeats its own three-word
     windows; a null or empty text is too short. Any other is `kept` if both distances are within
-    the limits. A language without a reference is held to the nearest one, the largest on a tie.
-    With no reference at all, distances are null and the base rules decide. Texts are read whole,
-    repeated rows are judged alike, and columns of the same names are replaced.
+    the limits. A wrong or missing `lang` is no fault: a text that does not fit its own language is
+    held to the nearest one, the largest on a tie. With no reference at all, distances are null and
+    the base rules decide. Texts are read whole, repeated rows are judged alike, an empty table
+    gives no rows, and columns of the same names are replaced.
     """
     return with_fields(docs, _verdict(docs, references, rules), QUALITY_SCHEMA)
 
@@ -155,7 +156,7 @@ def keep_good_documents(
 
 
 def jensen_shannon_distance(histograms: np.ndarray, reference: np.ndarray) -> np.ndarray:
-    """Each row's distance from the reference shares: 0 if equal, 1 if they have no bin in common."""
+    """Each row's distance from the reference shares: 0 if equal, 1 if they share no bin."""
 
     def entropy(shares: np.ndarray) -> np.ndarray:
         return -(shares * np.log2(np.where(shares > 0, shares, 1))).sum(axis=-1)
@@ -246,7 +247,7 @@ def _votes(texts: pa.Array, langs: pa.Array, rules: QualityRules) -> Iterator[pa
     def batch(lang: np.ndarray, votes: np.ndarray, word=None, kind=None, share=None):
         types = {"word": pa.string(), "class": pa.int32(), "share": pa.int32()}
         columns = {
-            name: pa.nulls(len(lang), types[name]) if given is None else pa.array(given, types[name])
+            name: pa.array(pa.nulls(len(lang)) if given is None else given).cast(types[name])
             for name, given in zip(types, (word, kind, share), strict=True)
         }
         return pa.record_batch({"lang": langs.dictionary.take(lang), **columns, "votes": votes})
@@ -276,23 +277,29 @@ def _compare(
 
     known = pd.Index(sorted({word for each in references for word in each.common_words}))
     common = positions_in(_bare_words(words), known.tolist())[words.ids]
-    text_of, common = words.text_of[common >= 0], common[common >= 0]
+    common = Lists(common[common >= 0], offsets_of(words.per_text(common >= 0)))
     characters = _character_histograms(words.texts)
     own = positions_in(langs, [each.lang for each in references])
     chosen, best = np.full(len(own), -1), np.full((3, len(own)), np.inf)
-    for number, reference in enumerate(references):
-        texts = np.flatnonzero((own == number) | (own < 0))
-        if not len(texts):
-            continue
+
+    def try_reference(number: int, texts: np.ndarray) -> None:
+        reference = references[number]
         bins = len(reference.word_shares)
         bin_of = np.full(len(known), bins - 1)
         bin_of[known.get_indexer(reference.common_words)] = np.arange(bins - 1)
-        counts = np.bincount(text_of * bins + bin_of[common], minlength=len(own) * bins)
-        counts = counts.reshape(-1, bins)[texts]
+        held = common.take(texts)
+        cells = owners(held.lengths) * bins + bin_of[held.values]
+        counts = np.bincount(cells, minlength=len(texts) * bins).reshape(-1, bins)
         counts[:, -1] = words.counts[texts] - counts[:, :-1].sum(axis=1)
         by_chars = judge(characters[texts], reference.char_shares, rules.max_char_distance)
         by_words = judge(counts, reference.word_shares, rules.max_word_distance)
         found = np.array([by_chars[0], by_words[0], np.maximum(by_chars[1], by_words[1])])
         nearer = found[2] < best[2, texts]
         chosen[texts[nearer]], best[:, texts[nearer]] = number, found[:, nearer]
+
+    for number in np.unique(own[own >= 0]):
+        try_reference(number, np.flatnonzero(own == number))
+    misfits = np.flatnonzero(best[2] > 1)
+    for number in range(len(references)):
+        try_reference(number, misfits)
     return chosen, *best

@@ -55,17 +55,18 @@ def test_prose_stays_and_junk_goes(spark, references):
     rng = random.Random(6)
     good, words = [prose(rng, length) for length in (50, 60, 300, 9000)], prose(rng, 200).split()
     # Deliberately corrupted text, made up for the test.
-    junk = [" | ".join(words), "!! ".join(words).upper(), "### ".join(words), prose(rng, 900, "de")]
+    junk = [" | ".join(words), "!! ".join(words).upper(), "### ".join(words)]
+    junk.append(" ".join(word for word in prose(rng, 900).split() if len(word) > 5))
     junk.append(" ".join(str(rng.getrandbits(20)) for _ in words))
     docs = documents(spark, good + junk).withColumn("kept", F.lit("clash"))
     kept = by_id(keep_good_documents(docs.union(docs), references))
     assert [(row.text, row.kept) for row in kept] == [(t, "clash") for t in good for _ in "12"]
 
 
-def test_an_unknown_language_is_held_to_the_nearest_reference(spark, references):
-    texts = [prose(random.Random(7), 200, lang) for lang in ("de", "en")]
-    rows = by_id(judge_quality(documents(spark, texts, langs=[None, "xx"]), references))
-    assert [(row.reference_lang, row.kept) for row in rows] == [("de", True), ("en", True)]
+def test_a_missing_or_wrong_language_is_held_to_the_nearest_reference(spark, references):
+    texts = [prose(random.Random(7), 200, lang) for lang in ("de", "en", "de")]
+    rows = by_id(judge_quality(documents(spark, texts, langs=[None, "xx", "en"]), references))
+    assert [row.reference_lang for row in rows if row.kept] == ["de", "en", "de"]
 
 
 def test_without_references_the_base_rules_decide(spark):
