@@ -46,7 +46,8 @@ def extract_text(pages: DataFrame, html: str | Column = "html") -> DataFrame:
 
     Paragraphs and headings are set off by an empty line, list items get markers and indentation,
     and table cells are aligned. Null, empty and wholly invisible pages give an empty text. Broken
-    markup is repaired, pages of any length are read whole, and rows are rendered independently.
+    markup is repaired, and pages of any length are read whole. Rows are rendered one by one, so
+    repeated rows come out alike and an empty table gives no rows.
     """
 
     def visible_text(markup: pa.Array) -> pa.Array:

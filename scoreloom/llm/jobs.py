@@ -130,3 +130,20 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash in hexadecimal, and the smallest id of its group of near copies."""
     groups = near_duplicate_groups(_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        page_texts,
+        quality_verdicts,
+        toxicity_scores,
+        licence_scan,
+        near_duplicates,
+        repeated_passages,
+        source_mix,
+        bpe_round_trip,
+        token_dataset,
+        nearest_neighbours,
+    )
+}

@@ -115,7 +115,8 @@ def standard_templates() -> list[Template]:
     named = list(_NAMES)
     for short, category, long in _COMMONS:
         for version, reach in (("3.0", "Unported"), ("4.0", "International")):
-            names = [f"CC {short} {version}", f"a Creative Commons {long} {version} {reach} License"]
+            in_full = f"a Creative Commons {long} {version} {reach} License"
+            names = [f"CC {short} {version}", in_full]
             named.append((f"CC-{short}-{version}", category, names))
     templates = [
         Template("MIT", "permissive", MIT),

@@ -51,7 +51,8 @@ def scan_licences(
     and are searched whole. Of matches that overlap, the one with most shared bigrams times Dice
     stays; ties go to the earlier passage, then the smaller template, then the one listed first.
     A null, empty or unlicensed text has a null licence, a `dice` of 0 and no matches. Rows are
-    scanned independently and nothing is shuffled. Columns of the same names are replaced.
+    scanned one by one, so repeated rows match alike and an empty table gives no rows. Columns of
+    the same names are replaced.
     """
     index = TemplateIndex(standard_templates() if templates is None else templates, min_dice)
     result_type = to_arrow_type(StructType.fromDDL(LICENCE_SCHEMA))

@@ -123,7 +123,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None = None) -> DataF
     """Add the columns of `TOXICITY_SCHEMA`, which depend on nothing but the whole `text`.
 
     `predicted` is 1 from a score of 0.5 on. A null or empty text scores like one without a match.
-    Rows are scored independently and nothing is shuffled. Columns of the same names are replaced.
+    Rows are scored one by one, so repeated rows score alike and an empty table gives no rows.
+    Columns of the same names are replaced.
     """
     scores = in_chunks((model or ToxicityModel()).toxicity_scores, TOXICITY_SCHEMA)
     return with_fields(docs, scores(whole_text()), TOXICITY_SCHEMA)

@@ -19,7 +19,7 @@ VISIBLE_TAGS = "p div b a ul ol li table tbody tr td th caption h1 pre br dl dd
         ("<title>x</title><h1>Top</h1><p>a \n b<b>c</b> d<p>e<br>f", "Top\n\na bc d\n\ne\nf"),
         ("<div>a<div>b</div></div>c</p>d", "a\nb\nc\n\nd"),
         ("a<br><br>b</br>c", "a\n\nb\nc"),
-        ("<ul><li>a<ol start=9><li>b<br>c<li>d</ol><li>e</ul>", "- a\n  9. b\n     c\n  10. d\n- e"),
+        ("<ul><li>a<ol start=9><li>b<br>c<li>d</ol><li>e", "- a\n  9. b\n     c\n  10. d\n- e"),
         ("<ol reversed><li>a<li hidden>x<li>b</ol>", "2. a\n1. b"),
         ("<dl><dt>a<dd>b<dt>c</dl><blockquote><p>d<p>e", "a\n  b\nc\n\n  d\n\n  e"),
         ("a<pre>\n b  c\n\n  d</pre>e", "a\n\n b  c\n\n  d\n\ne"),

@@ -34,8 +34,8 @@ def test_clauses_count_and_not_isolated_words(text, predicted, insults, threats)
 
 
 def test_aimed_insults_and_threats_score_higher():
-    texts = pa.array(["not an idiot", "called an idiot", "what an idiot", "you big idiot", "kill you"])
-    scores = ToxicityModel().toxicity_scores(texts).field("score").to_pylist()
+    texts = ["not an idiot", "called an idiot", "what an idiot", "you big idiot", "kill you"]
+    scores = ToxicityModel().toxicity_scores(pa.array(texts)).field("score").to_pylist()
     assert scores == sorted(set(scores))
 
 
@@ -57,14 +57,16 @@ def test_a_stem_is_learned_and_carries_over_to_unseen_words(spark):
 
 
 def test_held_out_labels_are_predicted_and_never_learned(spark, sample_dir, tmp_path):
-    docs, labels = (spark.read.parquet(f"{sample_dir}/{n}.parquet") for n in ("documents", "labels"))
-    rows, toxic = by_id(toxicity_scores(spark, sample_dir)), dict(labels["doc_id", "toxic"].collect())
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    toxic = dict(spark.read.parquet(f"{sample_dir}/labels.parquet")["doc_id", "toxic"].collect())
+    rows = by_id(toxicity_scores(spark, sample_dir))
     assert all(row.held_out == (crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     tested = [row for row in rows if row.held_out and row.doc_id in toxic]
     assert sum(row.predicted == toxic[row.doc_id] for row in tested) >= 0.96 * len(tested)
 
     flipped = toxic | {row.doc_id: 1 - toxic[row.doc_id] for row in tested}
-    folder = data_folder(tmp_path, documents=docs, labels=small_table(spark, flipped.items(), LABELS))
+    labels = small_table(spark, flipped.items(), LABELS)
+    folder = data_folder(tmp_path, documents=docs, labels=labels)
     assert by_id(toxicity_scores(spark, folder)) == rows
 
 
