@@ -37,9 +37,11 @@ def simhash(text: str | Column = "text", shingle_words: int = 4) -> Column:
         data, spans = spaced.values.tobytes().lower(), zip(starts.data, ends.data, strict=True)
         hashes = np.fromiter((xxh64_intdigest(data[a:b], HASH_SEED) for a, b in spans), "<u8")
 
-        bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        votes = [text.sum(axis=0, dtype=np.uint32) for text in np.split(bits, shingles.cumsum())]
-        majority = 2 * np.array(votes[:-1], np.int64) > shingles[:, None]
+        bits_of, votes = np.arange(256)[:, None] >> np.arange(8) & 1, []
+        for byte in hashes.view(np.uint8).reshape(-1, 8).T:
+            values = np.bincount(text_of << 8 | byte, minlength=len(texts) << 8)
+            votes.append(values.reshape(-1, 256) @ bits_of)
+        majority = 2 * np.hstack(votes) > shingles[:, None]
         return pa.array(np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel())
 
     return in_chunks(simhash_fingerprints, "bigint")(whole_text(text))
@@ -53,10 +55,13 @@ def near_duplicate_groups(
     Documents are linked if their fingerprints differ in at most `max_distance` bits, and a
     component is named after its smallest id. Texts are read whole; null and empty ones are copies
     of each other. A repeated row is returned as often as it occurs. A null id links like any
-    other, and names a component only if all its ids are null. Other columns are ignored.
+    other, and names a component only if all its ids are null. Other columns are ignored, and an
+    empty table gives no rows.
     """
-    members = _members(docs, shingle_words, max_distance, Workspace(docs.sparkSession))
-    return members.select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
+    with Workspace(docs.sparkSession) as staging:
+        members = _members(docs, shingle_words, max_distance, staging)
+        groups = members.selectExpr("doc_id", "fingerprint", "first.doc_id AS component_id")
+        return Workspace(docs.sparkSession).save(groups)
 
 
 def drop_near_duplicates(
@@ -67,14 +72,15 @@ def drop_near_duplicates(
     Rows that tie on the id are told apart by a hash of their text, and of rows that repeat both,
     any one stays.
     """
-    workspace = Workspace(docs.sparkSession)
-    members = _members(docs, shingle_words, max_distance, workspace)
-    contested = workspace.save(
-        members.groupBy("doc_id", "digest")
-        .agg(F.bool_or(F.col("first") == _precedence()).alias("stays"), F.count("*").alias("rows"))
-        .where(~F.col("stays") | (F.col("rows") > 1))
-        .drop("rows")
-    )
+    is_first = F.col("first") == _precedence()
+    with Workspace(docs.sparkSession) as staging:
+        contested = Workspace(docs.sparkSession).save(
+            _members(docs, shingle_words, max_distance, staging)
+            .groupBy("doc_id", "digest")
+            .agg(F.bool_or(is_first).alias("stays"), F.count("*").alias("rows"))
+            .where(~F.col("stays") | (F.col("rows") > 1))
+            .drop("rows")
+        )
     rows = docs.select("doc_id", F.xxhash64("text").alias("digest"), F.struct("*").alias("row"))
     identity = ["doc_id", "digest"]
     kept = lookup_join(rows, contested, identity, "left_anti", nulls_match=True)
@@ -89,25 +95,17 @@ def _precedence() -> Column:
 
 
 def _members(
-    docs: DataFrame, shingle_words: int, max_distance: int, workspace: Workspace
+    docs: DataFrame, shingle_words: int, max_distance: int, staging: Workspace
 ) -> DataFrame:
     """Each row's id, text digest and fingerprint, and the `first` row of its component."""
-    with Workspace(docs.sparkSession) as staging:
-        prints = staging.save(
-            docs.select(
-                "doc_id",
-                F.xxhash64("text").alias("digest"),
-                simhash("text", shingle_words).alias("fingerprint"),
-            )
-        )
-        distinct = staging.save(
-            prints.groupBy("fingerprint").agg(F.min(_precedence()).alias("first"))
-        )
-        links = hamming_links(distinct.select("fingerprint"), max_distance)
-        components = connected_components(links, staging).toDF("fingerprint", "component")
-        labelled = distinct.join(components, "fingerprint", "left").withColumn(
-            "component", F.coalesce("component", "fingerprint")
-        )
-        firsts = labelled.groupBy("component").agg(F.min("first").alias("first"))
-        named = lookup_join(labelled.drop("first"), firsts, ["component"]).drop("component")
-        return workspace.save(lookup_join(prints, named, ["fingerprint"]))
+    fingerprint = simhash("text", shingle_words).alias("fingerprint")
+    prints = staging.save(docs.select("doc_id", F.xxhash64("text").alias("digest"), fingerprint))
+    distinct = staging.save(prints.groupBy("fingerprint").agg(F.min(_precedence()).alias("first")))
+    links = hamming_links(distinct.select("fingerprint"), max_distance)
+    components = connected_components(links, staging).toDF("fingerprint", "component")
+    labelled = distinct.join(components, "fingerprint", "left").withColumn(
+        "component", F.coalesce("component", "fingerprint")
+    )
+    firsts = labelled.groupBy("component").agg(F.min("first").alias("first"))
+    named = lookup_join(labelled.drop("first"), firsts, ["component"]).drop("component")
+    return lookup_join(prints, named, ["fingerprint"])

@@ -72,7 +72,8 @@ def test_links_connect_what_all_pairs_connect(spark, monkeypatch, distance, wide
 
 def test_the_job_equals_brute_force(spark, tmp_path):
     rng = random.Random(14)
-    texts, words = [*ODD_TEXTS, "ONE", "école", "École", prose(rng, 20_000)], prose(rng, 400).split()
+    texts = [*ODD_TEXTS, "ONE", "école", "École", prose(rng, 20_000)]
+    words = prose(rng, 400).split()
     for step in range(60):
         words[rng.randrange(400)] = f"edit{step}"
         texts.append(" ".join(words))
