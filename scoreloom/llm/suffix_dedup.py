@@ -12,12 +12,13 @@ the same suffix and none is missed, although only about one position in eighteen
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -31,6 +32,7 @@ LANE_DOCUMENTS = 256
 
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 _CUT_SCHEMA = f"text string, removed_words bigint, removed_spans {_SPANS}"
+_HEAD_SCHEMA = "head bigint, place bigint, doc bigint"
 _SUFFIX_SCHEMA = (
     "head bigint, lanes int, place bigint, doc bigint, suffix binary, before binary, "
     "lead int, positions array<bigint>"
@@ -49,7 +51,7 @@ def find_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     stay. A span counts words from 0 and excludes its end. Null, empty and short texts come back as
     they are, and long ones are searched whole. Null ids come last, and rows of one id are ordered
     by a hash of their text; rows that repeat both are one document and get the same result.
-    Other columns are ignored.
+    Other columns are ignored, and an empty table gives no rows.
     """
     cut = _with_cuts(docs.select("doc_id", "text"), min_words)
     return cut.select("row.doc_id", "cut.*")
@@ -73,9 +75,25 @@ def _document_key() -> Column:
     return F.xxhash64("doc_id", "text").alias("doc")
 
 
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files when it ends, not at the next garbage collection.
+
+    Texts are shuffled by several queries in turn, whose results are all saved.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _with_cuts(docs: DataFrame, min_words: int) -> DataFrame:
-    with Workspace(docs.sparkSession) as staging:
-        spans = Workspace(docs.sparkSession).save(_repeated_spans(docs, min_words, staging))
+    spark = docs.sparkSession
+    with Workspace(spark) as staging, _shuffles_released(spark):
+        spans = Workspace(spark).save(_repeated_spans(docs, min_words, staging))
     rows = docs.select(_place(), _document_key(), F.struct("*").alias("row"))
     touched = F.isnotnull("spans")
     # Spark would run a function that it takes for deterministic again for a filter on its result.
@@ -99,21 +117,21 @@ def _repeated_spans(docs: DataFrame, min_words: int, staging: Workspace) -> Data
     def per_chunk(function):
         return lambda batches: (function(chunk, min_words) for chunk in text_chunks(batches))
 
-    heads = staging.save(texts.mapInArrow(per_chunk(_heads), "head bigint, doc bigint"))
+    heads = staging.save(texts.mapInArrow(per_chunk(_heads), _HEAD_SCHEMA))
     shared = (
         heads.groupBy("head")
         .count()
         .where(F.col("count") > 1)
         .select("head", F.ceil(F.col("count") / LANE_DOCUMENTS).cast("int").alias("lanes"))
     )
-    wanted = (
+    wanted = staging.save(
         lookup_join(heads, shared, ["head"], "inner")
-        .groupBy("doc")
+        .groupBy("place", "doc")
         .agg(F.collect_set(F.struct("head", "lanes")).alias("wanted"))
     )
     findings = staging.save(
         texts.dropDuplicates(["place", "doc"])
-        .join(wanted, "doc")
+        .join(wanted, ["place", "doc"])
         .mapInArrow(per_chunk(_suffixes), _SUFFIX_SCHEMA)
         .repartition("head", F.pmod("doc", "lanes"))
         .sortWithinPartitions("head", "suffix", "place", "doc")
@@ -182,8 +200,8 @@ def _minimisers(words: Words, hashes: _RunHashes, min_words: int) -> pd.DataFram
 def _heads(chunk: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
     words = Words.between_spaces(chunk["text"])
     kept = _minimisers(words, _RunHashes(words), min_words).drop_duplicates(["text", "head"])
-    doc = chunk["doc"].take(kept["text"].to_numpy())
-    return pa.record_batch({"head": kept["head"].to_numpy(), "doc": doc})
+    documents = chunk.select(["place", "doc"]).take(kept["text"].to_numpy())
+    return documents.add_column(0, "head", pa.array(kept["head"]))
 
 
 def _suffixes(chunk: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
