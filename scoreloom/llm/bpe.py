@@ -21,7 +21,7 @@ from scoreloom.llm.byte_bpe import SHORT_WORD_BYTES, ByteBpe
 from scoreloom.llm.texts import in_chunks, struct_of, text_chunks, utf8, whole_text
 from scoreloom.llm.transducer import Transducer
 from scoreloom.sources.filesystem import ScratchFolder
-from scoreloom.sources.workspace import shared_folder
+from scoreloom.sources.workspace import Workspace, shared_folder
 
 ROUND_TRIP_SCHEMA = "n_tokens bigint, ids_sha256 string, decoded_sha256 string, ids array<int>"
 
@@ -74,9 +74,9 @@ class BpeCodec:
 def compile_codec(
     docs: DataFrame, tokenizer_file: str, text: str | Column = "text", lexicon_words: int = 2**17
 ) -> BpeCodec:
-    """A codec whose lexicon holds the `lexicon_words` most frequent words of a corpus.
+    """A codec whose lexicon holds up to `lexicon_words` of the most frequent words of a corpus.
 
-    Only those words leave the executors; equally frequent ones are taken in byte order. The
+    Only those words leave the executors; equally frequent ones are all taken or all left. The
     lexicon goes to the shared folder, from which a replacement executor can fetch it again.
     """
     spark, rules = docs.sparkSession, ByteBpe(tokenizer_file)
@@ -87,22 +87,34 @@ def compile_codec(
             uses = np.bincount(words.indices.to_numpy())
             yield pa.record_batch({"word": words.dictionary.cast(pa.binary()), "uses": uses})
 
-    frequent = (
-        docs.select(whole_text(text).alias("text"))
-        .mapInArrow(count_words, "word binary, uses bigint")
-        .where(F.length("word") <= SHORT_WORD_BYTES)
-        .groupBy("word")
-        .agg(F.sum("uses").alias("uses"))
-        .orderBy(F.desc("uses"), "word")
-        .limit(lexicon_words)
-    )
-    lexicon = compile_lexicon(frequent.toArrow()["word"].combine_chunks(), rules)
+    with Workspace(spark) as workspace:
+        counts = workspace.save(
+            docs.select(whole_text(text).alias("text"))
+            .mapInArrow(count_words, "word binary, uses bigint")
+            .where(F.length("word") <= SHORT_WORD_BYTES)
+            .groupBy("word")
+            .agg(F.sum("uses").alias("uses"))
+            .where(F.col("uses") > 1)
+        )
+        frequent = counts.where(F.col("uses") > _cut_off(counts, lexicon_words)).toArrow()
+    lexicon = compile_lexicon(frequent["word"].combine_chunks(), rules)
     folder, name = ScratchFolder(spark, shared_folder(spark)), f"lexicon-{uuid.uuid4().hex}.fst"
     folder.create_file(name, lexicon.to_bytes())
     spark.sparkContext.addFile(folder.child(name))
     return BpeCodec(rules, name)
 
 
+def _cut_off(counts: DataFrame, room: int) -> int:
+    """The most `uses` of a word for which there is no room.
+
+    It is read off a histogram, since a sorted limit would send every task's best words to one.
+    """
+    for uses, words in counts.groupBy("uses").count().orderBy(F.desc("uses")).take(room + 1):
+        if (room := room - words) < 0:
+            return uses
+    return 0
+
+
 def compile_lexicon(words: pa.Array, rules: ByteBpe) -> Transducer:
     """The transducer of these words and of the special tokens."""
     ids = (tuple(each.tolist()) for each in rules.merge(utf8(words)))
