@@ -98,8 +98,10 @@ def _pairs_to_replace(
     at, uses = _grouped(pairs.take(at), at, symbol_count**2)
     at, uses = at[np.repeat(uses >= MIN_USES, uses)], uses[uses >= MIN_USES]
 
+    # Ties are broken at random. In text order, a long repeat would lose one symbol per pass.
+    shuffled, numbers = np.random.default_rng(0).permutation(len(uses)), np.arange(len(uses))
     ranks, priority = np.empty(len(uses), np.int32), np.zeros(len(symbols), np.int32)
-    ranks[_grouped(uses.copy(), np.arange(len(uses)), len(symbols))[0]] = np.arange(len(uses)) + 1
+    ranks[shuffled[_grouped(uses[shuffled], numbers, len(symbols))[0]]] = numbers + 1
     priority[at] = ranks.repeat(uses)
     won = np.flatnonzero(_local_winners(priority).take(at))
     wins = np.diff(np.searchsorted(won, offsets_of(uses)))

@@ -49,6 +49,14 @@ def test_no_frequent_pair_is_left_and_repeats_cost_little():
     assert len(Grammar.compress(np.zeros(2**16, np.uint32)).rules) <= 16
 
 
+def test_a_long_repeat_gives_a_shallow_grammar():
+    grammar = Grammar.compress(np.tile(np.arange(5000), 5))
+    depths = [0] * len(grammar.alphabet)
+    for left, right in grammar.rules:
+        depths.append(max(depths[left], depths[right]) + 1)
+    assert len(grammar.sequence) == 5 and max(depths) < 40
+
+
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
 def test_encoding_by_word_equals_encoding_whole_texts(name):
     rng, spec = random.Random(12), Path(tokenizer_file(name)).read_text(encoding="utf-8")
