@@ -2,11 +2,13 @@
 
 A notice is usually a few words of a long document, so passages are compared rather than whole
 texts: stretches that are dense in bigrams which some template has. To reach a Dice coefficient of
-`t`, a passage must share at least `t / (2 - t)` of a template's bigrams. That size bound rules
-out nearly every passage and template before any coefficient is computed.
+`t`, a passage must share at least `t / (2 - t)` of a template's bigrams, and have at most
+`(2 - t) / t` times as many. These size bounds rule out nearly every passage and template before
+any coefficient is computed.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,9 +23,6 @@ from scoreloom.llm.arrays import Lists, owners, ranges, run_offsets
 from scoreloom.llm.licence_templates import Template, standard_templates
 from scoreloom.llm.texts import Words, in_chunks, positions_in, whole_text, with_fields
 
-# A passage ends where this many words go by without a bigram of any template.
-MAX_GAP_WORDS = 12
-
 # Spellings that count as the same word.
 SPELLINGS = {
     "licence": "license",
@@ -92,6 +91,8 @@ class TemplateIndex:
         order = np.argsort(sizes, kind="stable")
         self.templates, self.sizes = [templates[n] for n in order], sizes[order]
         self.needed = np.ceil(self.sizes * min_dice / (2 - min_dice) - _ROUNDING)
+        self.longest = np.floor(self.sizes * (2 - min_dice) / min_dice + _ROUNDING)
+        self.longest += (words.counts - 1)[order] - self.sizes
         self.bigrams = pd.Index(distinct)
         self.members = np.zeros((len(templates), len(distinct)), bool)
         self.members[np.argsort(order)[template], bigram] = True
@@ -103,14 +104,17 @@ class TemplateIndex:
         at, keys = self._bigram_keys(words)
         bigram = self.bigrams.get_indexer(keys)
         at, bigram = at[bigram >= 0], bigram[bigram >= 0]
-        gaps = np.cumsum(np.diff(at, prepend=0) > MAX_GAP_WORDS)
-        passages = run_offsets(words.text_of[at], gaps)
 
         found = []
-        for passage, template in self._candidates(Lists(bigram, passages)):
-            hits = slice(passages[passage], passages[passage + 1])
-            shared = self.members[template, bigram[hits]]
-            found += self._verify(template, at[hits][shared].tolist(), bigram[hits][shared], words)
+        # The larger a template, the longer a gap it can bridge, so each tier has its own passages.
+        for tier in pairwise(run_offsets(np.log2(self.sizes) // 2)):
+            widest_gap = (self.longest - self.sizes)[slice(*tier)].max()
+            gaps = np.cumsum(np.diff(at, prepend=0) > widest_gap + 1)
+            passages = run_offsets(words.text_of[at], gaps)
+            for passage, template in self._candidates(Lists(bigram, passages), *tier):
+                hits = slice(passages[passage], passages[passage + 1])
+                own = self.members[template, bigram[hits]]
+                found += self._verify(template, at[hits][own], bigram[hits][own], words)
 
         results, taken = [[] for _ in range(len(texts))], np.zeros(len(words), bool)
         for match in sorted(found):
@@ -128,13 +132,14 @@ class TemplateIndex:
         at = at[words.text_of[at] == words.text_of[at + 1]]
         return at, known[at] * len(self.vocabulary) + known[at + 1]
 
-    def _candidates(self, passages: Lists) -> Iterator[tuple[int, int]]:
-        """The passages and templates that share enough bigrams to reach the threshold."""
+    def _candidates(self, passages: Lists, first: int, after: int) -> Iterator[tuple[int, int]]:
+        """The passages and templates `first:after` that share enough bigrams to match."""
         count, width = len(self.templates), len(self.bigrams)
         distinct = pd.unique(owners(passages.lengths) * width + passages.values)
         passage, bigram = np.divmod(distinct, width)
         small_enough = np.searchsorted(self.needed, np.bincount(passage), "right")[passage]
-        starts = np.searchsorted(self.postings, bigram * count)
+        small_enough = small_enough.clip(first, after)
+        starts = np.searchsorted(self.postings, bigram * count + first)
         lengths = np.searchsorted(self.postings, bigram * count + small_enough) - starts
         template = self.postings[ranges(starts, lengths)] % count
         pairs = np.sort(passage.repeat(lengths) * count + template)
@@ -144,37 +149,38 @@ class TemplateIndex:
         return zip(passage[enough].tolist(), template[enough].tolist(), strict=True)
 
     def _verify(
-        self, template: int, hits: list[int], bigrams: np.ndarray, words: Words
+        self, template: int, hits: np.ndarray, bigrams: np.ndarray, words: Words
     ) -> Iterator[_Match]:
         """Trim a passage to the stretches that suit a template best, and compute their Dice."""
-        for first, last in _dense_stretches(hits, gain=2 - self.min_dice, loss=self.min_dice):
-            shared = len(set(bigrams[first : last + 1].tolist()))
-            if shared < self.needed[template]:
-                continue
-            others = set(range(hits[first], hits[last])) - set(hits[first:last])
-            size = shared + len({(words.ids[at], words.ids[at + 1]) for at in others})
-            dice = 2 * shared / (size + int(self.sizes[template]))
-            if dice >= self.min_dice - _ROUNDING:
-                yield _Match(-shared * dice, hits[first], template, hits[last], dice)
-
-
-def _normalised(words: Words) -> pa.Array:
-    folded = pc.utf8_lower(words.vocabulary)
-    variant = pc.index_in(folded, value_set=pa.array(list(SPELLINGS), folded.type))
-    return pc.coalesce(pa.array(list(SPELLINGS.values()), folded.type).take(variant), folded)
-
-
-def _dense_stretches(hits: list[int], gain: float, loss: float) -> Iterator[tuple[int, int]]:
-    """The first and last hit of each stretch whose hits gain most over the misses between them."""
-    first = 0
-    while first < len(hits):
+        hits, bigrams, first = hits.tolist(), bigrams.tolist(), 0
+        while first < len(hits):
+            last = self._best_end(template, hits, bigrams, first)
+            shared = len(set(bigrams[first : last + 1]))
+            if shared >= self.needed[template]:
+                others = set(range(hits[first], hits[last])) - set(hits[first:last])
+                size = shared + len({(words.ids[at], words.ids[at + 1]) for at in others})
+                dice = 2 * shared / (size + int(self.sizes[template]))
+                if dice >= self.min_dice - _ROUNDING:
+                    yield _Match(-shared * dice, hits[first], template, hits[last], dice)
+                    first = last
+            first += 1
+
+    def _best_end(self, template: int, hits: list[int], bigrams: list[int], first: int) -> int:
+        """Where a stretch stands best against the threshold: new hits add to it, misses cost."""
+        gain, loss, seen = 2 - self.min_dice, self.min_dice, {bigrams[first]}
         score, best, last = gain, gain, first
         for following in range(first + 1, len(hits)):
             score -= loss * (hits[following] - hits[following - 1] - 1)
-            if score <= 0:
+            if score <= 0 or hits[following] - hits[first] >= self.longest[template]:
                 break
-            score += gain
+            score += gain * (bigrams[following] not in seen)
+            seen.add(bigrams[following])
             if score > best:
                 best, last = score, following
-        yield first, last
-        first = last + 1
+        return last
+
+
+def _normalised(words: Words) -> pa.Array:
+    folded = pc.utf8_lower(words.vocabulary)
+    variant = pc.index_in(folded, value_set=pa.array(list(SPELLINGS), folded.type))
+    return pc.coalesce(pa.array(list(SPELLINGS.values()), folded.type).take(variant), folded)

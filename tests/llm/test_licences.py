@@ -44,6 +44,15 @@ def test_pruning_loses_nothing_that_comparing_with_all_templates_finds():
             assert pytest.approx(coefficient) in [dice(passage, each) for each in own]
 
 
+def test_long_insertions_and_repeats_do_not_hide_a_licence():
+    words, other = MIT.split(), [f"x{n}" for n in range(150)]
+    amended = " ".join(words[:80] + other[:60] + words[80:])
+    twice = " ".join(words + other[:70] + ["of", "the"] + other[70:] + words)
+    found = INDEX.matches(pa.array([amended, twice, "All rights reserved. " * 3]))
+    licences = [[match[0] for match in matches] for matches in found]
+    assert licences == [["MIT"], ["MIT"] * 2, ["All-Rights-Reserved"] * 3]
+
+
 def test_notices_are_found_anywhere_in_a_long_text(spark):
     filler = prose(random.Random(3), 40_000)
     commented = "\n".join(f"# {line.upper()}" for line in MIT.splitlines())
