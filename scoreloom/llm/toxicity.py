@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.llm.arrays import Lists, offsets_of, ranges
+from scoreloom.llm.arrays import Lists, offsets_of, owners, ranges
 from scoreloom.llm.clause_grammar import CUES, ClauseGrammar, Symbol
 from scoreloom.llm.sampling import bounded_sample
 from scoreloom.llm.texts import (
@@ -162,16 +162,18 @@ def fit_toxicity(
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in text_chunks(batches):
                 found = model.evidence(chunk["text"])
-                found["example"] = chunk["example"].to_numpy()[found["text"]]
-                yield pa.RecordBatch.from_pandas(found[["example", "term", "evidence"]])
+                text, columns = found["text"].to_numpy(), {"example": chunk["example"]}
+                for name, kind in (("term", np.int32), ("evidence", np.float32)):
+                    values = found[name].to_numpy(kind)
+                    columns[name] = Lists.grouped(values, text, len(chunk)).to_arrow()
+                yield pa.record_batch(columns)
 
-        evidence = (
+        measured = (
             examples.where(F.col("example") <= int(toxic.index.max()))
-            .mapInArrow(measure, "example bigint, term bigint, evidence double")
+            .mapInArrow(measure, "example bigint, term array<int>, evidence array<float>")
             .toArrow()
-            .sort_by([("example", "ascending"), ("term", "ascending")])
         )
-    return _weigh_terms(model, evidence.to_pandas(), toxic)
+    return _weigh_terms(model, measured.sort_by("example"), toxic.to_numpy())
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
@@ -230,8 +232,8 @@ def _telling_terms(examples: DataFrame, base_rate: float, most: int) -> list[str
 
 def _weigh_terms(
     model: ToxicityModel,
-    found: pd.DataFrame,
-    toxic: pd.Series,
+    examples: pa.Table,
+    labels: np.ndarray,
     penalty: float = 0.25,
     steps: int = 600,
 ) -> ToxicityModel:
@@ -240,8 +242,9 @@ def _weigh_terms(
     Moving a weight from its starting value costs `penalty` per unit. Terms that other terms
     explain therefore stay at zero and are dropped, and unseen seed terms keep their weight.
     """
-    example, term = toxic.index.get_indexer(found["example"]), found["term"].to_numpy()
-    evidence, labels = found["evidence"].to_numpy(), toxic.to_numpy()
+    terms = Lists.from_arrow(examples["term"].combine_chunks())
+    example, term = owners(terms.lengths), terms.values.astype(np.int64)
+    evidence = examples["evidence"].combine_chunks().flatten().to_numpy()
     start = np.array([*model.lexicon.values(), model.bias])
     weights, momentum, scale = start, np.zeros_like(start), np.zeros_like(start)
     for step in range(steps):
