@@ -12,8 +12,8 @@ to the segments whose cells it visits, and a task holds one segment at a time.
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby, pairwise
-from math import isqrt
+from itertools import count, groupby, islice, pairwise
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -51,8 +51,8 @@ class Codebooks:
     def traverse(self, query: np.ndarray) -> Iterator[int]:
         """All cells, nearest first. The heap holds one candidate per row of the grid."""
         first, second = np.split(query, [self.first.shape[1]])
-        rows = sorted(zip((self.first @ -first).tolist(), range(len(self.first)), strict=True))
-        columns = sorted(zip((self.second @ -second).tolist(), range(len(self.second)), strict=True))
+        rows = sorted(zip((self.first @ -first).tolist(), count()))
+        columns = sorted(zip((self.second @ -second).tolist(), count()))
         heap = [(rows[0][0] + columns[0][0], 0, 0)]
         while heap:
             _, row, column = heapq.heappop(heap)
@@ -121,10 +121,21 @@ class MultiIndex:
                     yield from map(segment.best, _blocks(pieces, _QUERY_BLOCK))
 
         schema = "segment bigint, vec_id bigint, embedding array<double>, cells array<bigint>"
-        visits = usable_vectors(queries).distinct().mapInArrow(route, schema)
+        tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        visits = usable_vectors(queries).repartition(tasks, "vec_id").distinct()
+        # A segment that more queries visit than it has rows is copied, to bound a task's work.
+        segments = max(ceil(sizes.sum() / segment_rows), 1)
+        visitors = queries.count() * min((probes or segments) / segments, 1)
+        copies = F.lit(max(ceil(visitors / segment_rows), 1))
+        first_copy = F.col("segment") * copies
+        visits = visits.mapInArrow(route, schema).withColumn(
+            "segment", first_copy + F.pmod(F.xxhash64("vec_id"), copies)
+        )
+        every_copy = F.explode(F.sequence(first_copy, first_copy + copies - 1))
         by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return (
-            self.entries.unionByName(visits, allowMissingColumns=True)
+            self.entries.withColumn("segment", every_copy)
+            .unionByName(visits, allowMissingColumns=True)
             .withColumn("asks", F.isnull("cell"))
             .repartition("segment")
             .sortWithinPartitions("segment", "asks", "cell", "vec_id")
@@ -156,7 +167,8 @@ def build_index(
     """
     vectors = usable_vectors(vectors)
     rows, width = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    width = max(width or 0, 2)
+    rows, width = max(rows, 1), max(width or 0, 2)
+    segment_rows = ceil(rows / ceil(rows / segment_rows))
     training = _matrix(_sample(vectors, sample).toArrow()["embedding"].combine_chunks(), width)
     centroids = min(max(isqrt(rows // cell_rows), 2), MAX_CENTROIDS)
     halves = np.hsplit(training, [width // 2])
@@ -207,12 +219,12 @@ def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return np.concatenate([(norms - 2 * block @ centroids.T).argmin(axis=1) for block in blocks])
 
 
-def _k_means(points: np.ndarray, count: int, rounds: int = 12) -> np.ndarray:
+def _k_means(points: np.ndarray, most: int, passes: int = 12) -> np.ndarray:
     """Lloyd's algorithm from the first distinct points, which are in random order."""
     if not len(points):
         return np.zeros((1, points.shape[1]))
-    centroids = points[np.sort(np.unique(points, axis=0, return_index=True)[1])[:count]]
-    for _ in range(rounds):
+    centroids = points[np.sort(np.unique(points, axis=0, return_index=True)[1])[:most]]
+    for _ in range(passes):
         nearest, sums = _nearest(points, centroids), np.zeros_like(centroids)
         np.add.at(sums, nearest, points)
         members = np.bincount(nearest, minlength=len(centroids))[:, None]
@@ -230,7 +242,7 @@ def _visit(
     if probes is None:
         return np.flatnonzero(sizes)
     traversal = codebooks.traverse(query)
-    cells = [cell for _, cell in zip(range(probes), traversal, strict=False)]
+    cells = list(islice(traversal, probes))
     entries = sizes[cells].sum()
     while entries <= k and (cell := next(traversal, None)) is not None:
         cells.append(cell)
@@ -269,7 +281,7 @@ class _Segment:
         _, twin = np.unique(vectors, axis=0, return_inverse=True)
         twins = Lists.grouped(np.arange(len(twin)), twin, twin.max() + 1)
         kept = np.sort(twins.values[ranges(twins.offsets[:-1], np.minimum(twins.lengths, k + 1))])
-        self.vectors, self.k = vectors[kept], k
+        self.vectors, self.width, self.k = vectors[kept], width, k
         self.ids, self.cells = entries["vec_id"].to_numpy()[kept], entries["cell"].to_numpy()[kept]
         self.longest = np.linalg.norm(self.vectors, axis=1).max()
 
@@ -298,7 +310,3 @@ class _Segment:
         top = order[ranges(runs[:-1], np.minimum(np.diff(runs), self.k))]
         columns = [ids[query[top]], self.ids[entry[top]], score[top], self.cells[entry[top]]]
         return pa.record_batch(columns, ["query_id", "vec_id", "score", "cell"])
-
-    @property
-    def width(self) -> int:
-        return self.vectors.shape[1]

@@ -38,12 +38,12 @@ def test_clustered_vectors_with_a_third_of_copies(spark):
     points[::3] = points[0]
     vectors = dict(enumerate(points.tolist()))
     table = small_table(spark, vectors.items(), SCHEMA).withColumn("cell", F.lit("clash"))
-    index, queries = build_index(table, cell_rows=4, segment_rows=100), table.where("vec_id < 60")
+    index, queries = build_index(table, cell_rows=4, segment_rows=100), table.where("vec_id < 150")
     assert max(row[1] for row in index.entries.groupBy("segment").count().collect()) < 150
 
     exact = index.search_exactly(queries, 10)
-    assert sorted(map(tuple, exact.collect())) == brute_force(vectors, list(range(60)), 10)
-    probes = index.probes_for_recall(queries, 10, sample=30)
+    assert sorted(map(tuple, exact.collect())) == brute_force(vectors, list(range(150)), 10)
+    probes = index.probes_for_recall(queries, 10, sample=75)
     assert probes < index.codebooks.cell_count / 4
     assert recall(index.search(queries, 10, probes), exact) >= 0.9
 
