@@ -50,6 +50,9 @@ CLAUSE_WORDS = ["but", "however", "aber", "sondern", "mais", "pero"]
 # A term that ends in "*" is a stem of one of these lengths, and matches any word it begins.
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 SEED_WEIGHT = 5.0
+# A learned term must multiply a document's odds of being toxic by this much. In a large sample
+# even everyday words lean one way, and they would be reported as insults.
+MIN_ODDS_RATIO = 3
 
 TOXICITY_SCHEMA = "score double, predicted int, insults bigint, threats bigint"
 
@@ -219,12 +222,13 @@ def _telling_terms(examples: DataFrame, base_rate: float, most: int) -> list[str
 
     holders, toxic = F.col("holders"), F.col("toxic")
     surprise = log_ratio(toxic, base_rate) + log_ratio(holders - toxic, 1 - base_rate)
+    least_odds = MIN_ODDS_RATIO * base_rate / (1 - base_rate)
     telling = (
         examples.mapInArrow(count, "term string, holders bigint, toxic bigint")
         .where(~F.col("term").isin(*_SYMBOL_OF))
         .groupBy("term")
         .agg(F.sum(holders).alias("holders"), F.sum(toxic).alias("toxic"))
-        .where((toxic >= 2) & (toxic > base_rate * holders))
+        .where((toxic >= 2) & (toxic >= least_odds * (holders - toxic)))
         .orderBy(surprise.desc(), "term")
     )
     return [row.term for row in telling.limit(most).collect()]
