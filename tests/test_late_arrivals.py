@@ -80,6 +80,15 @@ def test_every_order_of_arrival_gives_the_same_model(spark, tmp_path, identity,
     assert models == [EXPECTED[identity]] * 7
 
 
+@pytest.mark.parametrize("identity", Identity)
+def test_late_rows_join_their_night_and_count_once(spark, tmp_path, identity):
+    rows, model = raw_rows(NIGHTS), create_model_store(spark, tmp_path)
+    for landed in (rows[1::2], rows[::2], rows):
+        feed = spark.createDataFrame(arrow_table("feed_raw", landed))
+        model = load_backlog(model, feed, list(NIGHTS), identity)
+    assert (model.version, totals(spark, tmp_path)) == (3, EXPECTED[identity])
+
+
 @pytest.mark.parametrize("name", ["20220101.csv", "20220101.csv/part-1"])
 def test_a_correction_of_equal_size_loads_and_a_touch_does_not(spark, tmp_path, name):
     inbox, location = tmp_path / "landing", tmp_path / "model"
