@@ -54,6 +54,14 @@ class Lists:
         lengths = lists.value_lengths().fill_null(0).to_numpy()
         return cls(lists.flatten().to_numpy(), offsets_of(lengths))
 
+    @classmethod
+    def from_binary(cls, binaries: pa.Array, dtype: np.dtype) -> "Lists":
+        """The bytes of each string or binary as numbers, without copying them."""
+        _, offsets, data = (binaries := binaries.cast(pa.large_binary())).buffers()
+        offsets = np.frombuffer(offsets, np.int64, len(binaries) + 1, binaries.offset * 8)
+        values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
+        return cls(values, (offsets - offsets[0]) // values.itemsize)
+
     @classmethod
     def grouped(cls, values: np.ndarray, owner: np.ndarray, count: int) -> "Lists":
         """Deal values out to `count` lists, keeping their order."""
@@ -75,9 +83,7 @@ class Lists:
         return np.diff(self.offsets)
 
     def take(self, picks: np.ndarray) -> "Lists":
-        starts = self.offsets[picks]
-        lengths = self.offsets[1:][picks] - starts
-        return Lists(self.values[ranges(starts, lengths)], offsets_of(lengths))
+        return Lists.from_binary(self.to_binary().take(picks), self.values.dtype)
 
     def joined(self, group_offsets: np.ndarray) -> "Lists":
         """Concatenate each group of consecutive lists."""

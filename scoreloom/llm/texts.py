@@ -71,10 +71,7 @@ def struct_of(**fields: pa.Array | np.ndarray) -> pa.StructArray:
 
 def utf8(texts: pa.Array) -> Lists:
     """The bytes of strings or binaries that are not null, without copying them."""
-    _, offsets, data = (texts := texts.cast(pa.large_binary())).buffers()
-    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, texts.offset * 8)
-    data = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
-    return Lists(data, offsets - offsets[0])
+    return Lists.from_binary(texts, np.uint8)
 
 
 def byte_classes(data: np.ndarray, classify: Callable[[str], int]) -> np.ndarray:
