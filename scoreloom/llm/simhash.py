@@ -82,7 +82,8 @@ def drop_near_duplicates(
             .drop("rows")
         )
     rows = docs.select("doc_id", F.xxhash64("text").alias("digest"), F.struct("*").alias("row"))
-    identity = ["doc_id", "digest"]
+    # Hashing the narrow side lets the texts stream past it unsorted.
+    identity, contested = ["doc_id", "digest"], contested.hint("shuffle_hash")
     kept = lookup_join(rows, contested, identity, "left_anti", nulls_match=True)
     if not (repeated := contested.where("stays")).isEmpty():
         repeats = lookup_join(rows, repeated, identity, "left_semi", nulls_match=True)

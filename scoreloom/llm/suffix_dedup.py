@@ -101,7 +101,8 @@ def _with_cuts(docs: DataFrame, min_words: int) -> DataFrame:
         whole_text(F.when(touched, F.col("row.text"))), "spans.start", "spans.end"
     )
     whole = F.struct(F.col("row.text"), F.lit(0), F.array()).cast(f"struct<{_CUT_SCHEMA}>")
-    return lookup_join(rows, spans, ["place", "doc"]).select(
+    # Hashing the narrow side lets the texts stream past it unsorted.
+    return lookup_join(rows, spans.hint("shuffle_hash"), ["place", "doc"]).select(
         "row", F.when(touched, cut).otherwise(whole).alias("cut")
     )
 
