@@ -3,6 +3,7 @@
 import heapq
 import json
 import re
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -49,8 +50,9 @@ class ByteBpe:
         """The words that merges stay inside, and the position of each text's first word."""
         texts = utf8(texts)
         longest_first = sorted(self.special, key=len, reverse=True)
-        pattern = b"|".join(map(re.escape, longest_first)) or b"(?!)"
-        specials = [found.span() for found in re.finditer(pattern, texts.values.data)]
+        pattern = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
+        data, bounds = texts.values.data, pairwise(texts.offsets.tolist())
+        specials = [found.span() for text in bounds for found in pattern.finditer(data, *text)]
         fences = np.zeros(len(texts.values) + 1, bool)
         fences[texts.offsets] = fences[np.array(specials, np.int64)] = True
         cuts = _word_cuts(texts.values, fences)

@@ -34,6 +34,13 @@ def test_any_texts_get_the_ids_of_the_library(texts):
     assert RULES.decode(ids).to_pylist() == texts
 
 
+@pytest.mark.parametrize("cut", range(1, len("<|endoftext|>")))
+def test_a_special_token_never_spans_two_texts(cut):
+    texts = ["a " + "<|endoftext|>"[:cut], "", "<|endoftext|>"[cut:] + " b"]
+    ids = encode_texts(pa.array(texts), RULES, LEXICON).to_arrow()
+    assert ids.to_pylist() == [library_ids(text) for text in texts]
+
+
 def test_broken_and_unknown_ids_decode_as_in_the_library():
     ids = [library_ids("中文👩")[:-1], [158, 60_000, 50256, 224], []]
     expected = [LIBRARY.decode(each, skip_special_tokens=False) for each in ids]
