@@ -5,10 +5,12 @@ import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import accumulate
+from string import ascii_lowercase
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
+from scoreloom.llm.html_styles import StyleSheet
 from scoreloom.llm.html_tree import (
     BLOCKS,
     CELLS,
@@ -36,9 +38,14 @@ _SPACED = HEADINGS | LISTS | tags("p pre listing xmp blockquote dl figure table
 _ON_OWN_LINE = BLOCKS | TABLE_PARTS | tags("option textarea")
 _PREFORMATTED = tags("pre listing xmp textarea")
 _INDENTED = tags("blockquote dd")
+_INLINE = ("inline", "contents")
+_TEXTLESS_INPUTS = tags("hidden password checkbox radio file image range color")
 
 _WHITE_SPACE = re.compile(r"[ \t\n\f\r]{2,}|[\t\n\f\r]")
-_DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space)\s*:\s*([\w-]+)")
+# The letters of Roman numerals, by value.
+_ROMAN = dict(
+    m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix=9, v=5, iv=4, i=1
+)
 
 
 def extract_text(pages: DataFrame, html: str | Column = "html") -> DataFrame:
@@ -57,8 +64,9 @@ def extract_text(pages: DataFrame, html: str | Column = "html") -> DataFrame:
 
 
 def render_html(html: str) -> str:
-    body, style_sheet = parse_html(html)
-    return "\n".join(_Renderer(style_sheet).lines_of(body, _Style()))
+    """One page's text. The body itself is always shown: pages hide it only until a script runs."""
+    body, css = parse_html(html)
+    return "\n".join(_Renderer(StyleSheet(css)).lines_of(body, _Style()))
 
 
 @dataclass(frozen=True, slots=True)
@@ -68,6 +76,7 @@ class _Style:
     visible: bool = True
     preformatted: bool = False
     in_list: bool = False
+    markers: bool = True
 
 
 @dataclass(frozen=True, slots=True)
@@ -125,35 +134,16 @@ class _Flow:
 
 
 class _Renderer:
-    """Walks a tree under the rules of a style sheet that select one tag, class or id."""
+    """Walks a tree under the rules of its style sheet."""
 
-    def __init__(self, style_sheet: str):
-        self._rules = {}
-        for order, (selectors, declared) in enumerate(_top_level_rules(style_sheet)):
-            for selector in selectors.split(","):
-                self._rules.setdefault(selector.strip(), []).append((order, declared))
+    def __init__(self, styles: StyleSheet):
+        self._styles = styles
 
     def lines_of(self, element: Element, style: _Style) -> list[str]:
         flow = _Flow()
         self._children(element, style, flow)
         return flow.finish()
 
-    def _declared(self, element: Element) -> dict[str, str]:
-        attributes, declared = element.attributes, {}
-        if "hidden" in attributes or (element.tag == "dialog" and "open" not in attributes):
-            declared["display"] = "none"
-        if self._rules:
-            classes = [f".{name}" for name in attributes.get("class", "").split()]
-            own_id = [f"#{attributes['id']}"] if "id" in attributes else []
-            for names in ([""], classes, own_id):
-                selectors = [tag + name for name in names for tag in ("", element.tag)]
-                rules = [rule for each in selectors for rule in self._rules.get(each, ())]
-                for _, more in sorted(rules, key=lambda rule: rule[0]):
-                    declared |= more
-        if "style" in attributes:
-            declared |= _DECLARATION.findall(attributes["style"].lower())
-        return declared
-
     def _shown(self, parent: Element, style: _Style) -> Iterator[tuple]:
         """The children that take up room, each with its style and declared display."""
         folded = parent.tag == "details" and "open" not in parent.attributes
@@ -162,12 +152,14 @@ class _Renderer:
                 if not folded:
                     yield child if style.visible else " ", style, None
             elif child.tag not in _UNSEEN and (child.tag == "summary" or not folded):
-                declared, own = self._declared(child), style
+                declared, own = self._styles.declared(child), style
                 if "visibility" in declared and declared["visibility"] != "inherit":
                     own = replace(own, visible=declared["visibility"] not in ("hidden", "collapse"))
                 if child.tag in _PREFORMATTED or "white-space" in declared:
                     keeps_spaces = declared.get("white-space", "pre").startswith("pre")
                     own = replace(own, preformatted=keeps_spaces)
+                if child.tag in LISTS or "list-style" in declared:
+                    own = replace(own, markers=declared.get("list-style") != "none")
                 if declared.get("display") != "none":
                     yield child, own, declared.get("display")
 
@@ -177,11 +169,11 @@ class _Renderer:
         first = 1 if step > 0 else sum(getattr(child, "tag", "") == "li" for child, _, _ in shown)
         number = _integer(parent, "start", first)
         for child, own, display in shown:
-            if isinstance(child, str) or child.tag != "li":
+            if isinstance(child, str) or child.tag != "li" or display not in (None, "list-item"):
                 self._node(child, own, display, flow)
                 continue
             number = _integer(child, "value", number)
-            marker = f"{number}. " if parent.tag == "ol" else "- "
+            marker = _marker(child, number) if own.markers else ""
             flow.end_block()
             flow.add(_indented(self.lines_of(child, replace(own, in_list=True)), marker))
             number += step
@@ -191,7 +183,10 @@ class _Renderer:
             (flow.write_verbatim if style.preformatted else flow.write)(node)
         elif node.tag == "br":
             flow.new_line()
-        elif node.tag not in _ON_OWN_LINE if display is None else display.startswith("inline"):
+        elif node.tag == "input":
+            if style.visible and node.attributes.get("type", "").lower() not in _TEXTLESS_INPUTS:
+                flow.write(f" {node.attributes.get('value', '')} ")
+        elif node.tag not in _ON_OWN_LINE if display is None else display.startswith(_INLINE):
             self._children(node, style, flow)
         else:
             spaced = node.tag in _SPACED and not (style.in_list and node.tag in LISTS)
@@ -233,17 +228,22 @@ class _Renderer:
         flow.add(list(_aligned(rows)))
 
 
-def _top_level_rules(style_sheet: str) -> Iterator[tuple[str, dict[str, str]]]:
-    """Selectors with their declarations; those under a condition such as @media are skipped."""
-    depth, selectors = 0, ""
-    without_comments = re.sub(r"/\*.*?(?:\*/|\Z)", "", style_sheet, flags=re.DOTALL)
-    for text, brace in re.findall(r"([^{}]*+)([{}]|\Z)", without_comments):
-        if brace == "{" and depth == 0:
-            selectors = text.rpartition(";")[2].strip()
-        elif brace == "}" and depth == 1 and selectors and not selectors.startswith("@"):
-            if declared := dict(_DECLARATION.findall(text.lower())):
-                yield selectors.strip(","), declared
-        depth = depth + 1 if brace == "{" else max(depth - 1, 0)
+def _marker(item: Element, number: int) -> str:
+    """A bullet, or in an ordered list the number as its `type` says: 4, d, D, iv or IV."""
+    if item.parent.tag != "ol":
+        return "- "
+    kind, label = item.attributes.get("type") or item.parent.attributes.get("type", "1"), ""
+    if kind in ("a", "A") and number > 0:
+        while number:
+            number, letter = divmod(number - 1, len(ascii_lowercase))
+            label = ascii_lowercase[letter] + label
+    elif kind in ("i", "I") and 0 < number < 4000:
+        for letters, value in _ROMAN.items():
+            times, number = divmod(number, value)
+            label += letters * times
+    else:
+        label = str(number)
+    return f"{label.upper() if kind.isupper() else label}. "
 
 
 def _integer(element: Element, attribute: str, default: int) -> int:

@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Container
+from collections.abc import Container, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -27,6 +27,9 @@ BLOCKS = HEADINGS | LISTS | tags(
 )
 _VOID = tags("area base br col embed hr img input link meta param source track wbr")
 _RAW_TEXT = tags("script style textarea title xmp iframe noembed noframes noscript")
+_FORMATTING = tags("a b big code em font i nobr s small strike strong tt u")
+# The end tags that also end the blocks inside them.
+_ENCLOSING = BLOCKS | tags("button object select svg math")
 # No end tag, written or implied, closes anything outside these.
 _SCOPE = CELLS | tags("table caption template object")
 _PARAGRAPH_SCOPE = _SCOPE | {"button"}
@@ -36,6 +39,7 @@ _ITEM_SCOPE = _SCOPE | LISTS | {"dl"}
 # Start tag: the open elements that it closes, and those beyond which it does not look.
 _IMPLIED_ENDS = {
     "li": ({"li"}, _ITEM_SCOPE),
+    "table": ({"table"}, _SCOPE),
     "a": ({"a"}, _INLINE_SCOPE),
     "option": ({"option"}, _INLINE_SCOPE),
     "optgroup": ({"option", "optgroup"}, _INLINE_SCOPE),
@@ -54,18 +58,29 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*))
 _HUGE_REFERENCE = re.compile(r"&#0*+[0-9]{8,};?|(&#)0+(?=[0-9])")
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Element:
     tag: str
     attributes: dict[str, str]
     children: list = field(default_factory=list)
+    parent: "Element | None" = field(default=None, repr=False)
+
+    def append(self, child: "Element | str") -> None:
+        self.children.append(child)
+        if isinstance(child, Element):
+            child.parent = self
+
+    def ancestors(self) -> Iterator["Element"]:
+        element = self
+        while element := element.parent:
+            yield element
 
 
 def parse_html(html: str) -> tuple[Element, str]:
     """A page's body, whose children are elements and strings, and its style sheets.
 
-    `html`, `head` and `body` tags need not be present and are ignored: all that belongs in the
-    head is invisible wherever it stands.
+    `html`, `head` and `body` tags need not be present and only lend their attributes: all that
+    belongs in the head is invisible wherever it stands.
     """
     html = html.removeprefix("\N{BOM}").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     tree, styles, at = _TreeBuilder(), [], 0
@@ -73,7 +88,11 @@ def parse_html(html: str) -> tuple[Element, str]:
         if markup.start() > at:
             tree.text(_decoded(html[at : markup.start()]))
         at, (closing, tag, attributes) = markup.end(), markup.groups()
-        if not tag or (tag := tag.lower()) in ("html", "head", "body"):
+        if not tag or (tag := tag.lower()) == "head":
+            continue
+        if tag in tree.roots:
+            for name, value in _attributes(attributes).items():
+                tree.roots[tag].attributes.setdefault(name, value)
             continue
         if closing:
             tree.end(tag)
@@ -107,7 +126,9 @@ class _TreeBuilder:
     """The stack of open elements, and the tags that the standard implies."""
 
     def __init__(self):
-        self.open = [Element("body", {})]
+        self.roots = {tag: Element(tag, {}) for tag in ("html", "body")}
+        self.roots["html"].append(self.roots["body"])
+        self.open = [self.roots["body"]]
         self._open_tags = Counter()
 
     @property
@@ -133,26 +154,46 @@ class _TreeBuilder:
             self._pop()
         elif tag in ("p", "br"):
             if not self.close({tag}, _PARAGRAPH_SCOPE):
-                self.open[-1].children.append(Element(tag, {}))
+                self.open[-1].append(Element(tag, {}))
         elif tag in HEADINGS:
             self.close(HEADINGS, _SCOPE)
         elif tag == "template":
             self.close({tag}, ())
         elif tag in TABLE_PARTS or tag == "table":
             self.close({tag}, _TABLE_SCOPE)
-        elif self._open_tags[tag]:
+        elif tag in _ENCLOSING:
             self.close({tag}, _ITEM_SCOPE if tag == "li" else _SCOPE)
+        elif self._open_tags[tag]:
+            self._end_inline(tag)
 
-    def close(self, wanted: Container[str], scope: Container[str]) -> bool:
-        """Close the nearest wanted element and all inside it, unless the scope ends first."""
+    def close(self, wanted: Container[str], scope: Container[str]) -> list[Element]:
+        """Close and return the nearest wanted element and all inside it, if it is in scope."""
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag in wanted:
-                while len(self.open) > depth:
+                closed = self.open[depth:]
+                for _ in closed:
                     self._pop()
-                return True
+                return closed
             if self.open[depth].tag in scope:
                 break
-        return False
+        return []
+
+    def _end_inline(self, tag: str) -> None:
+        """End an element, but let the blocks and formatting that were opened inside it go on.
+
+        `<b>1<p>2</b>3` becomes `<b>1</b><p><b>2</b>3`.
+        """
+        closed = self.close({tag}, _SCOPE)
+        for element in closed[1:]:
+            if element.tag in BLOCKS:
+                so_far = Element(tag, closed[0].attributes)
+                for child in element.children:
+                    so_far.append(child)
+                # An element that was open is the last child of its parent.
+                element.parent.children.pop()
+                self._push(Element(element.tag, element.attributes)).append(so_far)
+            elif element.tag in _FORMATTING:
+                self._push(Element(element.tag, element.attributes))
 
     def _make_room_in_table(self, tag: str) -> None:
         """Close whatever cannot hold this part of a table, and open the row that a cell needs."""
@@ -167,7 +208,7 @@ class _TreeBuilder:
     def _push(self, element: Element) -> Element:
         if len(self.open) > MAX_DEPTH:
             self._pop()
-        self.open[-1].children.append(element)
+        self.open[-1].append(element)
         self.open.append(element)
         self._open_tags[element.tag] += 1
         return element

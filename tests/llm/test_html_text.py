@@ -41,12 +41,49 @@ VISIBLE_TAGS = "p div b a ul ol li table tbody tr td th caption h1 pre br dl dd
         ),
         ("<table><td><table><td>a<td>b</table><td>c</table>d", "a | b | c\n\nd"),
         ("<svg><title/><path/><text>a</text></svg><td>b", "ab"),
+        ("<b>a<p>b</b>c</p>d", "a\n\nbc\n\nd"),
+        ("<a hidden>x<div><p>x</a>a</div><b><i hidden>x</b>x</i>b", "a\n\nb"),
+        ("<table><tr><td>a</td></tr><table><tr><td>b</table>c", "a\n\nb\n\nc"),
+        ("<ol type=A start=26><li>a<li>b<li type=i value=1994>c", "Z. a\nAA. b\nmcmxciv. c"),
+        ("<ul style='list-style: none'><li>a<ul><li>b", "a\n- b"),
+        ("<style>nav li{display:inline}</style><nav><ul><li>a <li>b</nav>", "a b"),
+        ("a<input type=submit value=b><input type=HIDDEN value=x>c", "a b c"),
+        ("<style>body{display:none}</style><body hidden>a", "a"),
     ],
 )
 def test_layout_and_visibility(html, text):
     assert render_html(html) == text
 
 
+@pytest.mark.parametrize(
+    ("css", "shown"),
+    [
+        ("P {display: none}", "d"),
+        (".x.y {display: none}", "bcd"),
+        ("div p {display: none}", "cd"),
+        ("div>p {display: none}", "bcd"),
+        ("html body.home > * > * p {display: none}", "acd"),
+        ("[lang], [data-ad='top left'] {display: none}", "ad"),
+        ("[lang=fr], p:hover, div + p, :is(a, p, b) {display: none}", "abcd"),
+        ("#first {display: block} div .x {display: none} p {display: none}", "ad"),
+        (".x {display: none} .y {display: block}", "acd"),
+        ("p {display: none !important} #first {display: block}", "d"),
+        ("span {display: none}", "abcd"),
+        ("<!-- span {display: none ! important} -->", "abc"),
+    ],
+)
+def test_the_rule_that_prevails_decides_what_is_shown(css, shown):
+    page = (
+        "<body class=home><div><p id=first class='x y'>a<section><p class=x lang=en>b</div>"
+        "<p data-ad='top left'>c</p><span style='display: inline'>d"
+    )
+    assert "".join(render_html(f"<style>{css}</style>{page}").split()) == shown
+
+
+def test_a_long_selector_on_a_deep_page_needs_no_backtracking():
+    assert render_html(f"<style>p {'div ' * 40}{{display:none}}</style>{'<div>' * 100}a") == "a"
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.tuples(st.sampled_from(["", "/"]), st.sampled_from(VISIBLE_TAGS)), max_size=60))
 def test_no_tag_soup_loses_or_repeats_a_word(soup):
@@ -54,7 +91,9 @@ def test_no_tag_soup_loses_or_repeats_a_word(soup):
     assert sorted(map(int, re.findall(r"w(\d+)", render_html(html)))) == list(range(len(soup)))
 
 
-@pytest.mark.parametrize("opening", ["<b>", "<ul><li>", "<table><td>", "<blockquote>", "<td>"])
+@pytest.mark.parametrize(
+    "opening", ["<b>", "<ul><li>", "<table><td>", "<blockquote>", "<td>", "<b><div></b>"]
+)
 def test_very_deep_pages_keep_all_their_text(opening):
     assert render_html(f"{opening}x " * 3000 + "&#" + "9" * 5000).count("x") == 3000
 
