@@ -5,11 +5,16 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Template:
-    """A wording of a licence. `licence` is its SPDX id where it has one."""
+    """A wording of a licence. `licence` is its SPDX id where it has one.
+
+    A `notice` ends in the licence's name, and its opening alone says nothing. A passage compared
+    with it therefore includes whatever words stand where the name would.
+    """
 
     licence: str
     category: str
     text: str
+    notice: bool = False
 
 
 # How one-line notices begin.
@@ -41,6 +46,17 @@ _NAMES = (
     ("CC0-1.0", "public_domain", ["CC0 1.0", "the Creative Commons Zero 1.0 Universal License"]),
 )
 
+# Notices that name no version, which would otherwise pass for the first version listed.
+_FAMILIES = (
+    ("Apache", "permissive", "the Apache License"),
+    ("BSD", "permissive", "the BSD License"),
+    ("MPL", "copyleft", "the Mozilla Public License"),
+    ("GPL", "copyleft", "the GNU General Public License"),
+    ("GPL", "copyleft", "the GNU GPL"),
+    ("LGPL", "copyleft", "the GNU Lesser General Public License"),
+    ("AGPL", "copyleft", "the GNU Affero General Public License"),
+)
+
 # The Creative Commons family: short form, category and long form.
 _COMMONS = (
     ("BY", "permissive", "Attribution"),
@@ -114,7 +130,7 @@ def standard_templates() -> list[Template]:
     """Full texts, file headers, one-line notices and SPDX tags of widespread licences."""
     named = list(_NAMES)
     for short, category, long in _COMMONS:
-        for version, reach in (("3.0", "Unported"), ("4.0", "International")):
+        for version, reach in (("2.0", "Generic"), ("3.0", "Unported"), ("4.0", "International")):
             in_full = f"a Creative Commons {long} {version} {reach} License"
             names = [f"CC {short} {version}", in_full]
             named.append((f"CC-{short}-{version}", category, names))
@@ -136,5 +152,8 @@ def standard_templates() -> list[Template]:
     for licence, category, names in named:
         notices = [f"{opening} {name}." for opening in _OPENINGS for name in names]
         notices.append(f"SPDX-License-Identifier: {licence}")
-        templates += [Template(licence, category, notice) for notice in notices]
+        templates += [Template(licence, category, text, notice=True) for text in notices]
+    for family, category, name in _FAMILIES:
+        notices = [f"{opening} {name}." for opening in _OPENINGS]
+        templates += [Template(family, category, text, notice=True) for text in notices]
     return templates

@@ -7,6 +7,7 @@ texts: stretches that are dense in bigrams which some template has. To reach a D
 any coefficient is computed.
 """
 
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
@@ -155,13 +156,18 @@ class TemplateIndex:
         hits, bigrams, first = hits.tolist(), bigrams.tolist(), 0
         while first < len(hits):
             last = self._best_end(template, hits, bigrams, first)
+            end = hits[last]
+            if self.templates[template].notice:
+                last_of_text = int(words.offsets[words.text_of[end] + 1]) - 2
+                end = min(max(end, hits[first] + int(self.sizes[template]) - 1), last_of_text)
+                last = bisect_right(hits, end) - 1
             shared = len(set(bigrams[first : last + 1]))
             if shared >= self.needed[template]:
-                others = set(range(hits[first], hits[last])) - set(hits[first:last])
+                others = set(range(hits[first], end + 1)) - set(hits[first : last + 1])
                 size = shared + len({(words.ids[at], words.ids[at + 1]) for at in others})
                 dice = 2 * shared / (size + int(self.sizes[template]))
                 if dice >= self.min_dice - _ROUNDING:
-                    yield _Match(-shared * dice, hits[first], template, hits[last], dice)
+                    yield _Match(-shared * dice, hits[first], template, end, dice)
                     first = last
             first += 1
 

@@ -53,6 +53,21 @@ def test_long_insertions_and_repeats_do_not_hide_a_licence():
     assert licences == [["MIT"], ["MIT"] * 2, ["All-Rights-Reserved"] * 3]
 
 
+@pytest.mark.parametrize(
+    ("text", "licences"),
+    [
+        ("Rooms are available under the terms of the lease agreed in May.", []),
+        ("This work is licensed under the Acme Commercial License.", []),
+        ("This project is licensed under the GNU General Public License. See below.", ["GPL"]),
+        ("This project is licensed under the GNU General Public License, v. 3.", ["GPL-3.0"]),
+        ("This work is licensed under CC BY-NC 2.0 by its author.", ["CC-BY-NC-2.0"]),
+        ("The code is provided under the terms of the MIT licence, as is.", ["MIT"]),
+    ],
+)
+def test_a_notice_counts_only_for_the_licence_that_it_names(text, licences):
+    assert [match[0] for match in INDEX.matches(pa.array([text, "MIT License"]))[0]] == licences
+
+
 def test_notices_are_found_anywhere_in_a_long_text(spark):
     filler = prose(random.Random(3), 40_000)
     commented = "\n".join(f"# {line.upper()}" for line in MIT.splitlines())
