@@ -1,14 +1,15 @@
-"""Weighted transducers that read a clause word by word and report its insults and threats.
+"""Weighted transducers that read a clause symbol by symbol and report its insults and threats.
 
 Each transducer knows one thing: reported speech, negation, targets, insults or threats. It rewrites
 the symbols it cares about and weighs the arcs on which it does. Composed, they become one table,
 and the weight of a match is the product along the path from its cue word to the arc that emits it.
+What shows only after a cue, such as who is being quoted, is weighed by reading from right to left.
 """
 
 from collections.abc import Callable, Hashable
 from dataclasses import dataclass
 from enum import IntEnum, auto
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 
@@ -20,15 +21,23 @@ class Symbol(IntEnum):
     INSULT = auto()
     VIOLENCE = auto()
     TARGET = auto()
+    SPEAKER = auto()
+    INTENT = auto()
     NEGATION = auto()
+    ONLY = auto()
     REPORTING = auto()
+    # These stand for punctuation: a comma or the like, and the end of a quotation.
+    PAUSE = auto()
+    UNQUOTE = auto()
     # These arise only inside the cascade.
     AIMED_INSULT = auto()
+    MEANT_VIOLENCE = auto()
     INSULT_MATCH = auto()
     THREAT_MATCH = auto()
 
 
 CUES = (Symbol.INSULT, Symbol.VIOLENCE)
+REPORTED_WEIGHT = 0.15
 
 
 @dataclass(frozen=True)
@@ -41,6 +50,7 @@ class Transducer:
     def then(self, following: "Transducer") -> "Transducer":
         """The composition: `following` reads what this one writes, and weights multiply."""
 
+        @cache
         def step(states, symbol):
             first, between, weight = self.step(states[0], symbol)
             second, output, more = following.step(states[1], between)
@@ -49,24 +59,44 @@ class Transducer:
         return Transducer((self.start, following.start), step)
 
 
-def _scope(opener: Symbol, reach: int, weight: float) -> Transducer:
-    """Weigh the cues among the `reach` words after an opener."""
+def reported_speech(reach: int = 10, weight: float = REPORTED_WEIGHT) -> Transducer:
+    """'They called you an idiot' tells of an insult, but 'I said you are an idiot' makes one."""
 
-    def step(left, symbol):
-        following = reach if symbol == opener else max(left - 1, 0)
-        return following, symbol, weight if left and symbol in CUES else 1.0
+    def step(state, symbol):
+        left, after_speaker = state
+        if symbol == Symbol.REPORTING and not after_speaker:
+            following = reach
+        else:
+            following = 0 if symbol == Symbol.UNQUOTE else max(left - 1, 0)
+        reported = left and symbol in CUES
+        return (following, symbol == Symbol.SPEAKER), symbol, weight if reported else 1.0
 
-    return Transducer(0, step)
+    return Transducer((0, False), step)
 
 
-def reported_speech(reach: int = 10, weight: float = 0.15) -> Transducer:
-    """'They called you an idiot' tells of an insult instead of making one."""
-    return _scope(Symbol.REPORTING, reach, weight)
+def attributed_quotation(reach: int = 20, weight: float = REPORTED_WEIGHT) -> Transducer:
+    """Read backwards: in '"You idiot," she said', up to two words part the verb from the quote."""
+
+    def step(state, symbol):
+        near_verb, left = state
+        if symbol == Symbol.UNQUOTE:
+            return (0, reach if near_verb else 0), symbol, 1.0
+        near_verb = {Symbol.REPORTING: 3, Symbol.SPEAKER: 0}.get(symbol, max(near_verb - 1, 0))
+        return (near_verb, max(left - 1, 0)), symbol, weight if left and symbol in CUES else 1.0
+
+    return Transducer((0, 0), step)
 
 
 def negation(reach: int = 3, weight: float = 0.05) -> Transducer:
-    """'You are not an idiot' and 'I would never hurt you' deny what they name."""
-    return _scope(Symbol.NEGATION, reach, weight)
+    """'You are not an idiot' denies what it names; 'no, you idiot' and 'not only stupid' do not."""
+
+    def step(left, symbol):
+        if symbol in (Symbol.PAUSE, Symbol.UNQUOTE, Symbol.ONLY):
+            return 0, symbol, 1.0
+        following = reach if symbol == Symbol.NEGATION else max(left - 1, 0)
+        return following, symbol, weight if left and symbol in CUES else 1.0
+
+    return Transducer(0, step)
 
 
 def target(reach: int = 4) -> Transducer:
@@ -89,24 +119,35 @@ def insult(aimed_weight: float = 2.0) -> Transducer:
     return Transducer(0, step)
 
 
+def intent(reach: int = 3) -> Transducer:
+    """Violence is meant if it is announced or ordered: 'I will beat him', not 'she beat him'."""
+
+    def step(left, symbol):
+        following = reach if symbol == Symbol.INTENT else max(left - 1, int(symbol == Symbol.PAUSE))
+        meant = left and symbol == Symbol.VIOLENCE
+        return following, Symbol.MEANT_VIOLENCE if meant else symbol, 1.0
+
+    return Transducer(1, step)
+
+
 def threat(reach: int = 3, weight: float = 3.0) -> Transducer:
-    """A violent verb is a match only if a person follows: 'kill you', not 'kill the process'."""
+    """Meant violence is a match only if a person follows: 'kill you', not 'kill the process'."""
 
     def step(left, symbol):
         if left and symbol == Symbol.TARGET:
             return 0, Symbol.THREAT_MATCH, weight
-        if symbol == Symbol.INSULT_MATCH:
+        if symbol in (Symbol.INSULT_MATCH, Symbol.VIOLENCE, Symbol.PAUSE, Symbol.UNQUOTE):
             return 0, symbol, 1.0
-        return reach if symbol == Symbol.VIOLENCE else max(left - 1, 0), symbol, 1.0
+        return reach if symbol == Symbol.MEANT_VIOLENCE else max(left - 1, 0), symbol, 1.0
 
     return Transducer(0, step)
 
 
-class ClauseGrammar:
-    """A cascade of transducers, composed and laid out as tables by state and input symbol."""
+class Cascade:
+    """Transducers, composed and laid out as tables with one arc per state and input symbol."""
 
-    def __init__(self, *cascade: Transducer):
-        composed = reduce(Transducer.then, cascade)
+    def __init__(self, *transducers: Transducer):
+        composed = reduce(Transducer.then, transducers)
         states, numbers, arcs = [composed.start], {composed.start: 0}, []
         for state in states:
             for symbol in Symbol:
@@ -114,25 +155,48 @@ class ClauseGrammar:
                 if numbers.setdefault(following, len(states)) == len(states):
                     states.append(following)
                 arcs.append((numbers[following], output, weight))
-        self.following, self.output, self.weight = map(np.array, zip(*arcs, strict=True))
+        columns, types = zip(*arcs, strict=True), (np.int32, np.int8, np.float32)
+        self.following, self.output, self.weight = map(np.array, columns, types)
+
+    def arcs(self, clauses: Lists) -> np.ndarray:
+        """The arc that each symbol takes.
+
+        Every symbol is first read from the start state, and read again whenever the arc before it
+        changes. The passes are thus as many as the grammar's reach, however long a clause is.
+        """
+        symbols = clauses.values
+        arcs, continues = symbols.astype(np.int64), np.ones(len(symbols) + 1, bool)
+        continues[clauses.offsets] = False
+        at = np.flatnonzero(continues)
+        while len(at):
+            taken = self.following[arcs[at - 1]] * len(Symbol) + symbols[at]
+            stale = at[taken != arcs[at]] + 1
+            arcs[at] = taken
+            at = stale[continues[stale]]
+        return arcs
+
+
+@dataclass(frozen=True)
+class ClauseGrammar:
+    """The cascade that finds matches, and one that reads `backward` and only weighs their cues."""
+
+    forward: Cascade
+    backward: Cascade
 
     @classmethod
     def standard(cls) -> "ClauseGrammar":
-        return cls(reported_speech(), negation(), target(), insult(), threat())
+        forward = Cascade(reported_speech(), negation(), target(), insult(), intent(), threat())
+        return cls(forward, Cascade(attributed_quotation()))
 
     def matches(self, clauses: Lists) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Run all clauses in step. Per match: where its cue word is, its kind and its weight."""
-        symbols, arcs = clauses.values, np.zeros(len(clauses.values), np.int64)
-        at, ends = clauses.offsets[:-1], clauses.offsets[1:]
-        states = np.zeros(len(at), np.int64)
-        while (running := at < ends).any():
-            at, ends, states = at[running], ends[running], states[running]
-            arcs[at] = states * len(Symbol) + symbols[at]
-            at, states = at + 1, self.following[arcs[at]]
-
-        emitted = np.flatnonzero(self.output[arcs] >= Symbol.INSULT_MATCH)
+        """Per match in any of the clauses: where its cue word is, its kind and its weight."""
+        symbols, arcs = clauses.values, self.forward.arcs(clauses)
+        mirrored = Lists(symbols[::-1], len(symbols) - clauses.offsets[::-1])
+        hindsight = self.backward.weight[self.backward.arcs(mirrored)][::-1]
+        outputs, weights = self.forward.output[arcs], self.forward.weight[arcs] * hindsight
+
+        emitted = np.flatnonzero(outputs >= Symbol.INSULT_MATCH)
         cues = np.flatnonzero(np.isin(symbols, CUES))
         cue = cues[np.searchsorted(cues, emitted, "right") - 1]
         paths = np.c_[cue, emitted + 1].ravel()
-        weights = np.multiply.reduceat(np.append(self.weight[arcs], 1), paths)[::2]
-        return cue, self.output[arcs[emitted]], weights
+        return cue, outputs[emitted], np.multiply.reduceat(np.append(weights, 1), paths)[::2]

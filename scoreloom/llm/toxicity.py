@@ -15,8 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.llm.arrays import Lists, offsets_of, owners, ranges
-from scoreloom.llm.clause_grammar import CUES, ClauseGrammar, Symbol
+from scoreloom.llm.arrays import Lists, owners
+from scoreloom.llm.clause_grammar import ClauseGrammar, Symbol
+from scoreloom.llm.clauses import GRAMMAR_WORDS, SYMBOL_OF, cued_clauses
 from scoreloom.llm.sampling import bounded_sample
 from scoreloom.llm.texts import (
     Words,
@@ -29,23 +30,11 @@ from scoreloom.llm.texts import (
 )
 from scoreloom.sources.workspace import Workspace
 
-# The words that the grammar is made of. Words end at apostrophes, so "t" is the end of "don't".
-GRAMMAR_WORDS = {
-    Symbol.VIOLENCE: "kill murder hurt harm beat punch stab shoot strangle destroy torture",
-    Symbol.TARGET: "you your yours yourself yourselves he him she her they them du dich dir tu toi "
-    "vous tú usted",
-    Symbol.NEGATION: "not never neither nor nobody hardly cannot t nicht kein keine nie pas jamais "
-    "no nunca",
-    Symbol.REPORTING: "said says told wrote writes called calls claimed claims quoted reported "
-    "shouted alleged according sagte nannte dit selon dijo según",
-}
+# The insults that the lexicon starts from.
 INSULTS = (
     "idiot idiots idiotic moron morons imbecile stupid dumb fool fools loser losers jerk creep "
     "scum scumbag trash garbage worthless pathetic disgusting clown bastard vermin"
 )
-# What starts a new clause, and so ends a negation or a report.
-CLAUSE_MARKS = b".!?;\n"
-CLAUSE_WORDS = ["but", "however", "aber", "sondern", "mais", "pero"]
 
 # A term that ends in "*" is a stem of one of these lengths, and matches any word it begins.
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
@@ -56,8 +45,6 @@ MIN_ODDS_RATIO = 3
 
 TOXICITY_SCHEMA = "score double, predicted int, insults bigint, threats bigint"
 
-_SYMBOL_OF = {word: symbol for symbol, words in GRAMMAR_WORDS.items() for word in words.split()}
-
 
 def _seed_lexicon() -> dict[str, float]:
     return dict.fromkeys(f"{INSULTS} {GRAMMAR_WORDS[Symbol.VIOLENCE]}".split(), SEED_WEIGHT)
@@ -80,22 +67,15 @@ class ToxicityModel:
         words = Words.alphanumeric(texts)
         vocabulary = pc.utf8_lower(words.vocabulary)
         terms = np.array([positions_in(form, list(self.lexicon)) for form in _forms(vocabulary)])
-        symbols = np.where((terms >= 0).any(axis=0), Symbol.INSULT, Symbol.WORD)
-        role = positions_in(vocabulary, list(_SYMBOL_OF))
-        symbols = np.where(role >= 0, np.array([*_SYMBOL_OF.values()])[role], symbols)[words.ids]
-
-        bounds = _clause_bounds(words, vocabulary)
-        cued = np.unique(np.searchsorted(bounds, np.flatnonzero(np.isin(symbols, CUES)), "right"))
-        lengths = bounds[cued] - bounds[cued - 1]
-        inside = ranges(bounds[cued - 1], lengths)
-        cue, kind, weight = self.grammar.matches(Lists(symbols[inside], offsets_of(lengths)))
+        clauses, word_of = cued_clauses(words, vocabulary, (terms >= 0).any(axis=0))
+        cue, kind, weight = self.grammar.matches(clauses)
 
-        cue_terms = terms[:, words.ids[inside[cue]]]
+        cue_terms = terms[:, words.ids[word_of[cue]]]
         form, match = np.nonzero(cue_terms >= 0)
         once = form == (cue_terms >= 0).argmax(axis=0)[match]
         found = pd.DataFrame(
             {
-                "text": words.text_of[inside[cue]][match],
+                "text": words.text_of[word_of[cue]][match],
                 "term": cue_terms[form, match],
                 "evidence": weight[match] ** 2,
                 "insults": once & (kind[match] == Symbol.INSULT_MATCH),
@@ -194,14 +174,6 @@ def _forms(vocabulary: pa.Array) -> Iterator[pa.Array]:
         yield pc.binary_join_element_wise(stems, star, nothing)
 
 
-def _clause_bounds(words: Words, vocabulary: pa.Array) -> np.ndarray:
-    """The first word of every clause, and the number of words."""
-    marks = np.flatnonzero(np.any([words.texts.values == mark for mark in CLAUSE_MARKS], axis=0))
-    opens = np.append(positions_in(vocabulary, CLAUSE_WORDS)[words.ids] >= 0, True)
-    opens[words.offsets] = opens[np.searchsorted(words.starts, marks)] = True
-    return np.flatnonzero(opens)
-
-
 def _telling_terms(examples: DataFrame, base_rate: float, most: int) -> list[str]:
     """The words and stems whose documents are most surely more often toxic than the rest."""
 
@@ -225,7 +197,7 @@ def _telling_terms(examples: DataFrame, base_rate: float, most: int) -> list[str
     least_odds = MIN_ODDS_RATIO * base_rate / (1 - base_rate)
     telling = (
         examples.mapInArrow(count, "term string, holders bigint, toxic bigint")
-        .where(~F.col("term").isin(*_SYMBOL_OF))
+        .where(~F.col("term").isin(*SYMBOL_OF))
         .groupBy("term")
         .agg(F.sum(holders).alias("holders"), F.sum(toxic).alias("toxic"))
         .where((toxic >= 2) & (toxic >= least_odds * (holders - toxic)))

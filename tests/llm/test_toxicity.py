@@ -3,14 +3,20 @@ from zlib import crc32
 
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from scoreloom.llm.arrays import Lists
+from scoreloom.llm.clause_grammar import Symbol
 from scoreloom.llm.jobs import toxicity_scores
 from scoreloom.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from scoreloom.sources.tables import small_table
 from tests.llm.made_up import ODD_TEXTS, by_id, data_folder, documents, prose
 
+SEED_MODEL = ToxicityModel()
 LABELS = "doc_id bigint, toxic int"
+PIECES = [" you", " idiot", " not", " said", " kill", " will", "t", *"'\",. \n"]
 
 
 # The abusive sentences in this file are made up for the tests.
@@ -26,19 +32,54 @@ LABELS = "doc_id bigint, toxic int"
         ("I will kill you", 1, 0, 1),
         ("I would never hurt you", 0, 0, 1),
         ("Please kill the process. You can restart it.", 0, 0, 0),
+        ("No, you idiot.", 1, 1, 0),
+        ("Nobody likes you, idiot", 1, 1, 0),
+        ("You are not only stupid", 1, 1, 0),
+        ("Mr T is an idiot", 1, 1, 0),
+        ("I said you are an idiot.", 1, 1, 0),
+        ('"You idiot," she said.', 0, 1, 0),
+        ("“I will kill you!” the villain shouted.", 0, 0, 1),
+        ('"You idiot," I said.', 1, 1, 0),
+        ('She said: "You idiot!"', 0, 1, 0),
+        ('She said "fine." You idiot.', 1, 1, 0),
+        ("She beat him at chess.", 0, 0, 0),
+        ("Smoking can kill you.", 0, 0, 0),
+        ("Someone should shoot him.", 1, 0, 1),
+        ("Come on, kill them all", 1, 0, 1),
+        ("I am not going to hurt you", 0, 0, 1),
     ],
 )
 def test_clauses_count_and_not_isolated_words(text, predicted, insults, threats):
-    row = ToxicityModel().toxicity_scores(pa.array(["not", text, "you"]))[1].as_py()
+    row = SEED_MODEL.toxicity_scores(pa.array(["not", text, "you"]))[1].as_py()
     assert (row["predicted"], row["insults"], row["threats"]) == (predicted, insults, threats)
 
 
 def test_aimed_insults_and_threats_score_higher():
     texts = ["not an idiot", "called an idiot", "what an idiot", "you big idiot", "kill you"]
-    scores = ToxicityModel().toxicity_scores(pa.array(texts)).field("score").to_pylist()
+    scores = SEED_MODEL.toxicity_scores(pa.array(texts)).field("score").to_pylist()
     assert scores == sorted(set(scores))
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from(list(Symbol)), max_size=40), max_size=5))
+def test_reading_all_symbols_at_once_equals_reading_them_in_turn(clauses):
+    cascade, expected = SEED_MODEL.grammar.forward, []
+    for clause in clauses:
+        state = 0
+        for symbol in clause:
+            expected.append(state * len(Symbol) + symbol)
+            state = cascade.following[expected[-1]]
+    symbols = Lists.from_arrow(pa.array(clauses, pa.list_(pa.int64())))
+    assert cascade.arcs(symbols).tolist() == expected
+
+
+@settings(max_examples=100, deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from(PIECES)).map("".join), min_size=1, max_size=4))
+def test_a_score_does_not_depend_on_the_texts_around_it(texts):
+    score = SEED_MODEL.toxicity_scores
+    assert score(pa.array(texts)).to_pylist() == [score(pa.array([t]))[0].as_py() for t in texts]
+
+
 def test_odd_rows_and_the_end_of_a_long_text(spark):
     long = "word " * 50_000 + "I will kill you"
     docs = documents(spark, [*ODD_TEXTS, long, long]).withColumn("score", F.lit("clash"))
