@@ -10,7 +10,7 @@ to the segments whose cells it visits, and a task holds one segment at a time.
 """
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import count, groupby, islice, pairwise
 from math import ceil, isqrt
@@ -62,6 +62,12 @@ class Codebooks:
             if column == 0 and row + 1 < len(rows):
                 heapq.heappush(heap, (rows[row + 1][0] + columns[0][0], row + 1, 0))
 
+    def depths(self, query: np.ndarray, cells: Iterable[int]) -> list[int]:
+        """How many cells a traversal takes to reach each of these, ties counted against it."""
+        first, second = np.split(query, [self.first.shape[1]])
+        distances = np.add.outer(self.first @ -first, self.second @ -second).ravel()
+        return [np.count_nonzero(distances <= distances[cell]) for cell in cells]
+
 
 @dataclass(frozen=True)
 class MultiIndex:
@@ -94,12 +100,7 @@ class MultiIndex:
         true_cells, picked, depths = dict(list(truth)), picked.toArrow(), [1]
         vectors = _matrix(picked["embedding"].combine_chunks(), self.codebooks.width)
         for query_id, vector in zip(picked["vec_id"].to_pylist(), vectors, strict=True):
-            if query_id in true_cells:
-                missing = true_cells[query_id].value_counts().to_dict()
-                for depth, cell in enumerate(self.codebooks.traverse(vector), 1):
-                    depths += [depth] * missing.pop(cell, 0)
-                    if not missing:
-                        break
+            depths += self.codebooks.depths(vector, true_cells.get(query_id, ()))
         return int(np.quantile(depths, recall, method="higher"))
 
     def _nearest(self, queries: DataFrame, k: int, probes: int | None) -> DataFrame:

@@ -29,7 +29,9 @@ def test_the_heap_yields_every_cell_in_order_of_summed_distance():
     rng = np.random.default_rng(1)
     first, second, query = rng.normal(size=(7, 2)), rng.normal(size=(5, 3)), rng.normal(size=5)
     sums = np.add.outer(first @ query[:2], second @ query[2:]).ravel()
-    assert list(Codebooks(first, second).traverse(query)) == np.argsort(-sums).tolist()
+    codebooks = Codebooks(first, second)
+    assert list(codebooks.traverse(query)) == np.argsort(-sums).tolist()
+    assert codebooks.depths(query, codebooks.traverse(query)) == list(range(1, 36))
 
 
 def test_clustered_vectors_with_a_third_of_copies(spark):
