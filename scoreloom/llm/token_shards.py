@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from scoreloom.llm.arrays import Lists, offsets_of
 from scoreloom.llm.re_pair import Grammar
 from scoreloom.llm.texts import text_chunks, whole_text
-from scoreloom.llm.word_encoder import WordEncoder
+from scoreloom.llm.word_encoder import worker_encoder
 from scoreloom.operators.ranking import with_weight_before
 from scoreloom.sources.filesystem import literal_path
 from scoreloom.sources.workspace import save_table
@@ -41,7 +41,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id:
     tokenizer_json = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = WordEncoder(tokenizer_json), TaskContext.get().partitionId()
+        encoder, part = worker_encoder(tokenizer_json), TaskContext.get().partitionId()
         for number, chunk in enumerate(text_chunks(batches)):
             encoded = encoder.encode(chunk["text"])
             ids = np.insert(encoded.values, encoded.offsets[1:], end_id)

@@ -1,6 +1,7 @@
 """Encoding with the tokenizers library, once per distinct word where that gives the same ids."""
 
 import re
+from functools import lru_cache
 from itertools import chain
 from operator import attrgetter
 
@@ -36,6 +37,7 @@ class WordEncoder:
         self._tokenizer.no_padding()
         self._by_word = self._splits_into_plain_words()
         self._pieces, self._piece_ids = pa.array([], pa.large_string()), _lists([])
+        self._uses = np.zeros(0, np.float32)
 
     def encode(self, texts: pa.Array) -> Lists:
         if not self._by_word:
@@ -84,10 +86,25 @@ class WordEncoder:
             ids += map(id_of, tokens)
             lengths.append(len(tokens))
         known = self._piece_ids + Lists(np.array(ids, np.uint32), offsets_of(lengths))
-        if len(known) <= REMEMBERED_PIECES:
-            self._pieces, self._piece_ids = pa.concat_arrays([self._pieces, new]), known
+        self._pieces, self._piece_ids = pa.concat_arrays([self._pieces, new]), known
+        self._uses = np.pad(self._uses, (0, len(new)))
+        self._uses[entry] += 1
+        if len(known) > REMEMBERED_PIECES:
+            self._forget_rare_pieces()
         return known, entry
 
+    def _forget_rare_pieces(self) -> None:
+        """Free half the memory. Earlier uses then count half, so that it follows the corpus."""
+        kept = np.sort(np.argsort(-self._uses)[: REMEMBERED_PIECES // 2])
+        self._pieces, self._piece_ids = self._pieces.take(kept), self._piece_ids.take(kept)
+        self._uses = self._uses[kept] / 2
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder per Python worker, so that a task starts with the pieces of earlier ones."""
+    return WordEncoder(tokenizer_json)
+
 
 def _lists(lists: list[list[int]]) -> Lists:
     return Lists(np.fromiter(chain.from_iterable(lists), np.uint32), offsets_of([*map(len, lists)]))

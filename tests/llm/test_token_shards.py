@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from scoreloom.llm import word_encoder
 from scoreloom.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER, token_dataset, tokenizer_file
 from scoreloom.llm.re_pair import MIN_USES, Grammar
 from scoreloom.llm.token_shards import read_token_range, read_token_shards, write_token_shards
@@ -67,6 +68,14 @@ def test_encoding_by_word_equals_encoding_whole_texts(name):
     assert [ids.tolist() for ids in encoded] == [each.ids for each in expected]
 
 
+def test_ids_do_not_depend_on_what_is_remembered_or_forgotten(monkeypatch):
+    monkeypatch.setattr(word_encoder, "REMEMBERED_PIECES", 64)
+    rng, encoder = random.Random(16), WordEncoder(Path(FILE).read_text(encoding="utf-8"))
+    for text in (prose(rng, rng.choice([0, 5, 40, 300])) for _ in range(60)):
+        expected = LIBRARY.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(pa.array([text])).values.tolist() == expected
+
+
 def test_odd_rows_come_back_in_id_order_and_by_position(spark, tmp_path):
     rng = random.Random(13)
     texts = [*ODD_TEXTS, prose(rng, 40_000), *(prose(rng, 30) for _ in range(40))]
