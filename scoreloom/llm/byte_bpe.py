@@ -45,6 +45,9 @@ class ByteBpe:
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         self.pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in merges])
         self.merged = np.array([ids[left + right] for left, right in merges])
+        self.joinable = np.zeros((256, 256), bool)
+        for left, right in merges:
+            self.joinable[byte_of[left[-1]], byte_of[right[0]]] = True
 
     def split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The words that merges stay inside, and the position of each text's first word."""
@@ -63,7 +66,22 @@ class ByteBpe:
         return words, np.searchsorted(offsets, texts.offsets)
 
     def merge(self, words: Lists) -> Lists:
-        """Each word's ids: always merge the pair of lowest rank, the leftmost of equal ones."""
+        """Each word's ids: always merge the pair of lowest rank, the leftmost of equal ones.
+
+        A long word is first cut between bytes that no merge joins, which changes no id. In scripts
+        without spaces, that turns whole sentences into a few short pieces that recur.
+        """
+        data, cuts = words.values, np.zeros(len(words.values) + 1, bool)
+        at = np.flatnonzero(np.repeat(words.lengths > SHORT_WORD_BYTES, words.lengths))
+        if not len(at):
+            return self._merge_whole(words)
+        cuts[at], cuts[words.offsets] = ~self.joinable[data[at - 1], data[at]], True
+        offsets = np.flatnonzero(cuts)
+        pieces = Lists(data, offsets).to_binary().dictionary_encode()
+        ids = self._merge_whole(utf8(pieces.dictionary)).take(pieces.indices.to_numpy())
+        return ids.joined(np.searchsorted(offsets, words.offsets))
+
+    def _merge_whole(self, words: Lists) -> Lists:
         is_long = words.lengths > SHORT_WORD_BYTES
         word_of = owners(words.lengths)
         symbols = self.byte_ids[words.values]

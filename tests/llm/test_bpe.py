@@ -41,6 +41,14 @@ def test_a_special_token_never_spans_two_texts(cut):
     assert ids.to_pylist() == [library_ids(text) for text in texts]
 
 
+@pytest.mark.parametrize("signs", ["中文字のはをンー", "กขคงจ", "abejqxzAQ", "019", "=-*─█", " \n\xa0"])
+def test_cutting_long_words_changes_no_id(signs):
+    rng = random.Random(signs)
+    texts = ["".join(rng.choices(signs, k=length)) for length in range(150)]
+    ids = encode_texts(pa.array(texts), RULES, LEXICON).to_arrow()
+    assert ids.to_pylist() == [library_ids(text) for text in texts]
+
+
 def test_broken_and_unknown_ids_decode_as_in_the_library():
     ids = [library_ids("中文👩")[:-1], [158, 60_000, 50256, 224], []]
     expected = [LIBRARY.decode(each, skip_special_tokens=False) for each in ids]
