@@ -20,6 +20,8 @@ class Symbol(IntEnum):
     WORD = 0
     INSULT = auto()
     VIOLENCE = auto()
+    # A verb of violence that stands after its object, as in German, French and Spanish.
+    FINAL_VIOLENCE = auto()
     TARGET = auto()
     SPEAKER = auto()
     INTENT = auto()
@@ -31,12 +33,14 @@ class Symbol(IntEnum):
     UNQUOTE = auto()
     # These arise only inside the cascade.
     AIMED_INSULT = auto()
+    AIMED_VIOLENCE = auto()
     MEANT_VIOLENCE = auto()
+    AIMED_MEANT_VIOLENCE = auto()
     INSULT_MATCH = auto()
     THREAT_MATCH = auto()
 
 
-CUES = (Symbol.INSULT, Symbol.VIOLENCE)
+CUES = (Symbol.INSULT, Symbol.VIOLENCE, Symbol.FINAL_VIOLENCE)
 REPORTED_WEIGHT = 0.15
 
 
@@ -100,11 +104,12 @@ def negation(reach: int = 3, weight: float = 0.05) -> Transducer:
 
 
 def target(reach: int = 4) -> Transducer:
-    """An insult soon after a word for a person is aimed at that person."""
+    """An insult or a final verb soon after a word for a person is aimed at that person."""
+    aimed = {Symbol.INSULT: Symbol.AIMED_INSULT, Symbol.FINAL_VIOLENCE: Symbol.AIMED_VIOLENCE}
 
     def step(left, symbol):
         following = reach if symbol == Symbol.TARGET else max(left - 1, 0)
-        return following, Symbol.AIMED_INSULT if left and symbol == Symbol.INSULT else symbol, 1.0
+        return following, aimed.get(symbol, symbol) if left else symbol, 1.0
 
     return Transducer(0, step)
 
@@ -121,20 +126,23 @@ def insult(aimed_weight: float = 2.0) -> Transducer:
 
 def intent(reach: int = 3) -> Transducer:
     """Violence is meant if it is announced or ordered: 'I will beat him', not 'she beat him'."""
+    meant = {
+        Symbol.VIOLENCE: Symbol.MEANT_VIOLENCE,
+        Symbol.AIMED_VIOLENCE: Symbol.AIMED_MEANT_VIOLENCE,
+    }
 
     def step(left, symbol):
         following = reach if symbol == Symbol.INTENT else max(left - 1, int(symbol == Symbol.PAUSE))
-        meant = left and symbol == Symbol.VIOLENCE
-        return following, Symbol.MEANT_VIOLENCE if meant else symbol, 1.0
+        return following, meant.get(symbol, symbol) if left else symbol, 1.0
 
     return Transducer(1, step)
 
 
 def threat(reach: int = 3, weight: float = 3.0) -> Transducer:
-    """Meant violence is a match only if a person follows: 'kill you', not 'kill the process'."""
+    """Meant violence needs a person: 'kill you' or 'te voy a matar', not 'kill the process'."""
 
     def step(left, symbol):
-        if left and symbol == Symbol.TARGET:
+        if symbol == Symbol.AIMED_MEANT_VIOLENCE or (left and symbol == Symbol.TARGET):
             return 0, Symbol.THREAT_MATCH, weight
         if symbol in (Symbol.INSULT_MATCH, Symbol.VIOLENCE, Symbol.PAUSE, Symbol.UNQUOTE):
             return 0, symbol, 1.0

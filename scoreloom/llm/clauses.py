@@ -11,10 +11,13 @@ from scoreloom.llm.texts import Words, positions_in
 # The words that the grammar is made of.
 GRAMMAR_WORDS = {
     Symbol.VIOLENCE: "kill murder hurt harm beat punch stab shoot strangle destroy torture",
+    Symbol.FINAL_VIOLENCE: "töten umbringen erschießen erwürgen verprügeln tuer frapper étrangler "
+    "égorger matar golpear apuñalar",
     Symbol.TARGET: "you your yours yourself yourselves he him she her they them du dich dir tu toi "
-    "vous tú usted",
+    "te vous tú usted",
     Symbol.SPEAKER: "i we ich wir je nous yo nosotros",
-    Symbol.INTENT: "will ll would shall should must gonna going go want wanna let",
+    Symbol.INTENT: "will ll would shall should must gonna going go want wanna let werde werden "
+    "sollte vais allons veux voy vamos quiero",
     Symbol.NEGATION: "not never neither nor nobody hardly cannot nicht kein keine nie pas jamais "
     "no nunca",
     Symbol.ONLY: "only just merely nur seulement solo sólo",

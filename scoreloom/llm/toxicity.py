@@ -2,7 +2,7 @@
 
 A lexicon turns words into the grammar's symbols and gives each cue a weight. The grammar then
 weighs the clause around the cue: aimed at someone, negated, or merely reported. The lexicon starts
-from a small English list, and labelled documents add words and stems in any language.
+from a short list in four languages, and labelled documents add words and stems in any language.
 """
 
 from collections.abc import Iterator
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from scoreloom.llm.arrays import Lists, owners
 from scoreloom.llm.clause_grammar import ClauseGrammar, Symbol
 from scoreloom.llm.clauses import GRAMMAR_WORDS, SYMBOL_OF, cued_clauses
+from scoreloom.llm.disguises import undisguised
 from scoreloom.llm.sampling import bounded_sample
 from scoreloom.llm.texts import (
     Words,
@@ -30,15 +31,21 @@ from scoreloom.llm.texts import (
 )
 from scoreloom.sources.workspace import Workspace
 
-# The insults that the lexicon starts from.
+# The insults that the lexicon starts from: English, German, French and Spanish.
 INSULTS = (
-    "idiot idiots idiotic moron morons imbecile stupid dumb fool fools loser losers jerk creep "
-    "scum scumbag trash garbage worthless pathetic disgusting clown bastard vermin"
+    "idiot idiots idiotic moron morons imbecile stupid dumb fool fools loser losers scum scumbag "
+    "worthless pathetic disgusting bastard "
+    "dummkopf trottel vollidiot arschloch abschaum "
+    "idiote imbécile crétin abruti connard "
+    "idiota imbécil estúpido estúpida gilipollas"
 )
+# Everyday words, whose weight is enough only when they are aimed at someone.
+AMBIGUOUS_INSULTS = "trash garbage clown jerk creep vermin"
 
 # A term that ends in "*" is a stem of one of these lengths, and matches any word it begins.
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 SEED_WEIGHT = 5.0
+AMBIGUOUS_WEIGHT = 4.0
 # A learned term must multiply a document's odds of being toxic by this much. In a large sample
 # even everyday words lean one way, and they would be reported as insults.
 MIN_ODDS_RATIO = 3
@@ -47,7 +54,9 @@ TOXICITY_SCHEMA = "score double, predicted int, insults bigint, threats bigint"
 
 
 def _seed_lexicon() -> dict[str, float]:
-    return dict.fromkeys(f"{INSULTS} {GRAMMAR_WORDS[Symbol.VIOLENCE]}".split(), SEED_WEIGHT)
+    cues = f"{INSULTS} {GRAMMAR_WORDS[Symbol.VIOLENCE]} {GRAMMAR_WORDS[Symbol.FINAL_VIOLENCE]}"
+    ambiguous = dict.fromkeys(AMBIGUOUS_INSULTS.split(), AMBIGUOUS_WEIGHT)
+    return dict.fromkeys(cues.split(), SEED_WEIGHT) | ambiguous
 
 
 @dataclass(frozen=True)
@@ -65,7 +74,7 @@ class ToxicityModel:
         word nor the stray matches of a very long text add up to much.
         """
         words = Words.alphanumeric(texts)
-        vocabulary = pc.utf8_lower(words.vocabulary)
+        vocabulary = undisguised(pc.utf8_lower(words.vocabulary), [*SYMBOL_OF, *self.lexicon])
         terms = np.array([positions_in(form, list(self.lexicon)) for form in _forms(vocabulary)])
         clauses, word_of = cued_clauses(words, vocabulary, (terms >= 0).any(axis=0))
         cue, kind, weight = self.grammar.matches(clauses)

@@ -47,6 +47,16 @@ PIECES = [" you", " idiot", " not", " said", " kill", " will", "t", *"'\",. \n"]
         ("Someone should shoot him.", 1, 0, 1),
         ("Come on, kill them all", 1, 0, 1),
         ("I am not going to hurt you", 0, 0, 1),
+        ("Garbage collection is slow.", 0, 1, 0),
+        ("You are garbage.", 1, 1, 0),
+        ("Eres un idiota.", 1, 1, 0),
+        ("Ich werde dich töten!", 1, 0, 1),
+        ("Je vais te tuer.", 1, 0, 1),
+        ("Te voy a matar.", 1, 0, 1),
+        ("Je ne vais pas te frapper.", 0, 0, 1),
+        ("Er sagte: Ich werde dich töten.", 0, 0, 1),
+        ("Je vais tuer le temps.", 0, 0, 0),
+        ("Rauchen kann dich töten.", 0, 0, 0),
     ],
 )
 def test_clauses_count_and_not_isolated_words(text, predicted, insults, threats):
@@ -54,6 +64,24 @@ def test_clauses_count_and_not_isolated_words(text, predicted, insults, threats)
     assert (row["predicted"], row["insults"], row["threats"]) == (predicted, insults, threats)
 
 
+@pytest.mark.parametrize(
+    ("written", "read"),
+    [
+        ("y0u 1D10T", "you idiot"),
+        ("so stuuupid", "so stupid"),
+        ("I will k1llll you", "I will kill you"),
+        ("you ＭＯＲＯＮ", "you moron"),
+        ("you 𝐅𝐨𝐨𝐥", "you fool"),
+        ("you l\N{CYRILLIC SMALL LETTER O}ser", "you loser"),
+        ("you are n0t a f00l", "you are not a fool"),
+        ("your looser mp3", "your other song"),
+    ],
+)
+def test_a_disguised_word_scores_like_the_plain_one(written, read):
+    first, second = SEED_MODEL.toxicity_scores(pa.array([written, read])).to_pylist()
+    assert first == second
+
+
 def test_aimed_insults_and_threats_score_higher():
     texts = ["not an idiot", "called an idiot", "what an idiot", "you big idiot", "kill you"]
     scores = SEED_MODEL.toxicity_scores(pa.array(texts)).field("score").to_pylist()
