@@ -5,31 +5,42 @@ Split the 64 bits into m partitions and give each a threshold of -1 or more, so
 some partition (Qin et al., "GPH: Similarity search in Hamming space", 2018). Any such allocation
 is exact, so each fingerprint takes the one that it expects to meet the fewest candidates with,
 and can skip a partition in which it has a crowd around it.
+
+Near copies of one text crowd every partition. A crowded bucket is verified in blocks, spread over
+many tasks. Where even that costs more than listing each fingerprint's midpoints, the values within
+half the distance, it is linked through those. Every way is exact, and the work per fingerprint is
+bounded however large the crowd is.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched, combinations
 from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.llm.arrays import Lists, slices_by_weight
 from scoreloom.operators.joins import lookup_join
+from scoreloom.sources.workspace import Workspace
 
 # Candidates are estimated from exact histograms of this many bits at a time.
 HISTOGRAM_BITS = 11
 # A probe is a shuffled row, which costs about as much as checking this many candidates.
 PROBE_COST = 16
+# A bucket of more fingerprints is crowded.
+SMALL_BUCKET = 64
 # A crowded bucket is cut into slices of about this many fingerprints.
 SLICE_ROWS = 1024
 # From this many fingerprints on, more probes into wider partitions are the cheaper exact plan.
 WIDE_PARTITIONS_FROM = 2**29
 
 _PROBES_PER_BATCH = 2**18
+_PROBE_SCHEMA = "part tinyint, key bigint, node bigint"
+_LINK_SCHEMA = "node bigint, neighbour bigint"
+_BUCKET = ("part", "key")
 
 
 @dataclass(frozen=True)
@@ -46,11 +57,6 @@ class Partition:
     def mask(self) -> int:
         return _signed(sum(1 << bit for bit in self.bits))
 
-    def flips(self, threshold: int) -> np.ndarray:
-        """Every way to change at most `threshold` of the bits."""
-        ways = (way for count in range(threshold + 1) for way in combinations(self.bits, count))
-        return np.array([_signed(sum(1 << bit for bit in way)) for way in ways], np.int64)
-
     def costs(self, prints: np.ndarray, population: int) -> np.ndarray:
         """Per fingerprint, the expected candidates plus probe cost at thresholds -1, 0, 1, ..."""
         radii = self.nearby[0].shape[1]
@@ -63,11 +69,11 @@ class Partition:
         return np.pad((population * shares + PROBE_COST * probes).cumsum(axis=1), ((0, 0), (1, 0)))
 
 
-def hamming_links(prints: DataFrame, max_distance: int) -> DataFrame:
+def hamming_links(prints: DataFrame, max_distance: int, workspace: Workspace) -> DataFrame:
     """(node, neighbour) edges that connect distinct `fingerprint`s exactly as their links do.
 
-    A probe meets a bounded slice of a bucket at a time, and the verified links are reduced to a
-    spanning forest inside the task, so a dense cluster never becomes a row per pair.
+    Links are reduced to a spanning forest inside the task that finds them, so a dense cluster
+    never becomes a row per pair.
     """
     population, partitions = plan_partitions(prints, max_distance)
 
@@ -77,20 +83,31 @@ def hamming_links(prints: DataFrame, max_distance: int) -> DataFrame:
             costs = [partition.costs(values, population) for partition in partitions]
             for part, thresholds in enumerate(allocate_thresholds(costs, max_distance)):
                 for threshold in np.unique(thresholds[thresholds >= 0]):
-                    flips, mask = partitions[part].flips(threshold), partitions[part].mask
+                    flips, mask = _flips(partitions[part].bits, threshold), partitions[part].mask
                     yield from _probes(values[thresholds == threshold], part, mask, flips)
 
-    def close(other):
-        differing = F.bit_count(other.bitwiseXOR(F.col("node")))
-        return (other > F.col("node")) & (differing <= max_distance)
+    probes, entries = prints.mapInArrow(probe, _PROBE_SCHEMA), _entries(prints, partitions)
+    size, most = F.col("count"), largest_verified_bucket(max_distance)
+    sizes = entries.groupBy(*_BUCKET).count()
+    crowded = workspace.save(sizes.where(size > min(SMALL_BUCKET, most)))
+    largest = crowded.agg(F.max(size)).first()[0] or 0
+
+    def inside(rows: DataFrame, condition: Column) -> DataFrame:
+        return lookup_join(rows, crowded.where(condition), _BUCKET, "left_semi")
+
+    links = _direct_links(probes, lookup_join(entries, crowded, _BUCKET, "left_anti"), max_distance)
+    if largest:
+        sides = (inside(rows, size <= most) for rows in (probes, entries))
+        links = links.union(_block_links(*sides, max_distance))
+    if largest > most:
+        crowd = inside(probes.unionByName(entries), size > most).select("node")
+        links = links.union(_midpoint_links(crowd, max_distance))
+    return links
 
-    probes = prints.mapInArrow(probe, "part tinyint, key bigint, node bigint")
-    return (
-        lookup_join(probes, _bucket_slices(prints, partitions), ["part", "key"], "inner")
-        .where(F.exists("members", close))
-        .select("node", F.filter("members", close).alias("neighbours"))
-        .mapInArrow(_spanning_forests, "node bigint, neighbour bigint")
-    )
+
+def largest_verified_bucket(max_distance: int) -> int:
+    """The size at which a fingerprint meets as many slices as it has midpoints."""
+    return SLICE_ROWS * sum(comb(64, d) for d in range(ceil(max_distance / 2) + 1))
 
 
 def plan_partitions(prints: DataFrame, max_distance: int) -> tuple[int, list[Partition]]:
@@ -170,6 +187,12 @@ def _signed(bits: int) -> int:
     return bits - (bits >> 63 << 64)
 
 
+def _flips(bits: Sequence[int], most: int) -> np.ndarray:
+    """Every way to change at most `most` of the bits."""
+    ways = (way for count in range(most + 1) for way in combinations(bits, count))
+    return np.array([_signed(sum(1 << bit for bit in way)) for way in ways], np.int64)
+
+
 def _gather_bits(values: np.ndarray, bits: tuple[int, ...]) -> np.ndarray:
     return sum(((values >> bit) & 1) << place for place, bit in enumerate(bits))
 
@@ -194,35 +217,107 @@ def _probes(nodes: np.ndarray, part: int, mask: int, flips: np.ndarray) -> Itera
         yield pa.record_batch({"part": parts, "key": keys, "node": nodes[rows].repeat(len(flips))})
 
 
-def _bucket_slices(prints: DataFrame, partitions: list[Partition]) -> DataFrame:
+def _entries(prints: DataFrame, partitions: list[Partition]) -> DataFrame:
     masks = [F.lit(partition.mask).cast("bigint") for partition in partitions]
     keys = F.array(*[F.col("fingerprint").bitwiseAND(mask) for mask in masks])
-    entries = prints.select("fingerprint", F.posexplode(keys).alias("part", "key"))
-    crowded = (
-        entries.groupBy("part", "key")
-        .agg(F.ceil(F.count("*") / SLICE_ROWS).alias("slices"))
-        .where(F.col("slices") > 1)
+    return prints.select(F.posexplode(keys).alias(*_BUCKET), F.col("fingerprint").alias("node"))
+
+
+def _direct_links(probes: DataFrame, entries: DataFrame, max_distance: int) -> DataFrame:
+    """Verify each probe against the few members of its bucket, as part of the join."""
+
+    def close(other: Column) -> Column:
+        differing = F.bit_count(other.bitwiseXOR(F.col("node")))
+        return (other > F.col("node")) & (differing <= max_distance)
+
+    buckets = entries.groupBy(*_BUCKET).agg(F.collect_list("node").alias("members"))
+    return (
+        lookup_join(probes, buckets, _BUCKET, "inner")
+        .where(F.exists("members", close))
+        .select("node", F.filter("members", close).alias("neighbours"))
+        .mapInArrow(_spanning_forests, _LINK_SCHEMA)
+    )
+
+
+def _block_links(probes: DataFrame, entries: DataFrame, max_distance: int) -> DataFrame:
+    """Verify each slice of a bucket's probes against each slice of its members, as one matrix."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for asking, members in zip(*map(Lists.from_arrow, batch.columns), strict=True):
+                differing = np.bitwise_count((asking[:, None] ^ members).view(np.uint64))
+                row, column = np.nonzero((differing <= max_distance) & (asking[:, None] < members))
+                if len(row):
+                    nodes, place = np.unique(np.r_[asking, members], return_inverse=True)
+                    yield _spanning_forest(nodes, place[np.stack([row, len(asking) + column])])
+
+    blocks = lookup_join(_slices(probes, "asking"), _slices(entries, "members"), _BUCKET, "inner")
+    blocks = _spread(blocks.select("asking", "members"), *map(F.array_min, ("asking", "members")))
+    return blocks.mapInArrow(verify, _LINK_SCHEMA)
+
+
+def _slices(rows: DataFrame, name: str) -> DataFrame:
+    """Each bucket's nodes, as arrays of about `SLICE_ROWS` at most."""
+    sizes = rows.groupBy(*_BUCKET).count().where(F.col("count") > SLICE_ROWS)
+    lane = F.pmod(F.xxhash64("node"), F.ceil(F.coalesce("count", F.lit(1)) / SLICE_ROWS))
+    return (
+        lookup_join(rows, sizes, _BUCKET)
+        .groupBy(*_BUCKET, lane.alias("lane"))
+        .agg(F.collect_list("node").alias(name))
+        .drop("lane")
     )
-    lane = F.pmod(F.xxhash64("fingerprint"), F.coalesce("slices", F.lit(1)))
+
+
+def _spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal out rows that are few bytes and much work, which Spark would give to one task."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def _midpoint_links(nodes: DataFrame, max_distance: int) -> DataFrame:
+    """Connect the nodes as their links do, without comparing any two.
+
+    Two nodes are linked exactly if some value lies within half the distance of both, rounded down
+    for one and up for the other. Only a fixed number of nodes can lie that near one value.
+    """
+
+    def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        flips = _flips(range(64), ceil(max_distance / 2))
+        for batch in batches:
+            yield from _probes(batch["node"].to_numpy(), part=0, mask=-1, flips=flips)
+
+    central = F.bit_count(F.col("key").bitwiseXOR(F.col("node"))) <= max_distance // 2
     return (
-        lookup_join(entries, crowded, ["part", "key"])
-        .groupBy("part", "key", lane.alias("lane"))
-        .agg(F.collect_list("fingerprint").alias("members"))
+        _spread(nodes, "node")
+        .distinct()
+        .mapInArrow(surround, _PROBE_SCHEMA)
+        .repartition("key")
+        .groupBy("key")
+        .agg(
+            F.min(F.when(central, F.col("node"))).alias("node"),
+            F.collect_list("node").alias("neighbours"),
+        )
+        .where(F.isnotnull("node") & (F.size("neighbours") > 1))
+        .drop("key")
+        .mapInArrow(_spanning_forests, _LINK_SCHEMA)
     )
 
 
 def _spanning_forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each batch's links by one edge from every node to the least node it reaches."""
     for batch in batches:
         neighbours = Lists.from_arrow(batch["neighbours"])
         ends = np.r_[batch["node"].to_numpy().repeat(neighbours.lengths), neighbours.values]
         nodes, ends = np.unique(ends, return_inverse=True)
-        root, ends = np.arange(len(nodes)), ends.reshape(2, -1)
-        while ends.size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-            ends = root[ends]
-            ends = ends[:, ends[0] != ends[1]]
-        joined = root != np.arange(len(nodes))
-        yield pa.record_batch({"node": nodes[joined], "neighbour": nodes[root[joined]]})
+        yield _spanning_forest(nodes, ends.reshape(2, -1))
+
+
+def _spanning_forest(nodes: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+    """Replace links between places in `nodes` by an edge from each to the least that it reaches."""
+    root = np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    joined = root != np.arange(len(nodes))
+    return pa.record_batch({"node": nodes[joined], "neighbour": nodes[root[joined]]})

@@ -102,7 +102,7 @@ def _members(
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
     prints = staging.save(docs.select("doc_id", F.xxhash64("text").alias("digest"), fingerprint))
     distinct = staging.save(prints.groupBy("fingerprint").agg(F.min(_precedence()).alias("first")))
-    links = hamming_links(distinct.select("fingerprint"), max_distance)
+    links = hamming_links(distinct.select("fingerprint"), max_distance, staging)
     components = connected_components(links, staging).toDF("fingerprint", "component")
     labelled = distinct.join(components, "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint")

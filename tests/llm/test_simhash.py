@@ -11,6 +11,7 @@ from scoreloom.llm.jobs import near_duplicates
 from scoreloom.llm.pigeonhole import allocate_thresholds, group_correlated_bits, hamming_links
 from scoreloom.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from scoreloom.sources.tables import small_table
+from scoreloom.sources.workspace import Workspace
 from tests.llm.made_up import ODD_TEXTS, by_id, data_folder, documents, prose, words_of
 
 
@@ -55,21 +56,34 @@ def test_correlated_bits_share_a_partition():
     assert sorted(map(sorted, groups)) == [list(range(0, 64, 2)), list(range(1, 64, 2))]
 
 
-@pytest.mark.parametrize(("distance", "wide_from"), [(0, 2**29), (4, 2**29), (4, 0), (7, 2**29)])
-def test_links_connect_what_all_pairs_connect(spark, monkeypatch, distance, wide_from):
-    monkeypatch.setattr(pigeonhole, "WIDE_PARTITIONS_FROM", wide_from)
-    monkeypatch.setattr(pigeonhole, "SLICE_ROWS", 16)
+def assert_links_connect_what_all_pairs_connect(spark, distance: int) -> None:
     rng = random.Random(distance)
     centres = [rng.getrandbits(64) for _ in range(200)] + [2**64 - 1] * 100
     flips = (sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, 5))) for _ in range(1500))
     prints = np.unique(np.array([rng.choice(centres) ^ flip for flip in flips], np.uint64))
     number = {value: n for n, value in enumerate(prints.view(np.int64).tolist())}
-    links = hamming_links(small_table(spark, zip(number), "fingerprint bigint"), distance)
+    table = small_table(spark, zip(number), "fingerprint bigint").coalesce(3)
+    links = hamming_links(table, distance, Workspace(spark))
     edges = [[number[end] for end in link] for link in links.collect()]
     expected = least_reachable(len(prints), all_links(prints, distance))
     assert least_reachable(len(prints), edges) == expected
 
 
+@pytest.mark.parametrize(("distance", "wide_from"), [(0, 2**29), (4, 2**29), (4, 0), (7, 2**29)])
+def test_links_connect_what_all_pairs_connect(spark, monkeypatch, distance, wide_from):
+    monkeypatch.setattr(pigeonhole, "WIDE_PARTITIONS_FROM", wide_from)
+    monkeypatch.setattr(pigeonhole, "SMALL_BUCKET", 3)
+    monkeypatch.setattr(pigeonhole, "SLICE_ROWS", 16)
+    assert_links_connect_what_all_pairs_connect(spark, distance)
+
+
+@pytest.mark.parametrize(("distance", "most"), [(1, 1), (3, 2), (4, 1), (4, 20)])
+def test_midpoints_link_the_buckets_that_are_too_full_to_verify(spark, monkeypatch, distance, most):
+    monkeypatch.setattr(pigeonhole, "largest_verified_bucket", lambda _: most)
+    monkeypatch.setattr(pigeonhole, "SMALL_BUCKET", 3)
+    assert_links_connect_what_all_pairs_connect(spark, distance)
+
+
 def test_the_job_equals_brute_force(spark, tmp_path):
     rng = random.Random(14)
     texts = [*ODD_TEXTS, "ONE", "école", "École", prose(rng, 20_000)]
