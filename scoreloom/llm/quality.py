@@ -5,9 +5,11 @@ Link lists, shouting and symbol noise are not. Both histograms of each document
 references measured on the corpus, by Jensen-Shannon distance.
 """
 
+import json
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -15,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from scoreloom.llm.arrays import Lists, offsets_of, owners
 from scoreloom.llm.texts import (
@@ -26,8 +29,8 @@ from scoreloom.llm.texts import (
     struct_of,
     text_chunks,
     whole_text,
-    with_fields,
 )
+from scoreloom.operators.joins import lookup_join
 from scoreloom.sources.workspace import Workspace
 
 CHARACTER_CLASSES = ("letter", "capital", "digit", "space", "punctuation", "symbol", "other")
@@ -37,12 +40,15 @@ SYMBOLS = "#*$%&|<>"
 _CLINGING = ".,;:!?¡¿\"'()[]«»“”„‘’"
 # Shares are summed as integers of this scale, so references do not depend on partitioning.
 _SHARE_SCALE = 10**6
+# A text that does not fit its own language meets all references, about this many at a time.
+_REFERENCES_PER_BLOCK = 32
 
 QUALITY_SCHEMA = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
     "n_repeat_words bigint, base_failed boolean, kept boolean, reference_lang string, "
     "char_distance double, word_distance double"
 )
+_VERDICT_SCHEMA = f"{QUALITY_SCHEMA}, excess double, reference_docs bigint"
 
 
 @dataclass(frozen=True)
@@ -60,29 +66,19 @@ class QualityRules:
     noise_allowance: float = 0.25
 
 
-@dataclass(frozen=True)
-class LanguageReference:
-    """Usual shares of the character classes, and of the common words followed by all others."""
-
-    lang: str | None
-    char_shares: np.ndarray
-    common_words: list[str]
-    word_shares: np.ndarray
-
-
 def fit_references(
     docs: DataFrame,
     rules: QualityRules = QualityRules(),
     *,
     common_words: int = 24,
     min_documents: int = 10,
-    max_languages: int = 512,
-) -> list[LanguageReference]:
+) -> DataFrame:
     """Measure the languages of a corpus on all its documents that pass the base rules.
 
     Every document has one vote, and character shares are medians, so a minority of junk does
-    not shift them. Null is a language like any other. The `max_languages` largest that have
-    `min_documents` get a reference, which bounds what tasks are sent.
+    not shift them. Null is a language like any other. Each one that has `min_documents` gets a
+    row: `lang`, its `docs`, the usual `char_shares` of the character classes, its `common_words`,
+    and the `word_shares` of those followed by that of all other words.
     """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,23 +111,22 @@ def fit_references(
             .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "votes"))).alias("words"))
         )
         languages = characters.join(words, F.col("lang").eqNullSafe(F.col("of")), "left")
-        largest = languages.orderBy(F.desc("docs"), "lang").limit(max_languages).collect()
-
-    references = []
-    for row in largest:
-        common = row.words or []
-        shares = [each.votes / (row.docs * _SHARE_SCALE) for each in common]
-        word_shares = np.array([*shares, max(1 - sum(shares), 0)])
-        char_shares = _shares(np.array(row.chars))
-        references.append(
-            LanguageReference(row.lang, char_shares, [each.word for each in common], word_shares)
+        common = F.coalesce("words", F.array())
+        shares = F.transform(common, lambda each: each["votes"] / (F.col("docs") * _SHARE_SCALE))
+        others = 1 - F.aggregate(shares, F.lit(0.0), lambda total, share: total + share)
+        references = languages.select(
+            "lang",
+            F.col("docs").cast("bigint"),
+            F.transform("chars", lambda per_mille: per_mille / 1000).alias("char_shares"),
+            common["word"].alias("common_words"),
+            F.array_append(shares, F.greatest(others, F.lit(0.0))).alias("word_shares"),
         )
-    return references
+        return Workspace(docs.sparkSession).save(references)
 
 
 def judge_quality(
     docs: DataFrame,
-    references: list[LanguageReference] | None = None,
+    references: DataFrame | None = None,
     rules: QualityRules = QualityRules(),
 ) -> DataFrame:
     """Add the columns of `QUALITY_SCHEMA` to documents that have `text` and `lang`.
@@ -139,20 +134,29 @@ def judge_quality(
     `base_failed` marks a text that is too short to judge or mostly repeats its own three-word
     windows; a null or empty text is too short. Any other is `kept` if both distances are within
     the limits. A wrong or missing `lang` is no fault: a text that does not fit its own language is
-    held to the nearest one, the largest on a tie. With no reference at all, distances are null and
-    the base rules decide. Texts are read whole, repeated rows are judged alike, an empty table
-    gives no rows, and columns of the same names are replaced.
+    held to the nearest one, the largest on a tie.
+
+    Other languages' words say nothing about one that is too rare to have a reference. Its texts,
+    unless they fit another language, are judged by character distance alone, with a null
+    `word_distance`. Letters and spaces then count as one class, as not every script spaces its
+    words. With no reference at all, distances are null and the base rules decide.
+
+    Texts are read whole, repeated rows are judged alike, an empty table gives no rows, and columns
+    of the same names are replaced.
     """
-    return with_fields(docs, _verdict(docs, references, rules), QUALITY_SCHEMA)
+    row = F.col("row")
+    for name in StructType.fromDDL(QUALITY_SCHEMA).names:
+        row = row.withField(name, F.col(name))
+    return _verdicts(docs, references, rules).select(row.alias("row")).select("row.*")
 
 
 def keep_good_documents(
     docs: DataFrame,
-    references: list[LanguageReference] | None = None,
+    references: DataFrame | None = None,
     rules: QualityRules = QualityRules(),
 ) -> DataFrame:
     """The rows that `judge_quality` keeps, with their own columns unchanged."""
-    return docs.where(_verdict(docs, references, rules)["kept"])
+    return _verdicts(docs, references, rules).where("kept").select("row.*")
 
 
 def jensen_shannon_distance(histograms: np.ndarray, reference: np.ndarray) -> np.ndarray:
@@ -166,24 +170,50 @@ def jensen_shannon_distance(histograms: np.ndarray, reference: np.ndarray) -> np
     return np.sqrt(np.clip(divergence, 0, 1))
 
 
-def _verdict(docs: DataFrame, references: list[LanguageReference] | None, rules: QualityRules):
+def _verdicts(docs: DataFrame, references: DataFrame | None, rules: QualityRules) -> DataFrame:
+    """Each document as the struct `row`, next to the columns of `_VERDICT_SCHEMA`."""
     references = fit_references(docs, rules) if references is None else references
 
-    def quality_verdict(texts: pa.Array, langs: pa.Array) -> pa.Array:
+    def excess_of(texts: pa.Array, candidates: pa.Array, rare: pa.Array) -> pa.Array:
+        return _compare(Words.between_spaces(texts), candidates, rare, rules)["excess"]
+
+    def quality_verdict(texts: pa.Array, candidates: pa.Array, rare: pa.Array) -> pa.Array:
         words = Words.between_spaces(texts)
-        base = _base_measures(words, rules)
-        chosen, char_distance, word_distance, excess = _compare(words, langs, references, rules)
-        unjudged = (chosen < 0) | (words.counts < max(rules.min_words, 1))
-        names = pa.array([each.lang for each in references], pa.string())
-        return struct_of(
-            **base,
-            kept=~base["base_failed"] & (unjudged | (excess <= 1)),
-            reference_lang=names.take(pa.array(chosen, mask=unjudged)),
-            char_distance=pa.array(char_distance, mask=unjudged),
-            word_distance=pa.array(word_distance, mask=unjudged),
+        base, fit = _base_measures(words, rules), _compare(words, candidates, rare, rules)
+        unjudged = fit["char_distance"].is_null().to_numpy(zero_copy_only=False)
+        kept = ~base["base_failed"] & (unjudged | (fit["excess"].to_numpy() <= 1))
+        return struct_of(**base, kept=kept, **fit)
+
+    reference = F.struct(*references.columns)
+    rows = lookup_join(
+        docs.select(F.struct("*").alias("row"), F.col("lang").cast("string").alias("lang")),
+        references.select("lang", F.to_json(F.array(reference)).alias("candidates")),
+        ["lang"],
+        nulls_match=True,
+    ).withColumn("rare", F.isnull("candidates"))
+    arguments = whole_text("row.text"), F.col("candidates"), F.col("rare")
+    # No filter is pushed below a generator, where it would have every text judged twice.
+    verdict = F.inline(F.array(in_chunks(quality_verdict, _VERDICT_SCHEMA)(*arguments)))
+    by_own_language = rows.select("row", verdict)
+    if not (n_blocks := ceil(references.count() / _REFERENCES_PER_BLOCK)):
+        return by_own_language
+
+    misfits = Workspace(docs.sparkSession).save(
+        rows.where(in_chunks(excess_of, "double")(*arguments) > 1).select(
+            "row", "rare", F.monotonically_increasing_id().alias("number")
         )
-
-    return in_chunks(quality_verdict, QUALITY_SCHEMA)(whole_text(), F.col("lang").cast("string"))
+    )
+    blocks = references.groupBy(F.pmod(F.xxhash64("lang"), F.lit(n_blocks))).agg(
+        F.to_json(F.collect_list(reference)).alias("candidates")
+    )
+    rank = F.struct(F.isnull("word_distance"), "excess", -F.col("reference_docs"), "reference_lang")
+    by_nearest = (
+        misfits.crossJoin(blocks)
+        .select("number", "row", verdict)
+        .groupBy("number")
+        .agg(F.min_by(F.struct(*by_own_language.columns), rank).alias("nearest"))
+    )
+    return by_own_language.where(F.col("excess") <= 1).union(by_nearest.select("nearest.*"))
 
 
 def _base_measures(words: Words, rules: QualityRules) -> dict[str, np.ndarray]:
@@ -266,40 +296,69 @@ def _votes(texts: pa.Array, langs: pa.Array, rules: QualityRules) -> Iterator[pa
 
 
 def _compare(
-    words: Words, langs: pa.Array, references: list[LanguageReference], rules: QualityRules
-) -> tuple[np.ndarray, ...]:
-    """Per text: its reference, both distances, and the greater ratio of a distance to its limit."""
+    words: Words, candidates: pa.Array, rare: pa.Array, rules: QualityRules
+) -> dict[str, pa.Array]:
+    """Per text, the nearest of its `candidates`, a JSON list of references, and both distances.
+
+    `excess` is the greater ratio of a distance to its limit. It is 0 for a text that is too short
+    to judge, and infinite for any other without a candidate.
+    """
 
     def judge(histograms: np.ndarray, shares: np.ndarray, limit: float) -> tuple:
         distance = jensen_shannon_distance(histograms, shares)
         noise = rules.noise_allowance * len(shares) / np.maximum(histograms.sum(axis=1), 1)
         return distance, distance / np.sqrt(limit**2 + noise)
 
-    known = pd.Index(sorted({word for each in references for word in each.common_words}))
+    candidates, rare = candidates.dictionary_encode(), rare.to_numpy(zero_copy_only=False)
+    blocks = [json.loads(block) for block in candidates.dictionary.to_pylist()]
+    too_short = words.counts < max(rules.min_words, 1)
+    block_of = np.where(too_short, -1, candidates.indices.fill_null(-1).to_numpy())
+    known = {word for block in blocks for each in block for word in each["common_words"]}
+    known = pd.Index(sorted(known))
     common = positions_in(_bare_words(words), known.tolist())[words.ids]
     common = Lists(common[common >= 0], offsets_of(words.per_text(common >= 0)))
     characters = _character_histograms(words.texts)
-    own = positions_in(langs, [each.lang for each in references])
-    chosen, best = np.full(len(own), -1), np.full((3, len(own)), np.inf)
+    langs, sizes = np.full(len(rare), None), np.zeros(len(rare), np.int64)
+    best, best_wordless = np.full((3, len(rare)), np.inf), np.ones(len(rare), bool)
 
-    def try_reference(number: int, texts: np.ndarray) -> None:
-        reference = references[number]
-        bins = len(reference.word_shares)
+    def try_reference(reference: dict, texts: np.ndarray) -> None:
+        char_shares = _shares(np.array(reference["char_shares"]))
+        bins = len(word_shares := np.array(reference["word_shares"]))
         bin_of = np.full(len(known), bins - 1)
-        bin_of[known.get_indexer(reference.common_words)] = np.arange(bins - 1)
+        bin_of[known.get_indexer(reference["common_words"])] = np.arange(bins - 1)
         held = common.take(texts)
         cells = owners(held.lengths) * bins + bin_of[held.values]
         counts = np.bincount(cells, minlength=len(texts) * bins).reshape(-1, bins)
         counts[:, -1] = words.counts[texts] - counts[:, :-1].sum(axis=1)
-        by_chars = judge(characters[texts], reference.char_shares, rules.max_char_distance)
-        by_words = judge(counts, reference.word_shares, rules.max_word_distance)
+        by_chars = judge(characters[texts], char_shares, rules.max_char_distance)
+        by_words = judge(counts, word_shares, rules.max_word_distance)
         found = np.array([by_chars[0], by_words[0], np.maximum(by_chars[1], by_words[1])])
-        nearer = found[2] < best[2, texts]
-        chosen[texts[nearer]], best[:, texts[nearer]] = number, found[:, nearer]
-
-    for number in np.unique(own[own >= 0]):
-        try_reference(number, np.flatnonzero(own == number))
-    misfits = np.flatnonzero(best[2] > 1)
-    for number in range(len(references)):
-        try_reference(number, misfits)
-    return chosen, *best
+        wordless = rare[texts] & (found[2] > 1)
+        found[0, wordless], found[2, wordless] = judge(
+            _unspaced(characters[texts[wordless]]), _unspaced(char_shares), rules.max_char_distance
+        )
+        nearer = np.where(wordless == best_wordless[texts], found[2] < best[2, texts], ~wordless)
+        texts = texts[nearer]
+        best[:, texts], best_wordless[texts] = found[:, nearer], wordless[nearer]
+        langs[texts], sizes[texts] = reference.get("lang"), reference["docs"]
+
+    for number, block in enumerate(blocks):
+        # JSON leaves a null language out.
+        block.sort(key=lambda each: (-each["docs"], "lang" in each, each.get("lang")))
+        for reference in block:
+            try_reference(reference, np.flatnonzero(block_of == number))
+    return {
+        "reference_lang": pa.array(langs, pa.string()),
+        "char_distance": pa.array(best[0], mask=block_of < 0),
+        "word_distance": pa.array(best[1], mask=best_wordless),
+        "excess": pa.array(np.where(too_short, 0, best[2])),
+        "reference_docs": pa.array(sizes),
+    }
+
+
+def _unspaced(histograms: np.ndarray) -> np.ndarray:
+    """Character histograms in which spaces count as letters."""
+    letter, space = map(CHARACTER_CLASSES.index, ("letter", "space"))
+    merged = histograms.copy()
+    merged[..., letter] += merged[..., space]
+    return np.delete(merged, space, axis=-1)

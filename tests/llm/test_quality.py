@@ -69,6 +69,34 @@ def test_a_missing_or_wrong_language_is_held_to_the_nearest_reference(spark, ref
     assert [row.reference_lang for row in rows if row.kept] == ["de", "en", "de"]
 
 
+def test_a_rare_language_is_judged_by_its_characters_alone(spark):
+    rng, latin = random.Random(16), "abcdefghijklmnopqrstuvwxyz"
+    # Nonsense in Cyrillic and Thai letters and deliberately corrupted text, made up for the test.
+    cyrillic = "абцдефгхийклмнопярстувшжыз"
+    to_cyrillic = str.maketrans(latin + latin.upper(), cyrillic + cyrillic.upper())
+    clean = [prose(rng, 400).translate(to_cyrillic) for _ in range(8)]
+    clean.append(" ".join("".join(rng.choices("กขคงจชดตทนบปมยรลวสห", k=90)) for _ in range(400)))
+    junk = [clean[0].upper(), clean[1].replace(" ", " ### ")]
+    texts = [prose(rng, 200) for _ in range(20)] + clean + junk
+    docs = documents(spark, texts, langs=["en"] * 20 + ["ru"] * 8 + ["th", "ru", "xx"])
+    rare = by_id(judge_quality(docs))[20:]
+    assert [row.kept for row in rare] == [True] * 9 + [False] * 2
+    assert all(row.char_distance > 0 and row.word_distance is None for row in rare)
+    assert [row.text for row in by_id(keep_good_documents(docs))] == texts[:-2]
+
+
+def test_each_of_many_languages_has_its_own_reference(spark):
+    rng = random.Random(17)
+    # Languages made up for the test: each gives all words an ending of its own.
+    langs = [chr(ord("一") + number) for number in range(520)]
+    samples = [prose(rng, 200) for _ in range(10)]
+    texts = [re.sub(r"(?<=\w)\b", lang, sample) for lang in langs for sample in samples]
+    own = [lang for lang in langs for _ in samples]
+    docs = documents(spark, [*texts, texts[-1], texts[-1]], langs=[*own, langs[0], None])
+    rows = by_id(judge_quality(docs).drop("text"))
+    assert [row.reference_lang for row in rows if row.kept] == [*own, langs[-1], langs[-1]]
+
+
 def test_without_references_the_base_rules_decide(spark):
     rows = by_id(judge_quality(documents(spark, [None, prose(random.Random(8), 80)])))
     assert [(row.kept, row.char_distance) for row in rows] == [(False, None), (True, None)]
