@@ -49,6 +49,10 @@ AMBIGUOUS_WEIGHT = 4.0
 # A learned term must multiply a document's odds of being toxic by this much. In a large sample
 # even everyday words lean one way, and they would be reported as insults.
 MIN_ODDS_RATIO = 3
+# A longer text scores as the most toxic of all its passages of this many words.
+PASSAGE_WORDS = 300
+# Passages are compared in integers of this scale, so no rounding error passes between texts.
+_ODDS_SCALE = 10**9
 
 TOXICITY_SCHEMA = "score double, predicted int, insults bigint, threats bigint"
 
@@ -70,8 +74,9 @@ class ToxicityModel:
     def evidence(self, texts: pa.Array) -> pd.DataFrame:
         """Per `text` and `term` that it matches, the `evidence` and the matches of each kind.
 
-        Evidence is the root of the summed clause weights per length, so that neither one repeated
-        word nor the stray matches of a very long text add up to much.
+        Evidence is the root of the summed clause weights per length in the text's most toxic
+        passage. So neither one repeated word nor the stray matches of a very long text add up to
+        much, and no amount of text around a passage hides it. Matches are counted everywhere.
         """
         words = Words.alphanumeric(texts)
         vocabulary = undisguised(pc.utf8_lower(words.vocabulary), [*SYMBOL_OF, *self.lexicon])
@@ -82,19 +87,44 @@ class ToxicityModel:
         cue_terms = terms[:, words.ids[word_of[cue]]]
         form, match = np.nonzero(cue_terms >= 0)
         once = form == (cue_terms >= 0).argmax(axis=0)[match]
+        word, term = word_of[cue][match], cue_terms[form, match]
+        text, squares = words.text_of[word], weight[match] ** 2
+        long = words.counts[text] > PASSAGE_WORDS
+        squares[long] *= self._in_worst_passage(text[long], word[long], term[long], squares[long])
         found = pd.DataFrame(
             {
-                "text": words.text_of[word_of[cue]][match],
-                "term": cue_terms[form, match],
-                "evidence": weight[match] ** 2,
+                "text": text,
+                "term": term,
+                "evidence": squares,
                 "insults": once & (kind[match] == Symbol.INSULT_MATCH),
                 "threats": once & (kind[match] == Symbol.THREAT_MATCH),
             }
         )
         found = found.groupby(["text", "term"], as_index=False).sum()
-        found["evidence"] = np.sqrt(found["evidence"] / (1 + words.counts[found["text"]] / 100))
+        length = np.minimum(words.counts[found["text"]], PASSAGE_WORDS)
+        found["evidence"] = np.sqrt(found["evidence"] / (1 + length / 100))
         return found
 
+    def _in_worst_passage(
+        self, text: np.ndarray, word: np.ndarray, term: np.ndarray, squares: np.ndarray
+    ) -> np.ndarray:
+        """Which matches lie in their text's passage of greatest log-odds, the first on a tie.
+
+        The odds change only where the end of a sliding passage reaches a match or its start leaves
+        one behind, so a running sum over those steps scores every passage.
+        """
+        gain = np.rint(squares * _ODDS_SCALE).astype(np.int64)
+        entering = pd.DataFrame({"text": text, "end": word, "term": term, "gain": gain})
+        leaving = entering.assign(end=word + PASSAGE_WORDS, gain=-gain)
+        steps = pd.concat([entering, leaving]).sort_values(["text", "term", "end"])
+        weights = np.array([*self.lexicon.values()])[steps["term"]]
+        of_term = weights * np.sqrt(steps["gain"].to_numpy().cumsum() / _ODDS_SCALE)
+        steps["gain"] = np.diff(np.rint(of_term * _ODDS_SCALE).astype(np.int64), prepend=0)
+        passages = steps.groupby(["text", "end"])["gain"].sum().cumsum().reset_index(name="odds")
+        worst = passages.groupby("text")["odds"].idxmax()
+        end = passages["end"].to_numpy()[worst.loc[text].to_numpy(np.int64)]
+        return (word <= end) & (word > end - PASSAGE_WORDS)
+
     def toxicity_scores(self, texts: pa.Array) -> pa.Array:
         found = self.evidence(texts)
 
@@ -150,10 +180,12 @@ def fit_toxicity(
             return seed
         candidates = _telling_terms(examples, float(toxic.mean()), max_terms)
         model = replace(seed, lexicon=dict.fromkeys(candidates, 0.0) | seed.lexicon)
+        # Until the weights are known, every term has the same say in which passage is measured.
+        even = replace(model, lexicon=dict.fromkeys(model.lexicon, 1.0))
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in text_chunks(batches):
-                found = model.evidence(chunk["text"])
+                found = even.evidence(chunk["text"])
                 text, columns = found["text"].to_numpy(), {"example": chunk["example"]}
                 for name, kind in (("term", np.int32), ("evidence", np.float32)):
                     values = found[name].to_numpy(kind)

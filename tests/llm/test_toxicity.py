@@ -114,6 +114,24 @@ def test_odd_rows_and_the_end_of_a_long_text(spark):
     *harmless, first, second = by_id(score_toxicity(docs))
     assert len({row.score for row in harmless}) == 1 and 0 < harmless[0].score < 0.5
     assert first.threats == 1 and first.score == second.score > harmless[0].score
+    assert first.predicted == 1
+
+
+@pytest.mark.parametrize("abuse", ["I will kill you", "you idiot"])
+def test_a_toxic_passage_is_found_anywhere_in_a_long_text(abuse):
+    texts = [f"{'word ' * n}. {abuse}. {'word ' * (5000 - n)}" for n in (0, 299, 2500, 5000)]
+    assert SEED_MODEL.toxicity_scores(pa.array(texts)).field("predicted").to_pylist() == [1] * 4
+
+
+def test_a_long_text_scores_as_the_worst_of_all_its_passages():
+    rng, clauses = random.Random(18), ["word.", "idiot.", "moron.", "clown."]
+    texts = [rng.choices(clauses, [rarity, 1, 1, 1], k=900) for rarity in (1, 30, 200, 900)]
+
+    def scores(texts: list[list[str]]) -> list[float]:
+        return SEED_MODEL.toxicity_scores(pa.array(map(" ".join, texts))).field("score").to_pylist()
+
+    worst = [max(scores([text[at : at + 300] for at in range(601)])) for text in texts]
+    assert scores(texts) == pytest.approx(worst)
 
 
 def test_a_stem_is_learned_and_carries_over_to_unseen_words(spark):
