@@ -3,7 +3,7 @@
 import os
 from itertools import cycle
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.llm.bpe import ROUND_TRIP_SCHEMA, compile_codec
@@ -19,7 +19,7 @@ from scoreloom.llm.token_shards import read_token_shards, write_token_shards
 from scoreloom.llm.toxicity import fit_toxicity, score_toxicity
 from scoreloom.operators.joins import lookup_join
 from scoreloom.sources.tables import read_as_written
-from scoreloom.sources.workspace import Workspace, output_folder
+from scoreloom.sources.workspace import output_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -77,10 +77,14 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes of each document, next to its source's target."""
     docs = _documents(spark, data_dir, "source")
-    sized = Workspace(spark).save(docs.select("doc_id", "source", word_count().alias("size")))
-    mix = training_mix(sized, size=F.col("size"), identity=tuple(sized.columns))
+    mix = training_mix(docs)
+
+    def described(text: str) -> list[Column]:
+        return [F.xxhash64(text).alias("digest"), word_count(text).alias("size")]
+
+    sized = docs.select("doc_id", "source", *described("text"))
     uses = (
-        mix.placed.select("row.*", "epoch")
+        mix.placed.select("row.doc_id", "row.source", *described("row.text"), "epoch")
         .groupBy(*sized.columns)
         .agg(F.size(F.collect_set("epoch")).alias("uses"))
     )

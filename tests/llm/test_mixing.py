@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from scoreloom.llm.jobs import source_mix
+from scoreloom.llm.jobs import source_mix, training_mix
 from scoreloom.llm.mixing import capped_targets, mix_sources, split_quotas
 from tests.llm.made_up import by_id, data_folder, documents, words_of
 
@@ -62,6 +62,14 @@ def test_the_job_weighs_sources_by_code_point_with_null_last(spark, tmp_path):
     assert len(rows) == 401 and all(row.taken <= 2 * row.size for row in rows)
 
 
+def test_the_job_reports_the_documents_that_the_training_mix_holds(spark, tmp_path):
+    docs = documents(spark, ["w " * (1 + n % 7) for n in range(300)], sources=[*"abc"] * 100)
+    held = Counter(row.doc_id for row in training_mix(docs).documents.collect())
+    rows = by_id(source_mix(spark, data_folder(tmp_path, documents=docs)))
+    expected = [(held[n], held[n] * (1 + n % 7)) for n in range(300)]
+    assert [(row.uses, row.taken) for row in rows] == expected
+
+
 def test_a_long_document_is_whole_and_repeated_rows_move_together(spark):
     docs = documents(spark, ["w " * 100_000] * 2, ids=[None, None])
     assert mix_sources(docs, {"web": 1}, budget=0.7).documents.count() == 2
