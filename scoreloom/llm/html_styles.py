@@ -7,6 +7,7 @@ other selector, and any rule under a condition such as @media, is taken to match
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 
 from scoreloom.llm.html_tree import Element
@@ -74,22 +75,31 @@ class _Compound:
 
 
 class _Rule(NamedTuple):
-    """Rules sort so that the one which prevails comes last."""
+    """Rules sort so that the one which prevails comes last.
+
+    `reached` has a bit for each compound that an element's children may go on to match.
+    """
 
     specificity: tuple[int, int, int]
     order: int
     selector: list[_Compound]
     declarations: _Declarations
+    reached: dict[Element, int]
 
     def matches(self, element: Element) -> bool:
-        """Follow all the ways up the tree at once, so that no selector needs backtracking."""
-        candidates = [element]
-        for compound in reversed(self.selector):
-            found = [each for each in candidates if each and compound.matches(each)]
-            if not found:
-                return False
-            candidates = [each.parent for each in found] if compound.child else found[0].ancestors()
-        return True
+        """Follow all the ways down the tree at once, so that no ancestor is visited twice."""
+        if not self.selector[-1].matches(element):
+            return False
+        if len(self.selector) == 1:
+            return True
+        unvisited = list(takewhile(lambda each: each not in self.reached, element.ancestors()))
+        for ancestor in reversed(unvisited):
+            before, after = self.reached.get(ancestor.parent, 1), 1
+            for at, compound in enumerate(self.selector):
+                if before >> at & 1:
+                    after |= (not compound.child) << at | compound.matches(ancestor) << (at + 1)
+            self.reached[ancestor] = after
+        return bool(self.reached[element.parent] >> (len(self.selector) - 1) & 1)
 
 
 class StyleSheet:
@@ -99,7 +109,7 @@ class StyleSheet:
         self._rules = {}
         for order, (written, declarations) in enumerate(_top_level_rules(css)):
             if selector := _parse_selector(written):
-                rule = _Rule(_specificity(selector), order, selector, declarations)
+                rule = _Rule(_specificity(selector), order, selector, declarations, {})
                 self._rules.setdefault(selector[-1].key, []).append(rule)
 
     def declared(self, element: Element) -> dict[str, str]:

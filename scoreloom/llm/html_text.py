@@ -2,7 +2,7 @@
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from dataclasses import dataclass, replace
 from itertools import accumulate
 from string import ascii_lowercase
@@ -47,14 +47,17 @@ _ROMAN = dict(
     m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix=9, v=5, iv=4, i=1
 )
 
+# A piece of rendering. It yields the pieces that must be finished before it can go on.
+type _Steps[Result] = Generator[_Steps[None], None, Result]
+
 
 def extract_text(pages: DataFrame, html: str | Column = "html") -> DataFrame:
     """Add each page's visible `text`, in place of any column of that name.
 
     Paragraphs and headings are set off by an empty line, list items get markers and indentation,
     and table cells are aligned. Null, empty and wholly invisible pages give an empty text. Broken
-    markup is repaired, and pages of any length are read whole. Rows are rendered one by one, so
-    repeated rows come out alike and an empty table gives no rows.
+    markup is repaired, and pages of any length and depth are read whole. Rows are rendered one by
+    one, so repeated rows come out alike and an empty table gives no rows.
     """
 
     def visible_text(markup: pa.Array) -> pa.Array:
@@ -66,7 +69,15 @@ def extract_text(pages: DataFrame, html: str | Column = "html") -> DataFrame:
 def render_html(html: str) -> str:
     """One page's text. The body itself is always shown: pages hide it only until a script runs."""
     body, css = parse_html(html)
-    return "\n".join(_Renderer(StyleSheet(css)).lines_of(body, _Style()))
+    flow = _Flow()
+    # Pages can nest deeper than Python's own stack allows.
+    stack = [_Renderer(StyleSheet(css)).children(body, _Style(), flow)]
+    while stack:
+        if inner := next(stack[-1], None):
+            stack.append(inner)
+        else:
+            stack.pop()
+    return "\n".join(flow.finish())
 
 
 @dataclass(frozen=True, slots=True)
@@ -139,9 +150,9 @@ class _Renderer:
     def __init__(self, styles: StyleSheet):
         self._styles = styles
 
-    def lines_of(self, element: Element, style: _Style) -> list[str]:
+    def _lines_of(self, element: Element, style: _Style) -> _Steps[list[str]]:
         flow = _Flow()
-        self._children(element, style, flow)
+        yield self.children(element, style, flow)
         return flow.finish()
 
     def _shown(self, parent: Element, style: _Style) -> Iterator[tuple]:
@@ -163,22 +174,25 @@ class _Renderer:
                 if declared.get("display") != "none":
                     yield child, own, declared.get("display")
 
-    def _children(self, parent: Element, style: _Style, flow: _Flow) -> None:
+    def children(self, parent: Element, style: _Style, flow: _Flow) -> _Steps[None]:
         step = -1 if "reversed" in parent.attributes else 1
         shown = list(self._shown(parent, style))
         first = 1 if step > 0 else sum(getattr(child, "tag", "") == "li" for child, _, _ in shown)
         number = _integer(parent, "start", first)
         for child, own, display in shown:
             if isinstance(child, str) or child.tag != "li" or display not in (None, "list-item"):
-                self._node(child, own, display, flow)
+                yield from self._node(child, own, display, flow)
                 continue
             number = _integer(child, "value", number)
             marker = _marker(child, number) if own.markers else ""
             flow.end_block()
-            flow.add(_indented(self.lines_of(child, replace(own, in_list=True)), marker))
+            lines = yield from self._lines_of(child, replace(own, in_list=True))
+            flow.add(_indented(lines, marker))
             number += step
 
-    def _node(self, node: Element | str, style: _Style, display: str | None, flow: _Flow) -> None:
+    def _node(
+        self, node: Element | str, style: _Style, display: str | None, flow: _Flow
+    ) -> _Steps[None]:
         if isinstance(node, str):
             (flow.write_verbatim if style.preformatted else flow.write)(node)
         elif node.tag == "br":
@@ -187,39 +201,44 @@ class _Renderer:
             if style.visible and node.attributes.get("type", "").lower() not in _TEXTLESS_INPUTS:
                 flow.write(f" {node.attributes.get('value', '')} ")
         elif node.tag not in _ON_OWN_LINE if display is None else display.startswith(_INLINE):
-            self._children(node, style, flow)
+            yield self.children(node, style, flow)
         else:
             spaced = node.tag in _SPACED and not (style.in_list and node.tag in LISTS)
             flow.end_block(spaced)
             if node.tag == "table":
-                self._table(node, style, flow)
+                yield from self._table(node, style, flow)
             elif node.tag in _INDENTED:
-                flow.add(_indented(self.lines_of(node, style), "  "))
+                lines = yield from self._lines_of(node, style)
+                flow.add(_indented(lines, "  "))
             else:
-                self._children(node, style, flow)
+                yield self.children(node, style, flow)
             flow.end_block(spaced)
 
-    def _table(self, table: Element, style: _Style, flow: _Flow) -> None:
+    def _table(self, table: Element, style: _Style, flow: _Flow) -> _Steps[None]:
         """Lay the cells out on a grid. Captions and whatever is in no cell go above it."""
 
-        def parts(parent: Element, inherited: _Style, wanted: frozenset[str]) -> Iterator[tuple]:
+        def parts(parent: Element, inherited: _Style) -> Iterator[tuple]:
             for child, own, display in self._shown(parent, inherited):
-                if isinstance(child, str) or child.tag not in wanted | ROW_GROUPS:
-                    self._node(child, own, display, flow)
-                elif child.tag in wanted:
-                    yield child, own
+                if isinstance(child, Element) and child.tag in ROW_GROUPS:
+                    yield from parts(child, own)
                 else:
-                    yield from parts(child, own, wanted)
+                    yield child, own, display
 
         rows, taken_until = [], {}
-        for number, (row, row_style) in enumerate(parts(table, style, tags("tr"))):
-            cells, column = [], 0
-            for cell, own in parts(row, row_style, CELLS):
+        for row, row_style, row_display in parts(table, style):
+            if isinstance(row, str) or row.tag != "tr":
+                yield from self._node(row, row_style, row_display, flow)
+                continue
+            number, cells, column = len(rows), [], 0
+            for cell, own, display in parts(row, row_style):
+                if isinstance(cell, str) or cell.tag not in CELLS:
+                    yield from self._node(cell, own, display, flow)
+                    continue
                 while taken_until.get(column, 0) > number:
                     cells.append(_Cell(column, 1, []))
                     column += 1
                 span = min(max(_integer(cell, "colspan", 1), 1), MAX_COLUMN_SPAN)
-                cells.append(_Cell(column, span, self.lines_of(cell, own)))
+                cells.append(_Cell(column, span, (yield from self._lines_of(cell, own))))
                 covered = range(column, min(column + span, MAX_COLUMN_SPAN))
                 taken_until |= dict.fromkeys(covered, number + _integer(cell, "rowspan", 1))
                 column += span

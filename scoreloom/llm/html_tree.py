@@ -1,14 +1,11 @@
 """Building a page's element tree as a browser would, from markup that leaves tags out."""
 
 import re
-from collections import Counter
-from collections.abc import Container, Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
-# Elements that would lie deeper become siblings, as in browsers. No text is lost by it.
-MAX_DEPTH = 128
-
 
 def tags(names: str) -> frozenset[str]:
     return frozenset(names.split())
@@ -129,7 +126,8 @@ class _TreeBuilder:
         self.roots = {tag: Element(tag, {}) for tag in ("html", "body")}
         self.roots["html"].append(self.roots["body"])
         self.open = [self.roots["body"]]
-        self._open_tags = Counter()
+        # Per tag, where its open elements are on the stack, which thus never has to be searched.
+        self._open_tags = defaultdict(list)
 
     @property
     def in_foreign_content(self) -> bool:
@@ -166,17 +164,19 @@ class _TreeBuilder:
         elif self._open_tags[tag]:
             self._end_inline(tag)
 
-    def close(self, wanted: Container[str], scope: Container[str]) -> list[Element]:
+    def close(self, wanted: Iterable[str], scope: Iterable[str]) -> list[Element]:
         """Close and return the nearest wanted element and all inside it, if it is in scope."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in wanted:
-                closed = self.open[depth:]
-                for _ in closed:
-                    self._pop()
-                return closed
-            if self.open[depth].tag in scope:
-                break
-        return []
+        depth = self._innermost(wanted)
+        if not depth or depth < self._innermost(scope):
+            return []
+        closed = self.open[depth:]
+        for _ in closed:
+            self._pop()
+        return closed
+
+    def _innermost(self, names: Iterable[str]) -> int:
+        """The depth of the innermost open element with one of these tags, or 0."""
+        return max((depths[-1] for depths in map(self._open_tags.get, names) if depths), default=0)
 
     def _end_inline(self, tag: str) -> None:
         """End an element, but let the blocks and formatting that were opened inside it go on.
@@ -206,12 +206,10 @@ class _TreeBuilder:
             self._push(Element("tr", {}))
 
     def _push(self, element: Element) -> Element:
-        if len(self.open) > MAX_DEPTH:
-            self._pop()
+        self._open_tags[element.tag].append(len(self.open))
         self.open[-1].append(element)
         self.open.append(element)
-        self._open_tags[element.tag] += 1
         return element
 
     def _pop(self) -> None:
-        self._open_tags[self.open.pop().tag] -= 1
+        self._open_tags[self.open.pop().tag].pop()

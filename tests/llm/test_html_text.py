@@ -98,6 +98,16 @@ def test_very_deep_pages_keep_all_their_text(opening):
     assert render_html(f"{opening}x " * 3000 + "&#" + "9" * 5000).count("x") == 3000
 
 
+@pytest.mark.parametrize("wrapper", ["<div>", "<span>", "<font>"])
+@pytest.mark.parametrize("depth", [127, 128, 5000])
+def test_depth_changes_neither_visibility_nor_layout(wrapper, depth):
+    page = (
+        "<style>.ad b {display: none}</style><div hidden><p>unseen</p></div>"
+        "<p class=ad><i><b>unseen</b></i></p><ol><li>a<ul><li>b</ul></ol><table><tr><td>12<td>34"
+    )
+    assert render_html(wrapper * depth + page) == "1. a\n   - b\n\n12 | 34"
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, None), (2, ""), (3, "<p>a"), (3, "<p>a"), (None, "<p>word" * 50_000)]
     pages = small_table(spark, rows, "page_id bigint, html string").withColumn("text", F.lit(1))
