@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.llm.arrays import Lists, slices_by_weight
-from scoreloom.operators.joins import lookup_join
+from scoreloom.operators.joins import lookup_join, shuffle_join
 from scoreloom.sources.workspace import Workspace
 
 # Candidates are estimated from exact histograms of this many bits at a time.
@@ -232,7 +232,7 @@ def _direct_links(probes: DataFrame, entries: DataFrame, max_distance: int) -> D
 
     buckets = entries.groupBy(*_BUCKET).agg(F.collect_list("node").alias("members"))
     return (
-        lookup_join(probes, buckets, _BUCKET, "inner")
+        shuffle_join(probes, buckets, _BUCKET, "inner")
         .where(F.exists("members", close))
         .select("node", F.filter("members", close).alias("neighbours"))
         .mapInArrow(_spanning_forests, _LINK_SCHEMA)

@@ -21,9 +21,32 @@ def lookup_join(
     It only does the latter when both sides come straight from a shuffle and nothing downstream
     relies on the join's partitioning, which a plain join to an aggregate never satisfies.
     Null-safe equality hashes on expressions of its own and so meets both conditions.
+
+    Where both sides grow with the data, use `shuffle_join`.
     """
     if not nulls_match:
         lookup = lookup.dropna(subset=list(on))
     twins = {key: f"_lookup_{key}" for key in on}
     same_key = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     return rows.join(lookup.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
+
+
+def shuffle_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    *,
+    nulls_match: bool = False,
+) -> DataFrame:
+    """A `lookup_join` of two sides that grow with the data, so that neither may be broadcast."""
+    return lookup_join(rows, shuffled(lookup), on, how, nulls_match=nulls_match)
+
+
+def shuffled(table: DataFrame) -> DataFrame:
+    """Have the next join of this table sort and merge, which spills instead of filling memory.
+
+    The planner takes a table to be as large as its compressed files, scaled to the columns read,
+    and ignores that a step multiplies rows. What it puts at megabytes can be a gigabyte.
+    """
+    return table.hint("merge")

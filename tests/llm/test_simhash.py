@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import product
 
 import numpy as np
@@ -13,6 +14,7 @@ from scoreloom.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from scoreloom.sources.tables import small_table
 from scoreloom.sources.workspace import Workspace
 from tests.llm.made_up import ODD_TEXTS, by_id, data_folder, documents, prose, words_of
+from tests.settings import final_plan
 
 
 def fingerprint(text: str | None) -> int:
@@ -110,3 +112,15 @@ def test_one_row_of_each_group_stays_whatever_its_ids(spark):
 
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
+
+
+def probe_joins(spark) -> set[str]:
+    """How probes are joined to buckets when the fingerprints take next to no room on disk."""
+    with Workspace(spark) as workspace:
+        prints = workspace.save(spark.range(40).toDF("fingerprint"))
+        plan = final_plan(hamming_links(prints, 4, workspace))
+    return set(re.findall(r"(\w+Join) .* Inner", plan))
+
+
+def test_probes_are_not_broadcast(spark):
+    assert probe_joins(spark) == {"SortMergeJoin"}
