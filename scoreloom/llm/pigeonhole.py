@@ -251,7 +251,7 @@ def _block_links(probes: DataFrame, entries: DataFrame, max_distance: int) -> Da
                     nodes, place = np.unique(np.r_[asking, members], return_inverse=True)
                     yield _spanning_forest(nodes, place[np.stack([row, len(asking) + column])])
 
-    blocks = lookup_join(_slices(probes, "asking"), _slices(entries, "members"), _BUCKET, "inner")
+    blocks = shuffle_join(_slices(probes, "asking"), _slices(entries, "members"), _BUCKET, "inner")
     blocks = _spread(blocks.select("asking", "members"), *map(F.array_min, ("asking", "members")))
     return blocks.mapInArrow(verify, _LINK_SCHEMA)
 

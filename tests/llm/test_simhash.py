@@ -124,3 +124,8 @@ def probe_joins(spark) -> set[str]:
 
 def test_probes_are_not_broadcast(spark):
     assert probe_joins(spark) == {"SortMergeJoin"}
+
+
+def test_slices_of_crowded_buckets_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(pigeonhole, "SMALL_BUCKET", 0)
+    assert probe_joins(spark) == {"SortMergeJoin"}
