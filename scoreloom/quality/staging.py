@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scoreloom.functions.feed import has_result, stored
 from scoreloom.functions.text import fingerprint, is_blank
 from scoreloom.operators.either_key import match_on_each_key, over_any_key
-from scoreloom.operators.joins import lookup_join
+from scoreloom.operators.joins import lookup_join, shuffle_join, shuffled
 from scoreloom.operators.latest import latest_per_key
 from scoreloom.plans.load import RECENCY, Identity
 from scoreloom.schema import ADDRESS_FIELDS, FEED_COLUMNS, names
@@ -89,10 +89,8 @@ def demographics_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         *stored("cb_id", "assessment_date"),
         F.array(*stored(*WATCHED_COLUMNS)).alias("new_value"),
     )
-    current = model.students.select("student_key", "cb_id").join(
-        model.demographics.select("student_key", F.array(*WATCHED_COLUMNS).alias("old_value")),
-        "student_key",
-    )
+    watched = model.demographics.select("student_key", F.array(*WATCHED_COLUMNS).alias("old_value"))
+    current = model.students.select("student_key", "cb_id").join(shuffled(watched), "student_key")
     compared = ["column_name", "old_value", "new_value"]
     change_kind = (
         F.when(F.isnull("old_value"), "filled")
@@ -101,7 +99,7 @@ def demographics_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     latest = latest_per_key(rows, ["cb_id"], RECENCY, ["new_value"])
     return (
-        lookup_join(current, latest, ["cb_id"], "inner")
+        shuffle_join(current, latest, ["cb_id"], "inner")
         .withColumn("column_name", F.lit(list(WATCHED_COLUMNS)))
         .select("student_key", "row_id", F.inline(F.arrays_zip(*compared)))
         .where(~F.equal_null("old_value", "new_value"))

@@ -56,3 +56,7 @@ def test_the_sample_is_limited_before_the_shuffle(spark, odd_dir):
     assert re.search(
         r"WindowGroupLimit .* Partial", final_plan(JOBS["audit_sample"](spark, odd_dir))
     )
+
+
+def test_compared_demographics_are_not_broadcast(spark, odd_dir):
+    assert "Broadcast" not in final_plan(JOBS["demographics_changes"](spark, odd_dir))
