@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.operators.joins import lookup_join
+from scoreloom.operators.joins import shuffle_join
 from scoreloom.plans.keys import KeySpace
 from scoreloom.plans.load import Identity, new_schools, plan_load
 from scoreloom.schema import DEMOGRAPHIC_FIELDS, SCORE_FIELDS, STUDENT_FIELDS, names
@@ -81,7 +81,7 @@ def _load(
 
 def _with_new_student(rows: DataFrame, written: Model, keys: KeySpace) -> DataFrame:
     added = written.students.where(F.col("student_key") > keys.last_student_key)
-    return lookup_join(rows, added.select("student_key", "cb_id", "school_code"), ["student_key"])
+    return shuffle_join(rows, added.select("student_key", "cb_id", "school_code"), ["student_key"])
 
 
 def _source_row(kept: Column) -> Column:

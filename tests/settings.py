@@ -29,3 +29,8 @@ def final_plan(table: DataFrame) -> str:
     """The physical plan after adaptive execution has had its say."""
     table.collect()
     return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def first_plan(table: DataFrame) -> str:
+    """The physical plan that follows from the planner's estimates alone."""
+    return table._jdf.queryExecution().sparkPlan().toString()

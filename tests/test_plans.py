@@ -3,11 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from scoreloom.jobs import JOBS
 from scoreloom.operators import ranking
 from tests.compare import assert_same_rows, run_sql
-from tests.settings import FORCE_SKEW_HANDLING, final_plan, session_settings
+from tests.settings import FORCE_SKEW_HANDLING, final_plan, first_plan, session_settings
 from tests.test_jobs_against_sql import STATEMENTS
 
 
@@ -60,3 +61,26 @@ def test_the_sample_is_limited_before_the_shuffle(spark, odd_dir):
 
 def test_compared_demographics_are_not_broadcast(spark, odd_dir):
     assert "Broadcast" not in final_plan(JOBS["demographics_changes"](spark, odd_dir))
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of all tables that a test writes."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **options):
+        plans.append(first_plan(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
+def broadcast_keys(*plans: str) -> set[str]:
+    keys = re.findall(r"BroadcastHashJoin \[(.*?)\]", "\n".join(plans))
+    return set(re.findall(r"(\w+)#", " ".join(keys)))
+
+
+def test_an_import_broadcasts_nothing(spark, odd_dir, written_plans):
+    JOBS["nightly_import"](spark, odd_dir)
+    assert written_plans and broadcast_keys(*written_plans) == set()
