@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.operators.joins import lookup_join
+from scoreloom.operators.joins import lookup_join, shuffled
 from scoreloom.operators.latest import latest_per_key
 from scoreloom.schema import DEMOGRAPHIC_FIELDS, SCORE_FIELDS, STUDENT_FIELDS, names
 from scoreloom.sources.tables import Model, read_model
@@ -69,8 +69,8 @@ def assessed_students(
     latest = latest_scores(model.scores, ["total_score", *measures])
     return (
         model.students.select("student_key", "cb_id")
-        .join(latest.where(has_total), "student_key")
-        .join(_demographics(model), "student_key", "left")
+        .join(shuffled(latest.where(has_total)), "student_key")
+        .join(shuffled(_demographics(model)), "student_key", "left")
     )
 
 

@@ -84,3 +84,8 @@ def broadcast_keys(*plans: str) -> set[str]:
 def test_an_import_broadcasts_nothing(spark, odd_dir, written_plans):
     JOBS["nightly_import"](spark, odd_dir)
     assert written_plans and broadcast_keys(*written_plans) == set()
+
+
+def test_a_refreshed_report_broadcasts_only_school_names(spark, odd_dir, written_plans):
+    changes = JOBS["report_refresh_after_import"](spark, odd_dir)
+    assert broadcast_keys(first_plan(changes), *written_plans) == {"school_id"}
