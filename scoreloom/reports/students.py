@@ -36,10 +36,11 @@ def full_profile(model: Model) -> DataFrame:
     columns = names(SCORE_FIELDS)
     latest = latest_scores(model.scores, columns).select("student_key", "score_key", *columns)
     schools = model.schools.select("school_id", "school_name")
+    described = lookup_join(_demographics(model), schools, ["school_id"])
     return (
         _identities(model)
-        .join(lookup_join(_demographics(model), schools, ["school_id"]), "student_key", "left")
-        .join(latest, "student_key", "left")
+        .join(shuffled(described), "student_key", "left")
+        .join(shuffled(latest), "student_key", "left")
     )
 
 
@@ -47,7 +48,7 @@ def latest_score_report(model: Model, profile: DataFrame | None = None) -> DataF
     """`student_latest_score` for any model."""
     identities, columns = _identities(model), ["score_key", *names(SCORE_FIELDS)]
     if profile is None:
-        profile = identities.join(latest_scores(model.scores, columns), "student_key")
+        profile = identities.join(shuffled(latest_scores(model.scores, columns)), "student_key")
     return profile.where(F.isnotnull("score_key")).select(*identities.columns, *columns)
 
 

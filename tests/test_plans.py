@@ -89,3 +89,8 @@ def test_an_import_broadcasts_nothing(spark, odd_dir, written_plans):
 def test_a_refreshed_report_broadcasts_only_school_names(spark, odd_dir, written_plans):
     changes = JOBS["report_refresh_after_import"](spark, odd_dir)
     assert broadcast_keys(first_plan(changes), *written_plans) == {"school_id"}
+
+
+def test_live_reports_broadcast_only_labels(spark, odd_dir):
+    totals = JOBS["live_reporting_views"](spark, odd_dir)
+    assert broadcast_keys(first_plan(totals)) == {"school_id", "race_code"}
