@@ -158,23 +158,26 @@ class Load:
     def lifetimes(self, counted: Counted) -> DataFrame:
         """How many `rows` of each `counted` kind are `added_on` and `replaced_on` which nights.
 
-        The first is null for rows that were stored before, the second for rows that stay.
+        The first is null for rows that were stored before, the second for rows that stay. All
+        kinds of one table are counted in the same pass over it.
         """
         stored_rows, others = [], []
-        for label, (name, condition) in counted.items():
-            kind = F.lit(label).alias("counted")
-            before = self.before.table(name).where(condition)
-            arriving = self._arriving(name, self.arrivals).where(condition)
+        for name in dict.fromkeys(name for name, _ in counted.values()):
+            kinds = [F.expr(sql).alias(label) for label, (of, sql) in counted.items() if of == name]
+            before, arriving = self.before.table(name), self._arriving(name, self.arrivals)
             if name == "schools":
-                others += [before.select(kind), arriving.select(kind, "added_on")]
+                others += [before.select(*kinds), arriving.select(*kinds, "added_on")]
             else:
-                stored_rows.append(before.select(kind, "student_key"))
-                others.append(arriving.select(kind, "added_on", "replaced_on"))
+                stored_rows.append(before.select(*kinds, "student_key"))
+                others.append(arriving.select(*kinds, "added_on", "replaced_on"))
         leaving = shuffle_join(union_all(stored_rows), self.departures, ["student_key"])
         return (
             union_all([leaving, *others])
-            .groupBy("counted", "added_on", "replaced_on")
-            .agg(F.count("*").alias("rows"))
+            .groupBy("added_on", "replaced_on")
+            .agg(*[F.count_if(label).alias(label) for label in counted])
+            .unpivot(["added_on", "replaced_on"], list(counted), "counted", "rows")
+            .where(F.col("rows") > 0)
+            .select("counted", "added_on", "replaced_on", "rows")
         )
 
     def with_counts(self, nights: DataFrame, counted: Counted) -> DataFrame:

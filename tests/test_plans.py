@@ -7,6 +7,10 @@ from pyspark.sql import DataFrameWriter
 
 from scoreloom.jobs import JOBS
 from scoreloom.operators import ranking
+from scoreloom.plans.backlog import CODES_AT_RISK
+from scoreloom.plans.load import ROW_COUNTS, Identity, plan_load
+from scoreloom.sources.tables import read_model, read_table
+from scoreloom.sources.workspace import Workspace
 from tests.compare import assert_same_rows, run_sql
 from tests.settings import FORCE_SKEW_HANDLING, final_plan, first_plan, session_settings
 from tests.test_jobs_against_sql import STATEMENTS
@@ -94,3 +98,15 @@ def test_a_refreshed_report_broadcasts_only_school_names(spark, odd_dir, written
 def test_live_reports_broadcast_only_labels(spark, odd_dir):
     totals = JOBS["live_reporting_views"](spark, odd_dir)
     assert broadcast_keys(first_plan(totals)) == {"school_id", "race_code"}
+
+
+@pytest.fixture(scope="module")
+def load(spark, odd_dir):
+    model, staged = read_model(spark, odd_dir), read_table(spark, odd_dir, "feed_staged")
+    with Workspace(spark) as workspace:
+        yield plan_load(model, staged, Identity.EITHER_KEY, workspace)
+
+
+def test_counting_more_kinds_of_rows_takes_no_more_joins(load):
+    few, more = (load.lifetimes(counted) for counted in (ROW_COUNTS, ROW_COUNTS | CODES_AT_RISK))
+    assert first_plan(more).count("Join") == first_plan(few).count("Join")
