@@ -29,7 +29,8 @@ class CodeList:
         return _decode(value, self.spellings, "string")
 
     def clean(self, text: ColumnOrName) -> Column:
-        return F.coalesce(self.recognise(text), F.lit(self.default))
+        """The clean code or the fallback. Most cells are null and are spared the lookup."""
+        return F.coalesce(F.when(F.isnotnull(text), self.recognise(text)), F.lit(self.default))
 
 
 # The sender's codes for gender, for a ticked race/ethnicity box and for the grade at the sitting.

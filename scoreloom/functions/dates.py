@@ -37,14 +37,21 @@ def parse_date(text: ColumnOrName) -> Column:
 
 def clean_date(text: ColumnOrName) -> Column:
     """YYYY-MM-DD for a readable date, '' for a missing one, else the stripped text itself."""
-    return F.coalesce(parse_date(text).cast("string"), _unrepaired(text))
+    repaired = parse_date(text).cast("string")
+    return F.coalesce(_if_shaped(text, ISO_DATE), repaired, _unrepaired(text))
 
 
 def clean_month(text: ColumnOrName) -> Column:
     """Like `clean_date` but YYYY-MM; text in the shape of an ISO date is cut without a check."""
     value = stripped(text)
     date = F.when(value.rlike(ISO_DATE), value).otherwise(parse_date(text).cast("string"))
-    return F.coalesce(F.substring(date, 1, 7), _unrepaired(text))
+    return F.coalesce(_if_shaped(text, ISO_MONTH), F.substring(date, 1, 7), _unrepaired(text))
+
+
+def _if_shaped(text: ColumnOrName, shape: str) -> Column:
+    """Text that has the clean shape stays as it is, real date or not, and needs no parsing."""
+    text = as_column(text)
+    return F.when(text.rlike(shape), text)
 
 
 def _unrepaired(text: ColumnOrName) -> Column:

@@ -21,7 +21,7 @@ from scoreloom.operators.latest import latest_per_key
 from scoreloom.operators.ranking import slot_in_group
 from scoreloom.operators.upsert import upsert, without_keys
 from scoreloom.plans.keys import KeySpace
-from scoreloom.schema import DEMOGRAPHIC_FIELDS, SCORE_FIELDS, STUDENT_FIELDS, names
+from scoreloom.schema import DEMOGRAPHIC_FIELDS, SCORE_FIELDS, STUDENT_FIELDS, names, sources
 from scoreloom.sources.store import Snapshot
 from scoreloom.sources.tables import Model, union_all
 from scoreloom.sources.workspace import Workspace, side_by_side
@@ -123,9 +123,10 @@ class Load:
             wanted = students.select(*owner, F.col("demographics_row").alias("row_id"))
             described = shuffle_join(wanted, self.rows, ["row_id"], "inner")
             return described.select(*owner, *stored(*names(DEMOGRAPHIC_FIELDS)), "row_id")
-        columns, on = names(SCORE_FIELDS), ["night", "cb_id"]
+        # Converting costs more than shuffling, and of a backlog most results find no student left.
+        columns, on = stored(*names(SCORE_FIELDS)), ["night", "cb_id"]
         results = self.rows.where(has_result())
-        results = results.select("night", "row_id", *stored("cb_id", *columns))
+        results = results.select("night", "row_id", *stored("cb_id"), *sources(SCORE_FIELDS))
         owned = shuffle_join(results, students.select(*on, *owner, "slot"), on, "inner")
         return self.keys.with_score_key(owned).select("score_key", *owner, *columns, "row_id")
 

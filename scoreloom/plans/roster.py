@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoreloom.operators.joins import shuffled
 from scoreloom.reports.students import latest_scores
 from scoreloom.sources.tables import Model
 
@@ -22,8 +23,8 @@ def roster(model: Model) -> DataFrame:
     described = model.demographics.select("student_key", "school_id", "cohort_year", "gender")
     scored = latest_scores(model.scores, ["total_score"], score_count=F.count("*"))
     return (
-        students.join(described, "student_key", "left")
-        .join(scored, "student_key", "left")
+        students.join(shuffled(described), "student_key", "left")
+        .join(shuffled(scored), "student_key", "left")
         .select(
             F.when(F.col("row_id").isNull(), F.col("student_key")).alias("kept_key"),
             "cb_id",

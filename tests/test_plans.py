@@ -110,3 +110,8 @@ def load(spark, odd_dir):
 def test_counting_more_kinds_of_rows_takes_no_more_joins(load):
     few, more = (load.lifetimes(counted) for counted in (ROW_COUNTS, ROW_COUNTS | CODES_AT_RISK))
     assert first_plan(more).count("Join") == first_plan(few).count("Join")
+
+
+def test_results_are_converted_only_once_they_have_a_student(load):
+    after_join, before_join = first_plan(load.added("scores").select("total_score")).split("Join")
+    assert "AS total_score" in after_join and "AS total_score" not in before_join
