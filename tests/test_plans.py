@@ -1,6 +1,7 @@
 """Properties of the query plans that decide whether a job scales."""
 
 import re
+from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -12,6 +13,7 @@ from scoreloom.plans.load import ROW_COUNTS, Identity, plan_load
 from scoreloom.sources.tables import read_model, read_table
 from scoreloom.sources.workspace import Workspace
 from tests.compare import assert_same_rows, run_sql
+from tests.made_up import write_tables
 from tests.settings import FORCE_SKEW_HANDLING, final_plan, first_plan, session_settings
 from tests.test_jobs_against_sql import STATEMENTS
 
@@ -115,3 +117,15 @@ def test_counting_more_kinds_of_rows_takes_no_more_joins(load):
 def test_results_are_converted_only_once_they_have_a_student(load):
     after_join, before_join = first_plan(load.added("scores").select("total_score")).split("Join")
     assert "AS total_score" in after_join and "AS total_score" not in before_join
+
+
+def test_late_rows_broadcast_only_the_names_of_their_nights(spark, tmp_path, written_plans):
+    # Two made-up students of one night, of whom the second lands a day late.
+    rows = [
+        {"row_id": day, "cb_id": f"s{day}", "ai_code": "1", "latest_sat_total": "900"}
+        | {"file_date": date(2022, 1, 1), "received_at": datetime(2022, 1, day, tzinfo=UTC)}
+        for day in (1, 2)
+    ]
+    runs = JOBS["late_delivery_replay"](spark, write_tables(tmp_path, feed_raw=rows)).collect()
+    assert [(run.late_rows, run.total_sum) for run in runs] == [(0, 900), (1, 1800)]
+    assert broadcast_keys(*written_plans) == {"loaded_as"}
