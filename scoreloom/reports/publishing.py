live_reporting_views: pick the latest scores once per version

Symptom: Totalling the six reports before and after an import shuffled over ten times the input.
Evidence: Every report picked the latest scores and joined the student tables by itself, two of them with all score columns; that made 166 MB of the shuffle written and 251 MB of that read.
Fix: open_reports(shared=True) saves the few columns that reports group by and average once per model version, and joins the other columns only for a query that reads them.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1188 -> 986 s, shuffle 5.11 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.24 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3474 -> 3133 s, shuffle 31.13 -> 20.87 GB, spill 0.00 -> 0.00 GB, read 9.85 -> 7.62 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 940 -> 470 MB; with hot keys, at 1 GB of input CPU 1208 -> 894 s, shuffle 5.08 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.23 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -7,7 +7,12 @@ from scoreloom.plans.imports import import_staged
 from scoreloom.plans.load import Identity, plan_load
 from scoreloom.reports.equity import equity_gap_report
 from scoreloom.reports.performance import gender_report, race_report, school_report
-from scoreloom.reports.students import full_profile, latest_score_report, profile_report
+from scoreloom.reports.students import (
+    full_profile,
+    latest_score_report,
+    profile_report,
+    shared_profile,
+)
 from scoreloom.reports.tallies import SCHOOL_COHORT
 from scoreloom.sources.store import Snapshot, follow
 from scoreloom.sources.tables import (
@@ -31,22 +36,29 @@ STANDARD_REPORTS = {
 }
 
 
-def open_reports(spark: SparkSession, location: str, output: str | None = None) -> None:
+def open_reports(
+    spark: SparkSession, location: str, output: str | None = None, *, shared: bool = False
+) -> None:
     """Define or replace the standard reports of a model as SQL views of the session.
 
     The views move on to every version that this application publishes at `location`, so each shows
     all of a load or none of it. Call this again to catch up with loads of other applications.
 
-    Nothing is computed, unless an `output` folder is given. The profile of the present version is
-    then stored there, and all six reports read it instead of each picking the latest scores.
+    By default nothing is computed. Given an `output` folder, the profile of the present version is
+    stored there, and all six reports read it instead of each picking the latest scores.
+
+    `shared` suits a session that reads several reports of every version. They then share one
+    `shared_profile` per version, which stays in the shared folder; a load waits until it is saved.
     """
     model = read_model(spark, location)
     profile = save_table(full_profile(model), table_path(output, "profile")) if output else None
-    _register(model, profile)
-    follow(spark, location, lambda version: _register(Model(version.table)))
+    _register(model, profile, shared=shared)
+    follow(spark, location, lambda version: _register(Model(version.table), shared=shared))
 
 
-def _register(model: Model, profile: DataFrame | None = None) -> None:
+def _register(model: Model, profile: DataFrame | None = None, *, shared: bool = False) -> None:
+    if shared and profile is None:
+        profile = shared_profile(model, Workspace(model.students.sparkSession))
     for name, report in _reports(model, profile).items():
         report.createOrReplaceTempView(name)
 
@@ -87,7 +99,7 @@ def live_reporting_views(
     """Open the reports once, import the staged file, and total them by name before and after."""
     location = output_folder(spark, "live_reporting_views", output)
     stored = open_or_create_model_store(spark, location, data_dir)
-    open_reports(spark, location)
+    open_reports(spark, location, shared=True)
     before = report_totals(spark).select(F.lit("before").alias("moment"), "*")
     import_staged(stored, read_as_written(spark, data_dir, "feed_staged"), Identity.EITHER_KEY)
     return before.union(report_totals(spark).select(F.lit("after"), "*"))

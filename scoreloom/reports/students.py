@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 from scoreloom.operators.joins import lookup_join, shuffled
 from scoreloom.operators.latest import latest_per_key
+from scoreloom.reports.tallies import AVERAGE_NAMES
 from scoreloom.schema import DEMOGRAPHIC_FIELDS, SCORE_FIELDS, STUDENT_FIELDS, names
 from scoreloom.sources.tables import Model, read_model
+from scoreloom.sources.workspace import Workspace
 
 # Dates compare as text, so an unreadable one such as 'unknown' outranks every real date.
 SCORE_RECENCY = ("assessment_date", "score_key")
 
+# The demographics by which the standard reports group students.
+_GROUPED_BY = ("school_id", "cohort_year", "gender", "aggregate_race_ethnicity")
+
 
 def latest_scores(scores: DataFrame, keep: Sequence[str] = (), **aggregates: Column) -> DataFrame:
     """Per student key, the date, key and `keep` columns of the most recent score."""
@@ -44,6 +49,26 @@ def full_profile(model: Model) -> DataFrame:
     )
 
 
+def shared_profile(model: Model, workspace: Workspace) -> DataFrame:
+    """The `full_profile`, of which the columns that reports group by and average are saved now.
+
+    A query that needs no others reads just the saved table. Names, addresses and subscores, which
+    make up most of a profile's width, are joined in only for a query that asks for them.
+    """
+    latest = latest_scores(model.scores, list(AVERAGE_NAMES))
+    columns = [*_GROUPED_BY, "score_key", *AVERAGE_NAMES]
+    saved = workspace.save(
+        model.students.select("student_key")
+        .join(shuffled(_demographics(model)), "student_key", "left")
+        .join(shuffled(latest), "student_key", "left")
+        .select("student_key", *columns)
+    )
+    profile = full_profile(model)
+    # The keys are unique already. Spark skips an unused left join only if the plan shows that.
+    others = profile.drop(*columns).dropDuplicates(["student_key"])
+    return saved.join(shuffled(others), "student_key", "left").select(profile.columns)
+
+
 def latest_score_report(model: Model, profile: DataFrame | None = None) -> DataFrame:
     """`student_latest_score` for any model."""
     identities, columns = _identities(model), ["score_key", *names(SCORE_FIELDS)]

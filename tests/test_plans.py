@@ -102,6 +102,12 @@ def test_live_reports_broadcast_only_labels(spark, odd_dir):
     assert broadcast_keys(first_plan(totals)) == {"school_id", "race_code"}
 
 
+def test_live_reports_pick_the_latest_scores_once_per_version(spark, odd_dir, written_plans):
+    totals = first_plan(JOBS["live_reporting_views"](spark, odd_dir))
+    assert "assessment_date" not in totals and "SortMergeJoin" not in totals
+    assert sum("Aggregate(key=[student_key" in plan for plan in written_plans) == 2
+
+
 @pytest.fixture(scope="module")
 def load(spark, odd_dir):
     model, staged = read_model(spark, odd_dir), read_table(spark, odd_dir, "feed_staged")

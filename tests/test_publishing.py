@@ -1,5 +1,7 @@
 """What the reporting and quarantine jobs leave behind for others to read."""
 
+import pytest
+
 from scoreloom.jobs import JOBS
 from scoreloom.plans.imports import nightly_import
 from scoreloom.plans.merge import student_records_merge
@@ -53,6 +55,16 @@ def test_views_show_every_later_load_and_open_in_a_new_session(spark, odd_dir, t
     assert [session.table("student_profile").count() for session in (spark, other)] == [persons] * 2
 
 
+@pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
+def test_shared_views_have_all_rows_and_columns_of_their_reports(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    open_reports(spark, data_dir, shared=True)
+    for name in STANDARD_REPORTS:
+        report = JOBS[name](spark, data_dir)
+        assert spark.table(name).dtypes == report.dtypes
+        assert_same_rows(spark.table(name), report)
+
+
 def test_the_refreshed_report_equals_one_from_the_imported_model(spark, odd_dir, tmp_path):
     report_refresh_after_import(spark, odd_dir, tmp_path / "report")
     nightly_import(spark, odd_dir, tmp_path / "model")
