@@ -55,6 +55,25 @@ def test_what_a_load_does_to_classmates(spark, tmp_path, identity, first_night,
     assert students_of(model, "cb_id", "latest_total") == second_night
 
 
+def test_lone_missing_and_repeated_keys_find_their_rows(spark, tmp_path):
+    rows = staged(
+        spark,
+        ("lone", "1", "2021-01-01"),
+        ("no school", " ", "2021-01-01"),
+        (None, "2", "2021-01-01"),
+        ("", None, "2021-01-01"),
+        ("moved", "3", "2021-01-01"),
+        ("moved", "4", "2021-02-01"),
+        ("twice", "4", "2021-03-01"),
+        ("twice", "4", "2021-03-01"),
+    )
+    model = import_staged(create_model_store(spark, tmp_path), rows, Identity.EITHER_KEY)
+    described = model.table("demographics").select("student_key", "row_id").collect()
+    assert sorted(described) == [(1, 0), (2, 1), (3, 2), (5, 5), (6, 7), (8, 7)]
+    scores = model.table("scores").orderBy("score_key").select("student_key", "row_id").collect()
+    assert scores == [(1, 0), (2, 1), (5, 4), (5, 5), (8, 6), (8, 7), (6, 4), (6, 5)]
+
+
 @pytest.mark.parametrize("identity", Identity)
 def test_new_keys_are_unused_and_new_rows_have_their_student(spark, odd_dir, tmp_path, identity):
     before = create_model_store(spark, tmp_path, odd_dir)

@@ -92,6 +92,12 @@ def test_an_import_broadcasts_nothing(spark, odd_dir, written_plans):
     assert written_plans and broadcast_keys(*written_plans) == set()
 
 
+def test_an_import_looks_up_keys_without_carrying_names(spark, odd_dir, written_plans):
+    JOBS["nightly_import"](spark, odd_dir)
+    [lookups] = [plan for plan in written_plans if "AS demographics_row" in plan]
+    assert not re.search("last_name|birth_date|Window", lookups)
+
+
 def test_a_refreshed_report_broadcasts_only_school_names(spark, odd_dir, written_plans):
     changes = JOBS["report_refresh_after_import"](spark, odd_dir)
     assert broadcast_keys(first_plan(changes), *written_plans) == {"school_id"}
