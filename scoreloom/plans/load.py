@@ -106,30 +106,35 @@ class Load:
             return upsert(kept, self.departures, self.added(name), "student_key")
         return union_all([kept, self.added(name)]) if name == "schools" else kept
 
-    def added(self, name: str) -> DataFrame:
-        """The rows that a table gains and still has after the last night."""
-        return self._arriving(name, F.isnull("replaced_on")).drop("added_on", "replaced_on")
+    def added(self, name: str, *student_ids: str) -> DataFrame:
+        """The rows that a table gains and still has after the last night.
 
-    def _arriving(self, name: str, chosen: Column) -> DataFrame:
+        Demographics and scores can bring along `student_ids`: `cb_id`, `school_code` or both.
+        """
+        rows = self._arriving(name, F.isnull("replaced_on"), *student_ids)
+        return rows.drop("added_on", "replaced_on")
+
+    def _arriving(self, name: str, chosen: Column, *student_ids: str) -> DataFrame:
         """The rows that come with the `chosen` arrivals, and the nights they come and go."""
         if name == "schools":
             schools = new_schools(self.before.schools, self.rows, F.col("night"))
             return schools.withColumnRenamed("night", "added_on")
         students = (self.arrivals if name == "students" else self.links).where(chosen)
         students = self.keys.with_student_key(students).withColumn("added_on", F.col("night"))
-        owner = ["student_key", "added_on", "replaced_on"]
+        owner = ["student_key", *student_ids, "added_on", "replaced_on"]
         if name == "students":
             lineage = ["row_id", "file_date", "staged_rows", "loaded_as"]
             return students.select(*owner, *names(STUDENT_FIELDS), *lineage)
         if name == "demographics":
             wanted = students.select(*owner, F.col("demographics_row").alias("row_id"))
-            described = shuffle_join(wanted, self.rows, ["row_id"], "inner")
+            described = shuffle_join(wanted, self.rows.drop(*student_ids), ["row_id"], "inner")
             return described.select(*owner, *stored(*names(DEMOGRAPHIC_FIELDS)), "row_id")
         # Converting costs more than shuffling, and of a backlog most results find no student left.
         columns, on = stored(*names(SCORE_FIELDS)), ["night", "cb_id"]
         results = self.rows.where(has_result())
         results = results.select("night", "row_id", *stored("cb_id"), *sources(SCORE_FIELDS))
-        owned = shuffle_join(results, students.select(*on, *owner, "slot"), on, "inner")
+        owners = students.select(*dict.fromkeys([*on, *owner]), "slot")
+        owned = shuffle_join(results, owners, on, "inner")
         return self.keys.with_score_key(owned).select("score_key", *owner, *columns, "row_id")
 
     def write(

@@ -9,11 +9,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoreloom.operators.joins import shuffle_join
+from scoreloom.operators.upsert import upsert
 from scoreloom.plans.keys import KeySpace
 from scoreloom.plans.load import Identity, new_schools, plan_load
 from scoreloom.schema import DEMOGRAPHIC_FIELDS, SCORE_FIELDS, STUDENT_FIELDS, names
-from scoreloom.sources.tables import Model, read_as_written, read_model, table_path
+from scoreloom.sources.tables import Model, read_as_written, read_model, table_path, union_all
 from scoreloom.sources.workspace import Workspace, output_folder, save_table, side_by_side
 
 
@@ -42,7 +42,7 @@ def demographics_load(spark: SparkSession, data_dir: str, output: str | None = N
     """Give each reloaded student the demographics of the most recent row sharing either key."""
     written, keys = _load(spark, data_dir, output, "students", "demographics")
     kept = F.col("student_key") <= keys.last_student_key
-    return _with_new_student(written.demographics, written, keys).select(
+    return _with_new_student("demographics", written, keys).select(
         F.when(kept, F.col("student_key")).alias("kept_key"),
         "cb_id",
         "school_code",
@@ -55,7 +55,7 @@ def scores_load(spark: SparkSession, data_dir: str, output: str | None = None) -
     """Replace the scores of reloaded students with the staged results."""
     written, keys = _load(spark, data_dir, output, "students", "scores")
     kept = F.col("score_key") <= keys.last_score_key
-    return _with_new_student(written.scores, written, keys).select(
+    return _with_new_student("scores", written, keys).select(
         F.when(kept, F.col("score_key")).alias("kept_key"),
         _source_row(kept),
         "cb_id",
@@ -67,21 +67,29 @@ def scores_load(spark: SparkSession, data_dir: str, output: str | None = None) -
 def _load(
     spark: SparkSession, data_dir: str, output: str | None, *tables: str
 ) -> tuple[Model, KeySpace]:
+    """Write the students and the further `tables`.
+
+    The result also has the rows that a further table gained, with their student's ids, as
+    `new_NAME`. They stay in the shared folder, because the job's result reads them.
+    """
     output = output_folder(spark, f"{tables[-1]}_load", output)
     model, staged = read_model(spark, data_dir), read_as_written(spark, data_dir, "feed_staged")
     with Workspace(spark) as workspace:
         load = plan_load(model, staged, Identity.EITHER_KEY, workspace)
-        writes = [
-            partial(save_table, rows, table_path(output, name))
-            for name, rows in load.after.tables(tables).items()
-        ]
-        written = side_by_side(spark, *writes)
-    return Model(dict(zip(tables, written, strict=True)).get), load.keys
-
-
-def _with_new_student(rows: DataFrame, written: Model, keys: KeySpace) -> DataFrame:
-    added = written.students.where(F.col("student_key") > keys.last_student_key)
-    return shuffle_join(rows, added.select("student_key", "cb_id", "school_code"), ["student_key"])
+        after, new, ids = load.after.tables(["students"]), {}, Identity.EITHER_KEY.value
+        for name in tables[1:]:
+            new[f"new_{name}"] = added = Workspace(spark).save(load.added(name, *ids))
+            stored = model.table(name)
+            after[name] = upsert(stored, load.departures, added.drop(*ids), "student_key")
+        writes = [partial(save_table, after[name], table_path(output, name)) for name in tables]
+        written = dict(zip(tables, side_by_side(spark, *writes), strict=True))
+    return Model((written | new).get), load.keys
+
+
+def _with_new_student(name: str, written: Model, keys: KeySpace) -> DataFrame:
+    """A written table whose new rows have the `cb_id` and `school_code` of their student."""
+    kept = F.isnull("student_key") | (F.col("student_key") <= keys.last_student_key)
+    return union_all([written.table(name).where(kept), written.table(f"new_{name}")])
 
 
 def _source_row(kept: Column) -> Column:

@@ -15,7 +15,7 @@ from scoreloom.plans.load import Identity
 from scoreloom.plans.merge import merge_students
 from scoreloom.plans.roster import roster
 from scoreloom.plans.score_history import append_new_scores, scores_strict_typed
-from scoreloom.plans.table_loads import students_load
+from scoreloom.plans.table_loads import demographics_load, students_load
 from scoreloom.quality.stored import orphan_rows
 from scoreloom.sources import workspace
 from scoreloom.sources.store import Snapshot
@@ -114,6 +114,26 @@ def test_loading_students_alone_avoids_the_keys_of_orphans(spark, tmp_path):
     assert sorted(row["student_key"] for row in read_rows(tmp_path / "out", "students")) == [1, 3]
 
 
+def test_loading_demographics_keeps_odd_rows_and_stores_no_student_ids(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "data",
+        feed_staged=[
+            {"row_id": 1, "cb_id": " a "},
+            {"row_id": 2, "cb_id": "a"},
+            {"row_id": 3, "ai_code": "7"},
+            {"row_id": 4},
+        ],
+        students=[{"student_key": 1, "cb_id": "a"}, {"student_key": 2, "cb_id": "b"}],
+        demographics=[{"student_key": key} for key in (1, 2, 9, 9, None)],
+    )
+    loaded = demographics_load(spark, data_dir, tmp_path / "out")
+    rows = loaded.select("kept_key", "cb_id", "school_code", "row_id").collect()
+    kept = [(key, None, None, None) for key in (2, 9, 9, None)]
+    assert Counter(map(tuple, rows)) == Counter([*kept, (None, "a", None, 2), (None, None, "7", 3)])
+    before, after = (read_rows(folder, "demographics") for folder in (data_dir, tmp_path / "out"))
+    assert len(after) == len(rows) and list(after[0]) == [*before[0], "row_id"]
+
+
 def test_far_apart_row_ids_use_few_keys_and_keep_their_order(spark, tmp_path):
     rows = [
         {"row_id": row_id, "cb_id": "a", "ai_code": str(at), "latest_sat_total": str(1000 + at)}

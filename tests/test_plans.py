@@ -98,6 +98,11 @@ def test_an_import_looks_up_keys_without_carrying_names(spark, odd_dir, written_
     assert not re.search("last_name|birth_date|Window", lookups)
 
 
+@pytest.mark.parametrize("job", ["demographics_load", "scores_load"])
+def test_loaded_rows_are_not_shuffled_again_for_their_student_ids(spark, odd_dir, job):
+    assert "Exchange" not in final_plan(JOBS[job](spark, odd_dir))
+
+
 def test_a_refreshed_report_broadcasts_only_school_names(spark, odd_dir, written_plans):
     changes = JOBS["report_refresh_after_import"](spark, odd_dir)
     assert broadcast_keys(first_plan(changes), *written_plans) == {"school_id"}
