@@ -26,13 +26,14 @@ def import_staged(snapshot: Snapshot, staged: DataFrame, identity: Identity) ->
     """
     with Workspace(snapshot.spark) as workspace:
         load = plan_load(Model(snapshot.table), staged, identity, workspace)
-        lifetimes = load.lifetimes({name: (name, "true") for name in MODEL_TABLES})
+        draft = load.write(snapshot, append=set_aside(staged, identity))
+        lifetimes = load.lifetimes({name: (name, "true") for name in MODEL_TABLES}, draft)
         summary = {"last_import": lifetimes.withColumnRenamed("counted", "table_name")}
-        return load.write(snapshot, summary, set_aside(staged, identity)).publish()
+        return draft.write(summary).publish()
 
 
 def import_summary(imported: Snapshot) -> DataFrame:
-    """Per table, what the last import planned, next to a count of the published table."""
+    """Per table, what the last import recorded, next to a count of the published table."""
     conditions = {
         "rows_before": F.isnull("added_on"),
         "rows_removed": F.isnotnull("replaced_on"),

@@ -163,21 +163,32 @@ class Load:
         (append if has_deletions else replace)[DELETED_STUDENTS] = leaving
         return snapshot.write(replace, append).deleting(DELETED_STUDENTS, STUDENT_TABLES)
 
-    def lifetimes(self, counted: Counted) -> DataFrame:
+    def _arrived(self, name: str, written: Snapshot) -> DataFrame:
+        """What `_arriving` gives for a single night, read from the files that `write` made."""
+        rows = written.last_appended(name)
+        if name in STUDENT_TABLES:
+            rows = rows.where(F.col("student_key") > self.keys.last_student_key)
+        return rows.withColumns({"added_on": F.lit(1), "replaced_on": F.lit(None).cast("int")})
+
+    def lifetimes(self, counted: Counted, written: Snapshot | None = None) -> DataFrame:
         """How many `rows` of each `counted` kind are `added_on` and `replaced_on` which nights.
 
         The first is null for rows that were stored before, the second for rows that stay. All
         kinds of one table are counted in the same pass over it.
+
+        A load without a `night` column keeps all that it adds. Given the draft that it has
+        `written`, the added rows are counted there instead of being joined together again.
         """
         stored_rows, others = [], []
         for name in dict.fromkeys(name for name, _ in counted.values()):
             kinds = [F.expr(sql).alias(label) for label, (of, sql) in counted.items() if of == name]
-            before, arriving = self.before.table(name), self._arriving(name, F.lit(True))
+            before = self.before.table(name)
+            added = self._arrived(name, written) if written else self._arriving(name, F.lit(True))
             if name == "schools":
-                others += [before.select(*kinds), arriving.select(*kinds, "added_on")]
+                others += [before.select(*kinds), added.select(*kinds, "added_on")]
             else:
                 stored_rows.append(before.select(*kinds, "student_key"))
-                others.append(arriving.select(*kinds, "added_on", "replaced_on"))
+                others.append(added.select(*kinds, "added_on", "replaced_on"))
         leaving = shuffle_join(union_all(stored_rows), self.departures, ["student_key"])
         return (
             union_all([leaving, *others])

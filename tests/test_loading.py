@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.feed import clean_feed
 from scoreloom.plans.backlog import feed_nights, load_backlog, loaded_nights
-from scoreloom.plans.imports import import_staged, nightly_import
+from scoreloom.plans.imports import import_staged, import_summary, nightly_import
 from scoreloom.plans.load import Identity
 from scoreloom.plans.merge import merge_students
 from scoreloom.plans.roster import roster
@@ -177,6 +177,21 @@ def test_deleted_rows_are_purged_once_they_are_the_majority(spark, tmp_path):
     assert sizes == [4, 5, 6, 7, 4]
 
 
+def test_each_import_counts_only_its_own_rows_whether_appended_or_rewritten(spark, tmp_path):
+    model, counts = create_model_store(spark, tmp_path), []
+    for ids in ("abcc", "c", "", "ab "):
+        rows = staged(spark, *[(each, None, "2021-01-01") for each in ids])
+        model = import_staged(model, rows, Identity.EITHER_KEY)
+        summary = {name: figures for name, *figures in import_summary(model).collect()}
+        counts.append([summary[name] for name in ("students", "demographics", "scores")])
+    assert counts == [
+        [[0, 0, 3, 3], [0, 0, 3, 3], [0, 0, 4, 4]],
+        [[3, 1, 1, 3], [3, 1, 1, 3], [4, 2, 1, 3]],
+        [[3, 0, 0, 3], [3, 0, 0, 3], [3, 0, 0, 3]],
+        [[3, 2, 3, 4], [3, 2, 2, 3], [3, 2, 2, 3]],
+    ]
+
+
 def test_a_merge_leaves_no_new_orphans_and_a_second_one_does_nothing(spark, odd_dir, tmp_path):
     before = create_model_store(spark, tmp_path, odd_dir)
     merged = merge_students(before)

@@ -98,6 +98,12 @@ def test_an_import_looks_up_keys_without_carrying_names(spark, odd_dir, written_
     assert not re.search("last_name|birth_date|Window", lookups)
 
 
+def test_an_import_counts_added_rows_without_joining_them_again(spark, odd_dir, written_plans):
+    JOBS["nightly_import"](spark, odd_dir)
+    [counts] = [plan for plan in written_plans if "AS table_name" in plan]
+    assert counts.count("Join") == 1
+
+
 @pytest.mark.parametrize("job", ["demographics_load", "scores_load"])
 def test_loaded_rows_are_not_shuffled_again_for_their_student_ids(spark, odd_dir, job):
     assert "Exchange" not in final_plan(JOBS[job](spark, odd_dir))
