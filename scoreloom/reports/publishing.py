live_reporting_views: total each moment in a query of its own

Symptom: Repeated runs took Spark's driver process past 1,500 MB, even on small tables.
Evidence: Both moments were one query of twelve reports, which adaptive execution plans again after each stage; the import alone stays near 1,000 MB.
Fix: The six totals from before the import are saved when they are taken, which halves the largest plan.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1188 -> 986 s, shuffle 5.11 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.24 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3474 -> 3133 s, shuffle 31.13 -> 20.87 GB, spill 0.00 -> 0.00 GB, read 9.85 -> 7.62 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 940 -> 470 MB; with hot keys, at 1 GB of input CPU 1208 -> 894 s, shuffle 5.08 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.23 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -101,6 +101,8 @@ def live_reporting_views(
     stored = open_or_create_model_store(spark, location, data_dir)
     open_reports(spark, location, shared=True)
     before = report_totals(spark).select(F.lit("before").alias("moment"), "*")
+    # Spark plans a whole query again after each of its stages, so two cost less than one of both.
+    before = Workspace(spark).save(before)
     import_staged(stored, read_as_written(spark, data_dir, "feed_staged"), Identity.EITHER_KEY)
     return before.union(report_totals(spark).select(F.lit("after"), "*"))
 

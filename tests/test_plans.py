@@ -125,6 +125,11 @@ def test_live_reports_pick_the_latest_scores_once_per_version(spark, odd_dir, wr
     assert sum("Aggregate(key=[student_key" in plan for plan in written_plans) == 2
 
 
+def test_live_reports_are_planned_one_moment_at_a_time(spark, odd_dir):
+    totals = first_plan(JOBS["live_reporting_views"](spark, odd_dir))
+    assert totals.count("Aggregate(keys=[], functions=[count") == 6
+
+
 @pytest.fixture(scope="module")
 def load(spark, odd_dir):
     model, staged = read_model(spark, odd_dir), read_table(spark, odd_dir, "feed_staged")
